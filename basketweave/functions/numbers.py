@@ -17,8 +17,8 @@ def finite(column: str) -> Column:
     return F.expr(f"IF(abs(`{column}`) < double('Infinity'), `{column}`, NULL)")
 
 
-def significant(column: str) -> Column:
-    """A number rounded to ``SIGNIFICANT_DIGITS`` significant digits."""
+def significant(column: str, digits: int = SIGNIFICANT_DIGITS) -> Column:
+    """A number rounded to its first ``digits`` significant digits."""
     value = f"(`{column}` * {TIE_NUDGE!r}D)"
-    scale = f"pow(10, {SIGNIFICANT_DIGITS - 1} - coalesce(floor(log10(abs({value}))), 0))"
+    scale = f"pow(10, {digits - 1} - coalesce(floor(log10(abs({value}))), 0))"
     return F.expr(f"rint({value} * {scale}) / {scale}")

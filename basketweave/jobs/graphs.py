@@ -12,13 +12,16 @@ from basketweave.operators.graphs.components import Networks
 from basketweave.operators.graphs.divisive import Division
 from basketweave.operators.graphs.model import Graph, vertices_of
 from basketweave.operators.graphs.propagation import ROUNDS, next_labels, propagate_labels
+from basketweave.plans.joins import lookup_join
+from basketweave.plans.limits import DIVISION_TASK_EDGES
+from basketweave.plans.tasks import task_count
 from basketweave.sinks.quarantine import accept
 from basketweave.sinks.reports import betweenness_lines, community_lines, write_lines
 from basketweave.sinks.versioned import VersionedTable
 from basketweave.sources.formats import parse_edges
 from basketweave.sources.lines import read_lines
 
-EDGES_PER_WAVE = 1_000_000_000
+WAVE_EDGES_PER_CORE = 500_000
 
 
 def _read_graph(spark: SparkSession, edge_path: str, output_path: str, numeric_ids: bool, strict: bool) -> Graph:
@@ -74,19 +77,29 @@ def label_with_resume(graph: Graph, state_path: str, rounds: int = ROUNDS) -> Da
     return sized.join(before, "id").selectExpr("id", "community", "community_size", "community = label AS is_settled")
 
 
-def divide_with_resume(graph: Graph, state_path: str, edges_per_wave: int = EDGES_PER_WAVE) -> DataFrame:
+def divide_with_resume(graph: Graph, state_path: str, edges_per_wave: int | None = None) -> DataFrame:
     """``id, network, community, modularity``: the best divisive communities of each network on its own.
 
-    Networks are taken in waves of about ``edges_per_wave``, and each finished wave is committed to
-    a table. A restarted run goes on with the next wave.
+    Networks are taken in waves of about ``edges_per_wave``, by default a few minutes' work, and
+    each finished wave is committed to a table. Networks too large for a task come last, so that
+    they hold up no others. A restarted run divides only the networks that the table lacks.
     """
-    n_waves = max(1, math.ceil(graph.n_links / edges_per_wave))
-    finished = _progress(graph, state_path, f"communities-in-{n_waves}-waves")
-    open_waves = range(finished.version + 1, n_waves)
-    networks = Networks.of(graph) if open_waves else None
-    for wave in open_waves:
-        in_wave = f"pmod(xxhash64(network), {n_waves}) = {wave}"
-        chosen = networks if n_waves == 1 else networks.with_links(networks.links.where(in_wave))
-        lone = networks.components.where("n_edges = 0").selectExpr("id", "id AS network", "id AS community", "NULL")
-        finished.append(Division.of(chosen).best_per_network().union(lone.where(in_wave)), wave)
+    finished, networks = _progress(graph, state_path, "communities"), Networks.of(graph)
+    if finished.version >= 0:
+        done = finished.read().where("id = network").select("network")
+        networks = networks.with_links(lookup_join(networks.links, done, ["network"], "left_anti"))
+        if not networks.n_links:
+            return finished.read()
+
+    limit = DIVISION_TASK_EDGES.of(graph.edges)
+    n_small = max(1, math.ceil(networks.n_links / (edges_per_wave or WAVE_EDGES_PER_CORE * task_count(graph.edges))))
+    waves = [f"n_edges <= {limit} AND pmod(xxhash64(network), {n_small}) = {wave}" for wave in range(n_small)]
+    if networks.largest > limit:
+        waves.append(f"n_edges > {limit}")
+    for wave in waves:
+        chosen = networks if len(waves) == 1 else networks.with_links(networks.links.where(wave))
+        rows = Division.of(chosen).best_per_network()
+        if finished.version < 0:
+            rows = rows.union(networks.components.where("n_edges = 0").selectExpr("id", "id", "id", "NULL"))
+        finished.append(rows)
     return finished.read()

@@ -12,7 +12,14 @@ from basketweave.operators.baskets.cleaning import check_purchases
 from basketweave.operators.graphs.model import orient, vertices_of
 from basketweave.plans.joins import union_all
 from basketweave.sinks.quarantine import accept, screen
-from basketweave.sources.feeds import TILL_FIELDS, VISIT_FIELDS, parse_businesses, parse_reviews, parse_tills, parse_visits
+from basketweave.sources.feeds import (
+    TILL_FIELDS,
+    VISIT_FIELDS,
+    parse_businesses,
+    parse_reviews,
+    parse_tills,
+    parse_visits,
+)
 from basketweave.sources.formats import parse_csv, parse_edges
 from basketweave.sources.lines import read_lines
 

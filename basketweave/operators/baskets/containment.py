@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.baskets.model import Baskets, Support
 from basketweave.plans.joins import lookup_join
-from basketweave.plans.lineage import checkpoint_counted, checkpoint_measured
+from basketweave.plans.lineage import checkpoint_measured
+
+# The first items of a set are tested one by one, which compiles to a loop that stops at the first miss.
+UNROLLED_ITEMS = 8
+HOLDS_ITEMSET = " AND ".join(
+    [
+        *(f"(size(itemset) <= {i} OR array_contains(items, get(itemset, {i})))" for i in range(UNROLLED_ITEMS)),
+        f"(size(itemset) <= {UNROLLED_ITEMS} OR size(array_except(itemset, items)) = 0)",
+    ]
+)
 
 
 def baskets_containing(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
@@ -18,8 +27,8 @@ def baskets_containing(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
     """
     distinct, n_members = checkpoint_measured(itemsets.select("itemset").distinct(), "sum(size(itemset))")
     members = distinct.selectExpr("itemset", "explode(itemset) AS item")
-    relevant = lookup_join(baskets.rows, members.select("item").distinct(), ["item"], "left_semi", lookup_rows=n_members)
-    supports = Baskets(relevant, baskets.max_rows).item_supports()
+    relevant = baskets.join_on_item(baskets.rows, members.select("item").distinct(), n_members, "left_semi")
+    supports = relevant.groupBy("item").agg(F.expr("count(*) AS support"))
     anchors = (
         lookup_join(members, supports, ["item"], "left", lookup_rows=n_members)
         .groupBy("itemset")
@@ -28,19 +37,17 @@ def baskets_containing(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
 
     def by_array(rows: DataFrame) -> DataFrame:
         lists = rows.groupBy("scope", "basket").agg(F.expr("collect_list(item) AS items"))
-        tried = lookup_join(lists.selectExpr("*", "explode(items) AS item"), anchors, ["item"], lookup_rows=n_members)
-        return tried.where("forall(itemset, x -> array_contains(items, x))").select("scope", "basket", "itemset")
+        tried = baskets.join_on_item(lists.selectExpr("*", "explode(items) AS item"), anchors, n_members)
+        return tried.where(HOLDS_ITEMSET).select("scope", "basket", "itemset")
 
     def by_item(rows: DataFrame) -> DataFrame:
-        shared = lookup_join(rows, members, ["item"], lookup_rows=n_members)
+        shared = baskets.join_on_item(rows, members, n_members)
         return shared.groupBy("scope", "basket", "itemset").count().where("count = size(itemset)").drop("count")
 
     wide, n_wide = baskets.wide()
     if not n_wide:
         return by_array(relevant)
-    narrow_rows, wide_rows = (
-        lookup_join(relevant, wide, ["scope", "basket"], how, lookup_rows=n_wide) for how in ("left_anti", "left_semi")
-    )
+    narrow_rows, wide_rows = (baskets.join_on_basket(relevant, wide, n_wide, how) for how in ("left_anti", "left_semi"))
     return by_array(narrow_rows).unionByName(by_item(wide_rows))
 
 
@@ -58,8 +65,7 @@ def bundle_sets(bundles: DataFrame) -> DataFrame:
 def match_bundles(baskets: Baskets, bundles: DataFrame) -> DataFrame:
     """``bundle_id, basket_id, n_other`` for every basket that holds a whole bundle and ``n_other`` more items."""
     sets, n_members = checkpoint_measured(bundle_sets(bundles), "sum(size(itemset))")
-    sizes, n_baskets = checkpoint_counted(baskets.sizes())
-    sized = lookup_join(baskets_containing(baskets, sets), sizes, ["scope", "basket"], lookup_rows=n_baskets, hot={})
+    sized = baskets.join_on_basket(baskets_containing(baskets, sets), baskets.sizes, baskets.n_baskets)
     matches = lookup_join(sized, sets, ["itemset"], lookup_rows=n_members)
     return matches.selectExpr("bundle_id", "basket AS basket_id", "CAST(n_items - size(itemset) AS INT) AS n_other")
 

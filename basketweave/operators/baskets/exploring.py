@@ -45,10 +45,9 @@ def preview_itemsets(pairs: DataFrame, basket: str, item: str, support: Support,
     The sample's size depends on the threshold's share, not on the data, and it is drawn before any
     shuffle. Input so small that the threshold is below ``hits`` is mined exactly.
     """
-    n_baskets = pairs.select(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(basket), 16))).first()[0]
-    rate = hits / support.among(n_baskets)
+    rate = hits / support.among(pairs.select(F.approx_count_distinct(basket)).first()[0])
     if rate >= 1:
         return frequent_itemsets(Baskets.of(pairs, basket, item), support)
     sample = pairs.where(f"pmod(xxhash64(`{basket}`), {2**53}) < {int(rate * 2**53)}")
-    found = frequent_itemsets(Baskets.of(sample, basket, item), hits)
+    found = frequent_itemsets(Baskets.of(sample, basket, item), Support(math.ceil(rate * support.count), support.share))
     return found.withColumn("support", F.expr(f"CAST(round(support / {rate}D) AS BIGINT)"))

@@ -62,7 +62,9 @@ def mine_scopes(
         found.append(extensions.selectExpr("scope", "array_append(prefix, item) AS itemset", "support"))
         if n_extensions < 2 or size == max_size:
             break
-        projections, n_entries = _project(entries, extensions, n_extensions)
+        projected = entries.where("weight > 0").drop("mask")
+        kept = baskets.join_on_item(projected, extensions, n_extensions, within=["scope", "prefix"])
+        projections, n_entries = _project(kept)
         if finish_in_tasks and n_entries <= MINING_TASK_ENTRIES.of(entries):
             found.append(_finish(projections, n_entries, max_size))
             break
@@ -105,11 +107,8 @@ def _frequent_extensions(entries: DataFrame, threshold: int | DataFrame) -> Data
     return frequent.withColumn("node", F.monotonically_increasing_id())
 
 
-def _project(entries: DataFrame, extensions: DataFrame, n_extensions: int) -> tuple[DataFrame, int]:
+def _project(kept: DataFrame) -> tuple[DataFrame, int]:
     """One row per basket and extended prefix (``node``) with the items after it, and the number of those."""
-    kept = lookup_join(
-        entries.where("weight > 0").drop("mask"), extensions, ["scope", "prefix", "item"], lookup_rows=n_extensions
-    )
     regrouped = kept.groupBy("scope", "prefix", "min_support", "basket", "weight").agg(
         F.expr("sort_array(collect_list(struct(support, node, item, mask))) AS kept")
     )

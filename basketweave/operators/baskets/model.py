@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.plans.joins import lookup_join
+from basketweave.plans.joins import HotKeys, lookup_join
 from basketweave.plans.limits import WIDE_BASKET_ITEMS
-from basketweave.plans.lineage import checkpoint_counted
+from basketweave.plans.lineage import checkpoint_counted, checkpoint_measured
 
 
 @dataclass(frozen=True)
@@ -36,16 +37,32 @@ class Support:
         return F.expr(f"greatest({self.count}L, (`{n_baskets}` * {parts}BD + {whole - 1}BD) div {whole}BD)")
 
 
-@dataclass(frozen=True)
+class Census(NamedTuple):
+    """A checkpoint of ``scope, basket, n_items``, and its rows in all and above the width limit."""
+
+    sizes: DataFrame
+    n_baskets: int
+    n_wide: int
+
+    @classmethod
+    def of(cls, sizes: DataFrame) -> Census:
+        return cls(*checkpoint_measured(sizes, "count(*)", f"sum(IF(n_items > {WIDE_BASKET_ITEMS.of(sizes)}, 1, 0))"))
+
+
 class Baskets:
     """Baskets as distinct rows of ``scope, basket, item``, which suits a basket of any size.
 
     Each ``scope`` is mined on its own; it is 0 throughout unless one is given. ``max_rows`` is an
-    upper bound on the rows, and so on the baskets and the items too.
+    upper bound on the rows, and so on the baskets and the items too. The rows are read many times,
+    so they should be stored or checkpointed.
     """
 
-    rows: DataFrame
-    max_rows: int
+    def __init__(self, rows: DataFrame, max_rows: int, census: Census | None = None):
+        self.rows = rows
+        self.max_rows = max_rows
+        self._census = census
+        self._hot_items = HotKeys(rows, ["item"], max_rows)
+        self._hot_baskets = HotKeys(rows, ["basket"], max_rows)
 
     @classmethod
     def of(cls, pairs: DataFrame, basket: str, item: str, scope: Column | None = None, more_than: int = 0) -> Baskets:
@@ -59,36 +76,55 @@ class Baskets:
         counted = named.where("basket IS NOT NULL AND item IS NOT NULL").groupBy("scope", "basket", "item").count()
         if not more_than:
             return cls(*checkpoint_counted(counted.drop("count")))
-        counted, n_rows = checkpoint_counted(counted)
-        large = counted.groupBy("scope", "basket").agg(F.expr("sum(count) AS n")).where(f"n > {more_than:d}")
-        kept = lookup_join(counted.drop("count"), large, ["scope", "basket"], "left_semi", lookup_rows=n_rows)
-        return cls(*checkpoint_counted(kept))
+        every = cls(*checkpoint_counted(counted))
+        sizes = every.rows.groupBy("scope", "basket").agg(F.expr("count(*) AS n_items"), F.expr("sum(count) AS n"))
+        large = Census.of(sizes.where(f"n > {more_than:d}").drop("n"))
+        kept = every.join_on_basket(every.rows.drop("count"), large.sizes, large.n_baskets, "left_semi")
+        return cls(*checkpoint_counted(kept), large)
+
+    @property
+    def census(self) -> Census:
+        if self._census is None:
+            self._census = Census.of(self.rows.groupBy("scope", "basket").agg(F.expr("count(*) AS n_items")))
+        return self._census
 
+    @property
     def sizes(self) -> DataFrame:
-        """``scope, basket, n_items``."""
-        return self.rows.groupBy("scope", "basket").agg(F.expr("count(*) AS n_items"))
+        return self.census.sizes
 
-    def item_supports(self) -> DataFrame:
-        """``item, support`` over all scopes."""
-        return self.rows.groupBy("item").agg(F.expr("count(*) AS support"))
+    @property
+    def n_baskets(self) -> int:
+        return self.census.n_baskets
 
     def wide(self) -> tuple[DataFrame, int]:
         """The ``sizes`` of the baskets that are too wide for an array, and their number."""
-        return self.sizes().where(f"n_items > {WIDE_BASKET_ITEMS.of(self.rows)}"), self._census.n_wide
+        return self.sizes.where(f"n_items > {WIDE_BASKET_ITEMS.of(self.rows)}"), self.census.n_wide
 
-    @property
-    def n_baskets(self) -> int:
-        return self._census.n_baskets
+    def item_supports(self) -> DataFrame:
+        """``item, support`` over all scopes."""
+        return self.rows.groupBy("item").agg(F.expr("count(*) AS support"))
 
     def threshold(self, support: Support | int) -> int:
         """The smallest sufficient support among these baskets."""
         support = support if isinstance(support, Support) else Support(support)
         return support.among(self.n_baskets) if support.share else support.count
 
-    @cached_property
-    def _census(self) -> Row:
-        is_wide = f"n_items > {WIDE_BASKET_ITEMS.of(self.rows)}"
-        return self.sizes().selectExpr("count(*) AS n_baskets", f"count_if({is_wide}) AS n_wide").first()
+    def join_on_item(
+        self, rows: DataFrame, lookup: DataFrame, lookup_rows: int, how: str = "inner", within: Sequence[str] = ()
+    ) -> DataFrame:
+        """``lookup_join`` on ``within`` and ``item`` for rows derived from these baskets, popular items salted."""
+        return lookup_join(rows, lookup, [*within, "item"], how, lookup_rows=lookup_rows, hot=self._hot_items)
+
+    def join_on_basket(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        lookup_rows: int,
+        how: str = "inner",
+        within: Sequence[str] = ("scope",),
+    ) -> DataFrame:
+        """``lookup_join`` on ``within`` and ``basket`` for rows derived from these baskets, huge baskets salted."""
+        return lookup_join(rows, lookup, [*within, "basket"], how, lookup_rows=lookup_rows, hot=self._hot_baskets)
 
 
 def basket_lists(pairs: DataFrame, basket: str, item: str) -> DataFrame:
@@ -107,11 +143,11 @@ def basket_lists(pairs: DataFrame, basket: str, item: str) -> DataFrame:
 def size_percentiles(pairs: DataFrame, basket: str, item: str, percents: tuple[int, ...]) -> DataFrame:
     """``size_kind, pct, size``: estimated percentiles of a basket's ``rows`` and distinct ``products``.
 
-    Each size is one that some basket has, within a hundredth of a percent of the wanted rank.
+    Each size is one that some basket has, within a tenth of a percent of the wanted rank.
     """
     sizes = pairs.groupBy(basket).agg(F.expr("count(*) AS n_rows"), F.count_distinct(item).alias("n_items"))
     measured = sizes.selectExpr("stack(2, 'rows', n_rows, 'products', n_items) AS (size_kind, size)")
     estimates = measured.groupBy("size_kind").agg(
-        F.percentile_approx("size", [pct / 100 for pct in percents], 10_000).alias("sizes")
+        F.percentile_approx("size", [pct / 100 for pct in percents], 1_000).alias("sizes")
     )
     return estimates.select("size_kind", F.inline(F.arrays_zip(F.lit(list(percents)), "sizes")).alias("pct", "size"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets.model import Baskets
-from basketweave.plans.joins import lookup_join, tiled_join, with_group_totals
+from basketweave.plans.joins import lookup_join, tiled_join
 from basketweave.plans.limits import WIDE_BASKET_ITEMS
 from basketweave.plans.lineage import checkpoint, checkpoint_counted
 from basketweave.plans.ordering import top_per_group
@@ -25,45 +25,39 @@ def overlapping_baskets(baskets: Baskets, min_common: int) -> DataFrame:
     if min_common < 1:
         raise ValueError(f"min_common must be positive, not {min_common}")
     busy = WIDE_BASKET_ITEMS.of(baskets.rows)
-    large = baskets.sizes().where(f"n_items >= {min_common:d}").select("basket")
-    rows = lookup_join(baskets.rows.drop("scope"), large, ["basket"], "left_semi", lookup_rows=baskets.max_rows)
-    rows, n_rows = checkpoint_counted(
-        with_group_totals(rows, "item", "count(*) AS popularity", n_groups=baskets.max_rows).where("popularity > 1")
-    )
+    large = baskets.sizes.where(f"n_items >= {min_common:d}")
+    eligible = baskets.join_on_basket(baskets.rows, large, baskets.n_baskets, "left_semi").drop("scope")
+    shared_items = eligible.groupBy("item").agg(F.expr("count(*) AS popularity")).where("popularity > 1")
+    rows, n_rows = checkpoint_counted(baskets.join_on_item(eligible, shared_items, baskets.max_rows // 2))
 
     # Holding back one item fewer than allowed makes most pairs meet twice, which rules out chance meetings.
     popular = top_per_group(rows, ["basket"], [F.desc("popularity"), "item"], min_common - 1, "place")
-    held, n_held = checkpoint_counted(popular.where(f"place < {min_common - 1} OR popularity > {busy}"))
-    held_counts = held.groupBy("basket").agg(F.expr("count(*) AS n_held"))
-    offered = lookup_join(rows, held, ["basket", "item"], "left_anti", lookup_rows=n_held, hot={})
-    offered = lookup_join(offered, held_counts, ["basket"], "left", lookup_rows=n_held).selectExpr(
-        "item", f"least(ceil(popularity / {busy}), {MAX_TILES}) AS tiles", "basket", "coalesce(n_held, 0) AS n_held"
+    held, n_held = checkpoint_counted(
+        popular.where(f"place < {min_common - 1} OR popularity > {busy}").select("basket", "item")
     )
-    meetings = tiled_join(
-        offered.toDF("item", "tiles", "src", "src_held"), offered.toDF("item", "tiles", "dst", "dst_held"), "item", "tiles"
+    held_lists = held.groupBy("basket").agg(F.expr("collect_list(item) AS held"))
+    offered = baskets.join_on_basket(rows, held_lists, n_held, "left", within=())
+    offered = offered.where("array_contains(held, item) IS NOT TRUE").selectExpr(
+        "item", f"least(ceil(popularity / {busy}), {MAX_TILES}) AS tiles", "basket", "IF(held IS NULL, 0, size(held))"
     )
+    left, right = (offered.toDF("item", "tiles", end, f"{end}_held") for end in ("src", "dst"))
     candidates = checkpoint(
-        meetings.where("src < dst")
+        tiled_join(left, right, "item", "tiles")
+        .where("src < dst")
         .groupBy("src", "dst")
         .agg(F.expr("count(*) AS n_met"), F.expr("max(greatest(src_held, dst_held)) AS n_open"))
         .where(f"n_met + n_open >= {min_common}")
     )
-    return _count_common(candidates, held.select("basket", "item"), n_held, rows, n_rows).where(
-        f"n_common >= {min_common}"
-    )
-
 
-def _count_common(candidates: DataFrame, held: DataFrame, n_held: int, rows: DataFrame, n_rows: int) -> DataFrame:
-    """Add to the items that a pair met through those that one side held back and the other also has.
-
-    Both sides hold back from the top of one order, so what one side misses includes what the other does.
-    """
-    sides = candidates.selectExpr("src", "dst", "n_met", "stack(2, src, dst, dst, src) AS (basket, partner)")
-    asked = lookup_join(sides, held, ["basket"], lookup_rows=n_held)
-    owned = rows.selectExpr("basket AS partner", "item")
-    shared = lookup_join(asked, owned, ["partner", "item"], "left_semi", lookup_rows=n_rows, hot={})
+    # Both sides hold back from the top of one order, so what one side's look-ups find includes the other's.
+    sides = candidates.selectExpr("src", "dst", "n_met", "explode(array(src, dst)) AS basket")
+    asked = baskets.join_on_basket(sides, held, n_held, within=()).selectExpr(
+        "src", "dst", "n_met", "item", "IF(basket = src, dst, src) AS basket"
+    )
+    confirmed = lookup_join(asked, rows, ["basket", "item"], "left_semi", lookup_rows=n_rows)
     return (
-        candidates.unionByName(shared, allowMissingColumns=True)
+        candidates.unionByName(confirmed, allowMissingColumns=True)
         .groupBy("src", "dst")
         .agg(F.expr("max(n_met) + greatest(count_if(basket = src), count_if(basket = dst)) AS n_common"))
+        .where(f"n_common >= {min_common}")
     )

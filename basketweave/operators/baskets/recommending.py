@@ -34,11 +34,11 @@ def suggest(history: Baskets, baskets: Baskets, k: int) -> DataFrame:
             "antecedent[0] AS item", "consequent", f"support / (support / confidence + {RULE_DOUBT}) AS score"
         )
     )
-    by_rule = lookup_join(baskets.rows, rules, ["item"], lookup_rows=n_rules)
+    by_rule = baskets.join_on_item(baskets.rows, rules, n_rules)
 
     supports, n_items = checkpoint_counted(history.item_supports())
     popular = with_position(supports, [F.desc("support"), "item"], "place")
-    places = baskets.sizes().selectExpr("basket", f"explode(sequence(1L, least(n_items + {k:d}, {n_items}))) AS place")
+    places = baskets.sizes.selectExpr("basket", f"explode(sequence(1L, least(n_items + {k:d}, {n_items}))) AS place")
     by_popularity = lookup_join(places, popular, ["place"], lookup_rows=n_items)
 
     offers = (
@@ -56,6 +56,6 @@ def backtest_suggestions(history: Baskets, later: Baskets, k: int = 5) -> DataFr
     """``basket, hidden, suggested``: hide the greatest item of each later basket and suggest from its others."""
     greatest = later.rows.groupBy("basket").agg(F.expr("max(item) AS hidden"), F.expr("count(*) AS n_items"))
     hidden, n_hidden = checkpoint_counted(greatest.where("n_items > 1").drop("n_items"))
-    shown = lookup_join(later.rows, hidden, ["basket"], lookup_rows=n_hidden).where("item != hidden").drop("hidden")
-    suggestions = hidden.join(suggest(history, Baskets(shown, later.max_rows), k), "basket", "left")
+    shown = later.join_on_basket(later.rows, hidden, n_hidden, within=()).where("item != hidden").drop("hidden")
+    suggestions = hidden.join(suggest(history, Baskets(*checkpoint_counted(shown)), k), "basket", "left")
     return suggestions.withColumn("suggested", F.expr("coalesce(suggested, array())"))

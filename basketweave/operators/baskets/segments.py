@@ -13,7 +13,7 @@ from basketweave.plans.lineage import checkpoint_counted
 
 
 def _thresholds(baskets: Baskets, support: Support) -> tuple[DataFrame, int]:
-    totals = baskets.sizes().groupBy("scope").agg(F.expr("count(*) AS n_baskets"))
+    totals = baskets.sizes.groupBy("scope").agg(F.expr("count(*) AS n_baskets"))
     return checkpoint_counted(totals.withColumn("min_support", support.among_column("n_baskets")))
 
 

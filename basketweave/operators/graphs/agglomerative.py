@@ -14,7 +14,7 @@ from basketweave.operators.graphs.communities import count_edges_between, summar
 from basketweave.operators.graphs.components import connected_components
 from basketweave.operators.graphs.model import Graph, keeping
 from basketweave.operators.graphs.propagation import propagate_labels
-from basketweave.plans.joins import lookup_join, with_group_totals
+from basketweave.plans.joins import HotKeys, lookup_join, with_group_totals
 from basketweave.plans.lineage import checkpoint, checkpoint_measured, stage
 
 VOLUME = "DECIMAL(18, 0)"
@@ -51,7 +51,8 @@ def _move_vertices(graph: Graph, partition: DataFrame, sweeps: int) -> DataFrame
             .agg(F.expr("sum(n) AS n_links"))
         )
         homes = state.withColumnRenamed("community", "home")
-        options = lookup_join(options, volumes, ["community"], lookup_rows=graph.max_vertices)
+        large = HotKeys(state, ["community"], graph.max_vertices)
+        options = lookup_join(options, volumes, ["community"], lookup_rows=graph.max_vertices, hot=large)
         options = lookup_join(options, homes, ["id"], lookup_rows=graph.max_vertices, hot=graph.hubs)
         gain = f"{2 * graph.n_links}BD * n_links - degree * (volume - IF(community = home, degree, 0))"
         choice = F.expr(f"min(struct(-({gain}), community != home, community)).community AS community")
@@ -73,9 +74,8 @@ def _merge_communities(graph: Graph, partition: DataFrame, tolerance: float) ->
         all_moves.append((moves, bound))
         for end in "ab":
             links = _relabel(links, end, moves, bound)
-        links = stage(
-            links.groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b")).agg(F.expr("sum(n_edges) AS n_edges"))
-        )
+        pairs = links.groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
+        links = stage(pairs.agg(F.expr("sum(n_edges) AS n_edges")))
     if not all_moves:
         return partition
     combined, bound = all_moves.pop()
@@ -101,7 +101,8 @@ def _best_partners(links: DataFrame, m: int, bound: int) -> DataFrame:
     wish = f"struct({gain} AS gain, least(community, leader), greatest(community, leader), leader, leader_volume)"
     best = arcs.groupBy("community", "volume").agg(F.expr(f"max({wish}) AS best"))
     is_larger = "best.leader_volume > volume OR (best.leader_volume = volume AND best.leader < community)"
-    return best.selectExpr("community", "volume", "best.leader", "best.gain", f"best.gain > 0 AND ({is_larger}) AS follows")
+    follows = f"best.gain > 0 AND ({is_larger}) AS follows"
+    return best.selectExpr("community", "volume", "best.leader", "best.gain", follows)
 
 
 def _granted(wishes: DataFrame, bound: int) -> DataFrame:

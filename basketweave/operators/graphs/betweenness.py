@@ -23,12 +23,21 @@ from basketweave.operators.graphs.model import Graph
 from basketweave.operators.graphs.paths import Search
 from basketweave.plans.joins import lookup_join
 from basketweave.plans.limits import TASK_EDGES
-from basketweave.plans.lineage import checkpoint, checkpoint_counted, checkpoint_measured, scratch_path
+from basketweave.plans.lineage import checkpoint_counted, checkpoint_measured, scratch_path
 from basketweave.plans.ordering import with_position
 from basketweave.plans.tasks import apply_per_task, task_count, type_of
 
 LOTS = 2**48
 ROOTS_PER_BATCH = 64
+MIN_SLICE_ROOTS = 8
+SLICES_PER_CORE = 8
+
+# A network is searched from all its vertices when they are at most this many times the wanted sample.
+FULL_SEARCH_FACTOR = 8
+
+# The share of a network's estimates that may miss the tolerance, and the digits that estimates keep.
+LOOSE_SHARE = 0.005
+ESTIMATE_DIGITS = 7
 
 # Edge visits that are worth a task of their own, and the most that one task should make.
 MIN_TASK_COST, MAX_TASK_COST = 200_000, 200_000_000
@@ -46,8 +55,8 @@ class Roots(NamedTuple):
 
     @staticmethod
     def _bound(n_roots: float) -> str:
-        # A network is searched in full when that costs little more than the sample.
-        return f"IF(n_vertices <= 8 * double('{n_roots}'), {LOTS}D, {LOTS}D * double('{n_roots}') / n_vertices)"
+        wanted = f"double('{n_roots}')"
+        return f"IF(n_vertices <= {FULL_SEARCH_FACTOR} * {wanted}, {LOTS}D, {LOTS}D * {wanted} / n_vertices)"
 
     @property
     def expected(self) -> str:
@@ -62,16 +71,16 @@ def _lot(vertex: str) -> str:
 def _in_tasks(networks: Networks, roots: Roots, step: Callable[..., Any], schema: str, **arguments: Any) -> DataFrame:
     """Apply ``step`` to root slices of the networks that fit in a task."""
     links = networks.links
-    limit, n_cores = TASK_EDGES.of(links), task_count(links, 1)
-    total_cost = min(networks.search_cost, networks.n_links * min(8 * roots.after, limit))
-    extra_copies = min(n_cores * networks.n_links, total_cost * min(networks.largest, limit) / MIN_TASK_COST)
-    n_tasks = task_count(links, (networks.n_links + extra_copies) / limit, total_cost / MAX_TASK_COST)
+    limit = TASK_EDGES.of(links)
+    total_cost = min(networks.search_cost, networks.n_links * min(FULL_SEARCH_FACTOR * roots.after, limit))
+    slice_cost = max(MIN_TASK_COST, min(MAX_TASK_COST, total_cost / (SLICES_PER_CORE * task_count(links))))
+    n_copies = total_cost / slice_cost * min(networks.largest, limit)
+    n_tasks = task_count(links, (networks.n_links + n_copies) / limit, total_cost / MAX_TASK_COST)
 
-    cost = f"{roots.expected} * n_edges"
-    fair_share = max(MIN_TASK_COST, min(MAX_TASK_COST, total_cost / (8 * n_cores)))
+    n_slices = f"ceil({roots.expected} * least(n_edges / {slice_cost}D, 1 / {MIN_SLICE_ROOTS}))"
     sliced = (
         links.where(f"n_edges <= {limit}")
-        .selectExpr("*", f"greatest(1, least(ceil({cost} / {fair_share}D), {n_tasks})) AS n_slices")
+        .selectExpr("*", f"greatest(1, least({n_slices}, {n_tasks})) AS n_slices")
         .selectExpr("*", "explode(sequence(0L, n_slices - 1)) AS slice")
     )
     marked = sliced.selectExpr(
@@ -147,16 +156,18 @@ def estimate_betweenness(networks: Networks, n_roots: int = 64, tolerance: float
         if unsettled is None:
             break
         roots = Roots(roots.after, 4 * roots.after)
-    return sums.selectExpr("src", "dst", "credit * n_vertices / (2 * greatest(n_roots, 1)) AS betweenness")
+    scaled = sums.selectExpr("src", "dst", "credit * n_vertices / (2 * greatest(n_roots, 1)) AS betweenness")
+    return scaled.withColumn("betweenness", significant("betweenness", ESTIMATE_DIGITS))
 
 
 def _still_unsettled(networks: Networks, sums: DataFrame, tolerance: float) -> tuple[DataFrame, Networks | None]:
+    """Checkpoint the sums so far, and pick the networks that need more roots, if there are any."""
     variance = "greatest(squares / n_roots - pow(credit / n_roots, 2), 0) / n_roots * (1 - n_roots / n_vertices)"
     is_loose = f"IF(n_roots < 2, 1, IF(3 * sqrt({variance}) > {tolerance}D * (n_vertices - 1), 1, 0))"
     sums, loose_share = checkpoint_measured(sums, f"sum({is_loose} / n_edges)")
-    if loose_share <= 0.005:
+    if loose_share <= LOOSE_SHARE:
         return sums, None
-    loose = sums.groupBy("network").agg(F.expr(f"avg({is_loose}) AS share")).where("share > 0.005")
+    loose = sums.groupBy("network").agg(F.expr(f"avg({is_loose}) AS share")).where(f"share > {LOOSE_SHARE}")
     loose, n_loose = checkpoint_counted(loose)
     if not n_loose:
         return sums, None
@@ -167,9 +178,10 @@ def vertex_centrality(networks: Networks) -> DataFrame:
     """``id, n_reachable, betweenness, closeness, eccentricity`` of every vertex, exactly."""
 
     def summed(search: Search) -> DataFrame:
-        reached = search.loaded().reached().where("dist > 0")
-        return reached.groupBy("id").agg(
-            F.expr("sum(load) AS load"), F.expr("sum(dist) AS farness"), F.expr("CAST(max(dist) AS BIGINT) AS farthest")
+        passing = search.credits().where("parent != root").selectExpr("parent AS id", "credit", "0L AS dist")
+        rows = passing.union(search.reached().selectExpr("id", "0D", "dist"))
+        return rows.groupBy("id").agg(
+            F.expr("sum(credit) AS load"), F.expr("sum(dist) AS farness"), F.expr("max(dist) AS farthest")
         )
 
     schema = f"id {type_of(networks.links, 'src')}, load double, farness bigint, farthest bigint"

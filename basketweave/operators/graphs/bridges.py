@@ -62,7 +62,7 @@ def _subtrees_by_joins(networks: Networks, limit: int) -> DataFrame:
         .groupBy("id")
         .agg(*(F.expr(f"bit_xor({_mark(name, 'id', 'neighbor')}) AS {name}") for name in MARKS))
     )
-    tree = search.steps().groupBy("root", "id", "dist").agg(F.expr("min(parent) AS parent"))
+    tree = search.steps().groupBy("root", F.expr("child AS id"), "dist").agg(F.expr("min(parent) AS parent"))
     tree = stage(tree.join(own_marks, "id").selectExpr("*", "1L AS n_below").sortWithinPartitions("dist"))
 
     folds = ["max(root) AS root", "max(parent) AS parent", "sum(n_below) AS n_below"]

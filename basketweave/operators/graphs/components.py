@@ -31,7 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     for seed in count():
         ranked = edges.selectExpr("src", "dst", f"xxhash64({seed}, src) AS a", f"xxhash64({seed}, dst) AS b")
-        downhill = ranked.selectExpr("IF(a < b, dst, src) AS src", "IF(a < b, src, dst) AS dst", "least(a, b) AS priority")
+        downhill = ranked.selectExpr(
+            "IF(a < b, dst, src) AS src", "IF(a < b, src, dst) AS dst", "least(a, b) AS priority"
+        )
         merged = downhill.hint("rebalance", "src").mapInArrow(step, f"id {id_type}, root {id_type}, n_edges bigint")
         rooted, n_rooted, n_links_left = checkpoint_measured(
             merged.groupBy("id").agg(F.expr("sort_array(collect_set(root)) AS roots"), F.expr("sum(n_edges) AS own")),
@@ -59,7 +61,8 @@ class Networks:
     """Links of ``graph`` in groups that no path leaves, so that each group can be searched alone.
 
     ``links`` is a checkpoint of ``network, n_vertices, n_edges, src, dst``. ``largest`` is the
-    greatest ``n_edges``, and ``search_cost`` the edge visits of a search from every vertex.
+    greatest ``n_edges``, and ``search_cost`` the edge visits of a search from every vertex of the
+    networks that fit in a task.
     """
 
     graph: Graph
@@ -81,7 +84,8 @@ class Networks:
 
     def with_links(self, links: DataFrame) -> Networks:
         """The same groups with only some of their ``links``."""
+        cost = f"sum(IF(n_edges <= {TASK_EDGES.of(links)}, n_vertices, 0D))"
         links, n_links, largest, search_cost = checkpoint_measured(
-            links.select(*self.links.columns), "count(*)", "max(n_edges)", "sum(CAST(n_vertices AS DOUBLE))"
+            links.select(*self.links.columns), "count(*)", "max(n_edges)", cost
         )
         return replace(self, links=links, n_links=n_links, largest=largest, search_cost=search_cost)

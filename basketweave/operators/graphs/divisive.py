@@ -100,10 +100,13 @@ class Division:
 
         A graph without links has no such point and gives no rows.
         """
-        best = self._states().orderBy(F.desc("score"), "turn").first()
-        turn = ", ".join(f"{score!r}D" for score in best.turn) if best else ""
-        partition = self._partition(self.cuts, f"CAST(array({turn}) AS array<double>)")
-        return partition.withColumn("modularity", F.lit(best and best.modularity).cast("double")).where(F.lit(bool(best)))
+        best = self._states().orderBy(F.desc("score"), "turn").select("turn", "modularity").first()
+        turn, modularity = best or ([], None)
+        is_later = f"turn > CAST(array({', '.join(f'{score!r}D' for score in turn)}) AS array<double>)"
+        edges = keeping(self.cuts, is_later).union(self.networks.graph.edges.where("src = dst"))
+        pieces = connected_components(edges if best else edges.limit(0))
+        named = pieces.selectExpr("id", "component AS community", "n_vertices AS community_size")
+        return named.withColumn("modularity", F.lit(modularity).cast("double"))
 
     def best_per_network(self) -> DataFrame:
         """``id, network, community, modularity``, with each network divided and scored as a graph of its own.
@@ -133,10 +136,6 @@ class Division:
         scored = lookup_join(placed, best, ["network"], lookup_rows=n_networks)
         return scored.select("id", "network", "community", "modularity")
 
-    def _partition(self, cuts: DataFrame, turn: str) -> DataFrame:
-        edges = keeping(cuts, f"turn > {turn}").union(self.networks.graph.edges.where("src = dst"))
-        return connected_components(edges).selectExpr("id", "component AS community", "n_vertices AS community_size")
-
     def _states(self) -> DataFrame:
         """The uncut state, and the state after each turn that splits a piece and leaves an edge."""
         m = self.networks.n_links
@@ -145,7 +144,8 @@ class Division:
             F.expr("sum(n_new) AS n_new"),
             F.expr(f"sum(square_drop) - {4 * m}BD * sum(n_parted) AS gain"),
         )
-        uncut = turns.sparkSession.range(0, 1, 1, 1).selectExpr(UNCUT, "0L", "0L", f"{4 * m * m - self.uncut_squares}BD")
+        uncut_score = 4 * m * m - self.uncut_squares
+        uncut = turns.sparkSession.range(0, 1, 1, 1).selectExpr(UNCUT, "0L", "0L", f"{uncut_score}BD")
         sums = {"n_gone": "n_cut", "n_added": "n_new", "score": "gain"}
         running = with_running_sums(turns.union(uncut), ["turn"], sums)
         return running.where(f"(n_new > 0 OR n_cut = 0) AND n_gone < {m}").selectExpr(

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.plans.joins import HotKeys, find_hot_keys, lookup_join
-from basketweave.plans.limits import HOT_KEY_ROWS
+from basketweave.plans.joins import HotKeys, lookup_join
+from basketweave.plans.limits import BROADCAST_ROWS
 from basketweave.plans.lineage import checkpoint_measured
 
+EDGES_PER_INBOX = 20_000
+
 
 def orient(pairs: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
     """``src, dst`` with the smaller id first, for every pair that has both ids. Repeats stay."""
@@ -65,7 +69,7 @@ class Graph:
     @cached_property
     def hubs(self) -> HotKeys:
         """The vertices whose edges must be salted in a join; found once for all joins on this graph."""
-        return find_hot_keys(self.arcs, ["id"]) if self.n_edges > HOT_KEY_ROWS.of(self.edges) else {}
+        return HotKeys(self.arcs, ["id"], self.n_edges)
 
     def degrees(self) -> DataFrame:
         """``id, degree`` of every vertex, loops not counted."""
@@ -87,13 +91,43 @@ class Graph:
             F.expr("count_if(id != neighbor AND is_cut) AS n_removed"),
         )
 
-    def send(self, state: DataFrame, max_rows: int | None = None) -> DataFrame:
-        """Each row of ``state`` once per ``neighbor`` of its ``id``.
+    @cached_property
+    def inboxes(self) -> DataFrame:
+        """The ``arcs``, grouped by ``neighbor`` if the graph is so small that its vertex state is broadcast.
+
+        What is sent along them can then be tallied where it arrives, without a shuffle.
+        """
+        if self.max_vertices > BROADCAST_ROWS.of(self.edges):
+            return self.arcs
+        return self.arcs.repartition(1 + self.n_edges // EDGES_PER_INBOX, "neighbor")
+
+    def send(self, state: DataFrame) -> DataFrame:
+        """Each vertex's row of ``state`` once per ``neighbor`` of its ``id``."""
+        return lookup_join(self.inboxes, state, ["id"], lookup_rows=self.max_vertices, hot=self.hubs)
+
+    @contextmanager
+    def sender(self) -> Iterator[Callable[[DataFrame, int], DataFrame]]:
+        """A ``send(state, max_rows)`` for a loop of separate jobs, whose state may have several rows per vertex.
 
-        ``max_rows`` bounds the size of a state that may have several rows per vertex.
+        The first state too large to broadcast has the arcs salted, partitioned, sorted and cached.
+        From then on only the state is shuffled. A lost partition is rebuilt from the checkpoint.
         """
-        bound = self.max_vertices if max_rows is None else max_rows
-        return lookup_join(self.arcs, state, ["id"], lookup_rows=bound, hot=self.hubs)
+        is_salted = bool(self.hubs.pieces)
+        on = ["id", "_salt"] if is_salted else ["id"]
+        arcs = self.hubs.split(self.arcs, ["id"]) if is_salted else self.arcs
+        routes = arcs.repartition(*on).sortWithinPartitions(*on)
+
+        def send(state: DataFrame, max_rows: int) -> DataFrame:
+            if max_rows <= BROADCAST_ROWS.of(state):
+                return self.arcs.join(F.broadcast(state), "id")
+            if not routes.is_cached:
+                routes.persist()
+            return routes.join(self.hubs.copy(state, ["id"]) if is_salted else state, on).drop("_salt")
+
+        try:
+            yield send
+        finally:
+            routes.unpersist()
 
     def with_ends(self, edges: DataFrame, state: DataFrame, ends: tuple[str, ...] = ("src", "dst")) -> DataFrame:
         """Give some of this graph's edges each column ``c`` of a per-vertex ``state`` as ``src_c`` and ``dst_c``."""

@@ -1,4 +1,4 @@
-"""Shortest paths in a graph of any size, with one join and one aggregation per level."""
+"""Shortest paths in a graph of any size, one level of joins at a time."""
 
 from __future__ import annotations
 
@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from basketweave.operators.graphs.model import Graph
 from basketweave.plans.joins import lookup_join, union_all
 from basketweave.plans.lineage import checkpoint, checkpoint_counted
+from basketweave.plans.tasks import type_of
 
 
 @dataclass(frozen=True)
 class Search:
     """Breadth-first searches from several roots at once.
 
-    Level ``d`` is a checkpoint of ``root, id, dist, n_paths`` for the vertices ``d`` edges from a
-    root, with their number of shortest paths, and ``sizes[d]`` counts its rows.
+    Level ``d`` is a checkpoint of ``root, id, dist, parent, parent_paths``, with ``sizes[d]`` rows:
+    one for each edge that ends a shortest path of length ``d``, with the number of shortest paths
+    to its near end. Level 0 holds the roots, which have no parent.
     """
 
     graph: Graph
@@ -28,59 +30,62 @@ class Search:
     def run(cls, graph: Graph, roots: DataFrame) -> Search:
         """Search to any depth from each ``id`` of ``roots`` that is a vertex."""
         present = graph.arcs.join(roots.select("id"), "id", "left_semi").select("id").distinct()
-        level, size = checkpoint_counted(present.selectExpr("id AS root", "id", "0 AS dist", "1D AS n_paths"))
-        levels, sizes = [], []
-        while size or not levels:
-            levels.append(level)
-            sizes.append(size)
-            sent = graph.send(level, size).selectExpr("root", "neighbor AS id", "dist + 1 AS dist", "n_paths")
-            # Without direction, a neighbour that was reached before lies in one of the last two levels.
-            seen = union_all(levels[-2:]).selectExpr("root", "id", "-1 AS dist", "n_paths")
-            merged = sent.union(seen).groupBy("root", "id")
-            level, size = checkpoint_counted(
-                merged.agg(F.expr("min(dist) AS dist"), F.expr("sum(n_paths) AS n_paths")).where("dist > 0")
-            )
-        return cls(graph, levels, sizes)
-
-    def reached(self) -> DataFrame:
-        """The rows of all levels."""
-        return union_all(self.levels)
+        no_parent = f"CAST(NULL AS {type_of(present, 'id')}) AS parent"
+        level, size = checkpoint_counted(
+            present.selectExpr("id AS root", "id", "0 AS dist", no_parent, "1D AS parent_paths")
+        )
+        search = cls(graph, [level], [size])
+        with graph.sender() as send:
+            while size:
+                onward = send(_vertices(level), size).selectExpr(
+                    "root", "neighbor AS id", "dist + 1 AS dist", "id AS parent", "n_paths AS parent_paths"
+                )
+                # Without direction, a neighbour that was reached before lies in one of the last two levels.
+                seen = union_all(search.levels[-2:]).select("root", "id").distinct()
+                level, size = checkpoint_counted(search._join(onward, seen, sum(search.sizes[-2:]), "left_anti"))
+                if size:
+                    search.levels.append(level)
+                    search.sizes.append(size)
+        return search
 
     def steps(self) -> DataFrame:
-        """A row of ``reached`` for each ``parent`` one level nearer the root, with ``parent_paths``."""
-        reached, n_reached = self.reached(), sum(self.sizes)
-        onward = self.graph.send(reached, n_reached).selectExpr(
-            "root", "neighbor AS id", "dist + 1 AS dist", "id AS parent", "n_paths AS parent_paths"
-        )
-        keys = ["root", "id", "dist"]
-        return lookup_join(onward, reached, keys, lookup_rows=n_reached, hot=self.graph.hubs, hot_on=["id"])
+        """``root, parent, child, dist`` of the edges on shortest paths."""
+        return union_all(self.levels).where("dist > 0").selectExpr("root", "parent", "id AS child", "dist")
+
+    def reached(self) -> DataFrame:
+        """``root, id, dist, n_paths`` of every reachable vertex."""
+        return _vertices(union_all(self.levels))
 
     def with_parents(self) -> DataFrame:
-        """``root, id, dist, parents, n_paths``, listing all of a vertex's shortest-path parents."""
-        rows = self.steps().unionByName(self.levels[0], allowMissingColumns=True)
-        listed = rows.groupBy("root", "id", "dist", "n_paths").agg(F.expr("sort_array(collect_list(parent)) AS parents"))
-        return listed.select("root", "id", "dist", "parents", "n_paths")
-
-    def loaded(self, demand: str = "1") -> Search:
-        """Add ``load``: the traffic through a vertex when each vertex beyond it draws ``demand`` from the root."""
-        levels = [self.levels[-1].selectExpr("*", "0D AS load")]
-        for level, n_deeper in zip(self.levels[-2::-1], self.sizes[:0:-1]):
-            pulls = levels[-1].selectExpr("root", "id", f"({demand} + load) / n_paths AS pull")
-            sent = self.graph.send(pulls, n_deeper).selectExpr("root", "neighbor AS id", "NULL", "NULL", "pull")
-            merged = level.selectExpr("*", "0D AS pull").union(sent).groupBy("root", "id")
-            summed = merged.agg(
-                F.expr("max(dist) AS dist"), F.expr("max(n_paths) AS n_paths"), F.expr("max(n_paths) * sum(pull) AS load")
-            )
-            levels.append(checkpoint(summed.where("dist IS NOT NULL")))
-        return Search(self.graph, levels[::-1], self.sizes)
+        """``root, id, dist, parents, n_paths``, listing all of a vertex's shortest-path parents for export."""
+        return _vertices(union_all(self.levels), "sort_array(collect_list(parent)) AS parents")
 
     def credits(self, tapered: bool = False) -> DataFrame:
         """``root, parent, child, credit``: summed over all targets, the share of shortest paths using the edge.
 
+        From the deepest level up, each vertex splits its own unit of traffic and all that flows
+        through it between its parents, in proportion to their paths.
+
         ``tapered`` weighs each path by how far along it the edge lies, from 0 to 2 (Geisberger,
         Sanders and Schultes, 2008). The sum over all roots is the same, but a sample of roots no
         longer overrates the edges next to them.
         """
         demand, weight = ("1 / dist", "(2 * dist - 1)") if tapered else ("1", "1")
-        credit = f"({demand} + load) * parent_paths / n_paths * {weight} AS credit"
-        return self.loaded(demand).steps().selectExpr("root", "parent", "id AS child", credit)
+        flows = [self.levels[0].limit(0).withColumnRenamed("parent_paths", "flow")]
+        for level, size in zip(self.levels[:0:-1], self.sizes[:0:-1]):
+            totals = (
+                level.selectExpr("root", "id", "parent_paths", "0D AS flow")
+                .union(flows[-1].selectExpr("root", "parent", "0D", "flow"))
+                .groupBy("root", "id")
+                .agg(F.expr("sum(parent_paths) AS n_paths"), F.expr("sum(flow) AS load"))
+            )
+            flow = f"({demand} + load) * parent_paths / n_paths AS flow"
+            flows.append(checkpoint(self._join(level, totals, size).selectExpr("root", "id", "dist", "parent", flow)))
+        return union_all(flows).selectExpr("root", "parent", "id AS child", f"flow * {weight} AS credit")
+
+    def _join(self, steps: DataFrame, lookup: DataFrame, max_rows: int, how: str = "inner") -> DataFrame:
+        return lookup_join(steps, lookup, ["root", "id"], how, lookup_rows=max_rows, hot=self.graph.hubs)
+
+
+def _vertices(steps: DataFrame, *aggregates: str) -> DataFrame:
+    return steps.groupBy("root", "id", "dist").agg(*map(F.expr, [*aggregates, "sum(parent_paths) AS n_paths"]))

@@ -31,7 +31,7 @@ def next_labels(graph: Graph, labels: DataFrame | None, loops_vote: bool = True)
 
     A loop that does not vote still casts a vote of no weight, so a lone vertex keeps its label.
     """
-    sent = graph.arcs.selectExpr("*", "id AS label") if labels is None else graph.send(labels)
+    sent = graph.inboxes.selectExpr("*", "id AS label") if labels is None else graph.send(labels)
     return most_voted(sent.selectExpr("neighbor AS id", "label", f"IF(id = neighbor, {loops_vote:d}, 1) AS weight"))
 
 

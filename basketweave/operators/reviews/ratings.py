@@ -60,9 +60,10 @@ class RatingModel:
         return cls(mean, businesses, users)
 
     def predict(self, reviews: DataFrame) -> DataFrame:
-        """Add ``predicted``, which always lies on the star scale."""
+        """Add ``predicted``, on the star scale and rounded so that summation order does not show."""
         scored = self.users.add_to(self.businesses.add_to(reviews.withColumn("predicted", F.lit(self.mean))))
-        return scored.withColumn("predicted", F.expr(f"least(greatest(predicted, {MIN_STARS}D), {MAX_STARS}D)"))
+        on_scale = f"least(greatest(predicted, {MIN_STARS}D), {MAX_STARS}D)"
+        return scored.withColumn("predicted", F.expr(f"round({on_scale}, 6)"))
 
 
 def backtest_ratings(reviews: DataFrame, from_year: int) -> DataFrame:

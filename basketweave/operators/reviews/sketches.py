@@ -12,6 +12,9 @@ from basketweave.operators.reviews.cities import listings
 # 2^14 registers: about 8 KB per summary and a standard error of 0.8%.
 REVIEWER_SKETCH_BITS = 14
 
+# The sketches of all input partitions are merged in this many shards first, not all in one task.
+MERGE_SHARDS = 512
+
 
 def city_reviewer_sketches(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """``city, sketch``: a HyperLogLog summary of each city's reviewers.
@@ -46,8 +49,14 @@ def heavy_keys(rows: DataFrame, key: str, share: float = 0.005, error: float = 0
         raise ValueError("expected 0 < error < share <= 1")
     most_keys = math.ceil(1 / (share - error))
     capacity = max(most_keys, math.ceil(8 / error))
-    summary = rows.dropna(subset=key).selectExpr(
-        f"approx_top_k(`{key}`, {most_keys}, {capacity}) AS top", "count(*) AS n_total"
+    shards = rows.dropna(subset=key).selectExpr(f"`{key}` AS key", f"spark_partition_id() % {MERGE_SHARDS} AS shard")
+    partial = shards.groupBy("shard").agg(
+        F.expr(f"approx_top_k_accumulate(key, {capacity}) AS sketch"), F.expr("count(*) AS n")
+    )
+    # Grouped by a constant, because Spark cannot combine an empty set of sketches.
+    summary = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {most_keys}) AS top"),
+        F.expr("sum(n) AS n_total"),
     )
     estimates = summary.selectExpr(f"inline(top) AS (`{key}`, n)", "n_total")
     return estimates.where(f"n >= n_total * {share - error / 2}")

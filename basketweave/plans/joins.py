@@ -3,36 +3,69 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS
 
-HotKeys = Mapping[int, int]
-"""The hash of each hot key, mapped to the number of pieces that its rows are split into."""
-
 MAX_HOT_KEYS = 1_000
 PROBE_ROWS_PER_PIECE = 100
 
+# Splitting a key further than this would not even out the partitions any more.
+PIECES_PER_PARTITION = 4
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
     return reduce(DataFrame.unionByName, frames)
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate which keys are too heavy for one task, from a thin probe of ``df``.
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``keys`` that have too many ``rows`` for one task, found when first asked for.
 
-    The answer only steers salting, never a result. Any key beyond the heaviest ``MAX_HOT_KEYS``
-    holds under a thousandth of the rows and is left to adaptive skew handling.
+    They are estimated from a thin probe, and only ever steer salting, never a result. Any key
+    beyond the heaviest ``MAX_HOT_KEYS`` holds under a thousandth of the rows and is left to
+    adaptive skew handling. ``max_rows`` is an upper bound on the rows, if one is known.
     """
-    piece = min(PROBE_ROWS_PER_PIECE, HOT_KEY_ROWS.of(df))
-    probe = df.select(F.xxhash64(*keys).alias("key")).sample(fraction=piece / HOT_KEY_ROWS.of(df), seed=0)
-    heavy = probe.groupBy("key").count().where(f"count > {piece}").orderBy(F.desc("count"))
-    return {key: math.ceil(n / piece) for key, n in heavy.take(MAX_HOT_KEYS)}
+
+    rows: DataFrame
+    keys: Sequence[str]
+    max_rows: float = math.inf
+
+    @cached_property
+    def pieces(self) -> dict[int, int]:
+        """The hash of each hot key, mapped to the number of pieces that its rows are split into."""
+        limit = HOT_KEY_ROWS.of(self.rows)
+        if self.max_rows <= limit:
+            return {}
+        piece = min(PROBE_ROWS_PER_PIECE, limit)
+        probe = self.rows.select(F.xxhash64(*self.keys).alias("key")).sample(fraction=piece / limit, seed=0)
+        heavy = probe.groupBy("key").count().where(f"count > {piece}").orderBy(F.desc("count"))
+        most = PIECES_PER_PARTITION * int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return {key: min(most, math.ceil(n / piece)) for key, n in heavy.take(MAX_HOT_KEYS)}
+
+    def split(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add a ``_salt`` that splits the hot ``keys``.
+
+        It is a hash of the row, so that a retried task sends each row to the same place again.
+        Reduce identical rows to one beforehand.
+        """
+        return facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), self._n_pieces(keys)).cast("int"))
+
+    def copy(self, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each row once for every ``_salt`` that ``split`` gives to its key."""
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_pieces(keys) - 1)))
+
+    def _n_pieces(self, keys: Sequence[str]) -> Column:
+        key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+        hashes = ", ".join(f"{value}L" for value in self.pieces)
+        entries = ", ".join(f"{value}L, {n}" for value, n in self.pieces.items())
+        return F.expr(f"IF({key} IN ({hashes}), map({entries})[{key}], 1)")
 
 
 def lookup_join(
@@ -43,34 +76,24 @@ def lookup_join(
     *,
     lookup_rows: int | None = None,
     hot: HotKeys | None = None,
-    hot_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join possibly skewed ``facts`` to a ``lookup`` with few rows per key.
 
     ``how`` is inner, left, left_semi or left_anti. ``lookup_rows`` is a proven upper bound on the
     lookup's size; within the broadcast limit, the facts are not shuffled at all. Otherwise the
-    facts of each hot key are split by a salt and its lookup rows copied to every piece. The salt
-    is a hash of the row, so that a retried task sends each row to the same place again; reduce
-    identical rows to one before joining. Pass ``hot`` if it is known, to save probing the facts,
-    and ``hot_on`` if it speaks of only some of the join columns.
+    facts of each hot key are split by a salt and its lookup rows copied to every piece.
+
+    The facts are probed for hot keys unless ``hot`` brings those of a table that they derive from.
+    If it has fewer keys than the join, they stand for the last columns of ``on``.
     """
     on = list(on)
     if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS.of(facts):
         return facts.join(F.broadcast(lookup), on, how)
-    hot = find_hot_keys(facts, hot_on or on) if hot is None else hot
-    if not hot:
+    hot = hot or HotKeys(facts, on)
+    if not hot.pieces:
         return facts.join(lookup, on, how)
-    pieces = _pieces(hot_on or on, hot)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), pieces).cast("int"))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
-
-
-def _pieces(keys: Sequence[str], hot: HotKeys) -> Column:
-    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
-    hashes = ", ".join(f"{value}L" for value in hot)
-    entries = ", ".join(f"{value}L, {n}" for value, n in hot.items())
-    return F.expr(f"IF({key} IN ({hashes}), map({entries})[{key}], 1)")
+    skewed = on[-len(hot.keys) :]
+    return hot.split(facts, skewed).join(hot.copy(lookup, skewed), [*on, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, key: str, *aggregates: str, n_groups: int | None = None) -> DataFrame:

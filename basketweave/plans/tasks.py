@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 def task_count(df: DataFrame, *loads: float) -> int:
     """Enough tasks to occupy every core and to carry each load, given in full tasks' worth."""
-    return max(df.sparkSession.sparkContext.defaultParallelism, *map(math.ceil, loads))
+    return max([df.sparkSession.sparkContext.defaultParallelism, *map(math.ceil, loads)])
 
 
 def portable(step: Callable[..., Any], **arguments: Any) -> Callable[[Any], Any]:

@@ -5,7 +5,7 @@ from basketweave.queries.reviews_sql import string_bucket
 
 
 def _with_baskets(rows: str, basket: str = "basket_id", item: str = "product_id", scope: str = "0") -> str:
-    """Open a statement with the tables ``held(scope, basket, item)``, ``lists(scope, basket, items)`` and ``total(n)``."""
+    """Open a statement with ``held(scope, basket, item)``, ``lists(scope, basket, items)`` and ``total(n)``."""
     return f"""
         WITH RECURSIVE held AS MATERIALIZED (
             SELECT DISTINCT {scope} AS scope, {basket} AS basket, {item} AS item FROM {rows}),
@@ -71,7 +71,8 @@ SON_USER_BASKETS_REPORT = f"{_two_passes(VISITS, 'user_id', 'business_id', '15',
 
 SON_BUSINESS_BASKETS_REPORT = f"{_two_passes(VISITS, 'business_id', 'user_id', '15', 2)} SELECT * FROM counted"
 
-SON_RETAIL_REPORT = f"{_two_passes(LARGE_TILL_BASKETS, 'basket_id', 'product_id', ONE_PERCENT, 8)} SELECT * FROM counted"
+SON_RETAIL_REPORT = f"""
+    {_two_passes(LARGE_TILL_BASKETS, "basket_id", "product_id", ONE_PERCENT, 8)} SELECT * FROM counted"""
 
 SON_FREQUENT_ITEMSETS = f"""
     {_with_baskets(VISITS, "business_id", "user_id")} {_mined("15")} SELECT itemset, size, support FROM found"""
@@ -167,7 +168,8 @@ BUNDLE_SUPPORT = f"""
 
 ITEMSETS_BY_STORE_AREA = f"""
     {_with_baskets(CLEAN_PURCHASES, scope="coalesce('+' || store_area, '')")} {_mined("greatest(5, n_baskets / 100)")}
-    SELECT nullif(scope, '')[2:] AS store_area, itemset, size, support, n_baskets FROM found JOIN scopes USING (scope)"""
+    SELECT nullif(scope, '')[2:] AS store_area, itemset, size, support, n_baskets
+    FROM found JOIN scopes USING (scope)"""
 
 MONTHLY_ITEMSET_SUPPORT = f"""
     {_with_baskets(CLEAN_PURCHASES, scope=MONTH)} {_mined("greatest(5, n_baskets / 100)")} {_matched("found")}

@@ -16,11 +16,13 @@ def with_labels(pairs: str) -> str:
             QUALIFY row_number() OVER (PARTITION BY src ORDER BY count(*) DESC, community) = 1)"""
         for n in range(5)
     )
-    return f"WITH arcs AS {arcs_of(pairs)}, labels0 AS (SELECT DISTINCT src AS id, src AS community FROM arcs), {rounds}"
+    start = "labels0 AS (SELECT DISTINCT src AS id, src AS community FROM arcs)"
+    return f"WITH arcs AS {arcs_of(pairs)}, {start}, {rounds}"
 
 
 CANONICAL_EDGES = f"""
-    SELECT DISTINCT least(a::VARCHAR, b::VARCHAR) AS src, greatest(a::VARCHAR, b::VARCHAR) AS dst FROM {INTEGER_PAIRS}"""
+    SELECT DISTINCT least(a::VARCHAR, b::VARCHAR) AS src, greatest(a::VARCHAR, b::VARCHAR) AS dst
+    FROM {INTEGER_PAIRS}"""
 
 VERTEX_SET = f"SELECT DISTINCT src AS id FROM {arcs_of(TEXT_PAIRS)}"
 

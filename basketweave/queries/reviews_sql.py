@@ -67,7 +67,8 @@ COUNT_BY_KEY = "SELECT business_id, count(*) AS n FROM reviews GROUP BY ALL"
 COUNT_DISTINCT_KEYS = "SELECT count(DISTINCT user_id) AS n_user, count(DISTINCT business_id) AS n_business FROM reviews"
 
 TOP_K_BY_COUNT = """
-    SELECT user_id, count(*) AS n FROM reviews WHERE user_id IS NOT NULL GROUP BY ALL ORDER BY n DESC, user_id LIMIT 10"""
+    SELECT user_id, count(*) AS n FROM reviews WHERE user_id IS NOT NULL
+    GROUP BY ALL ORDER BY n DESC, user_id LIMIT 10"""
 
 REVIEW_COUNTS_BY_KEY = """
     SELECT 'user' AS key_type, user_id AS id, count(*) AS n_review, count(DISTINCT review_id) AS n_distinct

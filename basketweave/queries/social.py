@@ -66,7 +66,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bfs_dag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges on the shortest paths from each landmark, with the distance of their far end."""
-    return _from_landmarks(spark, data_dir).steps().selectExpr("root", "parent", "id AS child", "dist")
+    return _from_landmarks(spark, data_dir).steps()
 
 
 def shortest_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,4 +159,5 @@ def co_visitor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shelf groups: divisive communities of the products that sell together twice as often as chance."""
     graph = Graph.of(affinity_pairs(purchase_baskets(spark, data_dir), PURCHASE_SUPPORT, MIN_PRODUCT_LIFT))
-    return Division.of(Networks.of(graph)).best_partition().selectExpr("id AS product_id", "community", "community_size")
+    partition = Division.of(Networks.of(graph)).best_partition()
+    return partition.selectExpr("id AS product_id", "community", "community_size")

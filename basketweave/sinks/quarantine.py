@@ -33,7 +33,7 @@ def screen(parsed: DataFrame, quarantine_path: str, strict: bool = False) -> Dat
     if strict and n_bad:
         first = bad_lines(saved).orderBy("file_name", "line_no").first()
         raise BadInputError(f"{n_bad} bad line(s); the first is line {first.line_no} of {first.file_name}")
-    bad_lines(saved).write.parquet(quarantine_path, mode="overwrite")
+    bad_lines(saved if n_bad else saved.limit(0)).write.parquet(quarantine_path, mode="overwrite")
     return saved.drop("raw_line")
 
 

@@ -78,7 +78,8 @@ def write_itemset_report(candidates: DataFrame, path: str) -> None:
             opening, n_opened = f"{opening}{ITEMSET_SECTIONS[section]}\n", n_opened + 1
         starts_line = F.expr(f"section = {section} AND size = {size}") & (F.col("text") == text)
         before = F.when(starts_line, opening).otherwise(before)
-    records = entries.orderBy("section", "size", "text").select(F.concat(before, F.expr("left(text, length(text) - 1)")))
+    record = F.concat(before, F.expr("left(text, length(text) - 1)"))
+    records = entries.orderBy("section", "size", "text").select(record)
     records.write.mode("overwrite").text(path, lineSep=")")
 
     empty_sections = "".join(f"\n{heading}\n" for heading in ITEMSET_SECTIONS[n_opened:])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketweave.plans.lineage import stage
+from basketweave.plans.lineage import checkpoint
 from basketweave.sinks.files import list_names, write_small_file
 
 FULL, UPSERT, APPEND = "full", "upsert", "append"
+FOLDER_NAME = re.compile("[0-9]{12}-[a-z]+-[0-9a-f]{32}")
 
 
 class Commit(NamedTuple):
@@ -21,14 +23,19 @@ class Commit(NamedTuple):
     kind: str
     folder: str
 
+    @classmethod
+    def of(cls, folder: str) -> Commit:
+        version, kind, _ = folder.split("-")
+        return cls(int(version), kind, folder)
+
 
 class VersionedTable:
     """Numbered folders of Parquet files, each visible only once its marker is in ``_commits``.
 
     An update writes just its own rows, and reading takes each key's newest row. Every
-    ``compact_every`` updates are folded into one full folder. Writing a version that is already
+    ``compact_every`` upserts are folded into one full folder. Writing a version that is already
     committed has no effect, so a streaming batch may be replayed under its batch id. Nothing is
-    ever deleted; ``obsolete_folders`` lists what a retention job may remove. One writer at a time.
+    ever deleted; ``obsolete_paths`` lists what a retention job may remove. One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_every: int = 32):
@@ -59,7 +66,7 @@ class VersionedTable:
         """Add, once each, those of ``rows`` whose keys are not stored yet."""
         rows = rows.dropDuplicates(self.keys)
         if self.version >= 0:
-            rows = stage(rows)
+            rows = checkpoint(rows)
             rows = rows.join(self.read(only=rows.select(*self.keys)), self.keys, "left_anti").select(*rows.columns)
         self.append(rows, version)
 
@@ -76,11 +83,12 @@ class VersionedTable:
         rows = self._scan(commits)
         columns = rows.columns
         if has_rivals:
-            rows = rows.selectExpr("*", "CAST(left(substring_index(_metadata.file_path, '/', -2), 12) AS BIGINT) AS _v")
+            folder = "substring_index(_metadata.file_path, '/', -2)"
+            rows = rows.selectExpr("*", f"CAST(substring_index({folder}, '-', 1) AS BIGINT) AS _version")
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         if has_rivals:
-            newest = F.max_by(F.struct(*(name for name in columns if name not in self.keys)), "_v")
+            newest = F.max_by(F.struct(*(name for name in columns if name not in self.keys)), "_version")
             rows = rows.groupBy(*self.keys).agg(newest.alias("_row")).select(*self.keys, "_row.*")
         return rows.select(*columns)
 
@@ -88,12 +96,16 @@ class VersionedTable:
         """The rows that were upserted or appended as ``version``."""
         return self._scan([commit for commit in self._commits() if commit.version == version and commit.kind != FULL])
 
-    def obsolete_folders(self) -> list[str]:
-        """Superseded or unfinished folders that neither the newest version nor the one before needs."""
+    def obsolete_paths(self) -> list[str]:
+        """The markers, then the folders, that neither the newest version nor the one before needs."""
         newest = self.version
         needed = {commit.folder for commit in self._live_commits(newest - 1)}
-        needed |= {commit.folder for commit in self._commits() if commit.version == newest} | {"_commits"}
-        return [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name not in needed]
+        return [
+            f"{parent}/{name}"
+            for parent in (f"{self.path}/_commits", self.path)
+            for name in list_names(self.spark, parent)
+            if FOLDER_NAME.fullmatch(name) and name not in needed and Commit.of(name).version < newest
+        ]
 
     def _update(self, rows: DataFrame, kind: str, version: int | None) -> None:
         live = self._live_commits()
@@ -104,7 +116,7 @@ class VersionedTable:
             rows.write.format("noop").mode("append").save()
             return
         self._commit(rows, kind, version)
-        if kind != FULL and len(live) >= self.compact_every:
+        if kind == UPSERT and len(live) >= self.compact_every:
             self._commit(self.read(), FULL, version)
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
@@ -114,8 +126,7 @@ class VersionedTable:
         self._schema = rows.schema
 
     def _commits(self) -> list[Commit]:
-        folders = list_names(self.spark, f"{self.path}/_commits")
-        commits = (Commit(int(folder.split("-")[0]), folder.split("-")[1], folder) for folder in folders)
+        commits = map(Commit.of, filter(FOLDER_NAME.fullmatch, list_names(self.spark, f"{self.path}/_commits")))
         return sorted(commits, key=lambda commit: (commit.version, commit.kind == FULL))
 
     def _live_commits(self, as_of: int | None = None) -> list[Commit]:

@@ -32,7 +32,8 @@ class FriendDegrees(StreamJob):
             F.expr("least(member_id, friend_id) AS src"), F.expr("greatest(member_id, friend_id) AS dst")
         )
         latest = pairs.agg(F.expr("max(linked_at) AS linked_at"), F.expr("max(ended_at) AS ended_at"))
-        return latest.where("linked_at IS NOT NULL").selectExpr("*", "coalesce(linked_at > ended_at, true) AS is_active")
+        linked = latest.where("linked_at IS NOT NULL")
+        return linked.selectExpr("*", "coalesce(linked_at > ended_at, true) AS is_active")
 
     def active_edges(self) -> DataFrame:
         """``src, dst`` of the pairs that are friends now."""

@@ -65,7 +65,7 @@ ODD_ROWS = {
         "zz-odd.json",
         [
             *BROKEN_JSON,
-            *(json.dumps({"business_id": business, "name": "Name", "city": city}) for business, city in zip(IDS, CITIES)),
+            *(json.dumps({"business_id": key, "name": "Name", "city": city}) for key, city in zip(IDS, CITIES)),
             '{"business_id": "a", "head_office": {"city": "Elm"}}',
             '{"business_id": "idle"}',
             '{"city": "Elm"}',
@@ -83,7 +83,7 @@ ODD_ROWS = {
         "odd.csv",
         ["1/1/2020,1,,,,1", "", "1/1/2020,1,,,", '1/1/2020,"""",,,,1', '1/1/2020,1,"a,b,c,d"', "1/1,1,,,,1"]
         + ['1/2/5,000,"a,b",,,0A0,x,y'] * 6
-        + [f"1/2/2020,{IDS[-1]}{n},,,,{product}" for n in range(30) for product in ("00", "0", "01", "1", "1", IDS[-1])],
+        + [f"1/2/2020,{IDS[-1]}{n},,,,{item}" for n in range(30) for item in ("00", "0", "01", "1", "1", IDS[-1])],
     ),
     "edge_lines": _lines(
         "odd.txt",
@@ -112,7 +112,8 @@ ODD_ROWS = {
     ],
     "friendships": [(a, b, EARLY) for a, b in pairwise(range(-30, 0))]
     + [(-40, -40, EARLY), (-41, None, EARLY), (None, None, None), (-42, -43, None), (2**62, -42, LATE), (-1, -2, LATE)],
-    "unfriendings": [(-2, -1, EARLY), (-3, -2, EARLY), (-4, -3, None), (-5, None, LATE), (-40, -40, LATE), (-7, -9, LATE)],
+    "unfriendings": [(-2, -1, EARLY), (-3, -2, EARLY), (-4, -3, None)]
+    + [(-5, None, LATE), (-40, -40, LATE), (-7, -9, LATE)],
     "members": [(-40, 1, True), (-41, None, True), (-29, 2, None), (-5, 3, False), (-42, None, True), (-1, None, None)],
 }
 

@@ -25,7 +25,8 @@ PLANS = {
 
 def as_pairs(spark, baskets):
     rows = [(f"b{number}", item) for number, items in enumerate(baskets) for item in items]
-    return spark.createDataFrame([*rows, *rows[:3], (None, "a"), ("b0", None)], "basket string, item string").coalesce(2)
+    odd_rows = [*rows[:3], (None, "a"), ("b0", None)]
+    return spark.createDataFrame(rows + odd_rows, "basket string, item string").coalesce(2)
 
 
 def as_baskets(spark, baskets):
@@ -51,7 +52,11 @@ def test_every_plan_mines_the_same_sets(spark, configure, skewed, plan):
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sets(st.sampled_from(["", "10", "9", "a", "A", "é"])), max_size=12), st.integers(1, 3), st.integers(1, 4))
+@given(
+    baskets=st.lists(st.sets(st.sampled_from(["", "10", "9", "a", "A", "é"])), max_size=12),
+    support=st.integers(1, 3),
+    max_size=st.integers(1, 4),
+)
 def test_mining_matches_enumeration(spark, baskets, support, max_size):
     expected = {itemset: n for itemset, n in brute.itemsets(baskets, support).items() if len(itemset) <= max_size}
     assert_same_rows(frequent_itemsets(as_baskets(spark, baskets), support, max_size), counted(expected))
@@ -63,7 +68,8 @@ def test_a_basket_with_most_of_the_rows_is_never_paired_up(spark):
     baskets = Baskets.of(pairs, "basket", "item")
     found = frequent_itemsets(baskets, 2)
     assert_same_rows(found.groupBy("size", "support").count(), [(1, 2, 100_000), (2, 2, 50_000)])
-    assert_same_rows(overlapping_baskets(Baskets.of(pairs, "item", "basket"), 2).groupBy("n_common").count(), [(2, 50_000)])
+    overlaps = overlapping_baskets(Baskets.of(pairs, "item", "basket"), 2)
+    assert_same_rows(overlaps.groupBy("n_common").count(), [(2, 50_000)])
 
 
 @pytest.mark.parametrize("plan", PLANS)

@@ -156,7 +156,8 @@ def test_suggestions(spark, data_dir, purchase_rows):
     popularity = Counter(item for key, items in all_baskets.items() if key not in later for item in items)
     popular = sorted(popularity, key=lambda item: (-popularity[item], item))
     rows = rows_of(baskets.recommend_basket_products(spark, data_dir))
-    assert sorted(row[:2] for row in rows) == sorted((key, max(items)) for key, items in later.items() if len(items) > 1)
+    held_out = [(key, max(items)) for key, items in later.items() if len(items) > 1]
+    assert sorted(row[:2] for row in rows) == sorted(held_out)
     hits = baseline = 0
     for key, hidden, suggested in rows:
         shown = later[key] - {hidden}

@@ -19,9 +19,9 @@ def evaluate(spark, function, values, kind="string"):
     [
         (strip_quotes, {'"a""b"': "ab", "'a'": "'a'", None: None}),
         (strip_leading_zeros, {"007": "7", "000": "000", "0A0": "A0", "100": "100", " 07": " 07", "0\n": "\n", "": ""}),
-        (shorten_date, {"11/1/2000": "11/1/00", "01/02/2001": "01/02/01", "1/2/5": "1/2/5", "100/200/30": "100/200/30"}),
+        (shorten_date, {"11/1/2000": "11/1/00", "01/02/2001": "01/02/01", "1/2/5": "1/2/5", "1/200/30": "1/200/30"}),
         (sales_month, {"1/2/20-12": "20-01", "11/2/5-a/1-b": "5-11", "123/4/19-7": "19-123"}),
-        (year_of, {"2018-02-30": 2018, "2018": 2018, "2018 x": 2018, "20180": None, "03/04/2018": None, "2018\n": None}),
+        (year_of, {"2018-02-30": 2018, "2018": 2018, "2018 x": 2018, "20180": None, "3/4/2018": None, "2018\n": None}),
         (day_of, {"2020-02-29 x": date(2020, 2, 29), "2019-02-29": None, "2019-2-1": None, "2019": None, "": None}),
         (recency, {"2018-x": "2018-x", "2018": "", "yesterday": "", None: ""}),
     ],

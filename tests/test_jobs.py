@@ -164,7 +164,9 @@ def test_exports_lose_no_row(spark, out):
 
 
 def test_merging_a_feed_again_changes_nothing(spark, tmp_path):
-    edit, stale, new = ("r1", "u1", None, 1.0, "2019-01-01"), ("r2", "u1", "b1", 1.0, "2001-01-01"), ("r7", "", "", 2.0, None)
+    edit = ("r1", "u1", None, 1.0, "2019-01-01")
+    stale = ("r2", "u1", "b1", 1.0, "2001-01-01")
+    new = ("r7", "", "", 2.0, None)
     feed = write_file(tmp_path / "feed.json", [*review_lines([edit, stale, new]), "{}"])
     store = ReviewStore(spark, str(tmp_path / "store"))
     store.load(spark.createDataFrame(REVIEWS[:2] * 2, REVIEW_SCHEMA))
@@ -193,7 +195,8 @@ def test_city_averages_catch_up_after_a_stop(spark, tmp_path, monkeypatch):
     with pytest.raises(Stopped):
         averages.refresh(feed)
     averages.refresh(feed)
-    assert_same_rows(averages.compare_with(0), [("Oak", 1, 5.0, 1, 5.0), ("", 1, 1.0, 0, None), ("Elm", 0, None, 1, 3.0)])
+    expected = [("Oak", 1, 5.0, 1, 5.0), ("", 1, 1.0, 0, None), ("Elm", 0, None, 1, 3.0)]
+    assert_same_rows(averages.compare_with(0), expected)
 
 
 def test_itemsets_are_updated_from_the_touched_baskets(spark, tmp_path, monkeypatch):
@@ -201,11 +204,13 @@ def test_itemsets_are_updated_from_the_touched_baskets(spark, tmp_path, monkeypa
     old, late = {1: "ab", 2: "ab", 3: "ac", 4: "d"}, {1: "c", 4: "d", 5: "ac", 6: "e"}
 
     def purchases(baskets):
-        return spark.createDataFrame([("1/1/20", str(n), p) for n, items in baskets.items() for p in items], PURCHASE_SCHEMA)
+        rows = [("1/1/20", str(customer), item) for customer, items in baskets.items() for item in items]
+        return spark.createDataFrame(rows, PURCHASE_SCHEMA)
 
     store = refreshing.ItemsetStore(spark, str(tmp_path), Support(share=0.5))
     store.load(purchases(old))
-    changes = [("a", 3, 4, "kept"), ("b", 2, 2, "lost"), ("ab", 2, 2, "lost"), ("c", 1, 3, "gained"), ("ac", 1, 3, "gained")]
+    changes = [("a", 3, 4, "kept"), ("b", 2, 2, "lost"), ("ab", 2, 2, "lost")]
+    changes += [("c", 1, 3, "gained"), ("ac", 1, 3, "gained")]
     assert_same_rows(store.refresh(purchases(late)), [(tuple(items), *rest) for items, *rest in changes])
     final = brute.itemsets([set(old.get(n, "") + late.get(n, "")) for n in range(1, 7)], 3)
     assert_same_rows(store.refresh(purchases(late)), [(itemset, n, n, "kept") for itemset, n in final.items()])

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from basketweave.plans.joins import find_hot_keys, lookup_join, tiled_join
+from basketweave.plans.joins import HotKeys, lookup_join, tiled_join
 from basketweave.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS
 from basketweave.plans.lineage import CHECKPOINT_SETTING, checkpoint_measured, scratch_path, shared_folder
 from basketweave.plans.ordering import with_position, with_running_sums
@@ -28,7 +28,7 @@ def test_salting_changes_no_row(spark, configure, facts, how):
 
 def test_salting_spreads_a_hot_key(spark, configure, facts):
     configure({**SHUFFLED, HOT_KEY_ROWS: 100})
-    assert list(find_hot_keys(facts, ["key"]).values()) == [30]
+    assert list(HotKeys(facts, ["key"]).pieces.values()) == [30]
     joined = lookup_join(facts, spark.range(500).toDF("key"), ["key"])
     loads = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(n for _, n in loads) < 6000 / 4
@@ -50,7 +50,7 @@ def test_tiles_change_no_match(spark):
 def test_positions_and_sums_continue_across_ranges(spark, configure):
     configure(SHUFFLED)
     rows = spark.range(1000).selectExpr("id * 7 % 1000 AS x", f"(id * 7 % 1000 - 500) * {10**17}BD AS value")
-    assert [(x, place) for x, _, place in rows_of(with_position(rows, ["x"], "place"))] == [(x, x + 1) for x in range(1000)]
+    assert rows_of(with_position(rows, ["x"], "place").drop("value")) == [(x, x + 1) for x in range(1000)]
     summed = with_running_sums(rows, ["x"], {"total": "value"})
     assert "SinglePartition" not in physical_plan(summed)
     assert [total for *_, total in sorted(rows_of(summed))] == list(accumulate((x - 500) * 10**17 for x in range(1000)))
@@ -72,7 +72,12 @@ def test_a_cluster_must_name_a_shared_folder():
 
 @pytest.mark.parametrize(
     "query",
-    [reviews.top_cities_by_stars, reviews.top_businesses_per_city, reviews.review_join_audit, reviews.business_hash_skew],
+    [
+        reviews.top_cities_by_stars,
+        reviews.top_businesses_per_city,
+        reviews.review_join_audit,
+        reviews.business_hash_skew,
+    ],
 )
 def test_review_queries_stay_in_the_jvm_and_skip_the_text(spark, data_dir, query):
     plan = physical_plan(query(spark, data_dir))

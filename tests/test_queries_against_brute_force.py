@@ -6,7 +6,17 @@ from collections import Counter
 
 import pytest
 
-from basketweave.queries import baskets, baskets_sql, loading_sql, networks, reviews, reviews_sql, social, social_sql, streams
+from basketweave.queries import (
+    baskets,
+    baskets_sql,
+    loading_sql,
+    networks,
+    reviews,
+    reviews_sql,
+    social,
+    social_sql,
+    streams,
+)
 from tests import brute_force as brute
 from tests.support import assert_same_rows, plain, rows_of
 
@@ -91,7 +101,8 @@ def test_one_cut(spark, data_dir, graph, scores):
 
 def test_best_division(spark, data_dir, best):
     pieces, _, modularity = best
-    assert_same_rows(networks.girvan_newman_report(spark, data_dir), [(*row, float(modularity)) for row in numbered(pieces)])
+    report = networks.girvan_newman_report(spark, data_dir)
+    assert_same_rows(report, [(*row, float(modularity)) for row in numbered(pieces)])
     assert_same_rows(
         networks.girvan_newman(spark, data_dir),
         [(vertex, min(piece), len(piece), float(modularity)) for piece in pieces for vertex in piece],
@@ -150,10 +161,12 @@ def test_paths_from_landmarks(spark, data_dir, friends, landmarks):
     for root in landmarks:
         dist, n_paths = brute.search(friends, root)
         for vertex, d in dist.items():
-            expected.append((root, vertex, d, sorted(p for p in friends[vertex] if dist[p] < d), float(n_paths[vertex])))
+            parents = sorted(other for other in friends[vertex] if dist[other] < d)
+            expected.append((root, vertex, d, parents, float(n_paths[vertex])))
     assert_same_rows(social.landmark_shortest_paths(spark, data_dir), expected)
     assert_same_rows(social.shortest_path_counts(spark, data_dir), [(r, v, d, n) for r, v, d, _, n in expected])
-    assert_same_rows(social.bfs_dag(spark, data_dir), [(r, p, v, d) for r, v, d, parents, _ in expected for p in parents])
+    steps = [(root, parent, vertex, d) for root, vertex, d, parents, _ in expected for parent in parents]
+    assert_same_rows(social.bfs_dag(spark, data_dir), steps)
 
 
 def test_credits_from_landmarks(spark, data_dir, friends, landmarks):

@@ -24,7 +24,7 @@ def test_later_stars_do_not_leak_into_predictions(spark):
     earlier = [("r1", "kind", "b", 5.0, "2018"), ("r2", "harsh", "b", 1.0, "2018"), ("r3", None, None, 3.0, "2017")]
 
     def predictions(stars):
-        later = [("x", "kind", "b", stars, "2019"), ("y", "harsh", "new", stars, "2020"), ("z", None, None, stars, "2019")]
+        later = [(*ids, stars, "2019") for ids in (("x", "kind", "b"), ("y", "harsh", "new"), ("z", None, None))]
         return dict(rows_of(backtest_ratings(spark.createDataFrame(earlier + later, SCHEMA), 2019).drop("stars")))
 
     predicted = predictions(1.0)

@@ -59,7 +59,7 @@ def test_compaction_spares_readers_the_shuffle(spark, tmp_path, rows):
     for value in range(3):
         table.upsert(rows(("a", value), (f"k{value}", value)))
     assert "Exchange" not in physical_plan(table.read())
-    assert table.obsolete_folders() == []
+    assert table.obsolete_paths() == []
     table.upsert(rows(("k0", 7)))
-    assert len(table.obsolete_folders()) == 3
+    assert len(table.obsolete_paths()) == 2 * 3
     assert_same_rows(table.read(), [("a", 2), ("k0", 7), ("k1", 1), ("k2", 2)])

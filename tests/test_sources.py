@@ -38,7 +38,8 @@ def test_json_must_be_exactly_one_standard_object(spark):
 
 def test_a_bad_number_spoils_nothing_else(spark):
     numbers = {"4": 4.0, "4.10": 4.1, "-25e-1": -2.5, '"4"': None, "true": None, "[4]": None, '{"n":4}': None}
-    parsed = parse_json(as_lines(spark, [f'{{"n":{n},"a":"\\u00e9"}}' for n in numbers]), {"a": "string", "n": "double"})
+    lines = as_lines(spark, [f'{{"n":{n},"a":"\\u00e9"}}' for n in numbers])
+    parsed = parse_json(lines, {"a": "string", "n": "double"})
     assert [row[1:] for row in rows_of(parsed)] == [(True, "é", value) for value in numbers.values()]
 
 

@@ -63,12 +63,14 @@ def test_a_stale_review_replaces_nothing(spark, tmp_path, run_with_restart):
 
     # The unreadable line is made up for the test.
     deliveries = [[version("2019-01-01", 1), version("2019-01-01", 2)], ["oops", version("2018-01-01", 3), "{}"]]
-    assert_same_rows(run_with_restart(partial(ReviewIngest, spark), deliveries), [("r", None, None, 2.0, "2019-01-01", 3)])
+    current = run_with_restart(partial(ReviewIngest, spark), deliveries)
+    assert_same_rows(current, [("r", None, None, 2.0, "2019-01-01", 3)])
     assert_same_rows(side_output(spark, tmp_path, "quarantine").drop("file_name"), [(1, "oops"), (3, "{}")])
 
 
 def test_summary_ignores_redelivered_reviews(spark, run_with_restart):
-    summary = run_with_restart(partial(ReviewSummary, spark), [[TIMELY, TIMELY], [TIMELY, LATE, UNDATED]], REVIEW_SCHEMA)
+    deliveries = [[TIMELY, TIMELY], [TIMELY, LATE, UNDATED]]
+    summary = run_with_restart(partial(ReviewSummary, spark), deliveries, REVIEW_SCHEMA)
     assert_same_rows(summary, [(3, 2, 2, [("u1", 2), ("u2", 1)], 2, [("b1", 2), ("b2", 1)])])
 
 
@@ -108,7 +110,8 @@ def test_an_end_may_arrive_before_its_link(spark, run_with_restart):
     ends = [(1, 2, None, first), (3, 1, None, second), (8, 9, None, first)]
     links = [(2, 1, second, None), (1, 3, second, None), (4, 4, first, None), (5, 6, None, None)]
     schema = "member_id bigint, friend_id bigint, linked_at timestamp_ntz, ended_at timestamp_ntz"
-    assert_same_rows(run_with_restart(partial(FriendDegrees, spark), [ends, links], schema), [(1, 1, 1), (2, 1, 0), (3, 0, 1)])
+    degrees = run_with_restart(partial(FriendDegrees, spark), [ends, links], schema)
+    assert_same_rows(degrees, [(1, 1, 1), (2, 1, 0), (3, 0, 1)])
 
 
 def test_a_new_link_merges_components(spark, run_with_restart):
