@@ -107,7 +107,8 @@ def _with_large(networks: Networks, roots: Roots, small: DataFrame, summed: Call
     batch = f"{_lot('id')} % greatest(1, CAST(round({roots.expected} / {ROOTS_PER_BATCH}) AS BIGINT)) AS batch"
     batches, last_batch = checkpoint_measured(_drawn(links, roots).selectExpr("id", batch), "max(batch)")
     for number in range(last_batch + 1):
-        summed(Search.run(graph, batches.where(f"batch = {number}"))).write.parquet(spool, mode="append")
+        search = Search.run(graph, batches.where(f"batch = {number}"), hand_over_at=None)
+        summed(search).write.parquet(spool, mode="append")
     return small.unionByName(small.sparkSession.read.schema(small.schema).parquet(spool))
 
 

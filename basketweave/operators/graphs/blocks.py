@@ -104,6 +104,23 @@ def contract(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator[pa.R
         yield pa.record_batch({"id": ids, "root": root, "n_edges": np.bincount(src[src != dst], minlength=len(ids))})
 
 
+def path_steps(block: pa.Table) -> pa.Table:
+    """Every step on a shortest path from the block's one marked root, with its credits."""
+    ids, (sweep,) = _from_marked_roots(block)
+    _, parent, child = map(np.concatenate, zip(*reversed(sweep.levels)))
+    return pa.table(
+        {
+            "root": pa.repeat(block["root"][0], len(child)),
+            "id": ids.take(sweep.vertex[child]),
+            "parent": ids.take(sweep.vertex[parent]),
+            "dist": sweep.dist[child].astype(np.int32),
+            "parent_paths": sweep.n_paths[parent],
+            "credit": _accumulate(sweep)[1],
+            "tapered_credit": _accumulate(sweep, tapered=True)[1],
+        }
+    )
+
+
 def edge_sums(block: pa.Table, tapered: bool) -> pa.Table:
     """Each edge's credit, and its square, summed over the marked roots."""
     credit, squares = np.zeros((2, len(block)))

@@ -56,7 +56,7 @@ def _subtrees_by_joins(networks: Networks, limit: int) -> DataFrame:
     """Grow a breadth-first tree in each large network, and fold it up one level at a time."""
     graph = networks.graph
     roots, n_roots = checkpoint_counted(networks.components.where(f"id = component AND n_edges > {limit}"))
-    search = Search.run(graph, roots)
+    search = Search.run(graph, roots, hand_over_at=None)
     own_marks = (
         graph.arcs.where("id != neighbor")
         .groupBy("id")

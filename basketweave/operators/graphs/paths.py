@@ -7,28 +7,40 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.operators.graphs import blocks
+from basketweave.operators.graphs.components import Networks
 from basketweave.operators.graphs.model import Graph
 from basketweave.plans.joins import lookup_join, union_all
+from basketweave.plans.limits import TASK_EDGES
 from basketweave.plans.lineage import checkpoint, checkpoint_counted
-from basketweave.plans.tasks import type_of
+from basketweave.plans.tasks import portable, type_of
 
+# Social graphs are shallower than this. A search that goes deeper is following a chain.
+CHAIN_DEPTH = 12
 
-@dataclass(frozen=True)
+
+@dataclass
 class Search:
     """Breadth-first searches from several roots at once.
 
-    Level ``d`` is a checkpoint of ``root, id, dist, parent, parent_paths``, with ``sizes[d]`` rows:
-    one for each edge that ends a shortest path of length ``d``, with the number of shortest paths
-    to its near end. Level 0 holds the roots, which have no parent.
+    Level ``d`` is a checkpoint of ``root, id, dist, parent, parent_paths``, with at most
+    ``sizes[d]`` rows: one for each edge that ends a shortest path of length ``d``, with the number
+    of shortest paths to its near end. Level 0 holds the roots, which have no parent. ``deep`` has
+    the same rows, with their credits, for the roots whose search was handed over to tasks.
     """
 
     graph: Graph
     levels: list[DataFrame]
     sizes: list[int]
+    deep: DataFrame | None = None
 
     @classmethod
-    def run(cls, graph: Graph, roots: DataFrame) -> Search:
-        """Search to any depth from each ``id`` of ``roots`` that is a vertex."""
+    def run(cls, graph: Graph, roots: DataFrame, hand_over_at: int | None = CHAIN_DEPTH) -> Search:
+        """Search to any depth from each ``id`` of ``roots`` that is a vertex.
+
+        Each level is a Spark job. So that a long chain does not cost a job per vertex, a search
+        that reaches the depth ``hand_over_at`` is redone inside a task, if its network fits in one.
+        """
         present = graph.arcs.join(roots.select("id"), "id", "left_semi").select("id").distinct()
         no_parent = f"CAST(NULL AS {type_of(present, 'id')}) AS parent"
         level, size = checkpoint_counted(
@@ -37,7 +49,9 @@ class Search:
         search = cls(graph, [level], [size])
         with graph.sender() as send:
             while size:
-                onward = send(_vertices(level), size).selectExpr(
+                if len(search.levels) - 1 == hand_over_at:
+                    search._hand_over()
+                onward = send(_vertices(search.levels[-1]), size).selectExpr(
                     "root", "neighbor AS id", "dist + 1 AS dist", "id AS parent", "n_paths AS parent_paths"
                 )
                 # Without direction, a neighbour that was reached before lies in one of the last two levels.
@@ -50,15 +64,15 @@ class Search:
 
     def steps(self) -> DataFrame:
         """``root, parent, child, dist`` of the edges on shortest paths."""
-        return union_all(self.levels).where("dist > 0").selectExpr("root", "parent", "id AS child", "dist")
+        return self._rows().where("dist > 0").selectExpr("root", "parent", "id AS child", "dist")
 
     def reached(self) -> DataFrame:
         """``root, id, dist, n_paths`` of every reachable vertex."""
-        return _vertices(union_all(self.levels))
+        return _vertices(self._rows())
 
     def with_parents(self) -> DataFrame:
         """``root, id, dist, parents, n_paths``, listing all of a vertex's shortest-path parents for export."""
-        return _vertices(union_all(self.levels), "sort_array(collect_list(parent)) AS parents")
+        return _vertices(self._rows(), "sort_array(collect_list(parent)) AS parents")
 
     def credits(self, tapered: bool = False) -> DataFrame:
         """``root, parent, child, credit``: summed over all targets, the share of shortest paths using the edge.
@@ -81,7 +95,29 @@ class Search:
             )
             flow = f"({demand} + load) * parent_paths / n_paths AS flow"
             flows.append(checkpoint(self._join(level, totals, size).selectExpr("root", "id", "dist", "parent", flow)))
-        return union_all(flows).selectExpr("root", "parent", "id AS child", f"flow * {weight} AS credit")
+        credits = union_all(flows).selectExpr("root", "parent", "id AS child", f"flow * {weight} AS credit")
+        if self.deep is None:
+            return credits
+        return credits.union(self.deep.select("root", "parent", "id", "tapered_credit" if tapered else "credit"))
+
+    def _rows(self) -> DataFrame:
+        rows = union_all(self.levels)
+        return rows if self.deep is None else rows.union(self.deep.select(*rows.columns))
+
+    def _hand_over(self) -> None:
+        """Give each root that is still under way a task and a copy of its network, where that fits."""
+        networks, limit = Networks.of(self.graph), TASK_EDGES.of(self.graph.edges)
+        homes = networks.components.where(f"n_edges <= {limit}").selectExpr("id AS root", "component AS network")
+        roots, n_roots = checkpoint_counted(homes.join(self.levels[-1].select("root").distinct(), "root"))
+        copies = lookup_join(networks.links, roots, ["network"], lookup_rows=n_roots).selectExpr(
+            "root", "src", "dst", "src = root AS src_is_root", "dst = root AS dst_is_root"
+        )
+        ids = ", ".join(f"{name} {type_of(roots, 'root')}" for name in ("root", "id", "parent"))
+        schema = f"{ids}, dist int, parent_paths double, credit double, tapered_credit double"
+        self.deep = copies.groupBy("root").applyInArrow(portable(blocks.path_steps), schema)
+        self.levels[1:] = [
+            lookup_join(level, roots, ["root"], "left_anti", lookup_rows=n_roots) for level in self.levels[1:]
+        ]
 
     def _join(self, steps: DataFrame, lookup: DataFrame, max_rows: int, how: str = "inner") -> DataFrame:
         return lookup_join(steps, lookup, ["root", "id"], how, lookup_rows=max_rows, hot=self.graph.hubs)

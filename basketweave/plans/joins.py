@@ -10,7 +10,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS
+from basketweave.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, PARTITION_SETTING
 
 MAX_HOT_KEYS = 1_000
 PROBE_ROWS_PER_PIECE = 100
@@ -46,7 +46,7 @@ class HotKeys:
         piece = min(PROBE_ROWS_PER_PIECE, limit)
         probe = self.rows.select(F.xxhash64(*self.keys).alias("key")).sample(fraction=piece / limit, seed=0)
         heavy = probe.groupBy("key").count().where(f"count > {piece}").orderBy(F.desc("count"))
-        most = PIECES_PER_PARTITION * int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most = PIECES_PER_PARTITION * int(self.rows.sparkSession.conf.get(PARTITION_SETTING))
         return {key: min(most, math.ceil(n / piece)) for key, n in heavy.take(MAX_HOT_KEYS)}
 
     def split(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,33 +9,40 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+SETTING_PREFIX = "spark.basketweave."
+PARTITION_SETTING = "spark.sql.shuffle.partitions"
+
 
 class Limit(NamedTuple):
-    key: str
+    name: str
     default: int
 
+    @property
+    def key(self) -> str:
+        return SETTING_PREFIX + self.name
+
     def of(self, df: DataFrame) -> int:
         """The value in force for the session that owns ``df``."""
         return int(df.sparkSession.conf.get(self.key, str(self.default)))
 
 
 # A lookup table proven to have at most this many rows is broadcast; a larger one is shuffled.
-BROADCAST_ROWS = Limit("spark.basketweave.broadcastRows", 500_000)
+BROADCAST_ROWS = Limit("broadcastRows", 500_000)
 
 # A join key with more rows than this is salted into pieces of about this size.
-HOT_KEY_ROWS = Limit("spark.basketweave.hotKeyRows", 1_000_000)
+HOT_KEY_ROWS = Limit("hotKeyRows", 1_000_000)
 
 # A basket with more items than this is handled as rows instead of as one array.
-WIDE_BASKET_ITEMS = Limit("spark.basketweave.wideBasketItems", 1_000)
+WIDE_BASKET_ITEMS = Limit("wideBasketItems", 1_000)
 
 # A branch of the itemset search is finished inside a task once it has at most this many entries.
-MINING_TASK_ENTRIES = Limit("spark.basketweave.miningTaskEntries", 2_000_000)
+MINING_TASK_ENTRIES = Limit("miningTaskEntries", 2_000_000)
 
-# The most edges that a task holds in memory. Larger networks are searched with joins.
-TASK_EDGES = Limit("spark.basketweave.taskEdges", 2_000_000)
+# The most edges that a task holds, at about 250 bytes of Python memory each. Larger networks are searched with joins.
+TASK_EDGES = Limit("taskEdges", 5_000_000)
 
 # A network of at most this many edges has its bridges found inside a task.
-BRIDGE_TASK_EDGES = Limit("spark.basketweave.bridgeTaskEdges", 100_000)
+BRIDGE_TASK_EDGES = Limit("bridgeTaskEdges", 100_000)
 
 # A network of at most this many edges is divided to the end inside a task.
-DIVISION_TASK_EDGES = Limit("spark.basketweave.divisionTaskEdges", 10_000)
+DIVISION_TASK_EDGES = Limit("divisionTaskEdges", 10_000)

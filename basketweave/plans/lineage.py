@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master)
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if current is None or (configured and posixpath.normpath(urlparse(configured).path) not in current):
+        folder = configured or _local_folder(context.master)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

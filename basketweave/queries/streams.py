@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the stored tables."""
+"""The streaming jobs, run over the stored tables in several batches."""
 
 from __future__ import annotations
 

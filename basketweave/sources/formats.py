@@ -40,7 +40,9 @@ def parse_json(rows: DataFrame, fields: Mapping[str, str], column: str = "raw_li
 
     def value(key: str, kind: str) -> str:
         field = f"IF(is_valid, get(_json.pair, 0).`{key}`, NULL)"
-        return f"{field if kind == 'string' else f'try_cast(to_json({field}) AS {kind})'} AS `{key}`"
+        if kind != "string":
+            field = f"IF(schema_of_variant({field}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({field} AS {kind}))"
+        return f"{field} AS `{key}`"
 
     checked = rows.withColumn("_json", F.explode(F.array(parsed))).selectExpr("*", f"{is_valid} AS is_valid")
     return checked.selectExpr("* EXCEPT (_json)", *(value(key, kind) for key, kind in fields.items()))

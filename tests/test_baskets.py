@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.fpm import FPGrowth
 
 from basketweave.operators.baskets.containment import count_itemsets
 from basketweave.operators.baskets.exploring import preview_itemsets, top_itemsets
@@ -51,6 +52,13 @@ def test_every_plan_mines_the_same_sets(spark, configure, skewed, plan):
     assert_same_rows(frequent_itemsets(as_baskets(spark, skewed), 6), counted(brute.itemsets(skewed, 6)))
 
 
+def test_mining_agrees_with_spark_ml(spark, skewed):
+    lists = spark.createDataFrame([(sorted(items),) for items in skewed], "items array<string>")
+    model = FPGrowth(minSupport=6.5 / len(skewed)).fit(lists)
+    expected = [(sorted(items), len(items), support) for items, support in model.freqItemsets.collect()]
+    assert_same_rows(frequent_itemsets(as_baskets(spark, skewed), 7), expected)
+
+
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(
     baskets=st.lists(st.sets(st.sampled_from(["", "10", "9", "a", "A", "é"])), max_size=12),

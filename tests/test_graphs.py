@@ -86,6 +86,18 @@ def test_paths_and_credits_in_a_square(spark, configure):
     assert_same_rows(search.credits(tapered=True), [(1, 1, 2, 1.25), (1, 1, 4, 1.25), (1, 2, 3, 0.75), (1, 4, 3, 0.75)])
 
 
+def test_a_search_along_a_chain_is_handed_to_a_task(spark, configure):
+    """The star with a tail does not fit in a task, so its search goes on with joins."""
+    configure({TASK_EDGES: 400})
+    pairs = [*SQUARE, *pairwise(range(4, 300)), (500, 501), *((-1, -n) for n in range(5, 500)), *pairwise(range(-4, 0))]
+    graph, roots = brute.neighbors_of(pairs), (2, 150, 500, -4)
+    search = Search.run(as_graph(spark, pairs), spark.createDataFrame(zip(roots), "id bigint"), hand_over_at=2)
+    assert len(search.levels) == 5
+    searches = [(root, *brute.search(graph, root)) for root in roots]
+    assert_same_rows(search.reached(), [(r, v, dist[v], float(paths[v])) for r, dist, paths in searches for v in dist])
+    assert_same_rows(search.credits(), [(r, *step, c) for r in roots for step, c in brute.credits(graph, r).items()])
+
+
 @pytest.mark.parametrize(
     ("pairs", "communities", "modularity"),
     [
