@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from basketweave.jobs import baskets, graphs, loading, reviews
 from basketweave.operators.baskets.model import Support
+from basketweave.queries.catalog import Query, all_queries, run_query
 from basketweave.session import build_session
 from basketweave.sinks.quarantine import BadInputError
 
@@ -24,6 +25,7 @@ JOBS = (
     loading.load_visits,
     loading.load_tills,
     loading.load_edges,
+    run_query,
 )
 
 
@@ -32,7 +34,16 @@ def support(text: str) -> Support:
     return Support(share=float(f"{text[:-1]}e-2")) if text.endswith("%") else Support(int(text))
 
 
-ARGUMENT_TYPES = {"str": str, "int": int, "Support | int": support}
+def query(name: str) -> Query:
+    """The query of that name; an unknown name is answered with the list of queries."""
+    queries = all_queries()
+    if name not in queries:
+        listing = "".join(f"\n  {known}: {function.__doc__}" for known, function in queries.items())
+        raise argparse.ArgumentTypeError(f"{name!r} is none of{listing}")
+    return queries[name]
+
+
+ARGUMENT_TYPES = {"str": str, "int": int, "Support | int": support, "Query": query}
 
 
 def build_parser() -> argparse.ArgumentParser:

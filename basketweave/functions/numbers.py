@@ -1,10 +1,13 @@
-"""Floating-point helpers."""
+"""Numbers that compare the same way in every run."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Products of edge counts overflow a bigint.
+EXACT_INTEGER = "DECIMAL(38, 0)"
+
 # Scores are compared at this many significant digits, so that summation order cannot split a tie.
 SIGNIFICANT_DIGITS = 10
 

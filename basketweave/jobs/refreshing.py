@@ -82,10 +82,10 @@ class ItemsetStore:
     def refresh(self, purchases: DataFrame) -> DataFrame:
         """Merge further purchases; return ``itemset, old_support, new_support, outcome`` (kept, gained or lost)."""
         self.rows.append_new(self._as_rows(purchases))
-        since, stored = self.itemsets.version, self.itemsets.read()
-        baskets, touched = self._baskets(), self._touched(since)
+        stored, baskets, touched = self.itemsets.read(), self._baskets(), self._touched(self.itemsets.version)
         threshold = baskets.threshold(self.support)
-        least_gain = threshold - self._baskets(since).threshold(self.support) + 1
+        n_new_baskets = touched.sizes.agg(F.sum("scope")).first()[0] or 0
+        least_gain = threshold - self.support.among(baskets.n_baskets - n_new_baskets) + 1
         if least_gain >= MIN_INCREMENTAL_SUPPORT:
             rising = frequent_itemsets(Baskets(touched.rows.where("scope = 1"), touched.max_rows), least_gain)
             found = at_least(count_itemsets(baskets, rising.join(stored, "itemset", "left_anti")), threshold)
@@ -115,8 +115,8 @@ class ItemsetStore:
     def _as_rows(purchases: DataFrame) -> DataFrame:
         return clean_purchases(purchases).selectExpr("basket_id AS basket", "product_id AS item")
 
-    def _baskets(self, version: int | None = None) -> Baskets:
-        rows = self.rows.read(version)
+    def _baskets(self) -> Baskets:
+        rows = self.rows.read()
         return Baskets(rows.selectExpr("0 AS scope", "*"), rows.count())
 
     def _touched(self, since: int) -> Baskets:

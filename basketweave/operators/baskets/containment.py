@@ -22,21 +22,24 @@ HOLDS_ITEMSET = " AND ".join(
 def baskets_containing(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
     """``scope, basket, itemset`` wherever a basket holds all of a sorted, duplicate-free ``itemset``.
 
-    A set is only checked against the baskets that hold its rarest item. Baskets too wide for an
-    array are matched item by item instead, and the matches counted.
+    A set is only checked against the baskets that hold its rarest item, which is looked up unless
+    the sets bring it in a column ``rarest``. Baskets too wide for an array are matched item by item
+    instead, and the matches counted.
     """
-    distinct, n_members = checkpoint_measured(itemsets.select("itemset").distinct(), "sum(size(itemset))")
-    members = distinct.selectExpr("itemset", "explode(itemset) AS item")
-    relevant = baskets.join_on_item(baskets.rows, members.select("item").distinct(), n_members, "left_semi")
-    supports = relevant.groupBy("item").agg(F.expr("count(*) AS support"))
-    anchors = (
-        lookup_join(members, supports, ["item"], "left", lookup_rows=n_members)
-        .groupBy("itemset")
-        .agg(F.expr("min(struct(support, item)).item AS item"))
+    is_anchored = "rarest" in itemsets.columns
+    anchors, n_members = checkpoint_measured(
+        itemsets.groupBy("itemset").agg(F.expr(f"min({'rarest' if is_anchored else 'get(itemset, 0)'}) AS item")),
+        "sum(size(itemset))",
     )
+    members = anchors.selectExpr("itemset", "explode(itemset) AS item")
+    relevant = baskets.join_on_item(baskets.rows, members.select("item").distinct(), n_members, "left_semi")
+    if not is_anchored:
+        supports = relevant.groupBy("item").agg(F.expr("count(*) AS support"))
+        rated = lookup_join(members, supports, ["item"], "left", lookup_rows=n_members)
+        anchors = rated.groupBy("itemset").agg(F.expr("min(struct(support, item)).item AS item"))
 
     def by_array(rows: DataFrame) -> DataFrame:
-        lists = rows.groupBy("scope", "basket").agg(F.expr("collect_list(item) AS items"))
+        lists = rows.groupBy("scope", "basket").agg(F.expr("sort_array(collect_list(item)) AS items"))
         tried = baskets.join_on_item(lists.selectExpr("*", "explode(items) AS item"), anchors, n_members)
         return tried.where(HOLDS_ITEMSET).select("scope", "basket", "itemset")
 

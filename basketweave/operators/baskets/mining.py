@@ -15,6 +15,7 @@ is found there, and a bit mask on each item adds their share to its support exac
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,9 @@ from basketweave.plans.lineage import checkpoint, checkpoint_counted, checkpoint
 from basketweave.plans.ordering import top_per_group
 from basketweave.plans.tasks import apply_per_task, task_count, type_of
 
+# A task takes its prefixes in several blocks, in case the hash gives it a few of the largest.
+BLOCKS_PER_FULL_TASK = 8
+
 
 def frequent_items(baskets: Baskets, support: Support | int) -> DataFrame:
     """``item, support`` of the single items that enough baskets contain."""
@@ -41,18 +45,18 @@ def at_least(counted: DataFrame, min_support: int) -> DataFrame:
 
 def frequent_itemsets(baskets: Baskets, support: Support | int, max_size: int | None = None) -> DataFrame:
     """``itemset, size, support`` of every set that enough baskets contain; each itemset is sorted."""
-    return mine_scopes(baskets, baskets.threshold(support), max_size).drop("scope")
+    return mine_scopes(baskets, baskets.threshold(support), max_size).drop("scope", "rarest")
 
 
 def apriori(baskets: Baskets, support: Support | int, max_size: int | None = None) -> DataFrame:
     """``frequent_itemsets`` with every level as a Spark job, for executors that have no Python."""
-    return mine_scopes(baskets, baskets.threshold(support), max_size, finish_in_tasks=False).drop("scope")
+    return mine_scopes(baskets, baskets.threshold(support), max_size, finish_in_tasks=False).drop("scope", "rarest")
 
 
 def mine_scopes(
     baskets: Baskets, threshold: int | DataFrame, max_size: int | None = None, finish_in_tasks: bool = True
 ) -> DataFrame:
-    """``scope, itemset, size, support``: the frequent sets of every scope, mined together.
+    """``scope, itemset, size, support, rarest``: the frequent sets of every scope, each with its rarest item.
 
     ``threshold`` is one number for all scopes, or a table of ``scope, min_support``.
     """
@@ -77,7 +81,9 @@ def mine_scopes(
         entries = projections.selectExpr("*", "inline(arrays_zip(items, masks)) AS (item, item_mask)").selectExpr(
             "scope", "prefix", "basket", "item", "weight", "mask & item_mask AS mask"
         )
-    return union_all(found).selectExpr("scope", "sort_array(itemset) AS itemset", "size(itemset) AS size", "support")
+    return union_all(found).selectExpr(
+        "scope", "sort_array(itemset) AS itemset", "size(itemset) AS size", "support", "itemset[0] AS rarest"
+    )
 
 
 def _with_threshold(rows: DataFrame, threshold: int | DataFrame) -> DataFrame:
@@ -156,7 +162,11 @@ def _split_by_size(projections: DataFrame) -> tuple[DataFrame, int, DataFrame |
 
 
 def _finish(projections: DataFrame, n_entries: int, max_size: int | None) -> DataFrame:
-    n_tasks = task_count(projections, n_entries / MINING_TASK_ENTRIES.of(projections))
+    load = n_entries / MINING_TASK_ENTRIES.of(projections)
+    n_tasks = task_count(projections, load)
+    n_blocks = 1 + int(BLOCKS_PER_FULL_TASK * load / n_tasks)
     schema = f"scope {type_of(projections, 'scope')}, itemset {type_of(projections, 'prefix')}, support bigint"
-    assigned = projections.withColumn("task", F.expr(f"pmod(hash(node), {n_tasks})"))
-    return apply_per_task(assigned, n_tasks, finish_prefixes, schema, max_size=max_size)
+    assigned = projections.selectExpr(
+        "*", f"pmod(hash(node), {n_tasks}) AS task", f"pmod(xxhash64(node), {n_blocks}) AS block"
+    )
+    return apply_per_task(assigned, n_tasks, partial(finish_prefixes, max_size=max_size), schema)

@@ -53,7 +53,7 @@ class TwoPassSearch:
         return cls(baskets, min_support, math.ceil(Fraction(str(slack)) * min_support / n_chunks))
 
     def local_itemsets(self) -> DataFrame:
-        """``chunk, itemset, size, local_support``: the first pass."""
+        """``chunk, itemset, size, local_support, rarest``: the first pass."""
         found = mine_scopes(self.baskets, self.min_local_support)
         return found.withColumnsRenamed({"scope": "chunk", "support": "local_support"})
 

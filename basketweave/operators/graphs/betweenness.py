@@ -1,121 +1,40 @@
-"""Betweenness and the other centralities that sum over shortest paths (Brandes, 2001).
-
-Searches from different roots are independent. A network that fits in a task is copied to as many
-tasks as its cost calls for, each searching from a slice of its vertices. A larger one is searched
-with joins, a batch of roots at a time. Spark adds up the slices and batches.
-
-Every vertex draws a fixed pseudo-random lot, and a set of roots is a range of lots.
-"""
+"""Betweenness and the other centralities that sum over shortest paths (Brandes, 2001)."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from typing import Any, NamedTuple
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.numbers import significant
-from basketweave.operators.graphs import blocks
+from basketweave.operators.graphs.arrays import sweeps_from_marks
 from basketweave.operators.graphs.components import Networks
-from basketweave.operators.graphs.model import Graph
+from basketweave.operators.graphs.model import with_text_ids
 from basketweave.operators.graphs.paths import Search
+from basketweave.operators.graphs.roots import Roots, partial_sums
 from basketweave.plans.joins import lookup_join
-from basketweave.plans.limits import TASK_EDGES
-from basketweave.plans.lineage import checkpoint_counted, checkpoint_measured, scratch_path
+from basketweave.plans.lineage import checkpoint_counted, checkpoint_measured
 from basketweave.plans.ordering import with_position
-from basketweave.plans.tasks import apply_per_task, task_count, type_of
-
-LOTS = 2**48
-ROOTS_PER_BATCH = 64
-MIN_SLICE_ROOTS = 8
-SLICES_PER_CORE = 8
-
-# A network is searched from all its vertices when they are at most this many times the wanted sample.
-FULL_SEARCH_FACTOR = 8
+from basketweave.plans.tasks import type_of
 
 # The share of a network's estimates that may miss the tolerance, and the digits that estimates keep.
 LOOSE_SHARE = 0.005
 ESTIMATE_DIGITS = 7
 
-# Edge visits that are worth a task of their own, and the most that one task should make.
-MIN_TASK_COST, MAX_TASK_COST = 200_000, 200_000_000
-
-
-class Roots(NamedTuple):
-    """The roots that take a sample of about ``before`` vertices per network to about ``after``."""
-
-    before: int = 0
-    after: float = math.inf
-
-    def include(self, vertex: str) -> str:
-        """A SQL condition on a vertex column, in a row that has ``n_vertices``."""
-        return f"({_lot(vertex)} >= {self._bound(self.before)} AND {_lot(vertex)} < {self._bound(self.after)})"
-
-    @staticmethod
-    def _bound(n_roots: float) -> str:
-        wanted = f"double('{n_roots}')"
-        return f"IF(n_vertices <= {FULL_SEARCH_FACTOR} * {wanted}, {LOTS}D, {LOTS}D * {wanted} / n_vertices)"
-
-    @property
-    def expected(self) -> str:
-        """A SQL expression of a network's expected number of roots."""
-        return f"(n_vertices * ({self._bound(self.after)} - {self._bound(self.before)}) / {LOTS}D)"
-
-
-def _lot(vertex: str) -> str:
-    return f"pmod(xxhash64({vertex}), {LOTS})"
-
-
-def _in_tasks(networks: Networks, roots: Roots, step: Callable[..., Any], schema: str, **arguments: Any) -> DataFrame:
-    """Apply ``step`` to root slices of the networks that fit in a task."""
-    links = networks.links
-    limit = TASK_EDGES.of(links)
-    total_cost = min(networks.search_cost, networks.n_links * min(FULL_SEARCH_FACTOR * roots.after, limit))
-    slice_cost = max(MIN_TASK_COST, min(MAX_TASK_COST, total_cost / (SLICES_PER_CORE * task_count(links))))
-    n_copies = total_cost / slice_cost * min(networks.largest, limit)
-    n_tasks = task_count(links, (networks.n_links + n_copies) / limit, total_cost / MAX_TASK_COST)
-
-    n_slices = f"ceil({roots.expected} * least(n_edges / {slice_cost}D, 1 / {MIN_SLICE_ROOTS}))"
-    sliced = (
-        links.where(f"n_edges <= {limit}")
-        .selectExpr("*", f"greatest(1, least({n_slices}, {n_tasks})) AS n_slices")
-        .selectExpr("*", "explode(sequence(0L, n_slices - 1)) AS slice")
-    )
-    marked = sliced.selectExpr(
-        f"CAST(pmod(hash(network) + slice, {n_tasks}) AS INT) AS task",
-        "src",
-        "dst",
-        *(f"{roots.include(end)} AND {_lot(end)} % n_slices = slice AS {end}_is_root" for end in ("src", "dst")),
-    )
-    return apply_per_task(marked, n_tasks, step, schema, **arguments)
-
-
-def _drawn(links: DataFrame, roots: Roots) -> DataFrame:
-    ends = links.selectExpr("network", "n_vertices", "explode(array(src, dst)) AS id")
-    return ends.where(roots.include("id")).distinct()
-
-
-def _with_large(networks: Networks, roots: Roots, small: DataFrame, summed: Callable[[Search], DataFrame]) -> DataFrame:
-    """Add to the sums of the ``small`` networks those of every batch of roots in the large ones."""
-    limit = TASK_EDGES.of(small)
-    if networks.largest <= limit:
-        return small
-    links = networks.links.where(f"n_edges > {limit}")
-    graph, spool = Graph.of(links), scratch_path(small.sparkSession, "path-sums")
-    batch = f"{_lot('id')} % greatest(1, CAST(round({roots.expected} / {ROOTS_PER_BATCH}) AS BIGINT)) AS batch"
-    batches, last_batch = checkpoint_measured(_drawn(links, roots).selectExpr("id", batch), "max(batch)")
-    for number in range(last_batch + 1):
-        search = Search.run(graph, batches.where(f"batch = {number}"), hand_over_at=None)
-        summed(search).write.parquet(spool, mode="append")
-    return small.unionByName(small.sparkSession.read.schema(small.schema).parquet(spool))
-
 
 def _credit_sums(networks: Networks, roots: Roots, tapered: bool) -> DataFrame:
-    """``src, dst, credit, squares``, to be summed per edge."""
+    """``src, dst, credit, squares``: an edge's credits from the roots, and their squares, to be summed per edge."""
+
+    def of_slice(block: pa.Table) -> pa.Table:
+        credit, squares = np.zeros((2, len(block)))
+        for sweep in sweeps_from_marks(block)[1]:
+            edges, credits, _ = sweep.accumulate(tapered)
+            np.add.at(credit, edges, credits)
+            np.add.at(squares, edges, credits**2)
+        return pa.table({"src": block["src"], "dst": block["dst"], "credit": credit, "squares": squares})
 
-    def summed(search: Search) -> DataFrame:
+    def of_batch(search: Search) -> DataFrame:
         by_edge = search.credits(tapered).groupBy(
             F.expr("least(parent, child) AS src"), F.expr("greatest(parent, child) AS dst")
         )
@@ -123,7 +42,7 @@ def _credit_sums(networks: Networks, roots: Roots, tapered: bool) -> DataFrame:
 
     id_type = type_of(networks.links, "src")
     schema = f"src {id_type}, dst {id_type}, credit double, squares double"
-    return _with_large(networks, roots, _in_tasks(networks, roots, blocks.edge_sums, schema, tapered=tapered), summed)
+    return partial_sums(networks, roots, schema, of_slice, of_batch)
 
 
 def edge_betweenness(networks: Networks) -> DataFrame:
@@ -141,7 +60,7 @@ def estimate_betweenness(networks: Networks, n_roots: int = 64, tolerance: float
     sums = networks.links.selectExpr("*", "0D AS credit", "0D AS squares", "0L AS n_roots")
     roots, unsettled = Roots(0, n_roots), networks
     while True:
-        counts = _drawn(unsettled.links, roots).groupBy("network").agg(F.expr("count(*) AS more_roots"))
+        counts = roots.among(unsettled.links).groupBy("network").agg(F.expr("count(*) AS more_roots"))
         added = _credit_sums(unsettled, roots, tapered=True).groupBy("src", "dst")
         added = added.agg(F.expr("sum(credit) AS more_credit"), F.expr("sum(squares) AS more_squares"))
         counted = lookup_join(sums, counts, ["network"], "left", lookup_rows=unsettled.n_links)
@@ -178,7 +97,16 @@ def _still_unsettled(networks: Networks, sums: DataFrame, tolerance: float) -> t
 def vertex_centrality(networks: Networks) -> DataFrame:
     """``id, n_reachable, betweenness, closeness, eccentricity`` of every vertex, exactly."""
 
-    def summed(search: Search) -> DataFrame:
+    def of_slice(block: pa.Table) -> pa.Table:
+        ids, sweeps = sweeps_from_marks(block)
+        load, (farness, farthest) = np.zeros(len(ids)), np.zeros((2, len(ids)), np.int64)
+        for sweep in sweeps:
+            np.add.at(load, sweep.vertex, sweep.accumulate()[2] * (sweep.dist > 0))
+            np.add.at(farness, sweep.vertex, sweep.dist)
+            np.maximum.at(farthest, sweep.vertex, sweep.dist)
+        return pa.table({"id": ids, "load": load, "farness": farness, "farthest": farthest})
+
+    def of_batch(search: Search) -> DataFrame:
         passing = search.credits().where("parent != root").selectExpr("parent AS id", "credit", "0L AS dist")
         rows = passing.union(search.reached().selectExpr("id", "0D", "dist"))
         return rows.groupBy("id").agg(
@@ -186,7 +114,7 @@ def vertex_centrality(networks: Networks) -> DataFrame:
         )
 
     schema = f"id {type_of(networks.links, 'src')}, load double, farness bigint, farthest bigint"
-    sums = _with_large(networks, Roots(), _in_tasks(networks, Roots(), blocks.vertex_sums, schema), summed)
+    sums = partial_sums(networks, Roots(), schema, of_slice, of_batch)
     return (
         sums.unionByName(networks.components.select("id", "n_vertices"), allowMissingColumns=True)
         .groupBy("id")
@@ -199,12 +127,6 @@ def vertex_centrality(networks: Networks) -> DataFrame:
     )
 
 
-def with_text_ids(edges: DataFrame) -> DataFrame:
-    """The edges with both ids as text, and the one that is smaller as text first."""
-    ends = "CAST(src AS STRING), CAST(dst AS STRING)"
-    return edges.withColumns({"src": F.expr(f"least({ends})"), "dst": F.expr(f"greatest({ends})")})
-
-
 def rank_edges(scores: DataFrame) -> DataFrame:
     """Scored edges with text ids, sorted by betweenness descending and then by id, with their ``edge_rank``."""
     return with_position(with_text_ids(scores), [significant("betweenness").desc(), "src", "dst"], "edge_rank")

@@ -8,10 +8,12 @@ No bridge is missed, and another link passes with a chance of 2^-128.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.operators.graphs import blocks
+from basketweave.operators.graphs.arrays import number_ends, smallest_connected, sweeps
 from basketweave.operators.graphs.components import Networks
 from basketweave.operators.graphs.paths import Search
 from basketweave.plans.joins import lookup_join, union_all
@@ -49,7 +51,25 @@ def _subtrees_in_tasks(networks: Networks, limit: int) -> DataFrame:
         f"pmod(hash(network), {n_tasks}) AS task", "src", "dst", *(f"{_mark(n, 'src', 'dst')} AS {n}" for n in MARKS)
     )
     schema = f"id {id_type}, parent {id_type}, n_vertices bigint, n_below bigint, mark_a bigint, mark_b bigint"
-    return apply_per_task(marked, n_tasks, blocks.subtree_sums, schema)
+    return apply_per_task(marked, n_tasks, _fold_block, schema)
+
+
+def _fold_block(block: pa.Table) -> pa.Table:
+    """For each ``id`` below its ``parent`` in a spanning forest: its subtree's vertices and combined marks."""
+    ids, src, dst = number_ends(block)
+    label = smallest_connected(len(ids), src, dst)
+    parent, n_below = np.full(len(ids), -1), np.ones(len(ids), np.int64)
+    marks = np.zeros((len(ids), len(MARKS)), np.int64)
+    for end in (src, dst):
+        np.bitwise_xor.at(marks, end, np.column_stack([block[name].to_numpy() for name in MARKS]))
+    for sweep in sweeps(src, dst, label, np.unique(label)):
+        for _, parents, children in reversed(sweep.levels):
+            level, first = np.unique(sweep.vertex[children], return_index=True)
+            parent[level] = sweep.vertex[parents[first]]
+            np.add.at(n_below, parent[level], n_below[level])
+            np.bitwise_xor.at(marks, parent[level], marks[level])
+    columns = {"id": ids, "parent": ids.take(np.maximum(parent, 0)), "n_vertices": n_below[label], "n_below": n_below}
+    return pa.table(columns | dict(zip(MARKS, marks.T))).filter(parent >= 0)
 
 
 def _subtrees_by_joins(networks: Networks, limit: int) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.operators.graphs.blocks import contract
+from basketweave.operators.graphs.arrays import number_ends, smallest_connected
 from basketweave.operators.graphs.model import Graph
 from basketweave.plans.joins import lookup_join, with_group_totals
 from basketweave.plans.limits import TASK_EDGES
@@ -27,14 +31,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges into blocks is correct, so Spark is free to spread a hub over several.
     """
     id_type = type_of(edges, "src")
-    step = portable(contract, max_edges=TASK_EDGES.of(edges))
+    step = portable(partial(_merge_blocks, max_edges=TASK_EDGES.of(edges)))
     passes = []
     for seed in count():
         ranked = edges.selectExpr("src", "dst", f"xxhash64({seed}, src) AS a", f"xxhash64({seed}, dst) AS b")
         downhill = ranked.selectExpr(
             "IF(a < b, dst, src) AS src", "IF(a < b, src, dst) AS dst", "least(a, b) AS priority"
         )
-        merged = downhill.hint("rebalance", "src").mapInArrow(step, f"id {id_type}, root {id_type}, n_edges bigint")
+        # Sorted, so that a retried task cuts its partition into the same blocks and picks the same roots.
+        placed = downhill.hint("rebalance", "src").sortWithinPartitions("src", "dst")
+        merged = placed.mapInArrow(step, f"id {id_type}, root {id_type}, n_edges bigint")
         rooted, n_rooted, n_links_left = checkpoint_measured(
             merged.groupBy("id").agg(F.expr("sort_array(collect_set(root)) AS roots"), F.expr("sum(n_edges) AS own")),
             "count(*)",
@@ -51,9 +57,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         followed = lookup_join(rooted, later, ["root"], "left", lookup_rows=n_labels)
         labels, n_labels = followed.selectExpr("id", "coalesce(last_root, root) AS root", "own"), n_rooted
     totals = ("min(id) AS component", "count(*) AS n_vertices", "sum(own) AS n_edges")
-    return with_group_totals(checkpoint(labels) if passes else labels, "root", *totals, n_groups=n_labels).drop(
-        "root", "own"
-    )
+    labels = checkpoint(labels) if passes else labels
+    return with_group_totals(labels, "root", *totals, n_groups=n_labels).drop("root", "own")
+
+
+def _merge_blocks(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
+    """Per block of about ``max_edges``: each ``id``, the ``root`` of lowest priority it reaches, and its edges."""
+    for first in batches:
+        held, n_held = [first], len(first)
+        while n_held < max_edges and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            n_held += len(batch)
+        ids, src, dst = number_ends(pa.Table.from_batches(held).sort_by("priority"))
+        root = ids.take(smallest_connected(len(ids), src, dst))
+        yield pa.record_batch({"id": ids, "root": root, "n_edges": np.bincount(src[src != dst], minlength=len(ids))})
 
 
 @dataclass(frozen=True)

@@ -1,37 +1,20 @@
-"""Divisive clustering (Girvan and Newman, 2002): cut the edges of highest betweenness until none is left.
-
-Done naively, that is one Spark job per cut. But what happens to a connected piece never depends on
-other pieces; they only decide when it happens. So every piece is divided on its own, and each cut
-is given a ``turn`` that sorts all cuts into the order of one global run.
-
-A piece whose top scores so far were b1 ... bt is cut only once the global maximum has sunk to the
-lowest of them, then to the lowest after that, and so on. Its turn is that list of suffix minima,
-negated so that ascending array order is the order of events. Cuts with equal turns happen together.
-"""
+"""Divisive clustering (Girvan and Newman, 2002): the partitions that a run of cuts passes through, and the best."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from basketweave.functions.numbers import SIGNIFICANT_DIGITS, TIE_NUDGE, significant
-from basketweave.operators.graphs import blocks
-from basketweave.operators.graphs.betweenness import MAX_TASK_COST, edge_betweenness, mark_highest
+from basketweave.functions.numbers import EXACT_INTEGER
+from basketweave.operators.graphs.betweenness import edge_betweenness, mark_highest
 from basketweave.operators.graphs.components import Networks, connected_components
-from basketweave.operators.graphs.model import Graph, keeping
-from basketweave.plans.joins import lookup_join, with_group_totals
-from basketweave.plans.limits import DIVISION_TASK_EDGES, TASK_EDGES
-from basketweave.plans.lineage import checkpoint_measured, scratch_path, stage
+from basketweave.operators.graphs.cutting import UNCUT, all_cuts
+from basketweave.operators.graphs.model import keeping
+from basketweave.plans.joins import lookup_join
+from basketweave.plans.lineage import checkpoint_counted, checkpoint_measured
 from basketweave.plans.ordering import with_running_sums
-from basketweave.plans.tasks import apply_per_task, task_count, type_of
-
-EXACT = "DECIMAL(38, 0)"
-UNCUT = "CAST(array() AS array<double>)"
-
-# Dividing a network to the end costs about this many searches from all of its vertices.
-SEARCHES_PER_DIVISION = 20
 
 
 def cut_highest(networks: Networks) -> DataFrame:
@@ -51,15 +34,11 @@ def cut_highest(networks: Networks) -> DataFrame:
 
 @dataclass(frozen=True)
 class Division:
-    """The whole run of cuts of some networks.
-
-    ``cuts`` has a row per link: ``network, n_edges, src, dst`` and the ``turn`` in which it is cut.
-    One link of each cut also carries the cut's effect: the pieces added (``n_new``), the original
-    edges whose ends were separated (``n_parted``), and the fall in the sum of the pieces' squared
-    degree sums (``square_drop``), which starts at ``uncut_squares``.
+    """The ``cuts`` of some networks, as ``all_cuts`` describes them, and the sum of their squared degree sums.
 
-    Modularity times 4m² is then an integer that changes by ``square_drop - 4m * n_parted``, so
-    equally good partitions tie exactly.
+    Modularity times 4m² is an integer that changes by ``square_drop - 4m * n_parted`` with each
+    cut, so equally good partitions tie exactly. The partition after any turn is the connected
+    components of the links that are cut later.
     """
 
     networks: Networks
@@ -68,45 +47,27 @@ class Division:
 
     @classmethod
     def of(cls, networks: Networks) -> Division:
-        """Cut large networks with one distributed rescoring at a time, and finish all small pieces in tasks."""
-        limit = DIVISION_TASK_EDGES.of(networks.links)
-        whole = networks.links.selectExpr(
-            "network", "n_edges", "src", "dst", "network AS piece", "true AS is_alive", f"{UNCUT} AS history"
-        )
-        # A task sees all edges of a whole network, so it can count the degrees itself.
-        pieces = whole.where(f"n_edges <= {limit}").selectExpr("*", "0L AS src_degree", "0L AS dst_degree")
-        if networks.largest <= limit:
-            cuts = _finish(networks, pieces)
-        else:
-            early_cuts, split_off = _cut_down(networks.graph, whole.where(f"n_edges > {limit}"), limit)
-            cuts = _finish(networks, pieces.unionByName(split_off)).unionByName(early_cuts)
-        cuts, uncut_squares = checkpoint_measured(cuts, f"sum(CAST(4 * n_edges AS {EXACT}))")
+        """Divide all networks to the end."""
+        cuts, uncut_squares = checkpoint_measured(all_cuts(networks), f"sum(CAST(4 * n_edges AS {EXACT_INTEGER}))")
         return cls(networks, cuts, int(uncut_squares))
 
     def curve(self) -> DataFrame:
         """``n_communities, n_edges, modularity, is_best`` of each partition of the global run that has edges."""
         states = self._states()
-        n_uncut = self.networks.components.selectExpr("count_if(id = component)").scalar()
-        best_turn = states.selectExpr("min(struct(-score, turn)).turn").scalar()
-        return states.select(
-            (n_uncut + F.col("n_added")).cast("bigint").alias("n_communities"),
-            "n_edges",
-            "modularity",
-            (F.col("turn") == best_turn).alias("is_best"),
-        )
+        is_best = F.col("turn") == states.selectExpr("min(struct(-score, turn)).turn").scalar()
+        return self._counted(states).select("n_communities", "n_edges", "modularity", is_best.alias("is_best"))
 
     def best_partition(self) -> DataFrame:
-        """``id, community, community_size, modularity`` at the earliest best point of the global run.
+        """``id, community, community_size, modularity`` at the earliest best point of the curve.
 
-        A graph without links has no such point and gives no rows.
+        A graph without links has no curve and gives no rows.
         """
-        best = self._states().orderBy(F.desc("score"), "turn").select("turn", "modularity").first()
-        turn, modularity = best or ([], None)
-        is_later = f"turn > CAST(array({', '.join(f'{score!r}D' for score in turn)}) AS array<double>)"
-        edges = keeping(self.cuts, is_later).union(self.networks.graph.edges.where("src = dst"))
-        pieces = connected_components(edges if best else edges.limit(0))
-        named = pieces.selectExpr("id", "component AS community", "n_vertices AS community_size")
-        return named.withColumn("modularity", F.lit(modularity).cast("double"))
+        return self._partition(self._states().orderBy(F.desc("score"), "turn").first())
+
+    def partition_into(self, n_communities: int) -> DataFrame:
+        """Like ``best_partition``, at the point of the curve nearest to ``n_communities``; the earlier of two."""
+        miss = F.abs(F.col("n_communities") - n_communities)
+        return self._partition(self._counted(self._states()).orderBy(miss, "turn").first())
 
     def best_per_network(self) -> DataFrame:
         """``id, network, community, modularity``, with each network divided and scored as a graph of its own.
@@ -116,19 +77,18 @@ class Division:
         turns = (
             self.cuts.where("n_new > 0")
             .groupBy("network", "n_edges", "turn")
-            .agg(F.expr(f"sum(square_drop) - CAST(4 * n_edges AS {EXACT}) * sum(n_parted) AS gain"))
+            .agg(F.expr(f"sum(square_drop) - CAST(4 * n_edges AS {EXACT_INTEGER}) * sum(n_parted) AS gain"))
         )
         running = with_running_sums(turns, ["network", "turn"], {"total": "gain"})
         peaks = running.groupBy("network", "n_edges").agg(
             F.expr("min(struct(-total, turn)).turn AS peak"), F.expr("max(total) - min_by(total - gain, turn) AS score")
         )
-        best, n_networks = checkpoint_measured(
+        best, n_networks = checkpoint_counted(
             peaks.selectExpr(
                 "network",
                 f"IF(score > 0, peak, {UNCUT}) AS best_turn",
                 "CAST(greatest(score, 0) AS DOUBLE) / (4D * n_edges * n_edges) AS modularity",
-            ),
-            "count(*)",
+            )
         )
         cuts = lookup_join(self.cuts, best, ["network"], lookup_rows=n_networks)
         communities = connected_components(keeping(cuts, "turn > best_turn")).selectExpr("id", "component AS community")
@@ -136,6 +96,18 @@ class Division:
         scored = lookup_join(placed, best, ["network"], lookup_rows=n_networks)
         return scored.select("id", "network", "community", "modularity")
 
+    def _partition(self, state: Row | None) -> DataFrame:
+        turn, modularity = (state.turn, state.modularity) if state else ([], None)
+        is_later = f"turn > CAST(array({', '.join(f'{score!r}D' for score in turn)}) AS array<double>)"
+        edges = keeping(self.cuts, is_later).union(self.networks.graph.edges.where("src = dst"))
+        pieces = connected_components(edges if state else edges.limit(0))
+        named = pieces.selectExpr("id", "component AS community", "n_vertices AS community_size")
+        return named.withColumn("modularity", F.lit(modularity).cast("double"))
+
+    def _counted(self, states: DataFrame) -> DataFrame:
+        n_uncut = self.networks.components.selectExpr("count_if(id = component)").scalar()
+        return states.withColumn("n_communities", (n_uncut + F.col("n_added")).cast("bigint"))
+
     def _states(self) -> DataFrame:
         """The uncut state, and the state after each turn that splits a piece and leaves an edge."""
         m = self.networks.n_links
@@ -155,69 +127,3 @@ class Division:
             "score",
             f"CAST(score AS DOUBLE) / {4 * m * m}D AS modularity",
         )
-
-
-def _finish(networks: Networks, pieces: DataFrame) -> DataFrame:
-    """Divide small pieces inside tasks.
-
-    A piece comes as all original edges between its vertices, each with ``is_alive``, the original
-    degrees of its ends, and the turn in which the piece arose as its ``history``.
-    """
-    cost = SEARCHES_PER_DIVISION * min(networks.search_cost, networks.n_links * DIVISION_TASK_EDGES.of(pieces))
-    n_tasks = task_count(pieces, 4 * networks.n_links / TASK_EDGES.of(pieces), cost / MAX_TASK_COST)
-    id_type = type_of(pieces, "src")
-    schema = (
-        f"network {id_type}, n_edges bigint, src {id_type}, dst {id_type}, "
-        "turn array<double>, n_new bigint, n_parted bigint, square_drop bigint"
-    )
-    assigned = pieces.withColumn("task", F.expr(f"pmod(hash(piece), {n_tasks})"))
-    cuts = apply_per_task(assigned, n_tasks, blocks.divide, schema, digits=SIGNIFICANT_DIGITS, nudge=TIE_NUDGE)
-    return cuts.withColumn("square_drop", F.expr(f"CAST(square_drop AS {EXACT})"))
-
-
-def _cut_down(graph: Graph, whole: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Cut all pieces of more than ``limit`` edges side by side; return the cuts and the small pieces left."""
-    spark = whole.sparkSession
-    cuts_path, small_path = scratch_path(spark, "cuts"), scratch_path(spark, "pieces")
-    large = stage(graph.with_ends(whole, graph.degrees()))
-    networks = Networks.of(graph, large.select("src", "dst"))
-    while networks.n_links:
-        scores = edge_betweenness(networks).select("src", "dst", significant("betweenness").alias("score"))
-        scored = stage(large.join(scores, ["src", "dst"], "left"))
-        marked = with_group_totals(scored, "piece", "max(score) AS top", n_groups=networks.n_links).selectExpr(
-            "*", "score <=> top AS is_cut", "array_append(filter(history, earlier -> earlier >= -top), -top) AS turn"
-        )
-        parts = connected_components(keeping(marked, "is_alive AND NOT is_cut"))
-        after = stage(graph.with_ends(marked, stage(parts)))
-        _effects(after).write.parquet(cuts_path, mode="append")
-
-        inner = after.where("src_component = dst_component").withColumns(
-            {"piece": F.col("src_component"), "is_alive": F.expr("is_alive AND NOT is_cut"), "history": F.col("turn")}
-        )
-        sized = stage(with_group_totals(inner, "piece", "count(*) AS n_inner", n_groups=networks.n_links))
-        sized.where(f"n_inner <= {limit}").select(*large.columns).write.parquet(small_path, mode="append")
-        large = sized.where(f"n_inner > {limit}").select(*large.columns)
-        networks = networks.with_links(
-            sized.where(f"n_inner > {limit} AND is_alive").selectExpr(
-                "piece AS network", "src_n_vertices AS n_vertices", "src_n_edges AS n_edges", "src", "dst"
-            )
-        )
-    return spark.read.parquet(cuts_path), spark.read.parquet(small_path)
-
-
-def _effects(after: DataFrame) -> DataFrame:
-    """The rows of ``Division.cuts`` for one cut of each piece, from its edges labelled with the new components."""
-    ends = after.selectExpr(
-        "piece", "stack(2, src, src_component, src_degree, dst, dst_component, dst_degree) AS (id, part, degree)"
-    )
-    parts = ends.distinct().groupBy("piece", "part").agg(F.expr(f"CAST(sum(degree) AS {EXACT}) AS volume"))
-    splits = parts.groupBy("piece").agg(
-        F.expr("count(*) - 1 AS n_new"), F.expr("sum(volume) * sum(volume) - sum(volume * volume) AS square_drop")
-    )
-    carriers = after.groupBy("piece").agg(
-        F.expr("min(IF(is_cut, struct(src, dst), NULL)) AS link"),
-        F.expr("count_if(src_component != dst_component) AS n_parted"),
-    )
-    effects = carriers.join(splits, "piece").select("link.*", "n_new", "n_parted", "square_drop")
-    cut = after.where("is_cut").select("network", "n_edges", "src", "dst", "turn")
-    return cut.join(effects, ["src", "dst"], "left").fillna(0, ["n_new", "n_parted", "square_drop"])

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.operators.graphs import blocks
+from basketweave.operators.graphs.arrays import sweeps_from_marks
 from basketweave.operators.graphs.components import Networks
 from basketweave.operators.graphs.model import Graph
 from basketweave.plans.joins import lookup_join, union_all
@@ -114,7 +116,7 @@ class Search:
         )
         ids = ", ".join(f"{name} {type_of(roots, 'root')}" for name in ("root", "id", "parent"))
         schema = f"{ids}, dist int, parent_paths double, credit double, tapered_credit double"
-        self.deep = copies.groupBy("root").applyInArrow(portable(blocks.path_steps), schema)
+        self.deep = copies.groupBy("root").applyInArrow(portable(_steps_in_task), schema)
         self.levels[1:] = [
             lookup_join(level, roots, ["root"], "left_anti", lookup_rows=n_roots) for level in self.levels[1:]
         ]
@@ -125,3 +127,19 @@ class Search:
 
 def _vertices(steps: DataFrame, *aggregates: str) -> DataFrame:
     return steps.groupBy("root", "id", "dist").agg(*map(F.expr, [*aggregates, "sum(parent_paths) AS n_paths"]))
+
+
+def _steps_in_task(block: pa.Table) -> pa.Table:
+    ids, (sweep,) = sweeps_from_marks(block)
+    _, parent, child = map(np.concatenate, zip(*reversed(sweep.levels)))
+    return pa.table(
+        {
+            "root": pa.repeat(block["root"][0], len(child)),
+            "id": ids.take(sweep.vertex[child]),
+            "parent": ids.take(sweep.vertex[parent]),
+            "dist": sweep.dist[child].astype(np.int32),
+            "parent_paths": sweep.n_paths[parent],
+            "credit": sweep.accumulate()[1],
+            "tapered_credit": sweep.accumulate(tapered=True)[1],
+        }
+    )

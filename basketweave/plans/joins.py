@@ -24,6 +24,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _stable_hash(rows: DataFrame) -> Column:
+    """A hash of each row that a retried task computes again, so that no row is lost or doubled in a shuffle.
+
+    Floating-point columns are left out, since a sum's last digits depend on row order. For the
+    same reason, a collected array must be sorted.
+    """
+    return F.xxhash64(*(name for name, kind in rows.dtypes if kind not in ("float", "double")))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of ``keys`` that have too many ``rows`` for one task, found when first asked for.
@@ -50,12 +59,8 @@ class HotKeys:
         return {key: min(most, math.ceil(n / piece)) for key, n in heavy.take(MAX_HOT_KEYS)}
 
     def split(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add a ``_salt`` that splits the hot ``keys``.
-
-        It is a hash of the row, so that a retried task sends each row to the same place again.
-        Reduce identical rows to one beforehand.
-        """
-        return facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), self._n_pieces(keys)).cast("int"))
+        """Add a ``_salt`` that splits the hot ``keys``. Equal rows get equal salts, so reduce copies to one first."""
+        return facts.withColumn("_salt", F.pmod(_stable_hash(facts), self._n_pieces(keys)).cast("int"))
 
     def copy(self, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each row once for every ``_salt`` that ``split`` gives to its key."""
@@ -111,6 +116,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tiles: str) -> DataFr
     ``tiles`` is an integer column of both sides, constant within a key. The key's left rows are
     split that many ways and its right rows are copied to each part.
     """
-    split = left.withColumn("_tile", F.pmod(F.xxhash64(*left.columns), F.col(tiles))).drop(tiles)
+    split = left.withColumn("_tile", F.pmod(_stable_hash(left), F.col(tiles))).drop(tiles)
     copied = right.withColumn("_tile", F.expr(f"explode(sequence(0L, `{tiles}` - 1))")).drop(tiles)
     return split.join(copied, [on, "_tile"]).drop("_tile")

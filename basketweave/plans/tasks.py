@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+
+import basketweave
 
 
 def task_count(df: DataFrame, *loads: float) -> int:
@@ -18,21 +18,21 @@ def task_count(df: DataFrame, *loads: float) -> int:
     return max([df.sparkSession.sparkContext.defaultParallelism, *map(math.ceil, loads)])
 
 
-def portable(step: Callable[..., Any], **arguments: Any) -> Callable[[Any], Any]:
-    """``step`` with its arguments bound, shipped with the job so executors need not install the library."""
-    cloudpickle.register_pickle_by_value(sys.modules[step.__module__])
-    return lambda rows: step(rows, **arguments)
+def portable(step: Callable[[Any], Any]) -> Callable[[Any], Any]:
+    """``step`` as a plain function that ships with all the library code it calls, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(basketweave)
+    return lambda rows: step(rows)
 
 
-def apply_per_task(
-    df: DataFrame, n_tasks: int, step: Callable[..., pa.Table], schema: StructType | str, **arguments: Any
-) -> DataFrame:
+def apply_per_task(df: DataFrame, n_tasks: int, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Call ``step`` on the rows of each value of the int column ``task``, from 0 to ``n_tasks - 1``.
 
     Each value gets its own partition: these steps are heavy on computation and light on bytes, so
-    adaptive execution must not coalesce them by size.
+    adaptive execution must not coalesce them by size. If there is a column ``block``, a task takes
+    its rows one block at a time.
     """
-    return df.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(portable(step, **arguments), schema)
+    groups = [name for name in ("task", "block") if name in df.columns]
+    return df.repartitionById(n_tasks, "task").groupBy(*groups).applyInArrow(portable(step), schema)
 
 
 def type_of(df: DataFrame, column: str) -> str:

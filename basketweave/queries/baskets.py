@@ -189,7 +189,7 @@ def bundle_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def son_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product sets that each of eight chunks of the purchase baskets raises, with their support there."""
-    return _purchase_search(spark, data_dir).local_itemsets()
+    return _purchase_search(spark, data_dir).local_itemsets().drop("rarest")
 
 
 def union_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

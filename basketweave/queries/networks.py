@@ -8,7 +8,7 @@ from basketweave.jobs import graphs as jobs
 from basketweave.operators.graphs import betweenness, communities
 from basketweave.operators.graphs.components import Networks, connected_components
 from basketweave.operators.graphs.divisive import Division, cut_highest
-from basketweave.operators.graphs.model import Graph, orient, vertices_of
+from basketweave.operators.graphs.model import Graph, orient, vertices_of, with_text_ids
 from basketweave.operators.graphs.propagation import propagate_labels
 from basketweave.plans.joins import union_all
 from basketweave.plans.lineage import checkpoint, scratch_path
@@ -16,6 +16,8 @@ from basketweave.sinks.reports import betweenness_lines, community_lines, write_
 from basketweave.sources.formats import parse_edges
 from basketweave.sources.tables import read_table, table_path
 
+WANTED_COMMUNITY_SIZE = 8
+
 
 def _pairs(spark: SparkSession, data_dir: str, numeric_ids: bool = True) -> DataFrame:
     return parse_edges(read_table(spark, data_dir, "edge_lines"), numeric_ids).where("is_valid").select("src", "dst")
@@ -53,7 +55,7 @@ def girvan_newman_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each integer edge once, as text with the end that is smaller as text first."""
-    return betweenness.with_text_ids(orient(_pairs(spark, data_dir)).distinct())
+    return with_text_ids(orient(_pairs(spark, data_dir)).distinct())
 
 
 def vertex_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +129,7 @@ def vertex_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def girvan_newman_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge's betweenness before and after the highest edges are cut."""
-    return betweenness.with_text_ids(cut_highest(_networks(spark, data_dir)))
+    return with_text_ids(cut_highest(_networks(spark, data_dir)))
 
 
 def girvan_newman(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +137,12 @@ def girvan_newman(spark: SparkSession, data_dir: str) -> DataFrame:
     return Division.of(_networks(spark, data_dir)).best_partition()
 
 
+def girvan_newman_cut_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex's community at the point of the divisive run where communities average about eight members."""
+    networks = _networks(spark, data_dir)
+    return Division.of(networks).partition_into(networks.components.count() // WANTED_COMMUNITY_SIZE)
+
+
 def girvan_newman_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modularity against the number of communities over the whole divisive run."""
     return Division.of(_networks(spark, data_dir)).curve()
@@ -148,7 +156,7 @@ def girvan_newman_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label propagation against divisive clustering, by communities, largest community and modularity."""
-    graph = Graph.of(betweenness.with_text_ids(_pairs(spark, data_dir)))
+    graph = Graph.of(with_text_ids(_pairs(spark, data_dir)))
     partitions = {
         "label_propagation": propagate_labels(graph, loops_vote=False),
         "girvan_newman": checkpoint(Division.of(Networks.of(graph)).best_partition()),

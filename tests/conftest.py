@@ -24,6 +24,9 @@ def spark(pytestconfig: pytest.Config, tmp_path_factory: pytest.TempPathFactory)
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         **dict(setting.split("=", 1) for setting in pytestconfig.getoption("conf")),
     }

@@ -15,7 +15,7 @@ from basketweave.operators.graphs.paths import Search
 from basketweave.operators.graphs.propagation import propagate_labels
 from basketweave.plans.limits import BRIDGE_TASK_EDGES, BROADCAST_ROWS, DIVISION_TASK_EDGES, HOT_KEY_ROWS, TASK_EDGES
 from tests import brute_force as brute
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 BRIDGE = [(1, 2), (1, 3), (2, 3), (2, 4), (4, 5), (4, 6), (4, 7), (5, 6), (6, 7)]
 SQUARE = [(1, 2), (2, 3), (3, 4), (4, 1)]
@@ -62,8 +62,8 @@ def test_betweenness_matches_its_definition(spark):
 @pytest.mark.parametrize("plan", ["root slices", "joins"])
 def test_every_plan_gives_the_same_centralities(spark, configure, monkeypatch, plan):
     networks, graph = Networks.of(as_graph(spark, MIXED)), brute.neighbors_of(MIXED)
-    monkeypatch.setattr(betweenness, "MIN_TASK_COST", 1)
-    monkeypatch.setattr(betweenness, "ROOTS_PER_BATCH", 4)
+    monkeypatch.setattr("basketweave.operators.graphs.roots.MIN_TASK_COST", 1)
+    monkeypatch.setattr("basketweave.operators.graphs.roots.ROOTS_PER_BATCH", 4)
     configure({TASK_EDGES: 8} if plan == "joins" else {})
     assert_same_rows(betweenness.edge_betweenness(networks), [(*e, s) for e, s in brute.betweenness(graph).items()])
     assert_same_rows(betweenness.vertex_centrality(networks), brute.centrality(graph))
@@ -86,6 +86,14 @@ def test_paths_and_credits_in_a_square(spark, configure):
     assert_same_rows(search.credits(tapered=True), [(1, 1, 2, 1.25), (1, 1, 4, 1.25), (1, 2, 3, 0.75), (1, 4, 3, 0.75)])
 
 
+def test_a_loop_shuffles_the_edges_only_once(spark, configure):
+    configure({BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    graph, state = as_graph(spark, BRIDGE), spark.range(8)
+    with graph.sender() as send:
+        assert send(state, 8).count() == 2 * len(BRIDGE)
+        assert physical_plan(send(state, 8)).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_a_search_along_a_chain_is_handed_to_a_task(spark, configure):
     """The star with a tail does not fit in a task, so its search goes on with joins."""
     configure({TASK_EDGES: 400})

@@ -152,6 +152,14 @@ def test_edge_tables(spark, tmp_path, out):
     assert quarantined(spark, out / "quarantine") == [(4, "")]
 
 
+def test_a_query_by_name(spark, data_dir, db, out, capsys):
+    main(["run-query", "count_rows", data_dir, str(out)])
+    assert rows_of(spark.read.parquet(str(out / "count_rows"))) == db.sql("SELECT count(*) FROM reviews").fetchall()
+    with pytest.raises(SystemExit):
+        main(["run-query", "unknown", data_dir, str(out)])
+    assert "bridge_edges: The friendships" in capsys.readouterr().err
+
+
 def test_exports_lose_no_row(spark, out):
     export_pairs(spark.createDataFrame([("1/2/2020", "01", "02"), ("1/2", "1", "2")], PURCHASE_SCHEMA), str(out))
     assert rows_of(spark.read.csv(str(out / "pairs"), header=True)) == [("1/2/20-1", "2")]

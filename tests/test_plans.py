@@ -34,6 +34,13 @@ def test_salting_spreads_a_hot_key(spark, configure, facts):
     assert max(n for _, n in loads) < 6000 / 4
 
 
+def test_salts_do_not_depend_on_rounding_noise(configure, facts):
+    configure({HOT_KEY_ROWS: 100})
+    hot = HotKeys(facts, ["key"])
+    first, retry = (hot.split(facts.selectExpr("*", f"{total}D AS total"), ["key"]) for total in (0.3, 0.1 + 0.2))
+    assert rows_of(first.drop("total")) == rows_of(retry.drop("total"))
+
+
 def test_broadcast_needs_a_bound_within_the_limit(configure, facts):
     configure({**SHUFFLED, BROADCAST_ROWS: 500})
     lookup = facts.select("key").distinct()

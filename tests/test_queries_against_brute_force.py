@@ -109,6 +109,12 @@ def test_best_division(spark, data_dir, best):
     )
 
 
+def test_division_at_a_chosen_point(spark, data_dir, graph, run):
+    pieces, _, modularity = min(run, key=lambda state: abs(len(state[0]) - len(graph) // 8))
+    expected = [(vertex, min(piece), len(piece), float(modularity)) for piece in pieces for vertex in piece]
+    assert_same_rows(networks.girvan_newman_cut_at(spark, data_dir), expected)
+
+
 def test_division_curve(spark, data_dir, run, best):
     expected = [(len(pieces), n_left, float(score), pieces is best[0]) for pieces, n_left, score in run]
     assert_same_rows(networks.girvan_newman_curve(spark, data_dir), expected)

@@ -1,19 +1,17 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
-import inspect
 from importlib import import_module
 
 import pytest
 
+from basketweave.queries.catalog import all_queries
 from tests.support import assert_same_rows
 
 
 def _stated_queries():
-    for area in ("loading", "reviews", "baskets", "networks", "social", "streams"):
-        queries, statements = (import_module(f"basketweave.queries.{area}{suffix}") for suffix in ("", "_sql"))
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in all_queries().items():
+        if statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None):
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
