@@ -11,7 +11,7 @@ from basketweave.plans.lineage import checkpoint
 from basketweave.sinks.quarantine import accept
 from basketweave.sinks.reports import write_csv, write_itemset_report
 from basketweave.sources.feeds import parse_tills, parse_visits
-from basketweave.sources.lines import read_lines
+from basketweave.sources.lines import read_feed, without_headers
 
 # The basket and the item column of a pair file in each case.
 CASES = {1: ("user_id", "business_id"), 2: ("business_id", "user_id")}
@@ -29,7 +29,7 @@ def mine_visits(
     """Write the candidate and frequent sets of businesses (case 1) or users (case 2) of a user-business CSV."""
     if case not in CASES:
         raise ValueError(f"case must be 1 or 2, not {case!r}")
-    pairs = accept(parse_visits(read_lines(spark, input_path)), f"{output_path}/quarantine", strict)
+    pairs = accept(without_headers(read_feed(spark, input_path, parse_visits)), f"{output_path}/quarantine", strict)
     return _report(TwoPassSearch.of(pairs, *CASES[case], support, VISIT_CHUNKS), output_path)
 
 
@@ -37,7 +37,7 @@ def mine_tills(
     spark: SparkSession, more_than: int, support: Support | int, input_path: str, output_path: str, strict: bool = False
 ) -> DataFrame:
     """Write the cleaned pairs of till CSV, and the product sets of customer-day baskets above a number of lines."""
-    checked = check_purchases(parse_tills(read_lines(spark, input_path)))
+    checked = without_headers(read_feed(spark, input_path, lambda lines: check_purchases(parse_tills(lines))))
     pairs = accept(normalize(checked).drop("txn_date", "customer_id"), f"{output_path}/quarantine", strict)
     _write_pairs(pairs, output_path)
     search = TwoPassSearch.of(pairs, "basket_id", "product_id", support, TILL_CHUNKS, more_than=more_than)

@@ -19,13 +19,13 @@ from basketweave.sinks.quarantine import accept
 from basketweave.sinks.reports import betweenness_lines, community_lines, write_lines
 from basketweave.sinks.versioned import VersionedTable
 from basketweave.sources.formats import parse_edges
-from basketweave.sources.lines import read_lines
+from basketweave.sources.lines import read_feed
 
 WAVE_EDGES_PER_CORE = 500_000
 
 
 def _read_graph(spark: SparkSession, edge_path: str, output_path: str, numeric_ids: bool, strict: bool) -> Graph:
-    parsed = parse_edges(read_lines(spark, edge_path), numeric_ids)
+    parsed = read_feed(spark, edge_path, lambda lines: parse_edges(lines, numeric_ids))
     return Graph.of(accept(parsed, f"{output_path}/quarantine", strict))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,23 +12,16 @@ from basketweave.operators.baskets.cleaning import check_purchases
 from basketweave.operators.graphs.model import orient, vertices_of
 from basketweave.plans.joins import union_all
 from basketweave.sinks.quarantine import accept, screen
-from basketweave.sources.feeds import (
-    TILL_FIELDS,
-    VISIT_FIELDS,
-    parse_businesses,
-    parse_reviews,
-    parse_tills,
-    parse_visits,
-)
-from basketweave.sources.formats import parse_csv, parse_edges
-from basketweave.sources.lines import read_lines
+from basketweave.sources.feeds import parse_businesses, parse_reviews, parse_tills, parse_visits
+from basketweave.sources.formats import parse_edges
+from basketweave.sources.lines import Parser, read_feed, without_headers
 
 # For each feed: how its lines are judged, and how many header lines each file has.
-FEED_CHECKS: dict[str, tuple[Callable[[DataFrame], DataFrame], int]] = {
+FEED_CHECKS: dict[str, tuple[Parser, int]] = {
     "review_lines": (lambda lines: parse_reviews(lines, "review_id"), 0),
     "business_lines": (lambda lines: parse_businesses(lines, "business_id"), 0),
-    "visit_lines": (lambda lines: parse_csv(lines, VISIT_FIELDS), 1),
-    "till_lines": (lambda lines: check_purchases(parse_csv(lines, TILL_FIELDS)), 1),
+    "visit_lines": (parse_visits, 1),
+    "till_lines": (lambda lines: check_purchases(parse_tills(lines)), 1),
     "edge_lines": (parse_edges, 0),
 }
 
@@ -40,7 +33,8 @@ def _write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def load_reviews(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> DataFrame:
     """Load review JSON lines into a typed table with each review's year; return every line's fate."""
-    parsed = parse_reviews(read_lines(spark, input_path), "review_id", "user_id", "business_id", "stars", "review_date")
+    columns = ("review_id", "user_id", "business_id", "stars", "review_date")
+    parsed = read_feed(spark, input_path, lambda lines: parse_reviews(lines, *columns))
     rows = screen(parsed.withColumn("review_year", year_of("review_date")), f"{output_path}/quarantine", strict)
     _write_table(rows.where("is_valid").drop("is_valid"), f"{output_path}/reviews")
     return rows
@@ -48,21 +42,21 @@ def load_reviews(spark: SparkSession, input_path: str, output_path: str, strict:
 
 def load_tills(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> DataFrame:
     """Load till CSV into a table of date, customer and product text; return every data line's fate."""
-    rows = screen(parse_tills(read_lines(spark, input_path)), f"{output_path}/quarantine", strict)
+    rows = screen(without_headers(read_feed(spark, input_path, parse_tills)), f"{output_path}/quarantine", strict)
     _write_table(rows.where("is_valid").drop("is_valid"), f"{output_path}/purchases")
     return rows
 
 
 def load_visits(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> DataFrame:
     """Load a user-business CSV into a table of distinct pairs, with the lines that gave each."""
-    pairs = accept(parse_visits(read_lines(spark, input_path)), f"{output_path}/quarantine", strict)
+    pairs = accept(without_headers(read_feed(spark, input_path, parse_visits)), f"{output_path}/quarantine", strict)
     counted = pairs.groupBy("user_id", "business_id").agg(F.expr("count(*) AS n_lines"))
     return _write_table(counted, f"{output_path}/pairs")
 
 
 def load_edges(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> DataFrame:
     """Load an integer edge list into a table of undirected edges and one of vertices; return the edges."""
-    pairs = accept(parse_edges(read_lines(spark, input_path)), f"{output_path}/quarantine", strict)
+    pairs = accept(read_feed(spark, input_path, parse_edges), f"{output_path}/quarantine", strict)
     edges = _write_table(orient(pairs).groupBy("src", "dst").agg(F.expr("count(*) AS n_lines")), f"{output_path}/edges")
     _write_table(vertices_of(edges), f"{output_path}/vertices")
     return edges
@@ -74,7 +68,7 @@ def check_feeds(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     def judged(feed: str, path: str) -> DataFrame:
         parse, n_headers = FEED_CHECKS[feed]
         is_bad = f"IF(line_no BETWEEN 1 AND {n_headers}, NULL, NOT is_valid) AS is_bad"
-        return parse(read_lines(spark, path)).selectExpr(f"'{feed}' AS feed", "file_name", "line_no", is_bad)
+        return read_feed(spark, path, parse).selectExpr(f"'{feed}' AS feed", "file_name", "line_no", is_bad)
 
     return (
         union_all(judged(feed, path) for feed, path in paths.items())

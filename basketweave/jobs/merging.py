@@ -5,6 +5,8 @@ A merge writes only the rows that change, as one atomic commit. Merging a feed a
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from basketweave.plans.lineage import checkpoint
 from basketweave.sinks.quarantine import accept, require
 from basketweave.sinks.versioned import VersionedTable
 from basketweave.sources.feeds import REVIEW_FIELDS, parse_businesses, parse_reviews
-from basketweave.sources.lines import read_lines
+from basketweave.sources.lines import Parser, read_feed
 
 
 def with_outcomes(table: VersionedTable, changes: DataFrame) -> DataFrame:
@@ -28,11 +30,16 @@ def with_outcomes(table: VersionedTable, changes: DataFrame) -> DataFrame:
     return changes.select("new.*", "outcome").unionByName(untouched.withColumn("outcome", F.lit("kept")))
 
 
+def _keyed_records(table: VersionedTable, feed_path: str, parse: Parser, strict: bool) -> DataFrame:
+    """The feed's records that have the table's key. Other lines go to the next version's quarantine."""
+    parsed = read_feed(table.spark, feed_path, lambda lines: require(parse(lines), *table.keys))
+    return accept(parsed, f"{posixpath.dirname(table.path)}/quarantine/version={table.version + 1}", strict)
+
+
 class ReviewStore:
     """The current version of every review."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         self.table = VersionedTable(spark, f"{path}/reviews", ["review_id"])
 
     def load(self, reviews: DataFrame) -> None:
@@ -42,8 +49,7 @@ class ReviewStore:
     def merge(self, feed_path: str, strict: bool = False) -> DataFrame:
         """Let edits replace old versions, and ignore stale deliveries. Return the changes."""
         stored = self.table.read()
-        parsed = require(parse_reviews(read_lines(self.table.spark, feed_path), *stored.columns), "review_id")
-        feed = accept(parsed, f"{self.path}/quarantine/version={self.table.version + 1}", strict)
+        feed = _keyed_records(self.table, feed_path, lambda lines: parse_reviews(lines, *stored.columns), strict)
         changes = checkpoint(review_changes(stored, newest_reviews(feed)))
         self.table.upsert(changes.where("new IS DISTINCT FROM old").select("new.*"))
         return changes
@@ -53,7 +59,6 @@ class BusinessDirectory:
     """One row per business, so that joins do not multiply reviews."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         self.table = VersionedTable(spark, f"{path}/businesses", ["business_id"])
 
     def load(self, businesses: DataFrame) -> None:
@@ -62,8 +67,7 @@ class BusinessDirectory:
 
     def merge(self, feed_path: str, strict: bool = False) -> DataFrame:
         """Take new and changed businesses from an export; nothing is deleted. Return the changes."""
-        parsed = require(parse_businesses(read_lines(self.table.spark, feed_path)), "business_id")
-        feed = accept(parsed, f"{self.path}/quarantine/version={self.table.version + 1}", strict)
+        feed = _keyed_records(self.table, feed_path, parse_businesses, strict)
         changes = checkpoint(business_changes(self.table.read(), newest_businesses(feed)))
         self.table.upsert(changes.select("new.*"))
         return changes

@@ -12,14 +12,14 @@ from basketweave.plans.lineage import checkpoint
 from basketweave.sinks.quarantine import accept, require
 from basketweave.sinks.reports import json_lines, write_csv, write_lines
 from basketweave.sources.feeds import parse_businesses, parse_reviews
-from basketweave.sources.lines import read_lines
+from basketweave.sources.lines import read_feed
 
 
 def summarize_reviews(
     spark: SparkSession, review_path: str, output_path: str, year: int = REPORT_YEAR, strict: bool = False
 ) -> DataFrame:
     """Write a JSON report of review totals, distinct users and businesses, and the ten busiest of each."""
-    parsed = parse_reviews(read_lines(spark, review_path), "user_id", "business_id", "review_date")
+    parsed = read_feed(spark, review_path, lambda lines: parse_reviews(lines, "user_id", "business_id", "review_date"))
     summary = checkpoint(review_summary(accept(parsed, f"{output_path}/quarantine", strict), year))
     write_lines(json_lines(summary), f"{output_path}/report")
     return summary
@@ -31,7 +31,7 @@ def profile_layouts(
     """Write a JSON report of the reviews per partition when dealt out evenly and when grouped by business."""
     if n_partitions < 1:
         raise ValueError(f"n_partitions must be positive, not {n_partitions}")
-    parsed = parse_reviews(read_lines(spark, review_path), "business_id")
+    parsed = read_feed(spark, review_path, lambda lines: parse_reviews(lines, "business_id"))
     layouts = checkpoint(compare_layouts(accept(parsed, f"{output_path}/quarantine", strict), n_partitions))
     report = layouts.selectExpr(
         *(
@@ -47,8 +47,10 @@ def rank_city_stars(
     spark: SparkSession, review_path: str, business_path: str, output_path: str, strict: bool = False
 ) -> DataFrame:
     """Write all cities by mean review stars as CSV, and the first ten on their own."""
-    reviews = require(parse_reviews(read_lines(spark, review_path), "business_id", "stars"), "stars")
-    businesses = parse_businesses(read_lines(spark, business_path), "business_id", "city")
+    reviews = read_feed(
+        spark, review_path, lambda lines: require(parse_reviews(lines, "business_id", "stars"), "stars")
+    )
+    businesses = read_feed(spark, business_path, lambda lines: parse_businesses(lines, "business_id", "city"))
     averages = city_stars(
         accept(reviews, f"{output_path}/quarantine/reviews", strict),
         accept(businesses, f"{output_path}/quarantine/businesses", strict),

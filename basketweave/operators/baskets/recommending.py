@@ -16,6 +16,9 @@ RULE_SUPPORT = Support(count=3, share=0.0005)
 RULE_CONFIDENCE = 0.05
 RULE_LIFT = 2.0
 
+# Baskets of more items than this pair up everything by chance, so each raises the support that a rule needs by one.
+BULK_ITEMS = 100
+
 # A rule's confidence is discounted as if this many more baskets had lacked its consequent.
 RULE_DOUBT = 5
 
@@ -28,7 +31,8 @@ def suggest(history: Baskets, baskets: Baskets, k: int) -> DataFrame:
     of the ``n + k`` most popular ones, no other item can win on popularity alone.
     """
     n_baskets = max(history.n_baskets, 1)
-    pair_rules = association_rules(frequent_itemsets(history, RULE_SUPPORT, max_size=2), n_baskets, RULE_CONFIDENCE)
+    min_support = history.threshold(RULE_SUPPORT) + history.sizes.where(f"n_items > {BULK_ITEMS}").count()
+    pair_rules = association_rules(frequent_itemsets(history, min_support, max_size=2), n_baskets, RULE_CONFIDENCE)
     rules, n_rules = checkpoint_counted(
         pair_rules.where(f"lift >= {RULE_LIFT}").selectExpr(
             "antecedent[0] AS item", "consequent", f"support / (support / confidence + {RULE_DOUBT}) AS score"

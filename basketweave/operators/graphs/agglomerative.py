@@ -32,10 +32,9 @@ def maximize_modularity(graph: Graph, sweeps: int = 2, tolerance: float = 0.001)
         partition = moved if after > before else partition
     inner = keeping(graph.with_ends(graph.edges, partition), "src_community = dst_community")
     connected = stage(connected_components(inner).selectExpr("id", "component AS community"))
-    merged = _merge_communities(graph, connected, tolerance)
+    merged, modularity = _merge_communities(graph, connected, tolerance)
     named = with_group_totals(merged, "community", "min(id) AS smallest", n_groups=graph.max_vertices)
-    modularity = summarize_partition(graph, merged).select("modularity").scalar()
-    return named.select("id", F.col("smallest").alias("community"), modularity.alias("modularity"))
+    return named.selectExpr("id", "smallest AS community").withColumn("modularity", F.lit(modularity).cast("double"))
 
 
 def _move_vertices(graph: Graph, partition: DataFrame, sweeps: int) -> DataFrame:
@@ -60,15 +59,18 @@ def _move_vertices(graph: Graph, partition: DataFrame, sweeps: int) -> DataFrame
     return state.select("id", "community")
 
 
-def _merge_communities(graph: Graph, partition: DataFrame, tolerance: float) -> DataFrame:
-    """Merge on the shrinking graph of communities until all wishes together are worth at most ``tolerance``."""
+def _merge_communities(graph: Graph, partition: DataFrame, tolerance: float) -> tuple[DataFrame, float | None]:
+    """Merge on the shrinking graph of communities until all wishes together are worth at most ``tolerance``.
+
+    Returns the partition and its modularity.
+    """
     links = stage(count_edges_between(graph, graph.links, partition).toDF("a", "b", "n_edges"))
-    bound, all_moves = graph.max_vertices, []
+    m, bound, all_moves = graph.n_links, graph.max_vertices, []
     while True:
-        wishes, bound, total_gain = checkpoint_measured(
-            _best_partners(links, graph.n_links, bound), "count(*)", "sum(IF(follows, gain, 0))"
+        wishes, bound, total_gain, inner_ends, squares = checkpoint_measured(
+            _best_partners(links, m, bound), "count(*)", "sum(IF(follows, gain, 0))", "sum(own)", "sum(volume * volume)"
         )
-        if total_gain <= tolerance * 2 * graph.n_links**2:
+        if total_gain <= tolerance * 2 * m * m:
             break
         moves = stage(_granted(wishes, bound))
         all_moves.append((moves, bound))
@@ -76,12 +78,18 @@ def _merge_communities(graph: Graph, partition: DataFrame, tolerance: float) ->
             links = _relabel(links, end, moves, bound)
         pairs = links.groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
         links = stage(pairs.agg(F.expr("sum(n_edges) AS n_edges")))
+    modularity = (2 * m * inner_ends - int(squares)) / (4 * m * m) if m else None
+    return _apply_moves(partition, all_moves), modularity
+
+
+def _apply_moves(partition: DataFrame, all_moves: list[tuple[DataFrame, int]]) -> DataFrame:
+    """Chain the moves, smallest tables first, so that the vertices are joined only once."""
     if not all_moves:
         return partition
-    combined, bound = all_moves.pop()
-    for moves, bound in reversed(all_moves):
-        combined = stage(_relabel(moves, "leader", combined, bound).unionByName(combined))
-    return checkpoint(_relabel(partition, "community", combined, bound))
+    chained, bound = all_moves[-1]
+    for moves, bound in reversed(all_moves[:-1]):
+        chained = stage(_relabel(moves, "leader", chained, bound).unionByName(chained))
+    return checkpoint(_relabel(partition, "community", chained, bound))
 
 
 def _relabel(rows: DataFrame, column: str, moves: DataFrame, bound: int) -> DataFrame:
@@ -91,7 +99,10 @@ def _relabel(rows: DataFrame, column: str, moves: DataFrame, bound: int) -> Data
 
 
 def _best_partners(links: DataFrame, m: int, bound: int) -> DataFrame:
-    """Each community's best merge. It ``follows`` if the merge gains and the partner is the larger of the two."""
+    """Each community's degree sum (``volume``), the part of it that stays inside (``own``), and its best merge.
+
+    It ``follows`` that ``leader`` if the merge gains and the leader is the larger of the two.
+    """
     arcs = links.selectExpr("stack(2, a, b, b, a) AS (community, leader)", "n_edges")
     volumes = arcs.groupBy("community").agg(F.expr(f"CAST(sum(n_edges) AS {VOLUME}) AS volume"))
     arcs = lookup_join(arcs, volumes, ["community"], lookup_rows=bound)
@@ -99,10 +110,11 @@ def _best_partners(links: DataFrame, m: int, bound: int) -> DataFrame:
     gain = f"IF(community = leader, 0, {2 * m}BD * n_edges - volume * leader_volume)"
     # Both ends break ties in the same way, so the best merge of all is wished for by both.
     wish = f"struct({gain} AS gain, least(community, leader), greatest(community, leader), leader, leader_volume)"
-    best = arcs.groupBy("community", "volume").agg(F.expr(f"max({wish}) AS best"))
+    own = F.expr("sum(IF(community = leader, n_edges, 0)) AS own")
+    best = arcs.groupBy("community", "volume").agg(own, F.expr(f"max({wish}) AS best"))
     is_larger = "best.leader_volume > volume OR (best.leader_volume = volume AND best.leader < community)"
     follows = f"best.gain > 0 AND ({is_larger}) AS follows"
-    return best.selectExpr("community", "volume", "best.leader", "best.gain", follows)
+    return best.selectExpr("community", "volume", "own", "best.leader", "best.gain", follows)
 
 
 def _granted(wishes: DataFrame, bound: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from basketweave.operators.baskets.cleaning import clean_purchases
 from basketweave.operators.baskets.model import Baskets
 from basketweave.sources.feeds import parse_tills, parse_visits
+from basketweave.sources.lines import without_headers
 from basketweave.sources.tables import read_table
 
 
@@ -17,7 +18,7 @@ def purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def till_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable till lines, with their basket keys."""
-    return clean_purchases(parse_tills(read_table(spark, data_dir, "till_lines")))
+    return clean_purchases(parse_tills(without_headers(read_table(spark, data_dir, "till_lines"))))
 
 
 def purchase_baskets(spark: SparkSession, data_dir: str, scope: Column | None = None) -> Baskets:
@@ -27,4 +28,5 @@ def purchase_baskets(spark: SparkSession, data_dir: str, scope: Column | None =
 
 def visit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and business of every readable visit line."""
-    return parse_visits(read_table(spark, data_dir, "visit_lines")).where("is_valid").select("user_id", "business_id")
+    lines = without_headers(read_table(spark, data_dir, "visit_lines"))
+    return parse_visits(lines).where("is_valid").select("user_id", "business_id")

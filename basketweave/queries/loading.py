@@ -9,10 +9,10 @@ from basketweave.jobs import loading
 from basketweave.jobs.baskets import export_pairs
 from basketweave.jobs.merging import BusinessDirectory, ReviewStore, with_outcomes
 from basketweave.jobs.reviews import store_by_year
-from basketweave.operators.baskets.cleaning import clean_purchases
 from basketweave.operators.reviews.counts import REPORT_YEAR
 from basketweave.plans.lineage import scratch_path
-from basketweave.sources.feeds import TILL_FIELDS, parse_businesses, parse_tills
+from basketweave.queries.inputs import till_rows
+from basketweave.sources.feeds import TILL_FIELDS, parse_businesses
 from basketweave.sources.tables import read_table, table_path
 
 
@@ -66,7 +66,7 @@ def shorten_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket key and cleaned product of every usable till line."""
-    return clean_purchases(parse_tills(read_table(spark, data_dir, "till_lines"))).select("basket_id", "product_id")
+    return till_rows(spark, data_dir).select("basket_id", "product_id")
 
 
 def normalize_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

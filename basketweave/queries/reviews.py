@@ -11,6 +11,7 @@ from basketweave.operators.reviews import cities, counts, layout, ratings, sketc
 from basketweave.plans.lineage import scratch_path
 from basketweave.sinks.reports import json_lines, write_csv, write_lines
 from basketweave.sinks.versioned import VersionedTable
+from basketweave.sources.feeds import parse_businesses, parse_reviews
 from basketweave.sources.tables import read_table, table_path
 
 CUSTOM_PARTITIONS = 8
@@ -131,9 +132,10 @@ def top_cities_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_by_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten cities with the highest mean stars in 2018."""
-    reviews, businesses = _both_tables(spark, data_dir)
-    return cities.top_cities(cities.city_stars(counts.in_year(reviews, counts.REPORT_YEAR), businesses))
+    """The ten cities with the highest mean stars in the two JSON feeds."""
+    reviews = parse_reviews(read_table(spark, data_dir, "review_lines"), "business_id", "stars")
+    businesses = parse_businesses(read_table(spark, data_dir, "business_lines"), "business_id", "city")
+    return cities.top_cities(cities.city_stars(reviews, businesses))
 
 
 def top_businesses_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ TOP_CITIES_BY_STARS = f"""
 
 TOP_K_BY_AVERAGE = f"""
     SELECT *, (row_number() OVER ({BEST_FIRST}))::INTEGER AS city_rank
-    FROM {_city_stars(f"({FILTER_BY_YEAR})")} QUALIFY city_rank <= 10"""
+    FROM {_city_stars(REVIEW_FEED, BUSINESS_FEED)} QUALIFY city_rank <= 10"""
 
 TOP_BUSINESSES_PER_CITY = """
     SELECT city, business_id,

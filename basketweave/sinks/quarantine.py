@@ -24,12 +24,11 @@ def require(parsed: DataFrame, column: str) -> DataFrame:
 
 
 def screen(parsed: DataFrame, quarantine_path: str, strict: bool = False) -> DataFrame:
-    """Parse a feed once, write its bad lines to a Parquet quarantine, and return all rows without their text.
+    """Compute a feed once, write its bad lines to a Parquet quarantine, and return all rows without their text.
 
     With ``strict``, a bad line raises ``BadInputError`` before any output is touched.
     """
-    slim = parsed.withColumn("raw_line", F.expr("IF(is_valid, NULL, raw_line)"))
-    saved, n_bad = checkpoint_measured(slim, "sum(IF(is_valid, 0, 1))")
+    saved, n_bad = checkpoint_measured(parsed, "sum(IF(is_valid, 0, 1))")
     if strict and n_bad:
         first = bad_lines(saved).orderBy("file_name", "line_no").first()
         raise BadInputError(f"{n_bad} bad line(s); the first is line {first.line_no} of {first.file_name}")

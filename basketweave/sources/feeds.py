@@ -42,10 +42,10 @@ def _parse_json_feed(lines: DataFrame, fields: dict[str, tuple[str, str]]) -> Da
 
 
 def parse_visits(lines: DataFrame) -> DataFrame:
-    """The data lines of user-business CSV files, each of which starts with a header."""
-    return parse_csv(lines.where("line_no != 1"), VISIT_FIELDS)
+    """User-business CSV lines. Each file starts with a header, which ``without_headers`` removes."""
+    return parse_csv(lines, VISIT_FIELDS)
 
 
 def parse_tills(lines: DataFrame) -> DataFrame:
-    """The data lines of till CSV files, each of which starts with a header. Leading zeros stay."""
-    return parse_csv(lines.where("line_no != 1"), TILL_FIELDS)
+    """Till CSV lines, leading zeros intact. Each file starts with a header, which ``without_headers`` removes."""
+    return parse_csv(lines, TILL_FIELDS)

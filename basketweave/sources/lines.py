@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,39 +13,49 @@ from basketweave.plans.lineage import checkpoint_counted, stage
 LINE_SCHEMA = "file_name string, line_no bigint, raw_line string"
 LINE_COLUMNS = ("file_name", "line_no", "raw_line")
 
+# Adds fields and ``is_valid`` to rows that have a ``raw_line``.
+Parser = Callable[[DataFrame], DataFrame]
+
 
 def is_line_archive(path: str) -> bool:
     """A path ending in ``.parquet`` holds lines that are already numbered; any other holds text files."""
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, folder or glob, or of a Parquet archive of lines."""
+def read_feed(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
+    """The parsed lines of a text file, folder or glob, or of a Parquet archive. Only invalid lines keep their text."""
+
+    def parsed(lines: DataFrame) -> DataFrame:
+        return parse(lines).withColumn("raw_line", F.expr("IF(is_valid, NULL, raw_line)"))
+
     if is_line_archive(path):
-        return spark.read.schema(LINE_SCHEMA).parquet(path)
-    return _number_lines(spark.read.text(path))
+        return parsed(spark.read.schema(LINE_SCHEMA).parquet(path))
+    text = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
+        "value AS raw_line",
+    )
+    return _number_lines(stage(parsed(text)))
+
 
+def without_headers(lines: DataFrame) -> DataFrame:
+    """All lines but the first of each file, whatever that says."""
+    return lines.where("line_no != 1")
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of files that are read in parallel splits, without shuffling the text.
 
-    A split's lines get consecutive serial numbers as they are read. One row per split then says
-    how many lines of its file come before it.
+def _number_lines(serials: DataFrame) -> DataFrame:
+    """Number the lines of files that were read in parallel splits, without sorting them.
+
+    A split's lines got consecutive serial numbers as they were read. One row per split says how
+    many lines of its file come before it.
     """
-    serials = stage(
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS serial",
-            "value AS raw_line",
-        )
-    )
     splits = serials.groupBy("file_name", "split").agg(F.expr("count(*) AS n"), F.expr("max(serial) AS last"))
     shifts, n_splits = checkpoint_counted(
         splits.selectExpr("file_name", "split", "sum(n) OVER (PARTITION BY file_name ORDER BY split) - last AS shift")
     )
     numbered = lookup_join(serials, shifts, ["file_name", "split"], lookup_rows=n_splits)
-    return numbered.selectExpr("file_name", "serial + shift AS line_no", "raw_line")
+    return numbered.selectExpr("file_name", "serial + shift AS line_no", "* EXCEPT (file_name, split, serial, shift)")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:

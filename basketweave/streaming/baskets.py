@@ -12,6 +12,7 @@ from basketweave.plans.lineage import checkpoint_measured
 from basketweave.sinks.quarantine import bad_lines
 from basketweave.sinks.versioned import VersionedTable
 from basketweave.sources.feeds import parse_tills
+from basketweave.sources.lines import without_headers
 from basketweave.streaming.job import StreamJob
 
 
@@ -25,11 +26,11 @@ class TillBaskets(StreamJob):
         self.more_than = more_than
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        baskets = basket_lists(clean_purchases(parse_tills(stream)), "basket_id", "product_id")
+        baskets = basket_lists(clean_purchases(parse_tills(without_headers(stream))), "basket_id", "product_id")
         return baskets.where(f"n_rows > {self.more_than:d}").withColumnRenamed("items", "products")
 
     def side_outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
-        return {"quarantine": bad_lines(check_purchases(parse_tills(stream)))}
+        return {"quarantine": bad_lines(check_purchases(parse_tills(without_headers(stream))))}
 
 
 class FrequentPairs(StreamJob):

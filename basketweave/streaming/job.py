@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketweave.plans.limits import PARTITION_SETTING, SETTING_PREFIX
 from basketweave.plans.lineage import scratch_path
+from basketweave.plans.tasks import task_count
 from basketweave.sinks.versioned import VersionedTable
 
-ROWS_PER_STATE_PARTITION = 25_000
+ROWS_PER_STATE_PARTITION = 100_000
 
 
 class StreamJob(ABC):
@@ -73,22 +74,21 @@ def replay(history: DataFrame, n_batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``n_batches`` batches, to run a streaming job over past data."""
     n_rows, folder = history.count(), scratch_path(history.sparkSession, "replay")
     history.write.option("maxRecordsPerFile", math.ceil(n_rows / n_batches)).parquet(folder)
-    spark = _sized_session(history.sparkSession, n_rows)
+    spark = _with_partitions_capped(history.sparkSession, task_count(history, n_rows / ROWS_PER_STATE_PARTITION))
     n_files = len(spark.read.schema(history.schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(history.schema).option("maxFilesPerTrigger", math.ceil(n_files / n_batches))
     return reader.parquet(folder)
 
 
-def _sized_session(spark: SparkSession, n_rows: int) -> SparkSession:
-    """A copy of the session with no more shuffle partitions than ``n_rows`` need.
+def _with_partitions_capped(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """The session, or a copy of it with only ``n_partitions`` shuffle partitions if it has more.
 
     Adaptive execution cannot coalesce a stream's state, and every batch writes files for each partition.
     """
-    sized = spark.newSession()
-    inherited = sized.conf.getAll
-    for key, value in spark.conf.getAll.items():
-        if inherited.get(key) != value and (spark.conf.isModifiable(key) or key.startswith(SETTING_PREFIX)):
-            sized.conf.set(key, value)
-    needed = 1 + n_rows // ROWS_PER_STATE_PARTITION
-    sized.conf.set(PARTITION_SETTING, min(needed, int(spark.conf.get(PARTITION_SETTING))))
-    return sized
+    if int(spark.conf.get(PARTITION_SETTING)) <= n_partitions:
+        return spark
+    capped = spark.newSession()
+    for key, value in (spark.conf.getAll | {PARTITION_SETTING: str(n_partitions)}).items():
+        if key.startswith(SETTING_PREFIX) or spark.conf.isModifiable(key):
+            capped.conf.set(key, value)
+    return capped

@@ -10,6 +10,7 @@ from basketweave.functions.numbers import finite
 from basketweave.operators.reviews.cities import city_totals
 from basketweave.operators.reviews.counts import REPORT_YEAR, summarize, summary_counts
 from basketweave.operators.reviews.versions import newest_reviews
+from basketweave.plans.lineage import checkpoint
 from basketweave.sinks.quarantine import bad_lines, require
 from basketweave.sinks.versioned import VersionedTable
 from basketweave.sources.feeds import parse_reviews
@@ -48,7 +49,7 @@ class ReviewSummary(StreamJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         super().commit(batch, batch_id)
-        self.summary.replace(summarize(self.table.read(batch_id)), batch_id)
+        self.summary.replace(summarize(checkpoint(self.table.read(batch_id))), batch_id)
 
     def result(self) -> DataFrame:
         return self.summary.read()

@@ -52,6 +52,12 @@ def test_every_plan_mines_the_same_sets(spark, configure, skewed, plan):
     assert_same_rows(frequent_itemsets(as_baskets(spark, skewed), 6), counted(brute.itemsets(skewed, 6)))
 
 
+def test_more_wide_baskets_than_mask_bits(spark, configure):
+    configure({WIDE_BASKET_ITEMS: 3})
+    baskets = [set("abcd")] * 40 + [set("abce")] * 30 + [set("ab")] * 5 + [set("ad")] * 28
+    assert_same_rows(frequent_itemsets(as_baskets(spark, baskets), 68), counted(brute.itemsets(baskets, 68)))
+
+
 def test_mining_agrees_with_spark_ml(spark, skewed):
     lists = spark.createDataFrame([(sorted(items),) for items in skewed], "items array<string>")
     model = FPGrowth(minSupport=6.5 / len(skewed)).fit(lists)

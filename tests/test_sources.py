@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketweave.sources.formats import parse_csv, parse_edges, parse_json
-from basketweave.sources.lines import read_lines
+from basketweave.sources.lines import read_feed
 from tests.support import assert_same_rows, physical_plan, rows_of, write_file
 
 
@@ -22,8 +22,9 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, configure):
         write_file(tmp_path / name, lines)
     (tmp_path / "d.txt.gz").write_bytes(gzip.compress(b"one\r\ntwo"))
     files["d.txt.gz"] = ["one", "two"]
+    feed = read_feed(spark, str(tmp_path), lambda lines: lines.selectExpr("*", "false AS is_valid"))
     assert_same_rows(
-        [(Path(path).name, number, line) for path, number, line in rows_of(read_lines(spark, str(tmp_path)))],
+        [(Path(path).name, number, line) for path, number, line, _ in rows_of(feed)],
         [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)],
     )
 

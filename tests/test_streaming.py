@@ -11,6 +11,7 @@ from basketweave.operators.baskets.model import Support
 from basketweave.sources.lines import stream_lines
 from basketweave.streaming.baskets import FrequentPairs, TillBaskets
 from basketweave.streaming.graphs import FriendDegrees, GrowingComponents
+from basketweave.streaming.job import replay
 from basketweave.streaming.reviews import CityStars, MonthlyReviews, ReviewIngest, ReviewSummary
 from tests.support import assert_same_rows, write_file
 
@@ -117,3 +118,12 @@ def test_an_end_may_arrive_before_its_link(spark, run_with_restart):
 def test_a_new_link_merges_components(spark, run_with_restart):
     deliveries = [["1 2", "4 5", "5 6", "7 7", "8 9"], ["2 1", "2 4", "x", "7 7"]]
     assert_same_rows(run_with_restart(partial(GrowingComponents, spark), deliveries), [(1, 5, 4), (7, 1, 0), (8, 2, 1)])
+
+
+def test_a_replay_has_several_batches_and_no_idle_state_partitions(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 5000})
+    job = MonthlyReviews(spark, str(tmp_path))
+    months = job.catch_up(replay(spark.createDataFrame([TIMELY, LATE, LATE], REVIEW_SCHEMA).coalesce(1)))
+    assert_same_rows(months, [("b1", "2018-03", 1, 1, 5.0)])
+    assert job.table.version == 2
+    assert len(list(tmp_path.glob("progress/table/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
