@@ -11,7 +11,7 @@ from basketweave.operators.graphs.communities import list_members, number_commun
 from basketweave.operators.graphs.components import Networks
 from basketweave.operators.graphs.divisive import Division
 from basketweave.operators.graphs.model import Graph, vertices_of
-from basketweave.operators.graphs.propagation import ROUNDS, next_labels, propagate_labels
+from basketweave.operators.graphs.propagation import ROUNDS, adopt_labels, first_votes, propagate_labels
 from basketweave.plans.joins import lookup_join
 from basketweave.plans.limits import DIVISION_TASK_EDGES
 from basketweave.plans.tasks import task_count
@@ -70,8 +70,9 @@ def label_with_resume(graph: Graph, state_path: str, rounds: int = ROUNDS) -> Da
     if rounds < 1:
         raise ValueError(f"rounds must be positive, not {rounds}")
     saved = _progress(graph, state_path, "labels")
-    for number in range(max(saved.version, 0) + 1, rounds + 1):
-        saved.replace(next_labels(graph, saved.read() if number > 1 else None), number)
+    with graph.sender() as send:
+        for number in range(max(saved.version, 0) + 1, rounds + 1):
+            saved.replace(adopt_labels(send(saved.read()) if number > 1 else first_votes(graph)), number)
     before = saved.read(rounds - 1) if rounds > 1 else vertices_of(graph.edges).selectExpr("id", "id AS label")
     sized = with_community_size(graph, saved.read(rounds).withColumnRenamed("label", "community"))
     return sized.join(before, "id").selectExpr("id", "community", "community_size", "community = label AS is_settled")

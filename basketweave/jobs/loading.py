@@ -16,7 +16,7 @@ from basketweave.sources.feeds import parse_businesses, parse_reviews, parse_til
 from basketweave.sources.formats import parse_edges
 from basketweave.sources.lines import Parser, read_feed, without_headers
 
-# For each feed: how its lines are judged, and how many header lines each file has.
+# For each feed: how its lines are checked, and how many header lines each file has.
 FEED_CHECKS: dict[str, tuple[Parser, int]] = {
     "review_lines": (lambda lines: parse_reviews(lines, "review_id"), 0),
     "business_lines": (lambda lines: parse_businesses(lines, "business_id"), 0),
@@ -65,13 +65,13 @@ def load_edges(spark: SparkSession, input_path: str, output_path: str, strict: b
 def check_feeds(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """``feed, file_name, n_lines, n_bad, first_bad_line`` for the feeds in ``paths``, named as in ``FEED_CHECKS``."""
 
-    def judged(feed: str, path: str) -> DataFrame:
+    def checked(feed: str, path: str) -> DataFrame:
         parse, n_headers = FEED_CHECKS[feed]
         is_bad = f"IF(line_no BETWEEN 1 AND {n_headers}, NULL, NOT is_valid) AS is_bad"
         return read_feed(spark, path, parse).selectExpr(f"'{feed}' AS feed", "file_name", "line_no", is_bad)
 
     return (
-        union_all(judged(feed, path) for feed, path in paths.items())
+        union_all(checked(feed, path) for feed, path in paths.items())
         .groupBy("feed", "file_name")
         .agg(
             F.expr("count(is_bad) AS n_lines"),

@@ -18,7 +18,7 @@ def _thresholds(baskets: Baskets, support: Support) -> tuple[DataFrame, int]:
 
 
 def itemsets_per_scope(baskets: Baskets, support: Support) -> DataFrame:
-    """``scope, itemset, size, support, n_baskets``, each scope judged against its own number of baskets."""
+    """``scope, itemset, size, support, n_baskets``, each scope measured against its own number of baskets."""
     thresholds, n_scopes = _thresholds(baskets, support)
     found = mine_scopes(baskets, thresholds).drop("rarest")
     return lookup_join(found, thresholds.drop("min_support"), ["scope"], lookup_rows=n_scopes)

@@ -104,7 +104,8 @@ class Graph:
         What is sent along them can then be tallied where it arrives, without a shuffle.
         """
         if self.max_vertices > BROADCAST_ROWS.of(self.edges):
-            return self.arcs
+            # Spark infers this filter for some joins only, and reuses a shuffle only where the plans are equal.
+            return self.arcs.where("id IS NOT NULL AND neighbor IS NOT NULL")
         return self.arcs.repartition(1 + self.n_edges // EDGES_PER_INBOX, "neighbor")
 
     def send(self, state: DataFrame) -> DataFrame:
@@ -112,8 +113,8 @@ class Graph:
         return lookup_join(self.inboxes, state, ["id"], lookup_rows=self.max_vertices, hot=self.hubs)
 
     @contextmanager
-    def sender(self) -> Iterator[Callable[[DataFrame, int], DataFrame]]:
-        """A ``send(state, max_rows)`` for a loop of separate jobs, whose state may have several rows per vertex.
+    def sender(self) -> Iterator[Callable[..., DataFrame]]:
+        """``send`` for a loop of separate jobs. A state with several rows per vertex comes with its ``max_rows``.
 
         The first state too large to broadcast has the arcs salted, partitioned, sorted and cached.
         From then on only the state is shuffled. A lost partition is rebuilt from the checkpoint.
@@ -123,9 +124,9 @@ class Graph:
         arcs = self.hubs.split(self.arcs, ["id"]) if is_salted else self.arcs
         routes = arcs.repartition(*on).sortWithinPartitions(*on)
 
-        def send(state: DataFrame, max_rows: int) -> DataFrame:
-            if max_rows <= BROADCAST_ROWS.of(state):
-                return self.arcs.join(F.broadcast(state), "id")
+        def send(state: DataFrame, max_rows: int | None = None) -> DataFrame:
+            if (max_rows or self.max_vertices) <= BROADCAST_ROWS.of(state):
+                return self.arcs.join(F.broadcast(state), "id") if max_rows else self.send(state)
             if not routes.is_cached:
                 routes.persist()
             return routes.join(self.hubs.copy(state, ["id"]) if is_salted else state, on).drop("_salt")

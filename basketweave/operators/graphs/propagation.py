@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.graphs.components import connected_components
-from basketweave.operators.graphs.model import Graph, vertices_of
+from basketweave.operators.graphs.model import Graph
 from basketweave.plans.joins import lookup_join
 from basketweave.plans.lineage import checkpoint
 
@@ -26,22 +26,31 @@ def most_voted(votes: DataFrame, voter: str = "id") -> DataFrame:
     return tallies.groupBy(voter).agg(F.expr("min(struct(-weight, label)).label AS label"))
 
 
-def next_labels(graph: Graph, labels: DataFrame | None, loops_vote: bool = True) -> DataFrame:
-    """``id, label`` after every vertex takes its neighbours' most common label; at first, their ids.
+def first_votes(graph: Graph) -> DataFrame:
+    """What ``graph.send`` would give in the first round, when every label is its vertex's id, without the join."""
+    return graph.inboxes.selectExpr("*", "id AS label")
+
+
+def adopt_labels(sent: DataFrame, loops_vote: bool = True) -> DataFrame:
+    """``id, label`` after every vertex takes the most common label that was sent to it.
 
     A loop that does not vote still casts a vote of no weight, so a lone vertex keeps its label.
     """
-    sent = graph.inboxes.selectExpr("*", "id AS label") if labels is None else graph.send(labels)
     return most_voted(sent.selectExpr("neighbor AS id", "label", f"IF(id = neighbor, {loops_vote:d}, 1) AS weight"))
 
 
 def propagate_labels(graph: Graph, rounds: int = ROUNDS, loops_vote: bool = True) -> DataFrame:
-    """A checkpoint of ``id, community`` after exactly ``rounds`` rounds."""
-    labels = None if rounds else vertices_of(graph.edges).selectExpr("id", "id AS label")
-    for finished in range(rounds):
-        if finished and finished % ROUNDS_PER_CHECKPOINT == 0:
+    """A checkpoint of ``id, community`` after exactly ``rounds`` rounds.
+
+    Several rounds form one plan, in which Spark shuffles the edges once and reuses that exchange.
+    """
+    if rounds < 1:
+        raise ValueError(f"rounds must be positive, not {rounds}")
+    labels = adopt_labels(first_votes(graph), loops_vote)
+    for finished in range(1, rounds):
+        if finished % ROUNDS_PER_CHECKPOINT == 0:
             labels = checkpoint(labels)
-        labels = next_labels(graph, labels, loops_vote)
+        labels = adopt_labels(graph.send(labels), loops_vote)
     return checkpoint(labels.withColumnRenamed("label", "community"))
 
 

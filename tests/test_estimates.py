@@ -161,7 +161,9 @@ def test_suggestions(spark, data_dir, purchase_rows):
     hits = baseline = 0
     for key, hidden, suggested in rows:
         shown = later[key] - {hidden}
-        assert len(set(suggested)) == 5 and all(item in popularity and item not in shown for item in suggested)
+        n_allowed = len(popularity) - sum(item in popularity for item in shown)
+        assert len(set(suggested)) == len(suggested) == min(5, n_allowed)
+        assert all(item in popularity and item not in shown for item in suggested)
         hits += hidden in suggested
         baseline += hidden in [item for item in popular[: len(shown) + 5] if item not in shown][:5]
     assert hits >= baseline or len(rows) < 500
