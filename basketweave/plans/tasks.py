@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from importlib import import_module
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-import basketweave
+# Held by name: a step may refer to ``portable`` itself, and a package that holds its own modules cannot be pickled.
+PACKAGE = "basketweave"
 
 
 def task_count(df: DataFrame, *loads: float) -> int:
@@ -20,7 +22,7 @@ def task_count(df: DataFrame, *loads: float) -> int:
 
 def portable(step: Callable[[Any], Any]) -> Callable[[Any], Any]:
     """``step`` as a plain function that ships with all the library code it calls, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(basketweave)
+    cloudpickle.register_pickle_by_value(import_module(PACKAGE))
     return lambda rows: step(rows)
 
 
