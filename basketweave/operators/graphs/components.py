@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 from basketweave.operators.graphs.arrays import number_ends, smallest_connected
 from basketweave.operators.graphs.model import Graph
 from basketweave.plans.joins import lookup_join, with_group_totals
-from basketweave.plans.limits import TASK_EDGES
-from basketweave.plans.lineage import checkpoint, checkpoint_measured
+from basketweave.plans.limits import PARTITION_ROWS, TASK_EDGES
+from basketweave.plans.lineage import checkpoint, checkpoint_fitted, checkpoint_measured
 from basketweave.plans.tasks import portable, type_of
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges: float = math.inf) -> DataFrame:
     """``id, component, n_vertices, n_edges``; a component is named by its smallest id, and loops are not counted.
 
     Each pass gives the vertices fresh pseudo-random priorities, brings every vertex together with
@@ -28,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     vertex that got several roots links them for the next pass. The edges never grow, and a
     constant share of the vertices is expected to go in every pass (Bögeholz, Brand and Todor,
     2020), so the passes are logarithmic in number however long the chains are. Any split of the
-    edges into blocks is correct, so Spark is free to spread a hub over several.
+    edges into blocks is correct, so Spark is free to spread a hub over several. Edges that are known
+    to fill only one partition, by ``max_edges`` or by an earlier pass, are finished as one block.
     """
     id_type = type_of(edges, "src")
     step = portable(partial(_merge_blocks, max_edges=TASK_EDGES.of(edges)))
@@ -38,16 +40,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         downhill = ranked.selectExpr(
             "IF(a < b, dst, src) AS src", "IF(a < b, src, dst) AS dst", "least(a, b) AS priority"
         )
+        spread = downhill.coalesce(1) if max_edges <= PARTITION_ROWS.of(edges) else downhill.hint("rebalance", "src")
         # Sorted, so that a retried task cuts its partition into the same blocks and picks the same roots.
-        placed = downhill.hint("rebalance", "src").sortWithinPartitions("src", "dst")
+        placed = spread.sortWithinPartitions("src", "dst")
         merged = placed.mapInArrow(step, f"id {id_type}, root {id_type}, n_edges bigint")
-        rooted, n_rooted, n_links_left = checkpoint_measured(
+        rooted, n_rooted, max_edges = checkpoint_fitted(
             merged.groupBy("id").agg(F.expr("sort_array(collect_set(root)) AS roots"), F.expr("sum(n_edges) AS own")),
-            "count(*)",
             "sum(size(roots) - 1)",
         )
         passes.append((rooted.selectExpr("id", "roots[0] AS root", "own"), n_rooted))
-        if not n_links_left:
+        if not max_edges:
             break
         edges = rooted.selectExpr("roots[0] AS src", "explode(slice(roots, 2, size(roots))) AS dst").distinct()
 

@@ -73,6 +73,11 @@ class HotKeys:
         return F.expr(f"IF({key} IN ({hashes}), map({entries})[{key}], 1)")
 
 
+def even(rows: DataFrame) -> HotKeys:
+    """No hot keys, for ``rows`` that are known to have few per join key and need no probe."""
+    return HotKeys(rows, (), max_rows=0)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -46,3 +46,6 @@ BRIDGE_TASK_EDGES = Limit("bridgeTaskEdges", 100_000)
 
 # A network of at most this many edges is divided to the end inside a task.
 DIVISION_TASK_EDGES = Limit("divisionTaskEdges", 10_000)
+
+# A measured table of narrow rows is read in partitions of at least this many, about a megabyte.
+PARTITION_ROWS = Limit("partitionRows", 25_000)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import posixpath
 import shutil
 import tempfile
@@ -13,6 +14,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from basketweave.plans.limits import PARTITION_ROWS
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -62,6 +65,17 @@ def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint_measured(df, "count(*)")
 
 
+def fitted(df: DataFrame, n_rows: int) -> DataFrame:
+    """``df`` in no more partitions than its ``n_rows`` are worth. Spark groups a single one without a shuffle."""
+    return df.coalesce(max(1, math.ceil(n_rows / PARTITION_ROWS.of(df))))
+
+
+def checkpoint_fitted(df: DataFrame, *aggregates: str) -> tuple[Any, ...]:
+    """Checkpoint ``df``; return it ``fitted`` to its number of rows, that number, and the SQL ``aggregates``."""
+    saved, n_rows, *measured = checkpoint_measured(df, "count(*)", *aggregates)
+    return fitted(saved, n_rows), n_rows, *measured
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it as a Parquet table on shared storage.
 

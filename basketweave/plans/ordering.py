@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.plans.lineage import checkpoint_measured
+from basketweave.plans.lineage import checkpoint_measured, fitted
 
 Order = Sequence[Column | str]
 
@@ -24,22 +24,22 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Order, k: int, ran
 
 def with_position(df: DataFrame, order: Order, name: str) -> DataFrame:
     """``df`` sorted by ``order``, with each row's place from 1 in the bigint column ``name``."""
-    ranged, offsets = _sorted_ranges(df, order, ["1"])
+    ranged, _, offsets = _sorted_ranges(df, order, ["1"])
     return ranged.withColumn(name, F.expr(f"CAST({offsets[0]} AS BIGINT) + _place + 1")).drop("_range", "_place")
 
 
 def with_running_sums(df: DataFrame, order: Order, sums: Mapping[str, str]) -> DataFrame:
     """Add exact running sums along ``order``; ``sums`` maps each new name to an integer column."""
-    ranged, offsets = _sorted_ranges(df, order, list(sums.values()))
+    ranged, n_rows, offsets = _sorted_ranges(df, order, list(sums.values()))
     frame = "PARTITION BY _range ORDER BY _place ROWS UNBOUNDED PRECEDING"
     running = {
         name: F.expr(f"{offset} + sum({value}) OVER ({frame})") for (name, value), offset in zip(sums.items(), offsets)
     }
-    return ranged.withColumns(running).drop("_range", "_place")
+    return fitted(ranged, n_rows).withColumns(running).drop("_range", "_place")
 
 
-def _sorted_ranges(df: DataFrame, order: Order, values: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Sort into ranges, and give for each value a SQL expression of its sum over all earlier ranges.
+def _sorted_ranges(df: DataFrame, order: Order, values: Sequence[str]) -> tuple[DataFrame, int, list[str]]:
+    """Sort into ranges, count the rows, and give for each value a SQL expression of its sum over all earlier ranges.
 
     The checkpoint pins the range bounds, which Spark draws anew in every run of a sort. Only one
     row per range is collected.
@@ -49,13 +49,13 @@ def _sorted_ranges(df: DataFrame, order: Order, values: Sequence[str]) -> tuple[
         "spark_partition_id() AS _range",
         "monotonically_increasing_id() - shiftleft(CAST(spark_partition_id() AS BIGINT), 33) AS _place",
     )
-    ranged, last_range = checkpoint_measured(placed, "max(_range)")
+    ranged, n_rows, last_range = checkpoint_measured(placed, "count(*)", "max(_range)")
     totals = {}
     if last_range:
-        per_range = ranged.groupBy("_range").agg(*(F.expr(f"sum({value})") for value in values))
+        per_range = fitted(ranged, n_rows).groupBy("_range").agg(*(F.expr(f"sum({value})") for value in values))
         totals = {row[0]: row[1:] for row in per_range.collect()}
     offsets = []
     for i in range(len(values)):
         earlier = accumulate((int(totals[r][i]) if r in totals else 0 for r in range(last_range)), initial=0)
         offsets.append(f"array({', '.join(f'{total}BD' for total in earlier)})[_range]")
-    return ranged, offsets
+    return ranged, n_rows, offsets
