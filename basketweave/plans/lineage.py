@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.plans.limits import PARTITION_ROWS
+from basketweave.sinks.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -82,6 +83,25 @@ def stage(df: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which is squared whenever a loop joins its state
     to itself and soon stalls the optimizer. A written table has a true size, and prunable columns.
     """
-    path = scratch_path(df.sparkSession, "stage")
+    return _written(df, scratch_path(df.sparkSession, "stage"))
+
+
+class LoopState:
+    """Stages the state of a loop round after round, deleting its own previous table each time."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Like ``stage``. Whatever still reads the previous result becomes unusable."""
+        superseded, self._path = self._path, scratch_path(df.sparkSession, "state")
+        staged = _written(df, self._path)
+        if superseded:
+            storage, location = locate(df.sparkSession, superseded)
+            storage.delete(location, True)
+        return staged
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

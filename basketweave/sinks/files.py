@@ -7,14 +7,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system of a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    storage, location = _locate(spark, folder)
+    storage, location = locate(spark, folder)
     if not storage.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
@@ -22,9 +23,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_small_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a file that holds a few bytes of text. It is an error if it exists."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     stream = storage.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text that ``write_small_file`` wrote."""
+    storage, location = locate(spark, path)
+    stream = storage.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
