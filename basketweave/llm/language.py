@@ -21,7 +21,7 @@ from basketweave.llm.arrays import run_sums
 from basketweave.llm.columns import with_fields
 from basketweave.llm.lattice import LATTICE_BYTES, Lattice, PieceMatcher, WordMemo, tokenizer_file
 from basketweave.llm.text import Texts, Words, blocks, by_blocks
-from basketweave.plans.lineage import checkpoint
+from basketweave.plans.lineage import checkpoint_fitted
 from basketweave.plans.ordering import top_per_group
 from basketweave.plans.tasks import portable
 
@@ -60,7 +60,7 @@ class LanguageModel:
         pieces = list(dict.fromkeys([*given, *(bytes([byte]) for byte in range(256))]))
         languages, sample = _sample(docs, max_documents)
         counted = sample.mapInArrow(portable(_count_words), "language int, word binary, n bigint")
-        words = checkpoint(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))
+        words, _ = checkpoint_fitted(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))
 
         model = cls(languages, pieces, np.full((len(pieces), len(languages)), -np.log(len(pieces))))
         for _ in range(n_rounds if languages else 0):

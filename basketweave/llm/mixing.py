@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from basketweave.llm.columns import unused_name
 from basketweave.llm.text import WORD_PATTERN
-from basketweave.plans.joins import lookup_join
-from basketweave.plans.lineage import checkpoint, checkpoint_measured, stage
+from basketweave.plans.joins import even, lookup_join
+from basketweave.plans.lineage import checkpoint_fitted
 from basketweave.plans.ordering import with_running_sums
 
 
@@ -42,13 +42,13 @@ class Mix:
         share it equally, rounded down.
         """
         size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
-        sizes = stage(docs.select("doc_id", "source", _draw(seed).alias("draw"), size.alias("size")))
-        totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+        sizes, _ = checkpoint_fitted(docs.select("doc_id", "source", _draw(seed).alias("draw"), size.alias("size")))
+        totals, _ = checkpoint_fitted(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
         ranked = with_running_sums(totals, [F.asc_nulls_last("source")], {"n": "1", "source_end": "source_size"})
         weighted = ranked.withColumn("source_rank", F.col("n").cast("int") - 1).withColumn(
             "weight", F.greatest(weight.cast("double"), F.lit(0.0))
         )
-        sources, n_sources, n_words = checkpoint_measured(weighted, "count(*)", "sum(source_size)")
+        sources, n_sources, n_words = checkpoint_fitted(weighted, "sum(source_size)")
         budgets = _with_targets(sources, share * n_words, max_epochs).selectExpr(
             "struct(source) AS origin",
             "source_size",
@@ -57,8 +57,9 @@ class Mix:
             "CAST(round(target) AS BIGINT) % greatest(source_size, 1) AS remainder",
             "CAST(source_end AS BIGINT) - source_size AS source_start",
         )
-        planned = budgets.join(_cuts(sizes, budgets, n_sources), "origin", "left")
-        return cls(docs, sizes, checkpoint(planned.drop("remainder", "source_start")), n_sources, seed)
+        cuts = _cuts(sizes, budgets, n_sources)
+        planned = lookup_join(budgets, cuts, ["origin"], "left", lookup_rows=n_sources, hot=even(budgets))
+        return cls(docs, sizes, *checkpoint_fitted(planned.drop("remainder", "source_start")), seed)
 
     def allotments(self) -> DataFrame:
         """``doc_id, source, size, source_size, target, taken`` for every row; ``taken`` counts repeated words too."""

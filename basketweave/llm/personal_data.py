@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketweave.llm.columns import document_key, look_up
 from basketweave.plans.joins import HotKeys, lookup_join
-from basketweave.plans.lineage import checkpoint_counted, checkpoint_measured
+from basketweave.plans.lineage import checkpoint_fitted, checkpoint_measured
 
 # The base formats. Look-behinds and possessive repeats keep the search linear without changing a match.
 FORMATS = {
@@ -77,8 +77,8 @@ class PersonalData:
         ``min_confidence`` of its values; copies of a text therefore add nothing. Each of at most
         ``max_rounds`` reaches one pattern further from the seeds. Tied kinds resolve to the last by name.
         """
-        mentions, n_mentions = checkpoint_counted(_mentions(docs, seed_shapes))
-        edges, n_edges = checkpoint_counted(
+        mentions, n_mentions = checkpoint_fitted(_mentions(docs, seed_shapes))
+        edges, n_edges = checkpoint_fitted(
             mentions.select(F.explode("patterns").alias("pattern"), "value", "seed_kind", "is_open").distinct()
         )
         hot = {key: HotKeys(edges, [key], n_edges) for key in ("pattern", "value")}
@@ -86,11 +86,11 @@ class PersonalData:
         patterns, n_learned, mass = learned.withColumnRenamed("value", "pattern"), 0, 0
         for _ in range(max_rounds):
             judged = lookup_join(edges, learned, ["value"], "left", lookup_rows=n_learned, hot=hot["value"])
-            patterns, n_patterns = checkpoint_counted(_trusted_patterns(judged, min_confidence, min_support))
+            patterns, n_patterns = checkpoint_fitted(_trusted_patterns(judged, min_confidence, min_support))
             vouched = lookup_join(edges.where("is_open"), patterns, ["pattern"], lookup_rows=n_patterns, hot=hot["pattern"])
             best = vouched.groupBy("value").agg(F.expr("max(struct(confidence, kind)) AS best"))
             mass_before = mass
-            learned, n_learned, mass = checkpoint_measured(best.select("value", "best.*"), "count(*)", "sum(confidence)")
+            learned, n_learned, mass = checkpoint_fitted(best.select("value", "best.*"), "sum(confidence)")
             if mass == mass_before:
                 break
 

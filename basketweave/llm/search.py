@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegralType
 
 from basketweave.llm.arrays import ranges, runs
 from basketweave.plans.limits import Limit
-from basketweave.plans.lineage import checkpoint_measured
+from basketweave.plans.lineage import checkpoint_fitted
 from basketweave.plans.ordering import top_per_group
 from basketweave.plans.tasks import apply_per_task, task_count
 
@@ -84,7 +84,7 @@ def _usable(vectors: DataFrame, number: str) -> tuple[DataFrame, int, int]:
     typed = vectors.selectExpr("CAST(vec_id AS BIGINT)", f"CAST(embedding AS ARRAY<{number}>)")
     finite = "aggregate(embedding, 0D, (mass, x) -> mass + CAST(x AS DOUBLE) * x) < double('inf')"
     unique = typed.where(f"vec_id IS NOT NULL AND {finite}").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    return checkpoint_measured(unique, "count(*)", "max(size(embedding))")
+    return checkpoint_fitted(unique, "max(size(embedding))")
 
 
 class _Vectors(NamedTuple):

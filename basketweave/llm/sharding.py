@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.columns import look_up, unused_name
-from basketweave.plans.joins import HotKeys, lookup_join, union_all
-from basketweave.plans.lineage import checkpoint_counted, stage
+from basketweave.plans.joins import HotKeys, even, lookup_join, union_all
+from basketweave.plans.lineage import LoopState, checkpoint_fitted, fitted, stage
 from basketweave.plans.ordering import with_position, with_running_sums
 
 QUOTA_PASSES = 200
@@ -60,25 +60,21 @@ def assign_shards(
         F.monotonically_increasing_id().alias("key"),
     )
     docs = stage(docs.withColumn(own, described))
-    nodes = with_position(docs.select(f"{own}.*"), ["group", "doc_id", "size", "key"], "node")
-    n_nodes, total = nodes.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    rows = docs.select(f"{own}.*")
+    n_nodes, total = rows.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    nodes = fitted(with_position(fitted(rows, n_nodes), ["group", "doc_id", "size", "key"], "node"), n_nodes)
 
     capacity = total / n_shards
     linked, n_linked = _propagate(nodes, n_nodes, links, n_shards, capacity, max_rounds)
     settled, loads = _evict_overflow(linked, n_shards, capacity)
-    placed = lookup_join(nodes.drop("group", "doc_id"), settled, ["node"], "left", lookup_rows=n_linked, hot=_even(nodes))
+    placed = lookup_join(nodes.drop("group", "doc_id"), settled, ["node"], "left", lookup_rows=n_linked, hot=even(nodes))
     filled = _fill(placed.where("shard IS NULL").drop("shard"), loads, large=total / max(n_nodes, 1))
-    slots = _number_slots(stage(placed.where("shard IS NOT NULL").unionByName(filled)), n_shards)
+    slots = _number_slots(placed.where("shard IS NOT NULL").unionByName(filled), n_shards)
 
     joined, found = look_up(docs, F.col(own)["key"], slots, n_nodes)
     return joined.withColumns({name: F.col(found)[name] for name in ("shard", "slot")}).drop(own, found)
 
 
-def _even(rows: DataFrame) -> HotKeys:
-    """For joins on ``node`` in which no node has more than one row per shard."""
-    return HotKeys(rows, ["node"], max_rows=0)
-
-
 def _per_shard(values: Sequence[float], shard: str) -> Column:
     return F.get(F.lit(list(values)), F.col(shard))
 
@@ -91,7 +87,7 @@ def _totals(rows: DataFrame, value: Column, n_shards: int) -> list[int]:
 def _arcs(nodes: DataFrame, n_nodes: int, links: DataFrame | None) -> DataFrame:
     """``node, neighbour`` in both directions. A group is a star around its first row, never all its pairs."""
     groups = nodes.where("group IS NOT NULL").groupBy("group").agg(F.min("node").alias("neighbour"), F.count("*").alias("n"))
-    hubs, n_hubs = checkpoint_counted(groups.where("n > 1").drop("n"))
+    hubs, n_hubs = checkpoint_fitted(groups.where("n > 1").drop("n"))
     members = lookup_join(nodes, hubs, ["group"], lookup_rows=n_hubs, hot=HotKeys(nodes, ["group"], n_nodes))
     edges = members.select("node", "neighbour")
     if links is not None:
@@ -107,17 +103,17 @@ def _propagate(
     nodes: DataFrame, n_nodes: int, links: DataFrame | None, n_shards: int, capacity: float, max_rounds: int
 ) -> tuple[DataFrame, int]:
     """``node, size, shard, n_near`` (neighbours in its shard) of the linked nodes, and a bound on their number."""
-    arcs, n_arcs = checkpoint_counted(_arcs(nodes, n_nodes, links))
+    arcs, n_arcs = checkpoint_fitted(_arcs(nodes, n_nodes, links))
     hot, n_linked = HotKeys(arcs, ["neighbour"], n_arcs), min(n_nodes, n_arcs)
     degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"))
-    state = stage(
-        lookup_join(nodes, degrees, ["node"], lookup_rows=n_linked, hot=_even(nodes)).selectExpr(
-            "node", "size", "degree", f"CAST(pmod(xxhash64(node), {n_shards:d}) AS INT) AS shard", "0L AS n_near"
-        )
+    scattered = lookup_join(nodes, degrees, ["node"], lookup_rows=n_linked, hot=even(nodes)).selectExpr(
+        "node", "size", "degree", f"CAST(pmod(xxhash64(node), {n_shards:d}) AS INT) AS shard", "0L AS n_near"
     )
-    crowded: set[int] = set()
+    state, n_linked = checkpoint_fitted(scattered)
+    crowded, rounds = set(), LoopState()
     for number in range(max_rounds if n_arcs else 0):
-        wishes = stage(_wishes(state.withColumn("rank", _rank(number, crowded)), arcs, hot, n_linked))
+        ranked = state.withColumn("rank", _rank(number, crowded))
+        wishes = fitted(rounds.stage(_wishes(ranked, arcs, hot, n_linked)), n_linked)
         loads, demand, awaited = [0] * n_shards, {}, set()
         for shard, target, waits, size in wishes.groupBy("shard", "target", "waits").sum("size").collect():
             loads[shard] += size
@@ -152,7 +148,7 @@ def _wishes(state: DataFrame, arcs: DataFrame, hot: HotKeys, n_linked: int) -> D
     ends = state.selectExpr("node AS neighbour", "shard AS target", "rank AS leader")
     seen = lookup_join(arcs, ends, ["neighbour"], lookup_rows=n_linked, hot=hot)
     tally = seen.groupBy("node", "target").agg(F.count("*").alias("n"), F.max("leader").alias("leader"))
-    options = lookup_join(tally, state.drop("n_near"), ["node"], lookup_rows=n_linked, hot=_even(tally))
+    options = lookup_join(tally, state.drop("n_near"), ["node"], lookup_rows=n_linked, hot=even(tally))
     chosen = options.groupBy("node", "size", "degree", "shard", "rank").agg(
         F.expr("sum(IF(target = shard, n, 0)) AS n_near"), F.expr("max(struct(n, leader, target)) AS best")
     )
@@ -207,7 +203,7 @@ def _evict_overflow(linked: DataFrame, n_shards: int, capacity: float) -> tuple[
     if max(loads) > capacity:
         limits = [before + capacity for before in accumulate(loads, initial=0)]
         lined_up = with_running_sums(linked, ["shard", F.desc("n_near"), "node"], {"end": "size"})
-        linked = stage(lined_up.where(F.expr("end - size / 2") <= _per_shard(limits, "shard")))
+        linked, _ = checkpoint_fitted(lined_up.where(F.expr("end - size / 2") <= _per_shard(limits, "shard")))
         loads = _totals(linked, F.col("size"), n_shards)
     return linked.select("node", "shard"), loads
 
@@ -215,13 +211,14 @@ def _evict_overflow(linked: DataFrame, n_shards: int, capacity: float) -> tuple[
 def _fill(free: DataFrame, loads: Sequence[int], large: float) -> DataFrame:
     """Give each row a ``shard`` so that the loads end level. Small rows go last and even out what ``large`` ones left."""
     is_small = F.col("size") <= large
-    lined_up = stage(with_running_sums(free, [is_small, F.xxhash64("node"), "node"], {"end": "size"}))
-    volumes = dict(lined_up.groupBy(is_small).sum("size").collect())
+    lined_up, _, *volumes = checkpoint_fitted(
+        with_running_sums(free, [is_small, F.xxhash64("node"), "node"], {"end": "size"}),
+        *(f"sum(IF(size {comparison} {large}D, size, 0))" for comparison in (">", "<=")),
+    )
     parts, poured = [], 0
-    for small in (False, True):
+    for small, volume in zip((False, True), volumes):
         if parts:
             loads = [load + more for load, more in zip(loads, _totals(parts[0], F.col("size"), len(loads)))]
-        volume = volumes.get(small, 0)
         level = min((volume + lowest) / n for n, lowest in enumerate(accumulate(sorted(loads)), 1))
         bounds = list(accumulate((max(level - load, 0.0) for load in loads[:-1]), initial=float(poured)))
         passed = F.filter(F.lit(bounds), lambda bound: bound <= F.expr("end - size / 2"))
@@ -231,6 +228,7 @@ def _fill(free: DataFrame, loads: Sequence[int], large: float) -> DataFrame:
 
 
 def _number_slots(placed: DataFrame, n_shards: int) -> DataFrame:
+    placed, n_rows = checkpoint_fitted(placed)
     firsts = list(accumulate(_totals(placed, F.lit(1), n_shards), initial=1))
-    numbered = with_position(placed, ["shard", F.xxhash64("shard", "node"), "node"], "position")
+    numbered = fitted(with_position(placed, ["shard", F.xxhash64("shard", "node"), "node"], "position"), n_rows)
     return numbered.select("key", "shard", (F.col("position") - _per_shard(firsts, "shard")).alias("slot"))

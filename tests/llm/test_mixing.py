@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketweave.llm.mixing import Mix
 from basketweave.llm.queries import source_mix
 from basketweave.llm.recipe import plan_mix, read_corpus_table
-from basketweave.plans.limits import BROADCAST_ROWS
+from basketweave.plans.limits import BROADCAST_ROWS, PARTITION_ROWS
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, frame, prose, split, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -62,7 +62,7 @@ def test_odd_rows_are_mixed_alike_in_any_layout_and_the_texts_follow_the_plan(sp
     texts = {doc_id: text for doc_id, text, _ in given}
     assert all(row.text and texts[row.doc_id].startswith(row.text) for row in mixed)
 
-    configure({BROADCAST_ROWS: 0, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({BROADCAST_ROWS: 0, PARTITION_ROWS: 2, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert Counter(plan_mix(frame(spark, given[::-1], SCHEMA)).allotments().collect()) == Counter(rows)
 
 

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from basketweave.llm.queries import balanced_shards
 from basketweave.llm.recipe import read_corpus_table
 from basketweave.llm.sharding import _quotas, assign_shards
-from basketweave.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS
+from basketweave.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, PARTITION_ROWS
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, frame, with_clashing_columns
 
 
@@ -38,7 +38,7 @@ def test_the_query_levels_bytes_and_keeps_equal_texts_together(spark, corpus_dir
 
 
 def test_a_hot_group_fills_a_shard_and_leaves_small_groups_whole(spark, configure):
-    configure({BROADCAST_ROWS: 0, HOT_KEY_ROWS: 100})
+    configure({BROADCAST_ROWS: 0, HOT_KEY_ROWS: 100, PARTITION_ROWS: 50})
     texts = ["the same text"] * 400 + [f"pair {i // 2}" for i in range(100)] + [f"single {i}" for i in range(700)]
     given = [*enumerate(texts + ODD_TEXTS[:-2]), (400, "pair 0"), (None, "pair 1"), (None, None)]
     rows = assign_shards(with_clashing_columns(frame(spark, given)).selectExpr("*", "'old' AS slot"), 5).collect()
