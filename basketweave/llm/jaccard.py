@@ -21,9 +21,9 @@ from basketweave.llm.columns import document_key, look_up
 from basketweave.llm.signatures import PartEnum, Shingles
 from basketweave.llm.text import by_blocks
 from basketweave.operators.graphs.components import connected_components
-from basketweave.plans.joins import HotKeys, lookup_join, with_group_totals
+from basketweave.plans.joins import HotKeys, even, lookup_join, with_group_totals
 from basketweave.plans.limits import Limit
-from basketweave.plans.lineage import checkpoint, checkpoint_counted, checkpoint_measured, stage
+from basketweave.plans.lineage import checkpoint_fitted
 from basketweave.plans.tasks import portable
 
 # A cell with more text than this is split into blocks of about this size; a task holds two at a time.
@@ -57,29 +57,30 @@ class NearDuplicates:
         if width < 1 or not 0 < scheme.threshold <= 1:
             raise ValueError(f"width must be positive and threshold in (0, 1], not {width} and {threshold}")
         described = by_blocks(partial(_describe, scheme), "n_shingles bigint, digest array<bigint>", "text")
-        rows, n_rows, n_shingles = checkpoint_measured(
+        rows, n_rows, n_shingles = checkpoint_fitted(
             docs.select("doc_id", document_key().alias("key"), F.octet_length("text").alias("n_bytes"), described.alias("set"))
             .selectExpr("CAST(doc_id AS BIGINT)", "key", "n_bytes", "set.*"),
-            "count(*)",
             "sum(n_shingles)",
         )
-        rows = stage(_with_originals(rows, n_rows))
-        originals = rows.where("original = doc_id").groupBy("doc_id").agg(F.max("n_bytes").alias("n_bytes"))
-        members, n_members, most_blocks = checkpoint_measured(
-            _cells(scheme.rare_signatures(docs, n_shingles), originals, n_rows), "count(*)", "max(n_blocks)"
+        rows, _ = checkpoint_fitted(_with_originals(rows, n_rows))
+        originals = rows.where("original = doc_id").select("doc_id", "n_bytes")
+        members, n_members, most_blocks = checkpoint_fitted(
+            _cells(scheme.rare_signatures(docs, n_shingles), originals, n_rows), "max(n_blocks)"
         )
 
         wanted, found = look_up(docs, F.col("doc_id"), members.selectExpr("doc_id AS key").distinct(), n_members)
-        texts = stage(wanted.where(F.col(found).isNotNull()).selectExpr("CAST(doc_id AS BIGINT)", "text").distinct())
-        links, n_links = checkpoint_counted(_verify(scheme, _first_tiles(members), texts))
+        wanted = wanted.where(F.col(found).isNotNull()).selectExpr("CAST(doc_id AS BIGINT)", "text")
+        texts, _ = checkpoint_fitted(wanted.distinct())
+        links, n_links = checkpoint_fitted(_verify(scheme, texts, _first_tiles(members), 2 * n_members))
         if most_blocks > 1:
-            remaining = _remaining_tiles(members.where("n_blocks > 1"), connected_components(links), n_members)
-            links, n_links = checkpoint_counted(links.unionByName(_verify(scheme, remaining, texts)).distinct())
+            tiles = _remaining_tiles(members.where("n_blocks > 1"), connected_components(links, n_links), n_members)
+            more, n_more = checkpoint_fitted(_verify(scheme, texts, *checkpoint_fitted(tiles)))
+            links, n_links = links.unionByName(more), n_links + n_more
 
-        components = connected_components(links).selectExpr("id AS original", "component")
+        components = connected_components(links, n_links).selectExpr("id AS original", "component")
         hot = HotKeys(rows, ["original"], n_rows)
         labelled = lookup_join(rows, components, ["original"], "left", lookup_rows=2 * n_links, hot=hot)
-        return cls(docs, labelled.withColumn("component_id", F.coalesce("component", "original")), links)
+        return cls(docs, labelled.withColumn("component_id", F.coalesce("component", "original")), links.distinct())
 
     def groups(self) -> DataFrame:
         """``doc_id, n_shingles, component_id`` for every row; a group is named by its smallest id."""
@@ -90,9 +91,10 @@ class NearDuplicates:
         verdicts = self.rows.where("doc_id IS NOT NULL").groupBy("key").agg(
             F.expr("any(doc_id = component_id) AS stays"), F.expr("count(*) AS n_rows")
         )
-        judged, found = look_up(self.docs, document_key(), *checkpoint_counted(verdicts.where("NOT stays OR n_rows > 1")))
+        exceptions, n_exceptions, n_repeated = checkpoint_fitted(verdicts.where("NOT stays OR n_rows > 1"), "sum(int(stays))")
+        judged, found = look_up(self.docs, document_key(), exceptions, n_exceptions)
         kept = judged.where(F.col(found).isNull())
-        if not verdicts.where("stays AND n_rows > 1").isEmpty():
+        if n_repeated:
             kept = kept.union(judged.where(F.col(found)["stays"]).dropDuplicates(["doc_id"]))
         return kept.drop(found)
 
@@ -119,15 +121,14 @@ def _cells(signatures: DataFrame, originals: DataFrame, n_rows: int) -> DataFram
     A signature goes to the cell of its smallest holder, and that cell to its owner's smallest one. So a group
     of near copies, which shares hundreds of signatures, meets only once or twice.
     """
-    held, n_held = checkpoint_counted(
-        lookup_join(signatures, originals, ["doc_id"], lookup_rows=n_rows, hot=HotKeys(signatures, ["doc_id"], 0))
-    )
-    shared = held.groupBy("signature").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n")).where("n > 1")
-    owned = lookup_join(held, shared, ["signature"], hot=HotKeys(held, ["signature"], n_held))
-    near, n_near = checkpoint_counted(owned.select("doc_id", "n_bytes", "owner").distinct())
+    held, n_held = checkpoint_fitted(lookup_join(signatures, originals.distinct(), ["doc_id"], lookup_rows=n_rows, hot=even(signatures)))
+    holders = held.groupBy("signature").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
+    shared, n_shared = checkpoint_fitted(holders.where("n > 1").drop("n"))
+    owned = lookup_join(held, shared, ["signature"], lookup_rows=n_shared, hot=HotKeys(held, ["signature"], n_held))
+    near, n_near = checkpoint_fitted(owned.select("doc_id", "n_bytes", "owner").distinct())
     cells = near.groupBy("doc_id").agg(F.min("owner")).toDF("owner", "cell")
     moved = lookup_join(near, cells, ["owner"], lookup_rows=n_near, hot=HotKeys(near, ["owner"], n_near))
-    members = checkpoint(moved.selectExpr("cell", "doc_id", f"n_bytes + {TEXT_OVERHEAD}L AS weight").distinct())
+    members, _ = checkpoint_fitted(moved.selectExpr("cell", "doc_id", f"n_bytes + {TEXT_OVERHEAD}L AS weight").distinct())
     n_blocks = f"least(count(*), ceil(sum(weight) / {CELL_BYTES.of(members)})) AS n_blocks"
     return with_group_totals(members, "cell", n_blocks, "count(*) AS n", n_groups=n_near).where("n > 1").drop("n")
 
@@ -145,8 +146,9 @@ def _first_tiles(members: DataFrame) -> DataFrame:
 
 def _remaining_tiles(members: DataFrame, components: DataFrame, n_members: int) -> DataFrame:
     """Tiles in which every two members of a large cell meet, unless both are settled in its main group already."""
-    joined = members.join(components.selectExpr("id AS doc_id", "component"), "doc_id", "left")
-    labelled = checkpoint(joined.withColumn("component", F.coalesce("component", "doc_id")))
+    labels = components.selectExpr("id AS doc_id", "component")
+    joined = lookup_join(members, labels, ["doc_id"], "left", lookup_rows=n_members, hot=even(members))
+    labelled, _ = checkpoint_fitted(joined.withColumn("component", F.coalesce("component", "doc_id")))
     groups = labelled.groupBy("cell", "component").agg(F.sum("weight").alias("weight"))
     limit = CELL_BYTES.of(members)
     cells = groups.groupBy("cell").agg(
@@ -164,11 +166,10 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, n_members: int)
     return blocked.selectExpr("doc_id", "xxhash64(cell, least(own, other), greatest(own, other)) AS tile", "is_settled")
 
 
-def _verify(scheme: PartEnum, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-    filled = tiles.join(texts.hint("merge"), "doc_id").repartition("tile")
+def _verify(scheme: PartEnum, texts: DataFrame, tiles: DataFrame, max_places: int) -> DataFrame:
+    filled = lookup_join(texts, tiles, ["doc_id"], lookup_rows=max_places, hot=even(texts)).repartition("tile")
     ordered = filled.sortWithinPartitions("tile", F.desc("is_settled"), "doc_id")
-    step = portable(partial(_verify_tiles, scheme))
-    return ordered.mapInArrow(step, "src bigint, dst bigint, similarity double").distinct()
+    return ordered.mapInArrow(portable(partial(_verify_tiles, scheme)), "src bigint, dst bigint, similarity double")
 
 
 def _verify_tiles(scheme: PartEnum, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ import pytest
 from basketweave.llm.buckets import BUCKET_FAN_OUT, concatenate
 from basketweave.llm.jaccard import CELL_BYTES, NearDuplicates
 from basketweave.llm.signatures import COMMON_HOLDERS, PartEnum, _count, _divert_common
-from basketweave.plans.limits import BROADCAST_ROWS
+from basketweave.plans.limits import BROADCAST_ROWS, PARTITION_ROWS
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
@@ -64,7 +64,7 @@ def test_a_passage_that_all_texts_share_makes_no_candidates():
 
 
 @pytest.mark.parametrize(
-    "limits", [{}, {CELL_BYTES: 4_000, COMMON_HOLDERS: 4, BUCKET_FAN_OUT: 3, BROADCAST_ROWS: 0}], ids=["small", "tiled"]
+    "limits", [{}, {CELL_BYTES: 4_000, COMMON_HOLDERS: 4, BUCKET_FAN_OUT: 3, BROADCAST_ROWS: 0, PARTITION_ROWS: 50}], ids=["small", "tiled"]
 )
 def test_groups_equal_brute_force(spark, configure, limits):
     configure(limits)
