@@ -12,7 +12,7 @@ from basketweave.operators.baskets.model import Baskets, Support
 from basketweave.plans.joins import lookup_join
 from basketweave.plans.lineage import checkpoint_measured
 
-# A preview samples until a set at the threshold is expected in this many baskets: a 5% standard error.
+# A preview is as precise as a count of this many random hits: a 5% standard error at the threshold.
 PREVIEW_HITS = 400
 
 
@@ -42,12 +42,10 @@ def top_itemsets(baskets: Baskets, k: int) -> DataFrame:
 def preview_itemsets(pairs: DataFrame, basket: str, item: str, support: Support, hits: int = PREVIEW_HITS) -> DataFrame:
     """``itemset, size, support`` estimated from a sample of whole baskets, chosen by a hash of their key.
 
-    The sample's size depends on the threshold's share, not on the data, and it is drawn before any
-    shuffle. Input so small that the threshold is below ``hits`` is mined exactly.
+    At the rate ``hits / (hits + threshold)``, a support at the threshold has the relative standard error
+    ``1 / sqrt(hits)`` whatever the input's size. The sample is drawn before any shuffle.
     """
-    rate = hits / support.among(pairs.select(F.approx_count_distinct(basket)).first()[0])
-    if rate >= 1:
-        return frequent_itemsets(Baskets.of(pairs, basket, item), support)
+    rate = hits / (hits + support.among(pairs.select(F.approx_count_distinct(basket)).first()[0]))
     sample = pairs.where(f"pmod(xxhash64(`{basket}`), {2**53}) < {int(rate * 2**53)}")
     found = frequent_itemsets(Baskets.of(sample, basket, item), Support(math.ceil(rate * support.count), support.share))
     return found.withColumn("support", F.expr(f"CAST(round(support / {rate}D) AS BIGINT)"))

@@ -28,9 +28,6 @@ ROOTS_PER_BATCH = 64
 MIN_SLICE_ROOTS = 8
 SLICES_PER_CORE = 8
 
-# A network is searched from all its vertices when they are at most this many times the wanted sample.
-FULL_SEARCH_FACTOR = 8
-
 # A network with more than this share of the edges that fit in a task is never in memory together with others.
 SHARED_BLOCK_SHARE = 0.05
 
@@ -64,8 +61,7 @@ def _lot(vertex: str) -> str:
 
 
 def _lot_bound(n_roots: float) -> str:
-    wanted = f"double('{n_roots}')"
-    return f"IF(n_vertices <= {FULL_SEARCH_FACTOR} * {wanted}, {LOTS}D, {LOTS}D * {wanted} / n_vertices)"
+    return f"({LOTS}D * least(1D, double('{n_roots}') / n_vertices))"
 
 
 def partial_sums(
@@ -95,7 +91,7 @@ def partial_sums(
 def _slices(networks: Networks, roots: Roots, limit: int) -> tuple[DataFrame, int]:
     """A copy of each small network per slice of its roots, no two of them in one ``task``, and the number of tasks."""
     links = networks.links.where(f"n_edges <= {limit}")
-    total_cost = min(networks.search_cost, networks.n_links * min(FULL_SEARCH_FACTOR * roots.after, limit))
+    total_cost = min(networks.search_cost, networks.n_links * min(roots.after, limit))
     slice_cost = max(MIN_TASK_COST, min(MAX_TASK_COST, total_cost / (SLICES_PER_CORE * task_count(links))))
     n_copied = total_cost / slice_cost * min(networks.largest, limit)
     n_tasks = task_count(links, (networks.n_links + n_copied) / limit, total_cost / MAX_TASK_COST)

@@ -79,6 +79,7 @@ def test_estimated_betweenness(spark, data_dir, friends):
     found = {(a, b): score for a, b, score in rows_of(social.approx_edge_betweenness(spark, data_dir))}
     exact, is_close = brute.betweenness(friends), []
     assert found.keys() == exact.keys()
+    assert found != pytest.approx(exact, rel=1e-3), "the largest component was not sampled"
     for component in brute.components(friends):
         edges = [edge for edge in exact if edge[0] in component]
         is_close += [abs(found[edge] - exact[edge]) <= 0.03 * math.comb(len(component), 2) for edge in edges]
