@@ -8,31 +8,27 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 
-# The low bits of every bitset stand for the wide baskets that were set aside.
-MASK_BITS = 63
-
 
 def finish_prefixes(block: pa.Table, max_size: int | None) -> pa.Table:
     """``scope, itemset, support`` of every frequent proper extension of the block's prefixes."""
     block = block.sort_by([("node", "ascending"), ("weight", "descending")])
-    node, weight, min_support, prefix_mask = (block[c].to_numpy() for c in ("node", "weight", "min_support", "mask"))
+    node, weight, min_support = (block[c].to_numpy() for c in ("node", "weight", "min_support"))
     tails = block["items"].combine_chunks()
     coded = tails.flatten().dictionary_encode()
     names, item, row = coded.dictionary.to_pylist(), coded.indices.to_numpy(), tails.value_parent_indices().to_numpy()
-    mask = block["masks"].combine_chunks().flatten().to_numpy() & prefix_mask[row]
 
     # A run is the entries of one item under one prefix; a prefix is known by its first row.
     first_row = np.searchsorted(node, node)
     run_key = first_row[row] * len(names) + item
     order = np.argsort(run_key, kind="stable")
-    row, item, mask = row[order], item[order], mask[order]
+    row, item = row[order], item[order]
     starts = np.flatnonzero(np.diff(run_key[order], prepend=-1))
-    support = np.add.reduceat(weight[row], starts) + np.bitwise_count(mask[starts])
+    support = np.add.reduceat(weight[row], starts)
     runs = np.column_stack([first_row[row[starts]], starts, np.append(starts[1:], len(row)), support])
 
     origins, itemsets, supports = [], [], []
     for first, frequent in groupby(runs[support >= min_support[row[starts]]].tolist(), key=lambda run: run[0]):
-        extensions = sorted((n, names[item[a]], _bitset(row[a:b] - first) | int(mask[a])) for _, a, b, n in frequent)
+        extensions = sorted((n, names[item[a]], _bitset(row[a:b] - first)) for _, a, b, n in frequent)
         repeats = weight[first : np.searchsorted(node, node[first], "right")] - 1
         planes = [_bitset(np.flatnonzero(repeats >> k & 1)) for k in range(int(repeats[0]).bit_length())]
         for itemset, n in _grow(block["prefix"][first].as_py(), extensions, planes, int(min_support[first]), max_size):
@@ -49,7 +45,7 @@ def finish_prefixes(block: pa.Table, max_size: int | None) -> pa.Table:
 
 
 def _bitset(positions: np.ndarray) -> int:
-    return int.from_bytes(np.packbits(np.bincount(positions) > 0, bitorder="little").tobytes(), "little") << MASK_BITS
+    return int.from_bytes(np.packbits(np.bincount(positions) > 0, bitorder="little").tobytes(), "little")
 
 
 def _grow(

@@ -8,30 +8,40 @@ baskets comes last and heads no projection at all.
 A prefix whose projection fits in a task is finished there. Larger ones go through another level of
 grouping and joining, so no task ever depends on the number of baskets.
 
-Projecting costs the square of a basket's width. The widest baskets, fewer of them than the
-threshold, are therefore never projected: a frequent set must also occur in some other basket and
-is found there, and a bit mask on each item adds their share to its support exactly.
+Projecting costs the square of a basket's width, so wide baskets stay rows. A frequent pair either
+occurs in some narrow basket, and is then looked up in the wide ones by a join, or consists of items
+that are frequent among the wide baskets alone. Only those items are paired up, in tiles.
 """
 
 from __future__ import annotations
 
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.operators.baskets.bitsets import MASK_BITS, finish_prefixes
+from basketweave.operators.baskets.bitsets import finish_prefixes
 from basketweave.operators.baskets.model import Baskets, Support
-from basketweave.plans.joins import lookup_join, union_all
-from basketweave.plans.limits import MINING_TASK_ENTRIES
-from basketweave.plans.lineage import checkpoint, checkpoint_counted, checkpoint_measured, stage
-from basketweave.plans.ordering import top_per_group
+from basketweave.plans.joins import lookup_join, tiled_join, union_all, with_group_totals
+from basketweave.plans.limits import MINING_TASK_ENTRIES, WIDE_BASKET_ITEMS
+from basketweave.plans.lineage import checkpoint_counted, checkpoint_measured, stage
 from basketweave.plans.tasks import apply_per_task, task_count, type_of
 
 # A task takes its prefixes in several blocks, in case the hash gives it a few of the largest.
 BLOCKS_PER_FULL_TASK = 8
 
+# What tells one basket, under one prefix, from the others.
+PROJECTION_KEY = ("scope", "prefix", "min_support", "basket", "weight")
+
+
+class Thresholds(NamedTuple):
+    """A ``table`` of ``scope, min_support``, and its number of rows."""
+
+    table: DataFrame
+    n_scopes: int
+
 
 def frequent_items(baskets: Baskets, support: Support | int) -> DataFrame:
     """``item, support`` of the single items that enough baskets contain."""
@@ -54,21 +64,22 @@ def apriori(baskets: Baskets, support: Support | int, max_size: int | None = Non
 
 
 def mine_scopes(
-    baskets: Baskets, threshold: int | DataFrame, max_size: int | None = None, finish_in_tasks: bool = True
+    baskets: Baskets, threshold: int | Thresholds, max_size: int | None = None, finish_in_tasks: bool = True
 ) -> DataFrame:
     """``scope, itemset, size, support, rarest``: the frequent sets of every scope, each with its rarest item.
 
-    ``threshold`` is one number for all scopes, or a table of ``scope, min_support``.
+    ``threshold`` is one number for all scopes, or one for each.
     """
-    entries, found = _first_entries(baskets, threshold), []
+    no_prefix = f"CAST(array() AS array<{type_of(baskets.rows, 'item')}>) AS prefix"
+    entries, found = baskets.rows.selectExpr("scope", no_prefix, "basket", "item", "1L AS weight"), []
+    n_wide = baskets.census.n_wide
     for size in count(1):
         extensions, n_extensions = checkpoint_counted(_frequent_extensions(entries, threshold))
         found.append(extensions.selectExpr("scope", "array_append(prefix, item) AS itemset", "support"))
         if n_extensions < 2 or size == max_size:
             break
-        projected = entries.where("weight > 0").drop("mask")
-        kept = baskets.join_on_item(projected, extensions, n_extensions, within=["scope", "prefix"])
-        projections, n_entries = _project(kept)
+        kept = baskets.join_on_item(entries, extensions, n_extensions, within=["scope", "prefix"])
+        projections, n_entries, n_wide = _project(kept, n_extensions, may_be_wide=n_wide > 0)
         if finish_in_tasks and n_entries <= MINING_TASK_ENTRIES.of(entries):
             found.append(_finish(projections, n_entries, max_size))
             break
@@ -78,49 +89,45 @@ def mine_scopes(
             found.append(_finish(small, n_entries, max_size))
             if projections is None:
                 break
-        entries = projections.selectExpr("*", "inline(arrays_zip(items, masks)) AS (item, item_mask)").selectExpr(
-            "scope", "prefix", "basket", "item", "weight", "mask & item_mask AS mask"
-        )
+        entries = projections.selectExpr("scope", "prefix", "basket", "explode(items) AS item", "weight")
     return union_all(found).selectExpr(
         "scope", "sort_array(itemset) AS itemset", "size(itemset) AS size", "support", "itemset[0] AS rarest"
     )
 
 
-def _with_threshold(rows: DataFrame, threshold: int | DataFrame) -> DataFrame:
-    if isinstance(threshold, DataFrame):
-        return rows.join(threshold.select("scope", "min_support"), "scope")
+def _with_threshold(rows: DataFrame, threshold: int | Thresholds) -> DataFrame:
+    if isinstance(threshold, Thresholds):
+        table = threshold.table.select("scope", "min_support")
+        return lookup_join(rows, table, ["scope"], lookup_rows=threshold.n_scopes)
     return rows.withColumn("min_support", F.expr(f"{threshold:d}L"))
 
 
-def _first_entries(baskets: Baskets, threshold: int | DataFrame) -> DataFrame:
-    """The entries under the empty prefix. Those of a set-aside basket have its bit in place of a weight."""
-    columns = ("scope", f"CAST(array() AS array<{type_of(baskets.rows, 'item')}>) AS prefix", "basket", "item")
-    wide, n_wide = baskets.wide()
-    if not n_wide:
-        return baskets.rows.selectExpr(*columns, "1L AS weight", "0L AS mask")
-    widest = top_per_group(wide, ["scope"], [F.desc("n_items"), "basket"], MASK_BITS, "place")
-    aside = _with_threshold(widest, threshold).where("place < min_support")
-    bits = checkpoint(aside.selectExpr("scope", "basket", "shiftleft(1L, place - 1) AS bit"))
-    marked = lookup_join(baskets.rows, bits, ["scope", "basket"], "left", lookup_rows=n_wide)
-    return marked.selectExpr(*columns, "IF(bit IS NULL, 1L, 0L) AS weight", "coalesce(bit, 0L) AS mask")
-
-
-def _frequent_extensions(entries: DataFrame, threshold: int | DataFrame) -> DataFrame:
-    counted = entries.groupBy("scope", "prefix", "item").agg(
-        F.expr("sum(weight) + bit_count(bit_or(mask)) AS support"), F.expr("bit_or(mask) AS mask")
-    )
+def _frequent_extensions(entries: DataFrame, threshold: int | Thresholds) -> DataFrame:
+    counted = entries.groupBy("scope", "prefix", "item").agg(F.expr("sum(weight) AS support"))
     frequent = _with_threshold(counted, threshold).where("support >= min_support")
     return frequent.withColumn("node", F.monotonically_increasing_id())
 
 
-def _project(kept: DataFrame) -> tuple[DataFrame, int]:
-    """One row per basket and extended prefix (``node``) with the items after it, and the number of those."""
-    regrouped = kept.groupBy("scope", "prefix", "min_support", "basket", "weight").agg(
-        F.expr("sort_array(collect_list(struct(support, node, item, mask))) AS kept")
-    )
+def _project(kept: DataFrame, n_nodes: int, may_be_wide: bool) -> tuple[DataFrame, int, int]:
+    """One row per basket and extended prefix (``node``) with the items after it; how many those and wide baskets are."""
+    limit, n_wide = WIDE_BASKET_ITEMS.of(kept), 0
+    if may_be_wide:
+        widths = kept.groupBy("scope", "basket").agg(F.expr(f"ceil(count(*) / {limit}) AS tiles"))
+        wide, n_wide = checkpoint_counted(widths.where("tiles > 1"))
+    if not n_wide:
+        projections, n_entries = _project_lists(kept)
+        return projections.drop("later_nodes"), n_entries, 0
+    sized = lookup_join(kept, wide, ["scope", "basket"], "left", lookup_rows=n_wide)
+    narrow, n_listed = _project_lists(sized.where("tiles IS NULL"))
+    joined, n_joined = checkpoint_measured(_project_rows(sized.where("tiles > 1"), narrow, n_nodes), "sum(size(items))")
+    return narrow.drop("later_nodes").unionByName(joined), n_listed + n_joined, n_wide
+
+
+def _project_lists(kept: DataFrame) -> tuple[DataFrame, int]:
+    regrouped = kept.groupBy(*PROJECTION_KEY).agg(F.expr("sort_array(collect_list(struct(support, node, item))) AS kept"))
     trimmed, n_entries = checkpoint_measured(
         regrouped.where("size(kept) > 1").selectExpr(
-            "* EXCEPT (basket, kept)", "kept.node AS nodes", "kept.item AS items", "kept.mask AS masks"
+            "* EXCEPT (basket, kept)", "kept.node AS nodes", "kept.item AS items"
         ),
         "sum(size(items) * (size(items) - 1L) div 2)",
     )
@@ -129,15 +136,38 @@ def _project(kept: DataFrame) -> tuple[DataFrame, int]:
         "scope",
         "node",
         "array_append(prefix, items[pos]) AS prefix",
-        "masks[pos] AS mask",
         "min_support",
         "slice(items, pos + 2, size(items)) AS items",
-        "slice(masks, pos + 2, size(masks)) AS masks",
+        "slice(nodes, pos + 2, size(nodes)) AS later_nodes",
         "weight",
     )
     return projections, n_entries
 
 
+def _project_rows(wide: DataFrame, narrow: DataFrame, n_nodes: int) -> DataFrame:
+    """Projections of the ``wide`` baskets, without the items that cannot be frequent together with the prefix."""
+    held = with_group_totals(wide, "node", "sum(weight) AS n_holders", n_groups=n_nodes)
+    rows = stage(held.selectExpr("*", "struct(support, node, item) AS own", "struct(n_holders, node) AS spread"))
+    both_ways = "inline(array(struct(node, partner), struct(partner AS node, node AS partner)))"
+    seen = narrow.selectExpr("node", "explode(later_nodes) AS partner").distinct().selectExpr(both_ways)
+
+    # A pair is tried in the baskets of its less widely held item, which are fewer than the threshold.
+    tried = lookup_join(seen, rows.where("n_holders < min_support"), ["node"])
+    partners = rows.selectExpr("basket", "node AS partner", "own AS other", "spread AS other_spread")
+    looked_up = tried.join(partners, ["basket", "partner"]).where("spread < other_spread")
+
+    common = rows.where("n_holders >= min_support").withColumn("holder", F.struct("scope", "basket"))
+    paired = tiled_join(common, common.selectExpr("holder", "tiles", "own AS other"), "holder", "tiles")
+    pairs = union_all(
+        part.selectExpr(*PROJECTION_KEY, "least(own, other) AS head", "greatest(own, other) AS later")
+        for part in (looked_up, paired.where("own < other"))
+    )
+    tails = pairs.groupBy(*PROJECTION_KEY, "head").agg(F.expr("sort_array(collect_list(later)).item AS items"))
+    return tails.selectExpr(
+        "scope", "head.node", "array_append(prefix, head.item) AS prefix", "min_support", "items", "weight"
+    )
+
+
 def _merge_equal(projections: DataFrame) -> DataFrame:
     """Fold equal projections into one weighted row; the more baskets there are, the more of them coincide."""
     merged = projections.groupBy(*(name for name in projections.columns if name != "weight"))

@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets.containment import baskets_containing
-from basketweave.operators.baskets.mining import mine_scopes
+from basketweave.operators.baskets.mining import Thresholds, mine_scopes
 from basketweave.operators.baskets.model import Baskets, Support
 from basketweave.plans.joins import lookup_join
 from basketweave.plans.lineage import checkpoint_counted
 
 
-def _thresholds(baskets: Baskets, support: Support) -> tuple[DataFrame, int]:
+def _thresholds(baskets: Baskets, support: Support) -> Thresholds:
     totals = baskets.sizes.groupBy("scope").agg(F.expr("count(*) AS n_baskets"))
-    return checkpoint_counted(totals.withColumn("min_support", support.among_column("n_baskets")))
+    return Thresholds(*checkpoint_counted(totals.withColumn("min_support", support.among_column("n_baskets"))))
 
 
 def itemsets_per_scope(baskets: Baskets, support: Support) -> DataFrame:
     """``scope, itemset, size, support, n_baskets``, each scope measured against its own number of baskets."""
-    thresholds, n_scopes = _thresholds(baskets, support)
+    thresholds = _thresholds(baskets, support)
     found = mine_scopes(baskets, thresholds).drop("rarest")
-    return lookup_join(found, thresholds.drop("min_support"), ["scope"], lookup_rows=n_scopes)
+    return lookup_join(found, thresholds.table.drop("min_support"), ["scope"], lookup_rows=thresholds.n_scopes)
 
 
 def itemsets_across_scopes(baskets: Baskets, support: Support) -> DataFrame:
@@ -29,10 +29,10 @@ def itemsets_across_scopes(baskets: Baskets, support: Support) -> DataFrame:
 
     This is a table of sets against a short list of scopes, such as months, with zeros filled in.
     """
-    thresholds, _ = _thresholds(baskets, support)
+    thresholds = _thresholds(baskets, support)
     counted = baskets_containing(baskets, mine_scopes(baskets, thresholds)).groupBy("itemset", "scope").count()
     series = counted.groupBy("itemset").agg(F.expr("map_from_entries(collect_list(struct(scope, count))) AS supports"))
-    scopes = thresholds.selectExpr("collect_list(struct(scope, n_baskets, min_support))").scalar()
+    scopes = thresholds.table.selectExpr("collect_list(struct(scope, n_baskets, min_support))").scalar()
     cells = series.withColumn("scopes", scopes).selectExpr("itemset", "supports", "inline(scopes)")
     return cells.selectExpr(
         "itemset",

@@ -5,13 +5,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import functions as F
 
-from basketweave.operators.baskets.containment import count_itemsets
+from basketweave.operators.baskets import lattice, mining, segments
+from basketweave.operators.baskets.containment import count_itemsets, match_bundles
 from basketweave.operators.baskets.exploring import preview_itemsets, top_itemsets
 from basketweave.operators.baskets.mining import frequent_itemsets
 from basketweave.operators.baskets.model import Baskets, Support
 from basketweave.operators.baskets.overlap import overlapping_baskets
-from basketweave.operators.baskets.recommending import backtest_suggestions
+from basketweave.operators.baskets.recommending import backtest_suggestions, suggest
 from basketweave.operators.baskets.son import TwoPassSearch
 from basketweave.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, MINING_TASK_ENTRIES, WIDE_BASKET_ITEMS
 from tests import brute_force as brute
@@ -52,7 +54,7 @@ def test_every_plan_mines_the_same_sets(spark, configure, skewed, plan):
     assert_same_rows(frequent_itemsets(as_baskets(spark, skewed), 6), counted(brute.itemsets(skewed, 6)))
 
 
-def test_more_wide_baskets_than_mask_bits(spark, configure):
+def test_sets_that_only_wide_baskets_hold(spark, configure):
     configure({WIDE_BASKET_ITEMS: 3})
     baskets = [set("abcd")] * 40 + [set("abce")] * 30 + [set("ab")] * 5 + [set("ad")] * 28
     assert_same_rows(frequent_itemsets(as_baskets(spark, baskets), 68), counted(brute.itemsets(baskets, 68)))
@@ -76,12 +78,20 @@ def test_mining_matches_enumeration(spark, baskets, support, max_size):
     assert_same_rows(frequent_itemsets(as_baskets(spark, baskets), support, max_size), counted(expected))
 
 
-def test_a_basket_with_most_of_the_rows_is_never_paired_up(spark):
-    """Its 100,000 items are all frequent, so projecting it would give five billion entries."""
-    pairs = spark.range(100_000).selectExpr("explode(array(-1, id div 2)) AS basket", "id AS item")
-    baskets = Baskets.of(pairs, "basket", "item")
-    found = frequent_itemsets(baskets, 2)
+@pytest.mark.parametrize("n_wide", [1, 2, 100])
+def test_wide_baskets_are_never_paired_up(spark, configure, monkeypatch, n_wide):
+    """Their 100,000 items are all frequent, so projecting them would give up to five billion entries."""
+    configure({WIDE_BASKET_ITEMS: 500})
+    entries, finish = [], mining._finish
+    monkeypatch.setattr(mining, "_finish", lambda rows, n, max_size: entries.append(n) or finish(rows, n, max_size))
+    holders = f"explode(array(-1 - id div {100_000 // n_wide}, id div 2)) AS basket"
+    found = frequent_itemsets(Baskets.of(spark.range(100_000).selectExpr(holders, "id AS item"), "basket", "item"), 2)
     assert_same_rows(found.groupBy("size", "support").count(), [(1, 2, 100_000), (2, 2, 50_000)])
+    assert entries == [100_000]
+
+
+def test_an_item_of_every_basket_makes_no_overlap_candidates(spark):
+    pairs = spark.range(100_000).selectExpr("explode(array(-1, id div 2)) AS basket", "id AS item")
     overlaps = overlapping_baskets(Baskets.of(pairs, "item", "basket"), 2)
     assert_same_rows(overlaps.groupBy("n_common").count(), [(2, 50_000)])
 
@@ -141,3 +151,50 @@ def test_thresholds_are_exact_and_inclusive():
     assert Support(count=5, share=0.005).among(1001) == 6
     with pytest.raises(ValueError):
         Support(count=0)
+
+
+def test_unrelated_wide_baskets_do_not_change_a_suggestion(spark):
+    wide = [{f"{number}-{i}" for i in range(101)} for number in range(18)]
+    history = as_baskets(spark, [set("ax")] * 20 + [set("p")] * 30 + [set("q")] * 25 + wide)
+    assert rows_of(suggest(history, as_baskets(spark, [set("a")]), 1)) == [("b0", ("x",))]
+
+
+def test_a_preview_samples_small_input_too(spark):
+    pairs = spark.range(1_000).selectExpr("id AS basket", "id AS item")
+    assert_same_rows(preview_itemsets(pairs, "basket", "item", Support(1), hits=1).select("support").distinct(), [(2,)])
+
+
+def test_mining_by_joins_alone(spark, skewed):
+    assert_same_rows(mining.apriori(as_baskets(spark, skewed), 16), counted(brute.itemsets(skewed, 16)))
+
+
+def test_what_follows_from_frequent_sets_matches_its_definition(spark, skewed):
+    found, n = {frozenset(s): support for s, support in brute.itemsets(skewed, 7).items()}, len(skewed)
+    rows = [(sorted(itemset), len(itemset), support) for itemset, support in found.items()]
+    table = spark.createDataFrame(rows, "itemset array<string>, size int, support bigint").coalesce(1)
+
+    unions = {a | b for a, b in combinations(found, 2) if len(a) == len(b) == len(a | b) - 1}
+    assert_same_rows(lattice.next_candidates(table), [(sorted(u), sum(u - {x} in found for x in u)) for u in unions])
+    rules = [(sorted(s - {x}), x, k, k / found[s - {x}]) for s, k in found.items() if len(s) > 1 for x in s]
+    confident = [(*rule, rule[3] * n / found[frozenset(rule[1])]) for rule in rules if rule[3] >= 0.5]
+    assert_same_rows(lattice.association_rules(table, n, 0.5), confident)
+    above = {s: [k for other, k in found.items() if other > s] for s in found}
+    closed = [(sorted(s), len(s), k, not above[s]) for s, k in found.items() if k not in above[s]]
+    assert_same_rows(lattice.closed_itemsets(table), closed)
+    in_order = enumerate(sorted(map(sorted, found), key=lambda itemset: (len(itemset), itemset)), 1)
+    assert_same_rows(lattice.sort_itemsets(table).select("itemset_rank", "itemset"), in_order)
+
+
+def test_each_segment_has_its_own_threshold(spark):
+    rows = [(1, "p", "a"), (1, "q", "a"), (1, "q", "b"), (1, "r", "a"), (2, "s", "b")]
+    baskets = Baskets.of(spark.createDataFrame(rows, "month int, basket string, item string"), "basket", "item", F.col("month"))
+    half = Support(share=0.5)
+    assert_same_rows(segments.itemsets_per_scope(baskets, half), [(1, ["a"], 1, 3, 3), (2, ["b"], 1, 1, 1)])
+    cells = [(["a"], 1, 3, 3, True), (["a"], 2, 0, 1, False), (["b"], 1, 1, 3, False), (["b"], 2, 1, 1, True)]
+    assert_same_rows(segments.itemsets_across_scopes(baskets, half), cells)
+
+
+def test_a_bundle_matches_the_baskets_that_hold_all_of_it(spark):
+    bundles = spark.createDataFrame([(1, ["b", "a", "a", None]), (2, []), (3, ["z"])], "bundle_id int, product_ids array<string>")
+    matches = match_bundles(as_baskets(spark, [set("ab"), set("abcd"), set("ac")]), bundles)
+    assert_same_rows(matches, [(1, "b0", 0), (1, "b1", 2)])
