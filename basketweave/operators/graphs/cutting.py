@@ -23,11 +23,12 @@ from basketweave.functions.numbers import EXACT_INTEGER, SIGNIFICANT_DIGITS, TIE
 from basketweave.operators.graphs.arrays import number_ends, smallest_connected, sweeps
 from basketweave.operators.graphs.betweenness import edge_betweenness
 from basketweave.operators.graphs.components import Networks, connected_components
+from basketweave.operators.graphs.loosening import harmless_cuts
 from basketweave.operators.graphs.model import Graph, keeping
 from basketweave.operators.graphs.roots import MAX_TASK_COST
-from basketweave.plans.joins import with_group_totals
+from basketweave.plans.joins import lookup_join, with_group_totals
 from basketweave.plans.limits import DIVISION_TASK_EDGES, TASK_EDGES
-from basketweave.plans.lineage import scratch_path, stage
+from basketweave.plans.lineage import LoopState, scratch_path, stage
 from basketweave.plans.tasks import apply_per_task, task_count, type_of
 
 # The turn that comes before all cuts.
@@ -44,8 +45,8 @@ def all_cuts(networks: Networks) -> DataFrame:
     edges whose ends were separated (``n_parted``), and the fall in the sum of the pieces' squared
     degree sums (``square_drop``).
 
-    Large networks get one distributed rescoring per cut until their pieces are small. Small pieces
-    are divided to the end inside tasks.
+    Large networks get one distributed rescoring per cut, and are relabelled only when a cut splits
+    them, until their pieces are small. Small pieces are divided to the end inside tasks.
     """
     limit = DIVISION_TASK_EDGES.of(networks.links)
     whole = networks.links.selectExpr(
@@ -65,20 +66,23 @@ def _cut_down(graph: Graph, whole: DataFrame, limit: int) -> tuple[DataFrame, Da
     cuts_path, small_path = scratch_path(spark, "cuts"), scratch_path(spark, "pieces")
     large = stage(graph.with_ends(whole, graph.degrees()))
     networks = Networks.of(graph, large.select("src", "dst"))
+    scoring, parting, labelling, sizing = (LoopState() for _ in range(4))
     while networks.n_links:
+        if harmless := harmless_cuts(networks):
+            large, networks = _record_harmless(harmless, large, networks, cuts_path)
         scores = edge_betweenness(networks).select("src", "dst", significant("betweenness").alias("score"))
-        scored = stage(large.join(scores, ["src", "dst"], "left"))
+        scored = scoring.stage(large.join(scores, ["src", "dst"], "left"))
         marked = with_group_totals(scored, "piece", "max(score) AS top", n_groups=networks.n_links).selectExpr(
             "*", "score <=> top AS is_cut", "array_append(filter(history, earlier -> earlier >= -top), -top) AS turn"
         )
         parts = connected_components(keeping(marked, "is_alive AND NOT is_cut"))
-        after = stage(graph.with_ends(marked, stage(parts)))
+        after = labelling.stage(graph.with_ends(marked, parting.stage(parts)))
         _effects(after).write.parquet(cuts_path, mode="append")
 
         inner = after.where("src_component = dst_component").withColumns(
             {"piece": F.col("src_component"), "is_alive": F.expr("is_alive AND NOT is_cut"), "history": F.col("turn")}
         )
-        sized = stage(with_group_totals(inner, "piece", "count(*) AS n_inner", n_groups=networks.n_links))
+        sized = sizing.stage(with_group_totals(inner, "piece", "count(*) AS n_inner", n_groups=networks.n_links))
         sized.where(f"n_inner <= {limit}").select(*large.columns).write.parquet(small_path, mode="append")
         large = sized.where(f"n_inner > {limit}").select(*large.columns)
         networks = networks.with_links(
@@ -89,6 +93,24 @@ def _cut_down(graph: Graph, whole: DataFrame, limit: int) -> tuple[DataFrame, Da
     return spark.read.parquet(cuts_path), spark.read.parquet(small_path)
 
 
+def _record_harmless(cuts: list[tuple], large: DataFrame, pieces: Networks, path: str) -> tuple[DataFrame, Networks]:
+    """Append cuts without effect to the table at ``path``; return ``large`` and its live ``pieces`` after them."""
+    spark, id_type = large.sparkSession, type_of(large, "src")
+    edges = spark.createDataFrame([cut[1:] for cut in cuts], f"src {id_type}, dst {id_type}, since array<double>")
+    latest = spark.createDataFrame({cut[0]: cut[-1] for cut in cuts}.items(), f"piece {id_type}, since array<double>")
+    turn = "concat(filter(history, earlier -> earlier >= since[0]), since)"
+
+    marked = lookup_join(large, edges, ["src", "dst"], "left", lookup_rows=len(cuts))
+    no_effect = ("0L AS n_new", "0L AS n_parted", f"CAST(0 AS {EXACT_INTEGER}) AS square_drop")
+    rows = marked.where("since IS NOT NULL").selectExpr("network", "n_edges", "src", "dst", f"{turn} AS turn", *no_effect)
+    rows.write.parquet(path, mode="append")
+
+    loosened = marked.withColumn("is_alive", F.expr("is_alive AND since IS NULL")).drop("since")
+    aged = lookup_join(loosened, latest, ["piece"], "left", lookup_rows=len(cuts))
+    links = lookup_join(pieces.links, edges, ["src", "dst"], "left_anti", lookup_rows=len(cuts))
+    return aged.withColumn("history", F.expr(f"coalesce({turn}, history)")).drop("since"), pieces.with_links(links)
+
+
 def _effects(after: DataFrame) -> DataFrame:
     """The rows of ``Division.cuts`` for one cut of each piece, from its edges labelled with the new components."""
     ends = after.selectExpr(

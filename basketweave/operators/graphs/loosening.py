@@ -1,0 +1,99 @@
+"""The cuts that leave a large piece connected, at three Spark jobs each.
+
+Most cuts of a dense piece split nothing. Its edges are therefore copied to the tasks once; each round
+ships only the numbers of the edges cut so far, and brings back a few top scores per piece.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from basketweave.functions.numbers import significant
+from basketweave.operators.graphs.arrays import number_ends, smallest_connected, sweeps
+from basketweave.operators.graphs.components import Networks
+from basketweave.operators.graphs.roots import MAX_TASK_COST
+from basketweave.plans.limits import TASK_EDGES
+from basketweave.plans.lineage import checkpoint
+from basketweave.plans.ordering import top_per_group
+from basketweave.plans.tasks import portable, task_count, type_of
+
+# A cut of more tied edges than this is left to the caller, so that they need not be collected.
+MAX_TIES = 32
+
+# The caller stores the cuts made so far once they hold this many edges.
+MAX_HELD_EDGES = 50_000
+
+
+def harmless_cuts(pieces: Networks) -> list[tuple]:
+    """Each piece's next cuts, up to one that would split it, as ``(piece, src, dst, turn)``, turns counted from now."""
+    copies, made, waiting = _copies(pieces), defaultdict(list), set()
+    while True:
+        gone = {piece: [row.edge for cut in cuts for row in cut] for piece, cuts in made.items()}
+        next_cuts = _next_cuts(copies, gone, waiting)
+        for piece in made.keys() - next_cuts.keys() - waiting:
+            made[piece].pop()
+            waiting.add(piece)
+        waiting |= {piece for piece, cut in next_cuts.items() if len(cut) > MAX_TIES}
+        if next_cuts.keys() <= waiting or sum(map(len, gone.values())) >= MAX_HELD_EDGES:
+            break
+        for piece in next_cuts.keys() - waiting:
+            made[piece].append(next_cuts[piece])
+
+    rows = []
+    for piece, cuts in made.items():
+        turn = []
+        for cut in cuts:
+            turn = [earlier for earlier in turn if earlier >= -cut[0].score] + [-cut[0].score]
+            rows += [(piece, row.src, row.dst, turn) for row in cut]
+    return rows
+
+
+def _copies(pieces: Networks) -> DataFrame:
+    """Every piece that fits in a task as one row of ``edges`` per ``slice`` of its roots, sliced by its share of the cost."""
+    n_tasks = task_count(pieces.links, pieces.search_cost / MAX_TASK_COST)
+    grouped = pieces.links.where(f"n_edges <= {TASK_EDGES.of(pieces.links)}").groupBy("network")
+    packed = grouped.agg(
+        F.expr("sort_array(collect_list(struct(src, dst))) AS edges"),
+        F.expr(f"ceil(sum(n_vertices) * {n_tasks / max(pieces.search_cost, 1)}D) AS n_slices"),
+    )
+    sliced = packed.selectExpr("*", "explode(sequence(0L, n_slices - 1)) AS slice")
+    return checkpoint(sliced.repartitionById(n_tasks, F.expr(f"CAST(pmod(hash(network) + slice, {n_tasks}) AS INT)")))
+
+
+def _next_cuts(copies: DataFrame, gone: Mapping[object, Sequence[int]], waiting: set) -> dict[object, list[Row]]:
+    """The edges of highest betweenness of each piece that is still connected without those ``gone``."""
+    id_type = type_of(copies, "network")
+    schema = f"network {id_type}, edge bigint, src {id_type}, dst {id_type}, credit double"
+    credits = copies.mapInArrow(portable(partial(_credits, gone=gone, waiting=waiting)), schema)
+    summed = credits.groupBy("network", "edge", "src", "dst").agg(F.expr("sum(credit) / 2 AS score"))
+    scored = summed.withColumn("score", significant("score"))
+    leaders = top_per_group(scored, ["network"], [F.desc("score")], MAX_TIES + 1, "place").collect()
+    cuts = {row.network: [row] for row in leaders if row.place == 1}
+    for row in leaders:
+        if row.place > 1 and row.score == cuts[row.network][0].score:
+            cuts[row.network].append(row)
+    return cuts
+
+
+def _credits(batches: Iterator[pa.RecordBatch], gone: Mapping, waiting: set) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece, edges, n_slices, own_slice in zip(*batch.columns):
+            if piece.as_py() in waiting:
+                continue
+            alive = np.delete(np.arange(len(edges)), gone.get(piece.as_py(), []))
+            links = pa.Table.from_struct_array(edges.values.take(alive))
+            ids, src, dst = number_ends(links)
+            label, credit = smallest_connected(len(ids), src, dst), np.zeros(len(alive))
+            if label.any() or len(ids) < len(pa.concat_arrays(edges.values.flatten()).unique()):
+                continue
+            for sweep in sweeps(src, dst, label, np.arange(own_slice.as_py(), len(ids), n_slices.as_py())):
+                np.add.at(credit, *sweep.accumulate()[:2])
+            columns = {"network": pa.repeat(piece, len(alive)), "edge": alive, "src": ids.take(src), "dst": ids.take(dst)}
+            yield pa.record_batch(columns | {"credit": credit})

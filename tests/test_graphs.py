@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import pytest
 
-from basketweave.operators.graphs import betweenness
+from basketweave.operators.graphs import betweenness, loosening
 from basketweave.operators.graphs.agglomerative import maximize_modularity
 from basketweave.operators.graphs.bridges import find_bridges
 from basketweave.operators.graphs.communities import score_communities
@@ -162,3 +162,22 @@ def test_modularity_of_a_single_group(spark, pairs, expected):
 def test_merging_repairs_what_label_propagation_leaves_apart(spark):
     partition = maximize_modularity(as_graph(spark, [*BRIDGE, (8, 9), (20, 20)]), sweeps=0)
     assert groups_of(partition) == [[1, 2, 3], [4, 5, 6, 7], [8, 9], [20]]
+
+
+def test_a_cut_that_splits_nothing_costs_three_jobs(spark):
+    generator = random.Random(4)
+    pairs = [(a, b) for a in range(14) for b in range(a) if generator.random() < 0.6]
+    networks, context = Networks.of(as_graph(spark, pairs)), spark.sparkContext
+    context.setJobGroup("harmless cuts", "")
+    cuts = loosening.harmless_cuts(networks)
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    left, n_rounds = {(b, a) for a, b in pairs}, 0
+    while True:
+        scores = brute.betweenness(brute.neighbors_of(left))
+        after = {edge for edge in left if scores[edge] < max(scores.values()) - 1e-9}
+        if list(map(len, brute.components(brute.neighbors_of(after)))) != [14]:
+            break
+        left, n_rounds = after, n_rounds + 1
+    assert n_rounds > 2 and {cut[1:3] for cut in cuts} == {(b, a) for a, b in pairs} - left
+    assert len(context.statusTracker().getJobIdsForGroup("harmless cuts")) <= 3 * (n_rounds + 3)
