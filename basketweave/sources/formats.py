@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STANDARD_JSON = {
@@ -19,6 +19,9 @@ STANDARD_JSON = {
 }
 STANDARD_CSV = {"escape": '"'}
 
+# One CSV field: any quoted stretches, and then everything up to a comma.
+CSV_FIELD = '(?:"[^"]*+")*+[^,]*+'
+
 
 def parse_json(rows: DataFrame, fields: Mapping[str, str], column: str = "raw_line") -> DataFrame:
     """Read the top-level keys ``fields``, each mapped to ``string`` or a numeric SQL type.
@@ -28,12 +31,22 @@ def parse_json(rows: DataFrame, fields: Mapping[str, str], column: str = "raw_li
 
     ``from_json`` stops at the end of the first value and ignores what follows, so the text is read
     as the first element of a list whose second element, a seal made from the text, must be reached
-    intact. Numbers are read as variants, which leaves bad syntax as the only cause of an error.
+    intact. Numbers are read as variants, which accept any value but an object with a repeated key.
+    A text that fails is therefore read once more, with each number on its own.
     """
     declared = ", ".join(f"`{key}` {'string' if kind == 'string' else 'variant'}" for key, kind in fields.items())
     seal = f"CAST(xxhash64(`{column}`) AS STRING)"
     sealed = F.expr(f"""concat('{{"pair":[', `{column}`, ',{{"_seal":"', {seal}, '"}}]}}')""")
     parsed = F.from_json(sealed, f"pair array<struct<{declared}, _seal string>>, broken string", STANDARD_JSON)
+    as_text = ", ".join(f"`{key}` string" for key in fields)
+    reread = F.from_json(sealed, f"pair array<struct<{as_text}, _seal string>>, broken string", STANDARD_JSON)
+
+    def with_numbers(record: Column) -> Column:
+        for key in (key for key, kind in fields.items() if kind != "string"):
+            record = record.withField(f"`{key}`", F.from_json(column, f"`{key}` variant", STANDARD_JSON)[key])
+        return record
+
+    mended = F.transform(F.array(reread), lambda json: json.withField("pair", F.transform(json["pair"], with_numbers)))
     is_valid = f"""coalesce(
         _json.broken IS NULL AND size(_json.pair) = 2
         AND get(_json.pair, 0) IS NOT NULL AND get(_json.pair, 1)._seal = {seal}, false)"""
@@ -44,17 +57,22 @@ def parse_json(rows: DataFrame, fields: Mapping[str, str], column: str = "raw_li
             field = f"IF(schema_of_variant({field}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({field} AS {kind}))"
         return f"{field} AS `{key}`"
 
-    checked = rows.withColumn("_json", F.explode(F.array(parsed))).selectExpr("*", f"{is_valid} AS is_valid")
+    rows = rows.withColumn("_json", F.explode(F.array(parsed)))
+    if as_text != declared:
+        rows = rows.withColumn("_json", F.explode(F.when(F.isnull("_json.broken"), F.array("_json")).otherwise(mended)))
+    checked = rows.selectExpr("*", f"{is_valid} AS is_valid")
     return checked.selectExpr("* EXCEPT (_json)", *(value(key, kind) for key, kind in fields.items()))
 
 
 def parse_csv(lines: DataFrame, fields: Mapping[str, int]) -> DataFrame:
     """Read ``fields``, each mapped to its position from 1, as untrimmed text.
 
-    A missing or empty field is null and makes the line invalid. Other fields are ignored.
+    A missing or empty field is null and makes the line invalid. Other fields are ignored, and those
+    after the last wanted one never reach Spark's parser, which fails on too many.
     """
+    leading = F.regexp_extract("raw_line", f"^{CSV_FIELD}(?:,{CSV_FIELD}){{0,{max(fields.values()) - 1}}}", 0)
     schema = ", ".join(f"f{position} string" for position in range(1, max(fields.values()) + 1))
-    parsed = lines.withColumn("_csv", F.explode(F.array(F.from_csv("raw_line", schema, STANDARD_CSV))))
+    parsed = lines.withColumn("_csv", F.explode(F.array(F.from_csv(leading, schema, STANDARD_CSV))))
     is_valid = " AND ".join(f"_csv.f{position} IS NOT NULL" for position in fields.values())
     values = (f"_csv.f{position} AS `{name}`" for name, position in fields.items())
     return parsed.selectExpr("* EXCEPT (_csv)", *values, f"{is_valid} AS is_valid")
