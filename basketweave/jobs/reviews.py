@@ -10,7 +10,7 @@ from basketweave.operators.reviews.counts import REPORT_YEAR, TOP, review_summar
 from basketweave.operators.reviews.layout import compare_layouts
 from basketweave.plans.lineage import checkpoint
 from basketweave.sinks.quarantine import accept, require
-from basketweave.sinks.reports import json_lines, write_csv, write_lines
+from basketweave.sinks.reports import json_lines, write_csv, write_lines, write_ranked_csv
 from basketweave.sources.feeds import parse_businesses, parse_reviews
 from basketweave.sources.lines import read_feed
 
@@ -56,8 +56,8 @@ def rank_city_stars(
         accept(businesses, f"{output_path}/quarantine/businesses", strict),
     )
     ranking = rank_cities(averages.select("city", "stars"))
-    write_csv(ranking.drop("city_rank"), f"{output_path}/report")
-    write_csv(ranking.where(f"city_rank <= {TOP}").drop("city_rank"), f"{output_path}/top")
+    write_ranked_csv(ranking, "city_rank", f"{output_path}/report")
+    write_csv(ranking.orderBy("city_rank").limit(TOP).drop("city_rank"), f"{output_path}/top")
     return ranking
 
 

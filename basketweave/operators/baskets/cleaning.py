@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from basketweave.functions.dates import is_till_date, shorten_date
 from basketweave.functions.text import strip_leading_zeros, strip_quotes
 
+# Gives the stored baskets of one day one partition, of at most 1,024.
+BASKET_DAY = "pmod(hash(substring_index(basket, '-', 1)), 1024)"
+
 
 def check_purchases(purchases: DataFrame) -> DataFrame:
     """Set ``is_valid``: with quotes removed, both ids are non-empty and the date is digits/digits/digits."""

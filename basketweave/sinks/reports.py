@@ -22,18 +22,26 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.write.mode("overwrite").text(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write standard CSV with a header in each file. Null is an empty field and empty text is ``""``."""
+def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
+    """Write standard CSV, by default with a header in each file. Null is an empty field and empty text is ``""``."""
     rows.write.csv(
         path,
         mode="overwrite",
-        header=True,
+        header=header,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
 
 
+def write_ranked_csv(rows: DataFrame, rank: str, path: str) -> None:
+    """Write the other columns in the order of the positive ``rank``, with one header at the top of the first file."""
+    names = [name for name in rows.columns if name != rank]
+    heading = rows.sparkSession.range(0, 1, 1, 1).select("id", *map(F.lit, names))
+    lines = rows.select(rank, *(F.col(name).cast("string") for name in names)).union(heading)
+    write_csv(lines.orderBy(rank).drop(rank), path, header=False)
+
+
 def json_lines(report: DataFrame) -> DataFrame:
     """Each row as one JSON object. A list of structs becomes a list of lists, such as ``[["a", 2]]``."""
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketweave.plans.lineage import checkpoint
-from basketweave.sinks.files import list_names, write_small_file
+from basketweave.plans.joins import lookup_join
+from basketweave.plans.lineage import checkpoint, checkpoint_measured
+from basketweave.sinks.files import list_names, read_small_file, write_small_file
 
 FULL, UPSERT, APPEND = "full", "upsert", "append"
 FOLDER_NAME = re.compile("[0-9]{12}-[a-z]+-[0-9a-f]{32}")
@@ -33,12 +35,18 @@ class VersionedTable:
     """Numbered folders of Parquet files, each visible only once its marker is in ``_commits``.
 
     An update writes just its own rows, and reading takes each key's newest row. Every
-    ``compact_every`` upserts are folded into one full folder. Writing a version that is already
+    ``compact_every`` updates are folded into one full folder. Writing a version that is already
     committed has no effect, so a streaming batch may be replayed under its batch id. Nothing is
     ever deleted; ``obsolete_paths`` lists what a retention job may remove. One writer at a time.
+
+    ``partition`` is a SQL expression of key columns with a limited number of integer values. Each value
+    gets a subfolder, and a look-up reads only those of the keys that it asks for.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_every: int = 32, partition: str = ""
+    ):
+        self.partition = partition
         self.spark = spark
         self.path = path
         self.keys = list(keys)
@@ -80,13 +88,16 @@ class VersionedTable:
         if not commits:
             raise FileNotFoundError(f"no committed version in {self.path}")
         has_rivals = any(commit.kind == UPSERT for commit in commits[1:])
-        rows = self._scan(commits)
+        parts = None
+        if only is not None:
+            only, n_wanted, parts = checkpoint_measured(only.distinct(), "count(*)", f"collect_set({self.partition or 0})")
+        rows = self._scan(commits, None if parts is None else {f"part={part}" for part in parts or ()})
         columns = rows.columns
         if has_rivals:
-            folder = "substring_index(_metadata.file_path, '/', -2)"
+            folder = f"substring_index(_metadata.file_path, '/', {-3 if self.partition else -2})"
             rows = rows.selectExpr("*", f"CAST(substring_index({folder}, '-', 1) AS BIGINT) AS _version")
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+            rows = lookup_join(rows, only, only.columns, "left_semi", lookup_rows=n_wanted)
         if has_rivals:
             newest = F.max_by(F.struct(*(name for name in columns if name not in self.keys)), "_version")
             rows = rows.groupBy(*self.keys).agg(newest.alias("_row")).select(*self.keys, "_row.*")
@@ -116,12 +127,17 @@ class VersionedTable:
             rows.write.format("noop").mode("append").save()
             return
         self._commit(rows, kind, version)
-        if kind == UPSERT and len(live) >= self.compact_every:
+        if kind != FULL and len(live) >= self.compact_every:
             self._commit(self.read(), FULL, version)
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        if self.partition:
+            divided = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+            divided.write.parquet(f"{self.path}/{folder}", partitionBy="part")
+            write_small_file(self.spark, f"{self.path}/{folder}/_schema", rows.schema.json())
+        else:
+            rows.write.parquet(f"{self.path}/{folder}")
         write_small_file(self.spark, f"{self.path}/_commits/{folder}")
         self._schema = rows.schema
 
@@ -134,8 +150,18 @@ class VersionedTable:
         last_full = max((i for i, commit in enumerate(commits) if commit.kind == FULL), default=0)
         return commits[last_full:]
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit], parts: Collection[str] | None = None) -> DataFrame:
+        folders = [f"{self.path}/{commit.folder}" for commit in commits]
+        if self.partition:
+            if self._schema is None:
+                self._schema = StructType.fromJson(json.loads(read_small_file(self.spark, f"{folders[0]}/_schema")))
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in list_names(self.spark, folder)
+                if name.startswith("part=") and (parts is None or name in parts)
+            ]
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        rows = reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
+        rows = reader.parquet(*folders)
         self._schema = rows.schema
         return rows

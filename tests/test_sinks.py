@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from basketweave.sinks.reports import write_itemset_report
+from basketweave.sinks.reports import write_itemset_report, write_ranked_csv
 from basketweave.sinks.versioned import VersionedTable
 from tests.support import assert_same_rows, physical_plan, read_report
 
@@ -63,3 +63,21 @@ def test_compaction_spares_readers_the_shuffle(spark, tmp_path, rows):
     table.upsert(rows(("k0", 7)))
     assert len(table.obsolete_paths()) == 2 * 3
     assert_same_rows(table.read(), [("a", 2), ("k0", 7), ("k1", 1), ("k2", 2)])
+
+
+def test_a_ranked_report_has_one_header_in_any_number_of_parts(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    write_ranked_csv(spark.range(40).selectExpr("id AS city", "40 - id AS place", "0.5D AS stars"), "place", str(tmp_path / "r"))
+    assert len(list(tmp_path.glob("r/part-*"))) > 1
+    assert read_report(tmp_path / "r").splitlines() == ["city,stars", *(f"{n},0.5" for n in range(39, -1, -1))]
+
+
+def test_a_look_up_reads_only_its_partitions_and_appends_are_compacted(spark, tmp_path):
+    def table():
+        return VersionedTable(spark, str(tmp_path), ["id"], compact_every=2, partition="id % 4")
+
+    for end in (0, 8, 12):
+        table().append_new(spark.range(end))
+    found = table().read(only=spark.range(5, 6))
+    assert [name.split("/")[-2] for name in found.inputFiles()] == ["part=1"]
+    assert found.collect() == [(5,)] and table().read().count() == 12 and table().changes(2).count() == 4
