@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.dates import year_of
 from basketweave.functions.numbers import finite
 from basketweave.operators.reviews.counts import TOP
+from basketweave.plans.joins import lookup_join
 from basketweave.plans.ordering import top_per_group, with_position
 
 
@@ -23,11 +24,9 @@ def listings(businesses: DataFrame) -> DataFrame:
 
 
 def reviews_with_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """``city, stars`` of every pair of a review and a listing of its business.
-
-    Both sides reach the join unaggregated, which lets adaptive execution split a busy business.
-    """
-    return reviews.join(businesses, "business_id").select("city", "stars")
+    """``city, stars`` of every pair of a review and a listing of its business; a busy business is salted."""
+    facts = reviews.select("review_id", "business_id", "stars")
+    return lookup_join(facts, businesses.select("business_id", "city"), ["business_id"]).select("city", "stars")
 
 
 def rated(reviews: DataFrame) -> DataFrame:
@@ -40,13 +39,18 @@ def city_totals(reviews: DataFrame, businesses: DataFrame, by: Sequence[str] = (
 
     Each review counts ``weight`` times, a SQL expression; -1 takes a review back.
     """
+    return listed_totals(reviews, listings(businesses), by, weight)
+
+
+def listed_totals(reviews: DataFrame, listed: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
+    """``city_totals`` against ready-made ``listings``."""
     per_business = (
         rated(reviews)
         .groupBy(*by, "business_id")
         .agg(F.expr(f"sum({weight}) AS n"), F.expr(f"sum(stars * {weight}) AS total"))
     )
     return (
-        per_business.join(listings(businesses), "business_id")
+        per_business.join(listed, "business_id")
         .groupBy(*by, "city")
         .agg(F.expr("sum(n * n_listing) AS n_review"), F.expr("sum(total * n_listing) AS star_sum"))
     )

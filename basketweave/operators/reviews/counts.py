@@ -16,8 +16,8 @@ TOP = 10
 
 
 def in_year(reviews: DataFrame, year: int, date: str = "review_date") -> DataFrame:
-    """The rows dated in one year."""
-    return reviews.where(year_of(date) == year)
+    """The rows dated in one year. The prefix test reaches the scan, which can then skip row groups."""
+    return reviews.where(F.col(date).startswith(f"{year:04d}") & (year_of(date) == year))
 
 
 def count_by_key(rows: DataFrame, key: str) -> DataFrame:

@@ -1,11 +1,13 @@
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from basketweave.plans.joins import HotKeys, lookup_join, tiled_join
 from basketweave.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS
-from basketweave.plans.lineage import CHECKPOINT_SETTING, checkpoint_measured, scratch_path, shared_folder
+from basketweave.plans.lineage import CHECKPOINT_SETTING, LoopState, checkpoint_measured, scratch_path, shared_folder
 from basketweave.plans.ordering import with_position, with_running_sums
 from basketweave.queries import loading, reviews
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -93,3 +95,24 @@ def test_review_queries_stay_in_the_jvm_and_skip_the_text(spark, data_dir, query
 
 def test_one_year_is_read_from_its_own_folder(spark, data_dir):
     assert "PartitionFilters: [isnotnull(review_year" in physical_plan(loading.export_reviews_by_year(spark, data_dir))
+
+
+def test_the_year_filter_reaches_the_scan(spark, data_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": 500})
+    assert "StringStartsWith(review_date,2018)" in physical_plan(reviews.filter_by_year(spark, data_dir))
+
+
+def test_a_busy_business_is_salted_in_the_plain_join(spark, data_dir, configure):
+    expected = rows_of(reviews.join_fact_dimension(spark, data_dir))
+    configure({**SHUFFLED, HOT_KEY_ROWS: 50})
+    salted = reviews.join_fact_dimension(spark, data_dir)
+    assert "_salt" in physical_plan(salted)
+    assert_same_rows(salted, expected)
+
+
+def test_a_loop_deletes_only_its_superseded_state(spark):
+    state = LoopState()
+    first = state.stage(spark.range(3))
+    files = [Path(urlparse(name).path) for name in first.inputFiles()]
+    assert_same_rows(state.stage(first.selectExpr("id + 1 AS id")), [(1,), (2,), (3,)])
+    assert files and not any(file.exists() for file in files)
