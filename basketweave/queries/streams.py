@@ -13,24 +13,26 @@ from basketweave.streaming.job import replay
 from basketweave.streaming.reviews import CityStars, MonthlyReviews, ReviewIngest, ReviewSummary
 
 
-def _arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, name).drop("review_text"))
+def _arrivals(spark: SparkSession, data_dir: str, name: str, *unused: str) -> DataFrame:
+    return replay(read_table(spark, data_dir, name).drop(*unused))
 
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every review in the feed, and its number of versions."""
-    return ReviewIngest(spark, scratch_path(spark, "ingest")).catch_up(_arrivals(spark, data_dir, "review_lines"))
+    job = ReviewIngest(spark, scratch_path(spark, "ingest"))
+    return job.catch_up(_arrivals(spark, data_dir, "review_lines")).drop("review_text")
 
 
 def stream_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review summary, with each review counted once."""
-    return ReviewSummary(spark, scratch_path(spark, "summary")).catch_up(_arrivals(spark, data_dir, "reviews"))
+    job = ReviewSummary(spark, scratch_path(spark, "summary"))
+    return job.catch_up(_arrivals(spark, data_dir, "reviews", "review_text"))
 
 
 def stream_city_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's number of reviews and mean stars."""
     job = CityStars(read_table(spark, data_dir, "businesses"), scratch_path(spark, "city-stars"))
-    return job.catch_up(_arrivals(spark, data_dir, "reviews"))
+    return job.catch_up(_arrivals(spark, data_dir, "reviews", "review_text"))
 
 
 def stream_monthly_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.operators.baskets.cleaning import check_purchases, clean_purchases
+from basketweave.operators.baskets.cleaning import BASKET_DAY, check_purchases, clean_purchases
 from basketweave.operators.baskets.model import Support, basket_lists
 from basketweave.plans.joins import lookup_join
 from basketweave.plans.lineage import checkpoint_measured
@@ -38,8 +38,8 @@ class FrequentPairs(StreamJob):
 
     Pairs are counted only among the products that are frequent at present, of which there are at
     most the mean basket size divided by the threshold's share, however long the stream runs. A
-    batch adds the pairs that involve one of its new rows. When a product becomes frequent, its
-    stored rows count as new too.
+    batch adds the pairs that involve one of its new rows, and reads only the days of its baskets. Only
+    when a product becomes frequent is the history read, since its stored rows then count as new too.
     """
 
     keys = ("product_a", "product_b")
@@ -47,7 +47,7 @@ class FrequentPairs(StreamJob):
     def __init__(self, spark: SparkSession, path: str, support: Support):
         super().__init__(spark, path)
         self.support = support
-        self.rows = VersionedTable(spark, f"{path}/baskets", ["basket", "item"])
+        self.rows = VersionedTable(spark, f"{path}/baskets", ["basket", "item"], partition=BASKET_DAY)
         self.items = VersionedTable(spark, f"{path}/products", ["item"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
@@ -70,7 +70,11 @@ class FrequentPairs(StreamJob):
         self.items.replace(items.drop("was_frequent"), batch_id)
 
         frequent, max_frequent = items.where("is_frequent").select("item", "was_frequent"), n_rows // threshold
-        pairs = self._added_pairs(new_rows, batch_id, frequent, max_frequent)
+        rows = new_rows.selectExpr("*", "true AS is_new")
+        if batch_id:
+            touched = new_rows.select("basket") if frequent.where("NOT was_frequent").isEmpty() else None
+            rows = rows.union(self.rows.read(batch_id - 1, only=touched).selectExpr("*", "false"))
+        pairs = self._added_pairs(rows, frequent, max_frequent)
         if batch_id:
             standing = self.table.read(batch_id - 1).drop("is_frequent")
             for key in self.keys:
@@ -80,10 +84,8 @@ class FrequentPairs(StreamJob):
         counted = pairs.groupBy(*self.keys).agg(F.expr("sum(support) AS support"))
         self.table.replace(counted.selectExpr("*", f"support >= {threshold} AS is_frequent"), batch_id)
 
-    def _added_pairs(self, new_rows: DataFrame, batch_id: int, frequent: DataFrame, max_frequent: int) -> DataFrame:
-        rows = new_rows.selectExpr("*", "true AS is_new")
-        if batch_id:
-            rows = rows.union(self.rows.read(batch_id - 1).selectExpr("*", "false"))
+    @staticmethod
+    def _added_pairs(rows: DataFrame, frequent: DataFrame, max_frequent: int) -> DataFrame:
         rows = lookup_join(rows, frequent, ["item"], lookup_rows=max_frequent).selectExpr(
             "basket", "item", "is_new OR NOT was_frequent AS is_new"
         )

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.graphs.components import connected_components
 from basketweave.operators.graphs.model import Graph, orient
-from basketweave.plans.joins import lookup_join
+from basketweave.plans.joins import HotKeys, lookup_join
 from basketweave.plans.lineage import checkpoint
 from basketweave.sinks.versioned import VersionedTable
 from basketweave.sources.formats import parse_edges
 from basketweave.streaming.job import StreamJob
 
+ID_BUCKETS = 32
+
 
 def link_events(friendships: DataFrame, unfriendings: DataFrame) -> DataFrame:
     """Links made and links ended as one stream, in which each row has ``linked_at`` or ``ended_at``."""
@@ -47,17 +49,19 @@ class FriendDegrees(StreamJob):
 
 
 class GrowingComponents(StreamJob):
-    """From edge-list lines: each vertex's ``component``, and how many links it is the smaller end of.
+    """From edge-list lines: the connected components, with their numbers of vertices and links.
 
-    A batch's new edges are read as links between the components known so far. Only that small
-    graph is solved, and only the vertices that it touches or renames are written.
+    A vertex is stored once, with the ``label`` of the component that it first joined; the much smaller
+    ``table`` maps each label to its present ``component``. A batch's new edges are read as links between
+    components. Only that small graph is solved, and only the buckets of its own ids are read.
     """
 
-    keys = ("id",)
+    keys = ("label",)
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.edges = VersionedTable(spark, f"{path}/edges", ["src", "dst"])
+        self.edges = VersionedTable(spark, f"{path}/edges", ["src", "dst"], partition=f"pmod(hash(src), {ID_BUCKETS})")
+        self.vertices = VersionedTable(spark, f"{path}/vertices", ["id"], partition=f"pmod(hash(id), {ID_BUCKETS})")
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return orient(parse_edges(stream).where("is_valid"))
@@ -65,22 +69,28 @@ class GrowingComponents(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.edges.append_new(batch, batch_id)
         added = Graph.of(self.edges.changes(batch_id))
-        ends = added.arcs.selectExpr("id", "id AS component", "IF(id < neighbor, 1L, 0L) AS n_links")
-        stored = self.table.read(batch_id - 1) if batch_id else ends.limit(0)
+        ends = added.arcs.groupBy("id").agg(F.expr("count_if(id < neighbor) AS n_links"))
+        if batch_id:
+            stored, known = self.table.read(batch_id - 1), self.vertices.read(batch_id - 1, only=ends.select("id"))
+            hot = HotKeys(known, ["label"], added.max_vertices)
+            ends = ends.join(lookup_join(known, stored.select("label", "component"), ["label"], hot=hot), "id", "left")
+        else:
+            ends = ends.withColumn("component", F.lit(None))
         touched = checkpoint(
-            ends.union(stored.join(ends, "id", "left_semi"))
-            .groupBy("id")
-            .agg(F.expr("min(component) AS component"), F.expr("sum(n_links) AS n_links"))
+            ends.selectExpr("id", "coalesce(component, id) AS component", "component IS NULL AS is_new", "n_links")
         )
         joins = added.with_ends(added.edges, touched).selectExpr("src_component AS src", "dst_component AS dst")
         names = checkpoint(connected_components(joins).selectExpr("id AS component", "component AS merged"))
-        rows = touched.selectExpr("*", "true AS is_touched").union(
-            stored.join(touched, "id", "left_anti").selectExpr("*", "false")
-        )
-        renamed = lookup_join(rows, names, ["component"], lookup_rows=added.max_vertices)
-        changed = renamed.where("is_touched OR merged != component")
-        super().commit(changed.selectExpr("id", "merged AS component", "n_links"), batch_id)
+
+        placed = lookup_join(touched, names, ["component"], lookup_rows=added.max_vertices)
+        self.vertices.append(placed.where("is_new").selectExpr("id", "merged AS label"), batch_id)
+        rows = placed.selectExpr("merged AS label", "merged", "CAST(is_new AS BIGINT) AS n_vertices", "n_links")
+        if batch_id:
+            renamed = lookup_join(stored, names, ["component"], lookup_rows=added.max_vertices)
+            rows = rows.unionByName(renamed.drop("component"))
+        labels = rows.groupBy("label", F.expr("merged AS component"))
+        super().commit(labels.agg(F.expr("sum(n_vertices) AS n_vertices"), F.expr("sum(n_links) AS n_links")), batch_id)
 
     def result(self) -> DataFrame:
         components = self.table.read().groupBy("component")
-        return components.agg(F.expr("count(*) AS n_vertices"), F.expr("sum(n_links) AS n_edges"))
+        return components.agg(F.expr("sum(n_vertices) AS n_vertices"), F.expr("sum(n_links) AS n_edges"))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.dates import day_of
 from basketweave.functions.numbers import finite
-from basketweave.operators.reviews.cities import city_totals
+from basketweave.operators.reviews.cities import listed_totals, listings
 from basketweave.operators.reviews.counts import REPORT_YEAR, summarize, summary_counts
 from basketweave.operators.reviews.versions import newest_reviews
 from basketweave.plans.lineage import checkpoint
 from basketweave.sinks.quarantine import bad_lines, require
 from basketweave.sinks.versioned import VersionedTable
 from basketweave.sources.feeds import parse_reviews
+from basketweave.sources.lines import stream_lines
 from basketweave.streaming.job import StreamJob
 
 
@@ -30,7 +31,12 @@ class ReviewIngest(StreamJob):
 
     @staticmethod
     def _parse(lines: DataFrame) -> DataFrame:
-        return require(parse_reviews(lines, "review_id", "user_id", "business_id", "stars", "review_date"), "review_id")
+        return require(parse_reviews(lines), "review_id")
+
+
+def ingest_reviews(spark: SparkSession, landing_path: str, store_path: str) -> None:
+    """Take the review JSON files that have landed since the last run into a store of current reviews."""
+    ReviewIngest(spark, store_path).catch_up(stream_lines(spark, landing_path))
 
 
 class ReviewSummary(StreamJob):
@@ -66,13 +72,13 @@ class CityStars(StreamJob):
 
     def __init__(self, businesses: DataFrame, path: str):
         super().__init__(businesses.sparkSession, path)
-        self.businesses = businesses
+        self.listings = checkpoint(listings(businesses))
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return stream.select("business_id", "stars")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        totals = city_totals(batch, self.businesses).selectExpr("*", "true AS is_changed")
+        totals = listed_totals(batch, self.listings).selectExpr("*", "true AS is_changed")
         if batch_id:
             totals = totals.union(self.table.read(batch_id - 1).selectExpr("*", "false"))
         summed = totals.groupBy("city").agg(
@@ -97,7 +103,8 @@ class MonthlyReviews(StreamJob):
         self.grace_days = grace_days
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        reviews = self._dated(stream).dropDuplicates(["review_id"])
+        narrow = stream.select("review_id", "business_id", "stars", "review_date", "received_at")
+        reviews = self._dated(narrow).dropDuplicates(["review_id"])
         return reviews.groupBy("business_id", F.expr("left(review_date, 7) AS review_month")).agg(
             F.expr("count_if(NOT is_late) AS n_on_time"),
             F.expr("count_if(is_late) AS n_late"),
@@ -109,5 +116,4 @@ class MonthlyReviews(StreamJob):
 
     def _dated(self, stream: DataFrame) -> DataFrame:
         delay = F.datediff(F.expr("CAST(received_at AS DATE)"), day_of("review_date"))
-        reviews = stream.select("review_id", "user_id", "business_id", "stars", "review_date", "received_at")
-        return reviews.withColumn("is_late", delay > self.grace_days).dropna(subset=["business_id", "is_late"])
+        return stream.withColumn("is_late", delay > self.grace_days).dropna(subset=["business_id", "is_late"])

@@ -60,12 +60,12 @@ def side_output(spark, tmp_path, name):
 
 def test_a_stale_review_replaces_nothing(spark, tmp_path, run_with_restart):
     def version(date, stars):
-        return json.dumps({"review_id": "r", "date": date, "stars": stars})
+        return json.dumps({"review_id": "r", "date": date, "stars": stars, "text": f"{stars} stars"})
 
     # The unreadable line is made up for the test.
     deliveries = [[version("2019-01-01", 1), version("2019-01-01", 2)], ["oops", version("2018-01-01", 3), "{}"]]
     current = run_with_restart(partial(ReviewIngest, spark), deliveries)
-    assert_same_rows(current, [("r", None, None, 2.0, "2019-01-01", 3)])
+    assert_same_rows(current, [("r", None, None, 2.0, "2019-01-01", "2 stars", 3)])
     assert_same_rows(side_output(spark, tmp_path, "quarantine").drop("file_name"), [(1, "oops"), (3, "{}")])
 
 
