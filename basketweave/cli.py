@@ -6,11 +6,12 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from basketweave.jobs import baskets, graphs, loading, reviews
+from basketweave.jobs import baskets, graphs, loading, merging, refreshing, reviews
 from basketweave.operators.baskets.model import Support
 from basketweave.queries.catalog import Query, all_queries, run_query
 from basketweave.session import build_session
 from basketweave.sinks.quarantine import BadInputError
+from basketweave.streaming.reviews import ingest_reviews
 
 JOBS = (
     reviews.summarize_reviews,
@@ -21,10 +22,15 @@ JOBS = (
     graphs.find_label_communities,
     graphs.score_edges,
     graphs.find_divisive_communities,
+    graphs.label_vertices,
+    graphs.divide_networks,
     loading.load_reviews,
     loading.load_visits,
     loading.load_tills,
     loading.load_edges,
+    merging.merge_reviews,
+    refreshing.refresh_itemsets,
+    ingest_reviews,
     run_query,
 )
 
@@ -62,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, type=ARGUMENT_TYPES[parameter.annotation])
             else:
                 convert = ARGUMENT_TYPES[parameter.annotation]
-                command.add_argument(f"--{parameter.name}", type=convert, default=parameter.default)
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", type=convert, default=parameter.default)
     return parser
 
 

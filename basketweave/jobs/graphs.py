@@ -54,6 +54,20 @@ def find_divisive_communities(
     return communities
 
 
+def label_vertices(spark: SparkSession, edge_path: str, state_path: str, output_path: str, strict: bool = False) -> None:
+    """Write every vertex's community by label propagation; after a stop, go on from the last round in the state."""
+    graph = _read_graph(spark, edge_path, output_path, numeric_ids=True, strict=strict)
+    label_with_resume(graph, state_path).write.parquet(f"{output_path}/vertices", mode="overwrite")
+
+
+def divide_networks(
+    spark: SparkSession, edge_path: str, state_path: str, output_path: str, wave_edges: int = 0, strict: bool = False
+) -> None:
+    """Write every vertex's Girvan-Newman community within its network; after a stop, skip the finished networks."""
+    graph = _read_graph(spark, edge_path, output_path, numeric_ids=True, strict=strict)
+    divide_with_resume(graph, state_path, wave_edges).write.parquet(f"{output_path}/vertices", mode="overwrite")
+
+
 def _write_betweenness(networks: Networks, output_path: str) -> DataFrame:
     ranked = rank_edges(edge_betweenness(networks))
     write_lines(betweenness_lines(ranked), f"{output_path}/betweenness")

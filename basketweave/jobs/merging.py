@@ -22,6 +22,7 @@ from basketweave.sinks.quarantine import accept, require
 from basketweave.sinks.versioned import VersionedTable
 from basketweave.sources.feeds import REVIEW_FIELDS, parse_businesses, parse_reviews
 from basketweave.sources.lines import Parser, read_feed
+from basketweave.sources.tables import SCHEMAS
 
 
 def with_outcomes(table: VersionedTable, changes: DataFrame) -> DataFrame:
@@ -43,18 +44,32 @@ class ReviewStore:
         self.table = VersionedTable(spark, f"{path}/reviews", ["review_id"])
 
     def load(self, reviews: DataFrame) -> None:
-        """Start from ``reviews``, in which rows with one id are copies. Columns that feeds lack are left out."""
-        self.table.replace(reviews.select(*(name for name in REVIEW_FIELDS if name in reviews.columns)).distinct())
+        """Start from ``reviews``, in which rows with one id are copies."""
+        self.table.replace(reviews.dropDuplicates(["review_id"]))
 
     def merge(self, feed_path: str, strict: bool = False) -> DataFrame:
-        """Let edits replace old versions, and ignore stale deliveries. Return the changes."""
+        """Let edits replace old versions, and ignore stale deliveries. Return the changes.
+
+        A stored column that feeds lack keeps its value through an edit, and is null for a new review.
+        """
         stored = self.table.read()
-        feed = _keyed_records(self.table, feed_path, lambda lines: parse_reviews(lines, *stored.columns), strict)
-        changes = checkpoint(review_changes(stored, newest_reviews(feed)))
+        fed = [name for name in stored.columns if name in REVIEW_FIELDS]
+        unfed = {name: F.lit(None).cast(kind) for name, kind in stored.dtypes if name not in fed}
+        feed = _keyed_records(self.table, feed_path, lambda lines: parse_reviews(lines, *fed), strict)
+        edited = F.struct(*(F.col("old" if name in unfed else "new")[name].alias(name) for name in stored.columns))
+        changes = checkpoint(review_changes(stored, newest_reviews(feed).withColumns(unfed)).withColumn("new", edited))
         self.table.upsert(changes.where("new IS DISTINCT FROM old").select("new.*"))
         return changes
 
 
+def merge_reviews(spark: SparkSession, feed_path: str, store_path: str, strict: bool = False) -> None:
+    """Merge review JSON lines into a store of the current version of every review, creating it if need be."""
+    store = ReviewStore(spark, store_path)
+    if store.table.version < 0:
+        store.load(spark.createDataFrame([], SCHEMAS["reviews"]))
+    store.merge(feed_path, strict)
+
+
 class BusinessDirectory:
     """One row per business, so that joins do not multiply reviews."""
 

@@ -11,18 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.jobs.merging import ReviewStore
-from basketweave.operators.baskets.cleaning import clean_purchases
+from basketweave.operators.baskets.cleaning import BASKET_DAY, clean_purchases
 from basketweave.operators.baskets.containment import baskets_containing, count_itemsets
+from basketweave.operators.baskets.lattice import next_candidates
 from basketweave.operators.baskets.mining import at_least, frequent_itemsets
 from basketweave.operators.baskets.model import Baskets, Support
 from basketweave.operators.reviews.cities import city_totals
 from basketweave.plans.joins import union_all
-from basketweave.plans.lineage import checkpoint, checkpoint_counted
+from basketweave.plans.lineage import checkpoint, checkpoint_counted, checkpoint_measured, stage
 from basketweave.sinks.versioned import VersionedTable
 
-# Below this threshold, a search of the touched baskets alone can turn up more chance sets than it saves.
-MIN_INCREMENTAL_SUPPORT = 100
-
 
 class CityAverages:
     """Star totals per city against a fixed directory, kept current as reviews are added and edited."""
@@ -65,51 +63,64 @@ class CityAverages:
 class ItemsetStore:
     """Customer-day baskets and their frequent product sets, kept current as purchases are uploaded.
 
-    Stored sets are recounted in the touched baskets only. Any other set must have gained more than
-    the threshold rose, so it is found by mining just those baskets (Cheung et al., 1996).
+    ``counts`` holds the support of every frequent set and of their negative border: the other sets all of
+    whose subsets are frequent (Thomas et al., 1997). Its empty set counts the baskets. An upload updates
+    these from the baskets that it touches. Only if that promotes a border set are the new candidates it
+    gives rise to counted in the history.
     """
 
     def __init__(self, spark: SparkSession, path: str, support: Support):
         self.support = support
-        self.rows = VersionedTable(spark, f"{path}/baskets", ["basket", "item"])
+        self.rows = VersionedTable(spark, f"{path}/baskets", ["basket", "item"], partition=BASKET_DAY)
         self.itemsets = VersionedTable(spark, f"{path}/itemsets-{support.count}-{support.share}", ["itemset"])
+        self.counts = VersionedTable(spark, f"{path}/counts-{support.count}-{support.share}", ["itemset"])
 
     def load(self, purchases: DataFrame) -> None:
-        """Start from ``purchases``."""
-        self.rows.replace(self._as_rows(purchases).distinct())
-        self.itemsets.replace(frequent_itemsets(self._baskets(), self.support), self.rows.version)
+        """Start from ``purchases`` and from any baskets that are stored already."""
+        self.rows.append_new(self._as_rows(purchases))
+        baskets = self._baskets()
+        frequent = checkpoint(frequent_itemsets(baskets, self.support).select("itemset", "support"))
+        border = _counted(baskets, checkpoint(_complete_candidates(frequent).join(frequent, "itemset", "left_anti")))
+        counts = union_all([_smallest_sets(baskets, "1L"), frequent.where("size(itemset) > 1"), border])
+        self._save(checkpoint(counts), baskets.threshold(self.support))
 
     def refresh(self, purchases: DataFrame) -> DataFrame:
         """Merge further purchases; return ``itemset, old_support, new_support, outcome`` (kept, gained or lost)."""
         self.rows.append_new(self._as_rows(purchases))
-        stored, baskets, touched = self.itemsets.read(), self._baskets(), self._touched(self.itemsets.version)
-        threshold = baskets.threshold(self.support)
-        n_new_baskets = touched.sizes.agg(F.sum("scope")).first()[0] or 0
-        least_gain = threshold - self.support.among(baskets.n_baskets - n_new_baskets) + 1
-        if least_gain >= MIN_INCREMENTAL_SUPPORT:
-            rising = frequent_itemsets(Baskets(touched.rows.where("scope = 1"), touched.max_rows), least_gain)
-            found = at_least(count_itemsets(baskets, rising.join(stored, "itemset", "left_anti")), threshold)
-        else:
-            found = frequent_itemsets(baskets, threshold)
-
-        old, new = stored.selectExpr("itemset", "support AS old"), found.selectExpr("itemset", "support AS new")
-        known = checkpoint(old.join(new, "itemset", "full"))
-        half_known = baskets_containing(touched, known.where("old IS NULL OR new IS NULL"))
-        gains = half_known.groupBy("itemset").agg(F.expr("sum(scope) AS gain"))
-        new_support = "coalesce(new, old + coalesce(gain, 0))"
-        report = checkpoint(
-            known.join(gains, "itemset", "left").selectExpr(
-                "itemset",
-                "coalesce(old, new - coalesce(gain, 0)) AS old_support",
-                f"{new_support} AS new_support",
-                f"IF(old IS NULL, 'gained', IF({new_support} >= {threshold}, 'kept', 'lost')) AS outcome",
-            )
+        stored, touched = self.counts.read(), self._touched(self.counts.version)
+        gains = _smallest_sets(touched, "scope").union(_gains(touched, stored.where("size(itemset) > 1")))
+        counts, n_before, n_after = checkpoint_measured(
+            _summed(stored.selectExpr("*", "support AS old").union(gains.selectExpr("*", "0L"))),
+            *(f"max(IF(size(itemset) = 0, {support}, 0))" for support in ("old", "support")),
         )
-        current = report.where("outcome != 'lost'")
-        self.itemsets.replace(
-            current.selectExpr("itemset", "size(itemset) AS size", "new_support AS support"), self.rows.version
+        old_threshold, threshold = self.support.among(n_before), self.support.among(n_after)
+        counts = self._follow_promotions(counts, touched, threshold)
+        self._save(counts.where("is_needed").select("itemset", "support"), threshold)
+        return counts.where(f"size(itemset) > 0 AND (old >= {old_threshold} OR support >= {threshold})").selectExpr(
+            "itemset",
+            "old AS old_support",
+            "support AS new_support",
+            f"IF(old < {old_threshold}, 'gained', IF(support < {threshold}, 'lost', 'kept')) AS outcome",
         )
-        return report
+
+    def _follow_promotions(self, counts: DataFrame, touched: Baskets, threshold: int) -> DataFrame:
+        """Extend ``counts`` until they cover the new border; a set beyond it is marked as not ``is_needed``."""
+        history = None
+        while True:
+            candidates = stage(_complete_candidates(at_least(counts, threshold)))
+            unknown, n_unknown = checkpoint_counted(candidates.join(counts, "itemset", "left_anti"))
+            if not n_unknown:
+                marked = counts.join(candidates.withColumn("is_needed", F.lit(True)), "itemset", "left")
+                return marked.withColumn("is_needed", F.expr("size(itemset) < 2 OR is_needed"))
+            history = history or self._baskets()
+            found = _counted(history, unknown).selectExpr("*", "support AS old")
+            taken_back = _gains(touched, unknown).selectExpr("itemset", "0L", "-support")
+            counts = stage(counts.union(_summed(found.union(taken_back))))
+
+    def _save(self, counts: DataFrame, threshold: int) -> None:
+        frequent = at_least(counts, threshold).selectExpr("itemset", "size(itemset) AS size", "support")
+        self.itemsets.replace(frequent.where("size > 0"), self.rows.version)
+        self.counts.replace(counts, self.rows.version)
 
     @staticmethod
     def _as_rows(purchases: DataFrame) -> DataFrame:
@@ -122,6 +133,37 @@ class ItemsetStore:
     def _touched(self, since: int) -> Baskets:
         """The baskets that got rows after a version: in scope -1 as they were, and in scope 1 as they are."""
         added = union_all(self.rows.changes(version) for version in range(since + 1, self.rows.version + 1))
-        earlier = self.rows.read(since, only=added.select("basket").distinct())
+        earlier = self.rows.read(since, only=added.select("basket"))
         both = earlier.selectExpr("explode(array(-1, 1)) AS scope", "*").union(added.selectExpr("1", "*"))
         return Baskets(*checkpoint_counted(both))
+
+
+def refresh_itemsets(spark: SparkSession, support: Support | int, purchase_path: str, store_path: str) -> None:
+    """Add a Parquet table of purchases to a store of baskets and frequent product sets, creating it if need be."""
+    store = ItemsetStore(spark, store_path, support if isinstance(support, Support) else Support(support))
+    update = store.refresh if store.counts.version >= 0 else store.load
+    update(spark.read.parquet(purchase_path))
+
+
+def _complete_candidates(frequent: DataFrame) -> DataFrame:
+    """The sets of two or more items all of whose subsets are ``frequent``."""
+    return next_candidates(frequent).where("n_subsets = size(itemset)").select("itemset")
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("itemset").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+
+
+def _smallest_sets(baskets: Baskets, weight: str) -> DataFrame:
+    """``itemset, support`` of the empty set and of every single item, each basket counting ``weight``."""
+    items = baskets.rows.selectExpr("array(item) AS itemset", f"{weight} AS support")
+    return _summed(items.union(baskets.sizes.selectExpr("array()", weight)))
+
+
+def _counted(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
+    """``itemset, support`` of every given set, also of one that never occurs."""
+    return _summed(count_itemsets(baskets, itemsets).union(itemsets.selectExpr("itemset", "0L")))
+
+
+def _gains(touched: Baskets, itemsets: DataFrame) -> DataFrame:
+    return _summed(baskets_containing(touched, itemsets).selectExpr("itemset", "scope AS support"))

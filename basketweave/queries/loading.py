@@ -78,7 +78,8 @@ def merge_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review after the feed is merged into the stored ones: kept, replaced or inserted."""
     store = ReviewStore(spark, scratch_path(spark, "review-store"))
     store.load(read_table(spark, data_dir, "reviews"))
-    return with_outcomes(store.table, store.merge(table_path(data_dir, "review_lines"))).drop("review_text")
+    changes = store.merge(table_path(data_dir, "review_lines"))
+    return with_outcomes(store.table, changes).drop("review_text", "received_at")
 
 
 def merge_business_directory(spark: SparkSession, data_dir: str) -> DataFrame:

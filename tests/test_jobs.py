@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 
 import pytest
 
@@ -207,8 +208,7 @@ def test_city_averages_catch_up_after_a_stop(spark, tmp_path, monkeypatch):
     assert_same_rows(averages.compare_with(0), expected)
 
 
-def test_itemsets_are_updated_from_the_touched_baskets(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(refreshing, "MIN_INCREMENTAL_SUPPORT", 1)
+def test_itemsets_are_updated_from_the_touched_baskets(spark, tmp_path):
     old, late = {1: "ab", 2: "ab", 3: "ac", 4: "d"}, {1: "c", 4: "d", 5: "ac", 6: "e"}
 
     def purchases(baskets):
@@ -253,3 +253,79 @@ def test_division_resumes_without_redoing_finished_networks(spark, tmp_path, mon
     expected = [(n + a, n, n + a // 2 * 2, 1 / 6) for n in range(0, 80, 10) for a in range(4)] + [(99, 99, 99, None)]
     assert_same_rows(graph_jobs.divide_with_resume(graph, str(tmp_path), edges_per_wave=12), expected)
     assert len(list(tmp_path.glob("*/0*"))) == 2
+
+
+def test_successive_uploads_equal_mining_anew_and_only_promotions_read_the_history(spark, tmp_path, monkeypatch):
+    generator, support = random.Random(5), Support(3, 0.15)
+    first = [(n, item) for n in range(30) for item in "abcd" if generator.random() < 0.5]
+    new_products = [(n, item) for n in range(25, 35) for item in "axy"]
+    wide_basket = [(99, item) for item in [*"abcdxy", *map(str, range(1, 1_200))]]
+
+    def purchases(rows):
+        return spark.createDataFrame([(f"1/{n % 3}/20", str(n), item) for n, item in rows], PURCHASE_SCHEMA)
+
+    store, rows = refreshing.ItemsetStore(spark, str(tmp_path), support), first
+    store.load(purchases(first))
+    monkeypatch.setattr(refreshing, "frequent_itemsets", None)
+    for upload in (new_products, wide_basket, [], first):
+        if not upload:
+            monkeypatch.setattr(store, "_baskets", None)
+        store.refresh(purchases(upload))
+        rows = rows + upload
+        baskets = brute.grouped(rows).values()
+        assert_same_rows(store.itemsets.read().drop("size"), brute.itemsets(baskets, support.among(len(baskets))).items())
+
+
+def test_a_review_store_keeps_the_columns_that_feeds_lack(spark, tmp_path):
+    store = ReviewStore(spark, str(tmp_path / "store"))
+    store.load(spark.createDataFrame([(*REVIEWS[0], "app")], f"{REVIEW_SCHEMA}, channel string"))
+    edit = ("r1", "u1", "b1", 1.0, "2019-01-01")
+    main(["merge-reviews", write_file(tmp_path / "feed.json", review_lines([edit, REVIEWS[1]])), str(tmp_path / "store")])
+    assert_same_rows(store.table.read(), [(*edit, "app"), (*REVIEWS[1], None)])
+
+
+@pytest.mark.parametrize(("job", "table", "options"), [("label-vertices", "labels", []), ("divide-networks", "communities", ["--wave-edges", "6"])])
+def test_the_command_line_resumes_on_the_callers_state(spark, tmp_path, out, monkeypatch, job, table, options):
+    command = [job, write_file(tmp_path / "edges.txt", [*BRIDGE, "8 9"]), str(tmp_path / "state"), str(out), *options]
+    stop_at_commit(monkeypatch, table, version=1 if options else 3)
+    with pytest.raises(Stopped):
+        main(command)
+    finished = set(tmp_path.glob("state/*/0*"))
+    main(command)
+    assert finished and finished <= set(tmp_path.glob("state/*/0*"))
+    assert sorted(row.id for row in spark.read.parquet(str(out / "vertices")).collect()) == list(range(1, 10))
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "profile-layouts IN OUT 2",
+        "rank-city-stars IN IN OUT",
+        "mine-visits 1 2 IN OUT",
+        "mine-tills 1 2 IN OUT",
+        *(f"{job} IN OUT" for job in ("find-label-communities", "score-edges")),
+        *(f"{job} IN OUT OUT" for job in ("find-divisive-communities", "label-vertices", "divide-networks")),
+        *(f"load-{feed} IN OUT" for feed in ("reviews", "visits", "tills", "edges")),
+    ],
+)
+def test_a_strict_job_fails_on_a_bad_line_before_it_writes(tmp_path, out, capsys, command):
+    paths = {"IN": write_file(tmp_path / "input.txt", ["header", "unreadable"]), "OUT": str(out)}
+    with pytest.raises(SystemExit):
+        main([*(paths.get(word, word) for word in command.split()), "--strict"])
+    assert "bad line" in capsys.readouterr().err and not out.exists()
+
+
+@pytest.mark.parametrize(
+    ("feed", "lines", "values"),
+    [
+        ("reviews", ['{"review_id": "r", "stars": {"a": 1, "a": 2}}'], {"review_id": "r", "stars": None}),
+        ("visits", ["header", '"u,1",b' + ",x" * 50_000], {"user_id": "u,1", "business_id": "b"}),
+        ("tills", ["header", '1/2/2020,7,,,,"9"' + ',"x"' * 50_000], {"customer_id": "7", "product_id": "9"}),
+    ],
+    ids=["repeated key under stars", "very wide visit", "very wide till line"],
+)
+def test_a_loader_stores_its_table_and_its_quarantine(spark, tmp_path, out, feed, lines, values):
+    main([f"load-{feed}", write_file(tmp_path / "input.txt", [*lines, "unreadable"]), str(out)])
+    (table,) = (folder for folder in out.iterdir() if folder.name != "quarantine")
+    assert rows_of(spark.read.parquet(str(table)).select(*values)) == [tuple(values.values())]
+    assert quarantined(spark, out / "quarantine") == [(len(lines) + 1, "unreadable")]
