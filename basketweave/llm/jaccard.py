@@ -121,10 +121,17 @@ def _cells(signatures: DataFrame, originals: DataFrame, n_rows: int) -> DataFram
     A signature goes to the cell of its smallest holder, and that cell to its owner's smallest one. So a group
     of near copies, which shares hundreds of signatures, meets only once or twice.
     """
-    held, n_held = checkpoint_fitted(lookup_join(signatures, originals.distinct(), ["doc_id"], lookup_rows=n_rows, hot=even(signatures)))
-    holders = held.groupBy("signature").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
-    shared, n_shared = checkpoint_fitted(holders.where("n > 1").drop("n"))
-    owned = lookup_join(held, shared, ["signature"], lookup_rows=n_shared, hot=HotKeys(held, ["signature"], n_held))
+    own = lookup_join(signatures, originals.distinct(), ["doc_id"], lookup_rows=n_rows, hot=even(signatures))
+    held, n_held = checkpoint_fitted(own)
+    # A window gathers the few holders of a rare signature. Those of a common one are aggregated and stay apart.
+    firsts, n_firsts = checkpoint_fitted(held.where("is_common").groupBy("signature").agg(F.expr("min(doc_id) first")))
+    hot = HotKeys(held, ["signature"], n_held)
+    over = "OVER (PARTITION BY signature, IF(is_common, doc_id, NULL))"
+    owned = (
+        lookup_join(held, firsts, ["signature"], "left", lookup_rows=n_firsts, hot=hot)
+        .selectExpr("*", f"coalesce(first, min(doc_id) {over}) AS owner", f"count(*) {over} AS n")
+        .where("is_common OR n > 1")
+    )
     near, n_near = checkpoint_fitted(owned.select("doc_id", "n_bytes", "owner").distinct())
     cells = near.groupBy("doc_id").agg(F.min("owner")).toDF("owner", "cell")
     moved = lookup_join(near, cells, ["owner"], lookup_rows=n_near, hot=HotKeys(near, ["owner"], n_near))

@@ -70,7 +70,7 @@ class PartEnum:
         return Shingles(hashes[is_new], text[is_new], np.bincount(text[is_new], minlength=len(texts)))
 
     def rare_signatures(self, docs: DataFrame, n_shingles: int) -> DataFrame:
-        """``doc_id, signature``, such that the smallest ids of any two similar sets share a signature.
+        """``doc_id, signature, is_common``, such that the smallest ids of any two similar sets share a signature.
 
         The records are ``bucket, signature, doc_id, size, group, count``. They go to the bucket of their
         signature to be counted, and those that are not alone go on to the bucket of their document.
@@ -79,7 +79,8 @@ class PartEnum:
         n_buckets, common = count_buckets(docs, n_shingles * per_shingle), max(2, COMMON_HOLDERS.of(docs))
         sign, divert = partial(self._sign, n_buckets=n_buckets), partial(_divert_common, common=common, n_buckets=n_buckets)
         counted = Buckets.of(docs, n_buckets, sign, divert).regroup(partial(_count, common=common, n_buckets=n_buckets))
-        return counted.reduce(self._keep_rarest, "doc_id bigint, signature bigint")
+        kept = counted.reduce(self._keep_rarest, "doc_id bigint, signature bigint, n_holders bigint")
+        return kept.selectExpr("doc_id", "signature", f"n_holders = {common} AS is_common")
 
     @property
     def _slack(self) -> Fraction:
@@ -152,7 +153,7 @@ class PartEnum:
         spent = np.cumsum(cost)
         from_here_on = np.repeat(spent[first_of_scope + lengths - 1], lengths) - spent + cost
         kept = order[2 * n_groups.ravel()[scope] - from_here_on <= most_differences.ravel()[scope]]
-        return pa.table({"doc_id": doc_id[kept], "signature": signature[kept]})
+        return pa.table({"doc_id": doc_id[kept], "signature": signature[kept], "n_holders": count[kept]})
 
 
 def _times(values: np.ndarray, factor: Fraction) -> np.ndarray:
