@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.arrays import runs, stable_order
-from basketweave.llm.text import blocks
+from basketweave.llm.text import blocks, send_single_blocks
 from basketweave.plans.limits import Limit
 from basketweave.plans.tasks import apply_per_task, portable, task_count
 
@@ -70,6 +70,7 @@ class Buckets:
                 for texts, ids in blocks(batch.columns):
                     yield from _pack(combine(emit(texts, ids.to_numpy())), stride).to_batches()
 
+        send_single_blocks(docs.sparkSession)
         identified = docs.select("text", F.col("doc_id").cast("bigint")).where("doc_id IS NOT NULL")
         # Sorted, so that a retried task forms the same blocks and sends every record the same way.
         packed = identified.sortWithinPartitions("doc_id", "text").mapInArrow(portable(scatter), PACKED_SCHEMA)

@@ -47,7 +47,8 @@ def find_contamination(
     - ``longest_match``: the first longest interval that is verbatim in one item; null without a hit.
     - ``contaminated``: whether some words, and at least ``min_share`` of them, are hit.
 
-    Items without words match nothing, and repeated items count once. A shard holds about ``shard_bytes``.
+    Items without words match nothing, and repeated items count once. A shard holds about ``shard_bytes``
+    of text, or one Arrow batch if that is less.
     """
     searched, found = _search(docs, benchmark, window, shard_bytes)
     described = with_fields(searched, F.col(found))

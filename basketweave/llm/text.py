@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.llm.arrays import mix, owners, ranges, runs
@@ -17,6 +17,8 @@ from basketweave.plans.tasks import portable
 # A block holds this much text, plus at most one text more. Working on it takes some thirty times that in memory.
 BLOCK_BYTES = 3 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 INTERVALS = "array<struct<start: bigint, end: bigint>>"
 
@@ -25,18 +27,30 @@ LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 def blocks(columns: Sequence[pa.Array], block_bytes: int = BLOCK_BYTES) -> Iterator[list[pa.Array]]:
     """Cut columns of equal length, the first of them texts, into blocks. No text is ever cut."""
-    ends = np.cumsum(pc.binary_length(columns[0]).fill_null(0).to_numpy(), dtype=np.int64)
-    for start, length in zip(*runs(ends // block_bytes)):
+    lengths = pc.binary_length(columns[0]).fill_null(0).to_numpy()
+    for start, length in zip(*runs((np.cumsum(lengths, dtype=np.int64) - lengths) // block_bytes)):
         yield [column.slice(start, length) for column in columns]
 
 
+def send_single_blocks(spark: SparkSession) -> None:
+    """Have Spark hand Python one block at a time, unless the session has chosen a batch size itself.
+
+    A batch is buffered several times on its way, all outside the executor's heap, so the default size
+    costs each task some hundred megabytes.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BLOCK_BYTES)
+
+
 def by_blocks(step: Callable[..., dict], schema: str, *columns: Column | str, block_bytes: int = BLOCK_BYTES) -> Column:
     """A struct column with the fields of ``schema``, which ``step`` computes for each block of ``columns``."""
 
     def run(batch: Sequence[pa.Array]) -> pa.Array:
         results = [pa.record_batch(step(*block)) for block in blocks(batch, block_bytes)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_batches(results).to_struct_array()
 
+    send_single_blocks(SparkSession.active())
     shipped = portable(run)
     return F.arrow_udf(lambda *batch: shipped(batch), schema)(*columns)
 

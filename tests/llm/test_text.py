@@ -31,7 +31,7 @@ def test_blocks_are_bounded_and_lose_nothing():
     texts = pa.array(["abcd", None, "x" * 50, "", *["abc"] * 20])
     cut = [block.to_pylist() for (block,) in blocks([texts], 10)]
     assert sum(cut, []) == texts.to_pylist()
-    assert all(sum(len(text or "") for text in block[1:]) < 10 for block in cut)
+    assert all(sum(len(text or "") for text in block[:-1]) < 10 for block in cut)
 
 
 @settings(deadline=None)
