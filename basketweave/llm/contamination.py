@@ -116,7 +116,8 @@ def _unite(parts: Column) -> Column:
 
     hits = F.aggregate(F.sort_array(F.flatten(parts["hits"])), F.array().cast(INTERVALS), add)
     ranked = F.transform(
-        F.array_compact(parts["longest_match"]), lambda match: F.struct(match["start"] - match["end"], match.alias("match"))
+        F.array_compact(parts["longest_match"]),
+        lambda match: F.struct(match["start"] - match["end"], match.alias("match")),
     )
     return F.struct(
         parts[0]["n_words"].alias("n_words"),
@@ -211,7 +212,7 @@ def _suffix_array(shard: np.ndarray) -> np.ndarray:
 
 
 def _narrow(shard: np.ndarray, order: np.ndarray, test: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For 1, 2, 3... words: the suffixes of ``test`` that match so far, and the range of ``order`` that each matches."""
+    """For 1, 2, 3... words: the suffixes of ``test`` that match so far, each with its range of ``order``."""
 
     def bisect(low: np.ndarray, high: np.ndarray, word: np.ndarray) -> np.ndarray:
         low, high, unsettled = low.copy(), high.copy(), np.flatnonzero(low < high)

@@ -57,10 +57,9 @@ class NearDuplicates:
         if width < 1 or not 0 < scheme.threshold <= 1:
             raise ValueError(f"width must be positive and threshold in (0, 1], not {width} and {threshold}")
         described = by_blocks(partial(_describe, scheme), "n_shingles bigint, digest array<bigint>", "text")
+        measured = docs.select(document_key(), F.octet_length("text"), described).toDF("key", "n_bytes", "set")
         rows, n_rows, n_shingles = checkpoint_fitted(
-            docs.select("doc_id", document_key().alias("key"), F.octet_length("text").alias("n_bytes"), described.alias("set"))
-            .selectExpr("CAST(doc_id AS BIGINT)", "key", "n_bytes", "set.*"),
-            "sum(n_shingles)",
+            measured.selectExpr("CAST(key.doc_id AS BIGINT) AS doc_id", "key", "n_bytes", "set.*"), "sum(n_shingles)"
         )
         rows, _ = checkpoint_fitted(_with_originals(rows, n_rows))
         originals = rows.where("original = doc_id").select("doc_id", "n_bytes")
@@ -91,7 +90,9 @@ class NearDuplicates:
         verdicts = self.rows.where("doc_id IS NOT NULL").groupBy("key").agg(
             F.expr("any(doc_id = component_id) AS stays"), F.expr("count(*) AS n_rows")
         )
-        exceptions, n_exceptions, n_repeated = checkpoint_fitted(verdicts.where("NOT stays OR n_rows > 1"), "sum(int(stays))")
+        exceptions, n_exceptions, n_repeated = checkpoint_fitted(
+            verdicts.where("NOT stays OR n_rows > 1"), "sum(int(stays))"
+        )
         judged, found = look_up(self.docs, document_key(), exceptions, n_exceptions)
         kept = judged.where(F.col(found).isNull())
         if n_repeated:
@@ -135,7 +136,9 @@ def _cells(signatures: DataFrame, originals: DataFrame, n_rows: int) -> DataFram
     near, n_near = checkpoint_fitted(owned.select("doc_id", "n_bytes", "owner").distinct())
     cells = near.groupBy("doc_id").agg(F.min("owner")).toDF("owner", "cell")
     moved = lookup_join(near, cells, ["owner"], lookup_rows=n_near, hot=HotKeys(near, ["owner"], n_near))
-    members, _ = checkpoint_fitted(moved.selectExpr("cell", "doc_id", f"n_bytes + {TEXT_OVERHEAD}L AS weight").distinct())
+    members, _ = checkpoint_fitted(
+        moved.selectExpr("cell", "doc_id", f"n_bytes + {TEXT_OVERHEAD}L AS weight").distinct()
+    )
     n_blocks = f"least(count(*), ceil(sum(weight) / {CELL_BYTES.of(members)})) AS n_blocks"
     return with_group_totals(members, "cell", n_blocks, "count(*) AS n", n_groups=n_near).where("n > 1").drop("n")
 
@@ -222,7 +225,8 @@ def _spanning_links(shingles: Shingles, threshold: Fraction) -> Iterator[tuple[i
         alike = np.bincount(marked[ranges(first_marked[marks], n_marked[marks])], minlength=n)
         common = len(lacks) - n_lacking[text] - n_lacking + alike
         union = sizes[text] + sizes - common
-        partners = np.flatnonzero((common * threshold.denominator >= union * threshold.numerator) & (group != group[text]))
+        is_similar = common * threshold.denominator >= union * threshold.numerator
+        partners = np.flatnonzero(is_similar & (group != group[text]))
         if len(partners):
             joined, first = np.unique(group[partners], return_index=True)
             group[np.isin(group, joined)] = group[text]

@@ -90,7 +90,9 @@ class LanguageModel:
 
     def _prediction(self) -> Column:
         memo = WordMemo(partial(self._score_words, PieceMatcher(self.pieces)))
-        return by_blocks(partial(self._predict_block, memo), "lang_pred string, score double", F.make_valid_utf8("text"))
+        return by_blocks(
+            partial(self._predict_block, memo), "lang_pred string, score double", F.make_valid_utf8("text")
+        )
 
     def _predict_block(self, memo: WordMemo, texts: pa.Array) -> dict:
         words = _words(texts)

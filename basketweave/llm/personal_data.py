@@ -87,7 +87,9 @@ class PersonalData:
         for _ in range(max_rounds):
             judged = lookup_join(edges, learned, ["value"], "left", lookup_rows=n_learned, hot=hot["value"])
             patterns, n_patterns = checkpoint_fitted(_trusted_patterns(judged, min_confidence, min_support))
-            vouched = lookup_join(edges.where("is_open"), patterns, ["pattern"], lookup_rows=n_patterns, hot=hot["pattern"])
+            vouched = lookup_join(
+                edges.where("is_open"), patterns, ["pattern"], lookup_rows=n_patterns, hot=hot["pattern"]
+            )
             best = vouched.groupBy("value").agg(F.expr("max(struct(confidence, kind)) AS best"))
             mass_before = mass
             learned, n_learned, mass = checkpoint_fitted(best.select("value", "best.*"), "sum(confidence)")
@@ -180,7 +182,9 @@ def _matches(docs: DataFrame) -> DataFrame:
         )
         for kind, expression in {**FORMATS, None: CANDIDATE}.items()
     ]
-    searched = docs.where(F.col("text").rlike(TELLTALE)).select(document_key().alias("key"), F.inline(F.array(*searches)))
+    searched = docs.where(F.col("text").rlike(TELLTALE)).select(
+        document_key().alias("key"), F.inline(F.array(*searches))
+    )
     matches = searched.selectExpr(
         "key",
         "kind",

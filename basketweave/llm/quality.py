@@ -72,7 +72,9 @@ class QualityModel:
     good_share: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, label: str = "quality", *, pooling: float = 0.05, shrinkage: float = 0.05) -> QualityModel:
+    def fit(
+        cls, rows: DataFrame, label: str = "quality", *, pooling: float = 0.05, shrinkage: float = 0.05
+    ) -> QualityModel:
         """Learn from the ``statistics`` of all rows whose ``label`` is 0 or 1, in one aggregation.
 
         Each class covariance moves by the share ``pooling`` towards the covariance of both classes,

@@ -53,8 +53,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
 
-    counts = [F.expr(f"CAST(size(filter({base}, span -> span.kind = '{kind}')) AS BIGINT) AS n_{kind}") for kind in FORMATS]
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    counts = [
+        F.expr(f"CAST(size(filter({base}, span -> span.kind = '{kind}')) AS BIGINT) AS n_{kind}") for kind in FORMATS
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,14 +51,18 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, *, ski
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    is_integral = all(isinstance(df.schema["embedding"].dataType.elementType, IntegralType) for df in (queries, candidates))
+    is_integral = all(
+        isinstance(df.schema["embedding"].dataType.elementType, IntegralType) for df in (queries, candidates)
+    )
     number = "bigint" if is_integral else "double"
     queries, n_queries, query_width = _usable(queries, number)
     candidates, n_candidates, candidate_width = _usable(candidates, number)
 
     per_tile = max(1, TILE_VALUES.of(queries) // max(query_width, candidate_width, k))
     n_columns = max(1, math.ceil(n_candidates / per_tile))
-    n_rows = max(1, math.ceil(n_queries / per_tile), min(n_queries // QUERIES_PER_SWEEP, task_count(queries) // n_columns))
+    n_rows = max(
+        1, math.ceil(n_queries / per_tile), min(n_queries // QUERIES_PER_SWEEP, task_count(queries) // n_columns)
+    )
 
     def placed(side: DataFrame, is_query: bool) -> DataFrame:
         n_own, n_other = (n_rows, n_columns) if is_query else (n_columns, n_rows)
@@ -83,7 +87,9 @@ def _usable(vectors: DataFrame, number: str) -> tuple[DataFrame, int, int]:
     """The rows that take part, their number and their greatest length."""
     typed = vectors.selectExpr("CAST(vec_id AS BIGINT)", f"CAST(embedding AS ARRAY<{number}>)")
     finite = "aggregate(embedding, 0D, (mass, x) -> mass + CAST(x AS DOUBLE) * x) < double('inf')"
-    unique = typed.where(f"vec_id IS NOT NULL AND {finite}").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    unique = typed.where(f"vec_id IS NOT NULL AND {finite}").groupBy("vec_id").agg(
+        F.min("embedding").alias("embedding")
+    )
     return checkpoint_fitted(unique, "max(size(embedding))")
 
 
@@ -114,7 +120,9 @@ def _search_tile(tile: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     queries = _Vectors.of(tile.filter(tile["is_query"]), n_blocks)
     candidates = _Vectors.of(tile.filter(pc.invert(tile["is_query"])), n_blocks)
     starts = range(0, max(len(queries.ids), 1), QUERIES_PER_SWEEP)
-    return pa.concat_tables(_best(queries.part(start, QUERIES_PER_SWEEP), candidates, k, skip_own_id) for start in starts)
+    return pa.concat_tables(
+        _best(queries.part(start, QUERIES_PER_SWEEP), candidates, k, skip_own_id) for start in starts
+    )
 
 
 def _best(queries: _Vectors, candidates: _Vectors, k: int, skip_own_id: bool) -> pa.Table:

@@ -67,7 +67,9 @@ def assign_shards(
     capacity = total / n_shards
     linked, n_linked = _propagate(nodes, n_nodes, links, n_shards, capacity, max_rounds)
     settled, loads = _evict_overflow(linked, n_shards, capacity)
-    placed = lookup_join(nodes.drop("group", "doc_id"), settled, ["node"], "left", lookup_rows=n_linked, hot=even(nodes))
+    placed = lookup_join(
+        nodes.drop("group", "doc_id"), settled, ["node"], "left", lookup_rows=n_linked, hot=even(nodes)
+    )
     filled = _fill(placed.where("shard IS NULL").drop("shard"), loads, large=total / max(n_nodes, 1))
     slots = _number_slots(placed.where("shard IS NOT NULL").unionByName(filled), n_shards)
 
@@ -86,7 +88,9 @@ def _totals(rows: DataFrame, value: Column, n_shards: int) -> list[int]:
 
 def _arcs(nodes: DataFrame, n_nodes: int, links: DataFrame | None) -> DataFrame:
     """``node, neighbour`` in both directions. A group is a star around its first row, never all its pairs."""
-    groups = nodes.where("group IS NOT NULL").groupBy("group").agg(F.min("node").alias("neighbour"), F.count("*").alias("n"))
+    groups = nodes.where("group IS NOT NULL").groupBy("group").agg(
+        F.min("node").alias("neighbour"), F.count("*").alias("n")
+    )
     hubs, n_hubs = checkpoint_fitted(groups.where("n > 1").drop("n"))
     members = lookup_join(nodes, hubs, ["group"], lookup_rows=n_hubs, hot=HotKeys(nodes, ["group"], n_nodes))
     edges = members.select("node", "neighbour")
@@ -144,7 +148,7 @@ def _rank(number: int, crowded: Collection[int]) -> Column:
 
 
 def _wishes(state: DataFrame, arcs: DataFrame, hot: HotKeys, n_linked: int) -> DataFrame:
-    """Each node with the ``target`` shard that would cut ``gain`` fewer of its links, if any, and whether it ``waits``."""
+    """Each node with the ``target`` shard that would cut ``gain`` fewer links, if any, and whether it ``waits``."""
     ends = state.selectExpr("node AS neighbour", "shard AS target", "rank AS leader")
     seen = lookup_join(arcs, ends, ["neighbour"], lookup_rows=n_linked, hot=hot)
     tally = seen.groupBy("node", "target").agg(F.count("*").alias("n"), F.max("leader").alias("leader"))
@@ -180,7 +184,9 @@ def _quotas(loads: Sequence[int], demand: Mapping[tuple[int, int], int], capacit
     return {target: int(share * wanted[target]) for target, share in shares.items() if share < 1}
 
 
-def _move(wishes: DataFrame, demand: Mapping[tuple[int, int], int], quotas: Mapping[int, int], n_shards: int) -> DataFrame:
+def _move(
+    wishes: DataFrame, demand: Mapping[tuple[int, int], int], quotas: Mapping[int, int], n_shards: int
+) -> DataFrame:
     """Grant the wishes. Under a quota the greatest gains go first, and then the followers of small hubs."""
     asks = F.col("target").isNotNull() & ~F.col("waits")
     queues = asks & F.col("target").isin(list(quotas))
@@ -190,8 +196,12 @@ def _move(wishes: DataFrame, demand: Mapping[tuple[int, int], int], quotas: Mapp
         for (_, target), size in demand.items():
             queued[target] += size if target in quotas else 0
         limits = [before + quotas.get(shard, 0) for shard, before in enumerate(accumulate(queued, initial=0))]
-        lined_up = with_running_sums(wishes.where(queues), ["target", F.desc("gain"), "leader", "node"], {"end": "size"})
-        decided = decided.unionByName(lined_up.withColumn("moves", F.col("end") <= _per_shard(limits, "target")).drop("end"))
+        lined_up = with_running_sums(
+            wishes.where(queues), ["target", F.desc("gain"), "leader", "node"], {"end": "size"}
+        )
+        decided = decided.unionByName(
+            lined_up.withColumn("moves", F.col("end") <= _per_shard(limits, "target")).drop("end")
+        )
     return decided.selectExpr(
         "node", "size", "degree", "IF(moves, target, shard) AS shard", "n_near + IF(moves, gain, 0) AS n_near"
     )
@@ -209,7 +219,7 @@ def _evict_overflow(linked: DataFrame, n_shards: int, capacity: float) -> tuple[
 
 
 def _fill(free: DataFrame, loads: Sequence[int], large: float) -> DataFrame:
-    """Give each row a ``shard`` so that the loads end level. Small rows go last and even out what ``large`` ones left."""
+    """Give each row a ``shard`` so that the loads end level. Small rows go last, to even out the ``large``."""
     is_small = F.col("size") <= large
     lined_up, _, *volumes = checkpoint_fitted(
         with_running_sums(free, [is_small, F.xxhash64("node"), "node"], {"end": "size"}),

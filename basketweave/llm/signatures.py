@@ -77,7 +77,8 @@ class PartEnum:
         """
         per_shingle = 2 * PARTS * GROUPS_PER_DIFFERENCE * 2 * self._slack
         n_buckets, common = count_buckets(docs, n_shingles * per_shingle), max(2, COMMON_HOLDERS.of(docs))
-        sign, divert = partial(self._sign, n_buckets=n_buckets), partial(_divert_common, common=common, n_buckets=n_buckets)
+        sign = partial(self._sign, n_buckets=n_buckets)
+        divert = partial(_divert_common, common=common, n_buckets=n_buckets)
         counted = Buckets.of(docs, n_buckets, sign, divert).regroup(partial(_count, common=common, n_buckets=n_buckets))
         kept = counted.reduce(self._keep_rarest, "doc_id bigint, signature bigint, n_holders bigint")
         return kept.selectExpr("doc_id", "signature", f"n_holders = {common} AS is_common")

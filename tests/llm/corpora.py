@@ -64,4 +64,6 @@ def edited(rng: random.Random, words: list[str], n_edits: int) -> list[str]:
 
 def intervals(places: Iterable[int]) -> list[tuple[int, int]]:
     places = set(places)
-    return list(zip(sorted(p for p in places if p - 1 not in places), sorted(p + 1 for p in places if p + 1 not in places)))
+    return list(
+        zip(sorted(p for p in places if p - 1 not in places), sorted(p + 1 for p in places if p + 1 not in places))
+    )

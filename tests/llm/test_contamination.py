@@ -54,7 +54,9 @@ def test_matches_equal_brute_force(spark, configure, limits):
     rng = random.Random(5)
     items = list(enumerate(" ".join(prose(rng, rng.randint(3, 12), 4)) for _ in range(15)))
     items += [items[0], (20, items[1][1]), (21, None), (22, "?!"), (None, "One"), (23, "again " * 6), (24, "😀😀-漢字かな")]
-    texts = [rng.choice([" ", ", ", "_"]).join(prose(rng, rng.randrange(50), 5)).title() for _ in range(120)] + ODD_TEXTS
+    texts = [
+        rng.choice([" ", ", ", "_"]).join(prose(rng, rng.randrange(50), 5)).title() for _ in range(120)
+    ] + ODD_TEXTS
     rows = [*enumerate(texts), (0, texts[0]), (None, items[2][1])]
     docs = with_clashing_columns(frame(spark, rows)).selectExpr("*", "'old' AS hits")
     found = find_contamination(docs, frame(spark, items, ITEMS), WINDOW, 0.5, shard_bytes=2_000).collect()

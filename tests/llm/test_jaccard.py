@@ -29,7 +29,9 @@ def shingle_set(text, width):
 
 
 def similar_pairs(sets, threshold):
-    return [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]) > 0]
+    return [
+        (a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]) > 0
+    ]
 
 
 def families(rng, sizes):
@@ -60,11 +62,15 @@ def test_similar_sets_always_keep_a_common_signature(threshold, width, common):
 def test_a_passage_that_all_texts_share_makes_no_candidates():
     rng = random.Random(7)
     passage = prose(rng, 100)
-    assert not kept_signatures(PartEnum(4, Fraction("0.85")), [" ".join(passage + prose(rng, 150)) for _ in range(500)], 256)
+    assert not kept_signatures(
+        PartEnum(4, Fraction("0.85")), [" ".join(passage + prose(rng, 150)) for _ in range(500)], 256
+    )
 
 
 @pytest.mark.parametrize(
-    "limits", [{}, {CELL_BYTES: 4_000, COMMON_HOLDERS: 4, BUCKET_FAN_OUT: 3, BROADCAST_ROWS: 0, PARTITION_ROWS: 50}], ids=["small", "tiled"]
+    "limits",
+    [{}, {CELL_BYTES: 4_000, COMMON_HOLDERS: 4, BUCKET_FAN_OUT: 3, BROADCAST_ROWS: 0, PARTITION_ROWS: 50}],
+    ids=["small", "tiled"],
 )
 def test_groups_equal_brute_force(spark, configure, limits):
     configure(limits)

@@ -12,7 +12,9 @@ from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, frame,
 
 SCHEMA = "text string, lang string"
 PIECES = [b"ab", b"ba", b" a", b"aba", b"bb", "é".encode()]
-TRAINING = [("abab aba, ABA", "x"), ("abab aba, ABA", "x"), ("bba éb bb", "y"), ("aaa", None), (None, "z"), ("12 …", "z")]
+TRAINING = [
+    ("abab aba, ABA", "x"), ("abab aba, ABA", "x"), ("bba éb bb", "y"), ("aaa", None), (None, "z"), ("12 …", "z")
+]
 
 
 def segmentations(word: bytes, pieces) -> list[list[bytes]]:
@@ -45,7 +47,11 @@ def test_a_score_sums_over_all_segmentations(spark, model):
     tables = [*np.exp(model.log_probabilities.T), np.full(len(model.pieces), 1 / len(model.pieces))]
     likelihoods = [
         math.prod(
-            sum(math.prod(table[model.pieces.index(piece)] for piece in cut) for cut in segmentations(word, model.pieces))
+            sum(
+                math.prod(
+                    table[model.pieces.index(piece)] for piece in cut
+                ) for cut in segmentations(word, model.pieces)
+            )
             for word in (b" abba", " é".encode())
         )
         for table in tables
@@ -72,7 +78,9 @@ def test_a_model_of_no_language_answers_undetermined(spark):
     nothing = frame(spark, [], SCHEMA)
     untrained = LanguageModel.fit(nothing, PIECES)
     assert untrained.predict(nothing).collect() == []
-    assert untrained.predict(frame(spark, [(1, "aba"), (2, None)])).collect() == [(1, "aba", "und", 0), (2, None, "und", 0)]
+    assert untrained.predict(frame(spark, [(1, "aba"), (2, None)])).collect() == [
+        (1, "aba", "und", 0), (2, None, "und", 0)
+    ]
 
 
 def test_the_training_sample_is_bounded_per_language(spark):

@@ -26,7 +26,9 @@ def exact_targets(sizes: Counter) -> dict:
     weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([3, 1, 2])))
     full = {}
     while True:
-        rate = (Fraction(3, 2) * sizes.total() - sum(full.values())) / sum(w for s, w in weights.items() if s not in full)
+        rate = (Fraction(3, 2) * sizes.total() - sum(full.values())) / sum(
+            w for s, w in weights.items() if s not in full
+        )
         over = {source: 2 * size for source, size in sizes.items() if weights[source] * rate > 2 * size}
         if over == full:
             return {source: weight * rate for source, weight in weights.items()} | full
@@ -43,7 +45,9 @@ def assert_targets_are_met(rows) -> None:
 
 
 def test_the_query_meets_every_target_to_the_word(spark, corpus_dir):
-    rows = source_mix(spark, corpus_dir).join(read_corpus_table(spark, corpus_dir, "documents"), "doc_id", "full").collect()
+    rows = source_mix(spark, corpus_dir).join(
+        read_corpus_table(spark, corpus_dir, "documents"), "doc_id", "full"
+    ).collect()
     assert all(row.size == len(split(row.text)) for row in rows)
     assert_targets_are_met(rows)
 
@@ -52,13 +56,17 @@ def test_odd_rows_are_mixed_alike_in_any_layout_and_the_texts_follow_the_plan(sp
     rng = random.Random(12)
     sources = ["hot"] * 12 + ["a", "B", "", None, "￿", "😀", "😀", "😀"]
     given = [(i, "\n".join(prose(rng, rng.randrange(300))), rng.choice(sources)) for i in range(600)]
-    given += [(1_000 + i, text, "odd") for i, text in enumerate(ODD_TEXTS)] + [given[0], (None, "x y", "a"), (-1, "", "mute")]
+    given += [(1_000 + i, text, "odd") for i, text in enumerate(ODD_TEXTS)] + [
+        given[0], (None, "x y", "a"), (-1, "", "mute")
+    ]
     mix = plan_mix(with_clashing_columns(frame(spark, given, SCHEMA)))
     rows, mixed = mix.allotments().collect(), mix.documents().collect()
     assert len(rows) == len(given)
     assert_targets_are_met(rows)
     assert_clashing_columns_survive(mixed)
-    assert words_by(mixed, "doc_id", lambda row: len(split(row.text))) == words_by(rows, "doc_id", lambda row: row.taken)
+    assert words_by(mixed, "doc_id", lambda row: len(split(row.text))) == words_by(
+        rows, "doc_id", lambda row: row.taken
+    )
     texts = {doc_id: text for doc_id, text, _ in given}
     assert all(row.text and texts[row.doc_id].startswith(row.text) for row in mixed)
 

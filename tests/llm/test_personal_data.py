@@ -40,7 +40,24 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_base_spans_equal_plain_regular_expressions(spark):
     rng = random.Random(4)
-    bits = ["a@b.c", "x", "@", ".", "-", "+", " ", "😀", "\n", "_", "1", "0255", "256", "1.2.3", "+1 (555) 010", "4111" + "1" * 12]
+    bits = [
+        "a@b.c",
+        "x",
+        "@",
+        ".",
+        "-",
+        "+",
+        " ",
+        "😀",
+        "\n",
+        "_",
+        "1",
+        "0255",
+        "256",
+        "1.2.3",
+        "+1 (555) 010",
+        "4111" + "1" * 12,
+    ]
     texts = ["".join(rng.choices(bits, k=rng.randrange(25))) for _ in range(500)] + ODD_TEXTS[:-2]
     texts += ["1 " * 20_000, "a@b" + ".c" * 20_000, "9.9.9.9 " * 3_000]
     rows = [*enumerate(texts), (0, texts[0]), (1, texts[2]), (None, "a@b.c"), (None, "so a@b.c")]

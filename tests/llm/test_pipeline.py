@@ -18,7 +18,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, mon
     def written(lang: str, n_words: int) -> str:
         return " ".join("".join(rng.choices(SYLLABLES[lang], k=3)) for _ in range(n_words))
 
-    clean = [(i, written(lang, 120), lang, rng.choice(["a", "b", None]), None) for i, lang in enumerate([*SYLLABLES] * 30)]
+    clean = [
+        (i, written(lang, 120), lang, rng.choice(["a", "b", None]), None) for i, lang in enumerate([*SYLLABLES] * 30)
+    ]
     item = written("north", 20)
     planted = [
         (100, None),

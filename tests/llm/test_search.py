@@ -19,11 +19,15 @@ def brute_force(queries, candidates, k):
 def test_integer_search_with_many_ties_equals_brute_force(spark, configure, limits):
     configure(limits)
     rng = np.random.default_rng(9)
-    vectors = rng.integers(-2, 3, (500, 21)).tolist() + [[2] * 21] * 200 + [[0] * 21, [], [5], [2**30 + 1] * 3, [2**30] * 3]
+    vectors = rng.integers(-2, 3, (500, 21)).tolist() + [[2] * 21] * 200 + [
+        [0] * 21, [], [5], [2**30 + 1] * 3, [2**30] * 3
+    ]
     valid = list(zip(rng.permutation(len(vectors)).tolist(), vectors))
     odd = [valid[0], (None, [9] * 21), (1_000, None), (1_001, [9, None])]
     queries = valid[::7] + valid[-4:]
-    found = nearest_neighbours(*(with_clashing_columns(frame(spark, rows + odd, INTEGERS)) for rows in (queries, valid)), 5)
+    found = nearest_neighbours(
+        *(with_clashing_columns(frame(spark, rows + odd, INTEGERS)) for rows in (queries, valid)), 5
+    )
     assert_same_rows(found, brute_force(queries, valid, 5))
 
 

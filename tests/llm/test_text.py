@@ -18,13 +18,17 @@ def same_classes(hashes, values) -> bool:
 @settings(deadline=None)
 @given(TEXTS)
 def test_words_and_windows_hash_alike_exactly_when_equal(texts):
-    words, expected = Texts.of(pa.array(texts, pa.string())).lower().words(), [split(ascii_lower(text)) for text in texts]
+    words, expected = Texts.of(pa.array(texts, pa.string())).lower().words(), [
+        split(ascii_lower(text)) for text in texts
+    ]
     flat = [word for text in expected for word in text]
     assert words.counts.tolist() == list(map(len, expected))
     assert words.strings().cast(pa.string()).to_pylist() == flat
     assert same_classes(words.hashes().tolist(), flat)
     _, first = words.windows(2)
-    assert same_classes(rolling_hashes(words.hashes(), first, first + 2, 3).tolist(), [(*flat[i : i + 2],) for i in first])
+    assert same_classes(
+        rolling_hashes(words.hashes(), first, first + 2, 3).tolist(), [(*flat[i : i + 2],) for i in first]
+    )
 
 
 def test_blocks_are_bounded_and_lose_nothing():

@@ -15,7 +15,9 @@ from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, frame,
 def unigram_model_file(pieces, scores) -> bytes:
     """A SentencePiece protocol buffer of an unknown piece and these, with default settings otherwise."""
     typed = [(b"<unk>", 0, 2), *((piece, score, 1) for piece, score in zip(pieces, scores))]
-    entries = [struct.pack(f"<BB{len(piece)}sBfBB", 10, len(piece), piece, 21, score, 24, kind) for piece, score, kind in typed]
+    entries = [
+        struct.pack(f"<BB{len(piece)}sBfBB", 10, len(piece), piece, 21, score, 24, kind) for piece, score, kind in typed
+    ]
     return b"".join(bytes([10, len(entry)]) + entry for entry in entries)
 
 
