@@ -54,7 +54,9 @@ def find_divisive_communities(
     return communities
 
 
-def label_vertices(spark: SparkSession, edge_path: str, state_path: str, output_path: str, strict: bool = False) -> None:
+def label_vertices(
+    spark: SparkSession, edge_path: str, state_path: str, output_path: str, strict: bool = False
+) -> None:
     """Write every vertex's community by label propagation; after a stop, go on from the last round in the state."""
     graph = _read_graph(spark, edge_path, output_path, numeric_ids=True, strict=strict)
     label_with_resume(graph, state_path).write.parquet(f"{output_path}/vertices", mode="overwrite")

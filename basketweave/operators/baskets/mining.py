@@ -109,7 +109,7 @@ def _frequent_extensions(entries: DataFrame, threshold: int | Thresholds) -> Dat
 
 
 def _project(kept: DataFrame, n_nodes: int, may_be_wide: bool) -> tuple[DataFrame, int, int]:
-    """One row per basket and extended prefix (``node``) with the items after it; how many those and wide baskets are."""
+    """One row per basket and extended prefix (``node``) with the items after it; their number; the wide baskets."""
     limit, n_wide = WIDE_BASKET_ITEMS.of(kept), 0
     if may_be_wide:
         widths = kept.groupBy("scope", "basket").agg(F.expr(f"ceil(count(*) / {limit}) AS tiles"))
@@ -124,7 +124,9 @@ def _project(kept: DataFrame, n_nodes: int, may_be_wide: bool) -> tuple[DataFram
 
 
 def _project_lists(kept: DataFrame) -> tuple[DataFrame, int]:
-    regrouped = kept.groupBy(*PROJECTION_KEY).agg(F.expr("sort_array(collect_list(struct(support, node, item))) AS kept"))
+    regrouped = kept.groupBy(*PROJECTION_KEY).agg(
+        F.expr("sort_array(collect_list(struct(support, node, item))) AS kept")
+    )
     trimmed, n_entries = checkpoint_measured(
         regrouped.where("size(kept) > 1").selectExpr(
             "* EXCEPT (basket, kept)", "kept.node AS nodes", "kept.item AS items"

@@ -102,7 +102,9 @@ def _record_harmless(cuts: list[tuple], large: DataFrame, pieces: Networks, path
 
     marked = lookup_join(large, edges, ["src", "dst"], "left", lookup_rows=len(cuts))
     no_effect = ("0L AS n_new", "0L AS n_parted", f"CAST(0 AS {EXACT_INTEGER}) AS square_drop")
-    rows = marked.where("since IS NOT NULL").selectExpr("network", "n_edges", "src", "dst", f"{turn} AS turn", *no_effect)
+    rows = marked.where("since IS NOT NULL").selectExpr(
+        "network", "n_edges", "src", "dst", f"{turn} AS turn", *no_effect
+    )
     rows.write.parquet(path, mode="append")
 
     loosened = marked.withColumn("is_alive", F.expr("is_alive AND since IS NULL")).drop("since")

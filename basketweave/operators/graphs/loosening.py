@@ -56,7 +56,7 @@ def harmless_cuts(pieces: Networks) -> list[tuple]:
 
 
 def _copies(pieces: Networks) -> DataFrame:
-    """Every piece that fits in a task as one row of ``edges`` per ``slice`` of its roots, sliced by its share of the cost."""
+    """A row of ``edges`` for each ``slice`` of a piece's roots; a piece that fits in a task is sliced by its cost."""
     n_tasks = task_count(pieces.links, pieces.search_cost / MAX_TASK_COST)
     grouped = pieces.links.where(f"n_edges <= {TASK_EDGES.of(pieces.links)}").groupBy("network")
     packed = grouped.agg(
@@ -95,5 +95,7 @@ def _credits(batches: Iterator[pa.RecordBatch], gone: Mapping, waiting: set) ->
                 continue
             for sweep in sweeps(src, dst, label, np.arange(own_slice.as_py(), len(ids), n_slices.as_py())):
                 np.add.at(credit, *sweep.accumulate()[:2])
-            columns = {"network": pa.repeat(piece, len(alive)), "edge": alive, "src": ids.take(src), "dst": ids.take(dst)}
+            columns = {
+                "network": pa.repeat(piece, len(alive)), "edge": alive, "src": ids.take(src), "dst": ids.take(dst)
+            }
             yield pa.record_batch(columns | {"credit": credit})

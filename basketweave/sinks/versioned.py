@@ -90,7 +90,9 @@ class VersionedTable:
         has_rivals = any(commit.kind == UPSERT for commit in commits[1:])
         parts = None
         if only is not None:
-            only, n_wanted, parts = checkpoint_measured(only.distinct(), "count(*)", f"collect_set({self.partition or 0})")
+            only, n_wanted, parts = checkpoint_measured(
+                only.distinct(), "count(*)", f"collect_set({self.partition or 0})"
+            )
         rows = self._scan(commits, None if parts is None else {f"part={part}" for part in parts or ()})
         columns = rows.columns
         if has_rivals:

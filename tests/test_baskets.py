@@ -187,7 +187,9 @@ def test_what_follows_from_frequent_sets_matches_its_definition(spark, skewed):
 
 def test_each_segment_has_its_own_threshold(spark):
     rows = [(1, "p", "a"), (1, "q", "a"), (1, "q", "b"), (1, "r", "a"), (2, "s", "b")]
-    baskets = Baskets.of(spark.createDataFrame(rows, "month int, basket string, item string"), "basket", "item", F.col("month"))
+    baskets = Baskets.of(
+        spark.createDataFrame(rows, "month int, basket string, item string"), "basket", "item", F.col("month")
+    )
     half = Support(share=0.5)
     assert_same_rows(segments.itemsets_per_scope(baskets, half), [(1, ["a"], 1, 3, 3), (2, ["b"], 1, 1, 1)])
     cells = [(["a"], 1, 3, 3, True), (["a"], 2, 0, 1, False), (["b"], 1, 1, 3, False), (["b"], 2, 1, 1, True)]
@@ -195,6 +197,8 @@ def test_each_segment_has_its_own_threshold(spark):
 
 
 def test_a_bundle_matches_the_baskets_that_hold_all_of_it(spark):
-    bundles = spark.createDataFrame([(1, ["b", "a", "a", None]), (2, []), (3, ["z"])], "bundle_id int, product_ids array<string>")
+    bundles = spark.createDataFrame(
+        [(1, ["b", "a", "a", None]), (2, []), (3, ["z"])], "bundle_id int, product_ids array<string>"
+    )
     matches = match_bundles(as_baskets(spark, [set("ab"), set("abcd"), set("ac")]), bundles)
     assert_same_rows(matches, [(1, "b0", 0), (1, "b1", 2)])

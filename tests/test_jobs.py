@@ -273,18 +273,25 @@ def test_successive_uploads_equal_mining_anew_and_only_promotions_read_the_histo
         store.refresh(purchases(upload))
         rows = rows + upload
         baskets = brute.grouped(rows).values()
-        assert_same_rows(store.itemsets.read().drop("size"), brute.itemsets(baskets, support.among(len(baskets))).items())
+        assert_same_rows(
+            store.itemsets.read().drop("size"), brute.itemsets(baskets, support.among(len(baskets))).items()
+        )
 
 
 def test_a_review_store_keeps_the_columns_that_feeds_lack(spark, tmp_path):
     store = ReviewStore(spark, str(tmp_path / "store"))
     store.load(spark.createDataFrame([(*REVIEWS[0], "app")], f"{REVIEW_SCHEMA}, channel string"))
     edit = ("r1", "u1", "b1", 1.0, "2019-01-01")
-    main(["merge-reviews", write_file(tmp_path / "feed.json", review_lines([edit, REVIEWS[1]])), str(tmp_path / "store")])
+    main(
+        ["merge-reviews", write_file(tmp_path / "feed.json", review_lines([edit, REVIEWS[1]])), str(tmp_path / "store")]
+    )
     assert_same_rows(store.table.read(), [(*edit, "app"), (*REVIEWS[1], None)])
 
 
-@pytest.mark.parametrize(("job", "table", "options"), [("label-vertices", "labels", []), ("divide-networks", "communities", ["--wave-edges", "6"])])
+@pytest.mark.parametrize(
+    ("job", "table", "options"),
+    [("label-vertices", "labels", []), ("divide-networks", "communities", ["--wave-edges", "6"])],
+)
 def test_the_command_line_resumes_on_the_callers_state(spark, tmp_path, out, monkeypatch, job, table, options):
     command = [job, write_file(tmp_path / "edges.txt", [*BRIDGE, "8 9"]), str(tmp_path / "state"), str(out), *options]
     stop_at_commit(monkeypatch, table, version=1 if options else 3)

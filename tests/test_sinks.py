@@ -67,7 +67,9 @@ def test_compaction_spares_readers_the_shuffle(spark, tmp_path, rows):
 
 def test_a_ranked_report_has_one_header_in_any_number_of_parts(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    write_ranked_csv(spark.range(40).selectExpr("id AS city", "40 - id AS place", "0.5D AS stars"), "place", str(tmp_path / "r"))
+    write_ranked_csv(
+        spark.range(40).selectExpr("id AS city", "40 - id AS place", "0.5D AS stars"), "place", str(tmp_path / "r")
+    )
     assert len(list(tmp_path.glob("r/part-*"))) > 1
     assert read_report(tmp_path / "r").splitlines() == ["city,stars", *(f"{n},0.5" for n in range(39, -1, -1))]
 
