@@ -26,7 +26,7 @@ from basketweave.operators.graphs.components import Networks, connected_componen
 from basketweave.operators.graphs.loosening import harmless_cuts
 from basketweave.operators.graphs.model import Graph, keeping
 from basketweave.operators.graphs.roots import MAX_TASK_COST
-from basketweave.plans.joins import lookup_join, with_group_totals
+from basketweave.plans.joins import even, lookup_join, with_group_totals
 from basketweave.plans.limits import DIVISION_TASK_EDGES, TASK_EDGES
 from basketweave.plans.lineage import LoopState, scratch_path, stage
 from basketweave.plans.tasks import apply_per_task, task_count, type_of
@@ -37,6 +37,9 @@ UNCUT = "CAST(array() AS array<double>)"
 # Against one search from all its vertices, dividing a network takes about this much more time and memory.
 DIVISION_TIME, DIVISION_MEMORY = 10, 4
 
+# So many of the largest pieces per task are dealt out by size. The others are small enough for a hash to spread.
+DEALT_PER_TASK = 8
+
 
 def all_cuts(networks: Networks) -> DataFrame:
     """A row per link: ``network, n_edges, src, dst`` and the ``turn`` in which it is cut.
@@ -140,10 +143,24 @@ def _finish(networks: Networks, pieces: DataFrame) -> DataFrame:
         f"network {id_type}, n_edges bigint, src {id_type}, dst {id_type}, "
         "turn array<double>, n_new bigint, n_parted bigint, square_drop bigint"
     )
-    cuts = apply_per_task(pieces.selectExpr("*", f"pmod(hash(piece), {n_tasks}) AS task"), n_tasks, _divide, schema)
+    cuts = apply_per_task(deal_pieces(pieces, n_tasks), n_tasks, _divide, schema)
     return cuts.withColumn("square_drop", F.expr(f"CAST(square_drop AS {EXACT_INTEGER})"))
 
 
+def deal_pieces(edges: DataFrame, n_tasks: int) -> DataFrame:
+    """Add the ``task`` of each edge's ``piece``.
+
+    Dividing a piece takes about the cube of its size, so two large ones in one task would decide the
+    length of the job. The largest are therefore dealt out in order, back and forth over the tasks.
+    """
+    n_dealt = DEALT_PER_TASK * n_tasks
+    largest = edges.groupBy("piece").count().orderBy(F.desc("count"), "piece").limit(n_dealt)
+    seats = largest.selectExpr("piece", f"(row_number() OVER (ORDER BY count DESC, piece) - 1) % {2 * n_tasks} AS seat")
+    seated = lookup_join(edges, seats, ["piece"], "left", lookup_rows=n_dealt, hot=even(edges))
+    task = f"IF(seat IS NULL, pmod(hash(piece), {n_tasks}), least(seat, {2 * n_tasks - 1} - seat))"
+    return seated.withColumn("task", F.expr(task)).drop("seat")
+
+
 def _divide(block: pa.Table) -> pa.Table:
     """Cut all pieces of a block side by side until no edge is left."""
     ids, src, dst = number_ends(block)

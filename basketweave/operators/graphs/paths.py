@@ -107,10 +107,19 @@ class Search:
         return rows if self.deep is None else rows.union(self.deep.select(*rows.columns))
 
     def _hand_over(self) -> None:
-        """Give each root that is still under way a task and a copy of its network, where that fits."""
-        networks, limit = Networks.of(self.graph), TASK_EDGES.of(self.graph.edges)
+        """Give each root that is still under way a task and a copy of its network, where that fits.
+
+        A root that has walked more edges than a task holds cannot qualify, so the networks are only
+        sought if some root has not.
+        """
+        limit = TASK_EDGES.of(self.graph.edges)
+        may_fit = F.expr(f"max(dist) = {len(self.levels) - 1} AND count(parent) <= {limit} AS may_fit")
+        hopeful, n_hopeful = checkpoint_counted(union_all(self.levels).groupBy("root").agg(may_fit).where("may_fit"))
+        if not n_hopeful:
+            return
+        networks = Networks.of(self.graph)
         homes = networks.components.where(f"n_edges <= {limit}").selectExpr("id AS root", "component AS network")
-        roots, n_roots = checkpoint_counted(homes.join(self.levels[-1].select("root").distinct(), "root"))
+        roots, n_roots = checkpoint_counted(lookup_join(homes, hopeful, ["root"], "left_semi", lookup_rows=n_hopeful))
         copies = lookup_join(networks.links, roots, ["network"], lookup_rows=n_roots).selectExpr(
             "root", "src", "dst", "src = root AS src_is_root", "dst = root AS dst_is_root"
         )

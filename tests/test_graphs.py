@@ -9,6 +9,7 @@ from basketweave.operators.graphs.agglomerative import maximize_modularity
 from basketweave.operators.graphs.bridges import find_bridges
 from basketweave.operators.graphs.communities import score_communities
 from basketweave.operators.graphs.components import Networks, connected_components
+from basketweave.operators.graphs.cutting import deal_pieces
 from basketweave.operators.graphs.divisive import Division
 from basketweave.operators.graphs.model import Graph
 from basketweave.operators.graphs.paths import Search
@@ -181,3 +182,23 @@ def test_a_cut_that_splits_nothing_costs_three_jobs(spark):
         left, n_rounds = after, n_rounds + 1
     assert n_rounds > 2 and {cut[1:3] for cut in cuts} == {(b, a) for a, b in pairs} - left
     assert len(context.statusTracker().getJobIdsForGroup("harmless cuts")) <= 3 * (n_rounds + 3)
+
+
+def test_large_pieces_of_equal_hash_get_different_tasks(spark):
+    large = [piece for (piece,) in spark.range(100).where("pmod(hash(id), 4) = 0").take(4)]
+    sizes = {piece: 50 if piece in large else 1 for piece in range(100)}
+    edges = spark.createDataFrame([(piece,) for piece, n in sizes.items() for _ in range(n)], "piece bigint")
+    dealt = rows_of(deal_pieces(edges.coalesce(2), 4))
+    tasks = brute.grouped(dealt)
+    assert len(dealt) == sum(sizes.values())
+    assert all(len(own) == 1 and own <= {0, 1, 2, 3} for own in tasks.values())
+    assert set.union(*(tasks[piece] for piece in large)) == {0, 1, 2, 3}
+
+
+def test_a_search_that_has_outgrown_a_task_seeks_no_networks(spark, configure, monkeypatch):
+    configure({TASK_EDGES: 3})
+    monkeypatch.setattr("basketweave.operators.graphs.paths.Networks", None)
+    roots = spark.createDataFrame([(1,), (8,)], "id bigint")
+    search = Search.run(as_graph(spark, [*SQUARE, (3, 5), (8, 9)]), roots, hand_over_at=2)
+    distances = [(1, 1, 0), (1, 2, 1), (1, 4, 1), (1, 3, 2), (1, 5, 3), (8, 8, 0), (8, 9, 1)]
+    assert_same_rows(search.reached().drop("n_paths"), distances)
