@@ -53,7 +53,8 @@ class GrowingComponents(StreamJob):
 
     A vertex is stored once, with the ``label`` of the component that it first joined; the much smaller
     ``table`` maps each label to its present ``component``. A batch's new edges are read as links between
-    components. Only that small graph is solved, and only the buckets of its own ids are read.
+    components. Only that small graph is solved, and only the buckets of its own ids are read. A component
+    that keeps its name has one row rewritten, however many labels it has absorbed.
     """
 
     keys = ("label",)
@@ -86,8 +87,8 @@ class GrowingComponents(StreamJob):
         self.vertices.append(placed.where("is_new").selectExpr("id", "merged AS label"), batch_id)
         rows = placed.selectExpr("merged AS label", "merged", "CAST(is_new AS BIGINT) AS n_vertices", "n_links")
         if batch_id:
-            renamed = lookup_join(stored, names, ["component"], lookup_rows=added.max_vertices)
-            rows = rows.unionByName(renamed.drop("component"))
+            reached = lookup_join(stored, names, ["component"], lookup_rows=added.max_vertices)
+            rows = rows.unionByName(reached.where("component != merged OR label = merged").drop("component"))
         labels = rows.groupBy("label", F.expr("merged AS component"))
         super().commit(labels.agg(F.expr("sum(n_vertices) AS n_vertices"), F.expr("sum(n_links) AS n_links")), batch_id)
 

@@ -13,7 +13,7 @@ from basketweave.streaming.baskets import FrequentPairs, TillBaskets
 from basketweave.streaming.graphs import FriendDegrees, GrowingComponents
 from basketweave.streaming.job import replay
 from basketweave.streaming.reviews import CityStars, MonthlyReviews, ReviewIngest, ReviewSummary
-from tests.support import assert_same_rows, write_file
+from tests.support import assert_same_rows, rows_of, write_file
 
 REVIEW_SCHEMA = (
     "review_id string, user_id string, business_id string, stars double, review_date string, received_at timestamp_ntz"
@@ -120,6 +120,21 @@ def test_a_new_link_merges_components(spark, run_with_restart):
     assert_same_rows(run_with_restart(partial(GrowingComponents, spark), deliveries), [(1, 5, 4), (7, 1, 0), (8, 2, 1)])
 
 
+def test_a_component_that_keeps_its_name_has_one_row_rewritten(spark, tmp_path):
+    job = GrowingComponents(spark, str(tmp_path))
+    for batch_id, edges in enumerate([[(1, 2), (3, 4), (5, 6)], [(2, 3), (4, 5)], [(6, 7)]]):
+        job.commit(spark.createDataFrame(edges, "src bigint, dst bigint").coalesce(1), batch_id)
+    assert rows_of(job.table.changes(2).select("label")) == [(1,)]
+    assert rows_of(job.result()) == [(1, 7, 6)]
+
+
+def test_a_very_wide_till_line_does_not_stop_the_stream(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 2})
+    write_file(tmp_path / "landing" / "till.csv", ["header", "1/2/2020,1,,,,7" + ',"x"' * 50_000, "1/2/2020,1,,,,8"])
+    job = TillBaskets(spark, str(tmp_path / "job"), more_than=1)
+    assert_same_rows(job.catch_up(stream_lines(spark, str(tmp_path / "landing"))), [("1/2/20-1", 2, ["7", "8"])])
+
+
 def test_a_replay_has_several_batches_and_no_idle_state_partitions(spark, tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": 5000})
     job = MonthlyReviews(spark, str(tmp_path))
