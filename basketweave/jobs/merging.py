@@ -34,7 +34,8 @@ def with_outcomes(table: VersionedTable, changes: DataFrame) -> DataFrame:
 def _keyed_records(table: VersionedTable, feed_path: str, parse: Parser, strict: bool) -> DataFrame:
     """The feed's records that have the table's key. Other lines go to the next version's quarantine."""
     parsed = read_feed(table.spark, feed_path, lambda lines: require(parse(lines), *table.keys))
-    return accept(parsed, f"{posixpath.dirname(table.path)}/quarantine/version={table.version + 1}", strict)
+    quarantine_path = f"{posixpath.dirname(table.path)}/quarantine/version={table.version + 1}"
+    return accept(parsed, quarantine_path, strict, with_origin=True)
 
 
 class ReviewStore:

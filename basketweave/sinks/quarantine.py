@@ -36,6 +36,11 @@ def screen(parsed: DataFrame, quarantine_path: str, strict: bool = False) -> Dat
     return saved.drop("raw_line")
 
 
-def accept(parsed: DataFrame, quarantine_path: str, strict: bool = False) -> DataFrame:
-    """The valid rows of a feed, after ``screen`` has dealt with the others."""
-    return screen(parsed, quarantine_path, strict).where("is_valid").drop("is_valid")
+def accept(parsed: DataFrame, quarantine_path: str, strict: bool = False, *, with_origin: bool = False) -> DataFrame:
+    """The valid rows of a feed, after ``screen`` has dealt with the others.
+
+    A file's name can outweigh the row itself, so ``file_name`` and ``line_no`` are stored only ``with_origin``.
+    """
+    unwanted = () if with_origin else ("file_name", "line_no")
+    lean = parsed.withColumns({name: F.expr(f"IF(is_valid, NULL, {name})") for name in unwanted})
+    return screen(lean, quarantine_path, strict).where("is_valid").drop("is_valid", *unwanted)
