@@ -10,11 +10,13 @@ from basketweave.cli import main
 from basketweave.jobs import graphs as graph_jobs
 from basketweave.jobs import refreshing
 from basketweave.jobs.baskets import export_pairs, mine_visits
+from basketweave.jobs.loading import check_feeds
 from basketweave.jobs.merging import BusinessDirectory, ReviewStore
 from basketweave.jobs.reviews import store_by_year
 from basketweave.operators.baskets.model import Support
 from basketweave.operators.graphs.model import Graph
 from basketweave.sinks.versioned import VersionedTable
+from basketweave.streaming.reviews import ReviewIngest
 from tests import brute_force as brute
 from tests.support import assert_same_rows, read_report, rows_of, write_file
 
@@ -336,3 +338,35 @@ def test_a_loader_stores_its_table_and_its_quarantine(spark, tmp_path, out, feed
     (table,) = (folder for folder in out.iterdir() if folder.name != "quarantine")
     assert rows_of(spark.read.parquet(str(table)).select(*values)) == [tuple(values.values())]
     assert quarantined(spark, out / "quarantine") == [(len(lines) + 1, "unreadable")]
+
+
+def test_a_feed_check_counts_the_bad_lines_of_each_file(spark, tmp_path):
+    feeds = {
+        "review_lines": ['{"stars": 4}', '{"stars": 4', "[]"],
+        "business_lines": ["", "{}"],
+        "visit_lines": ["", "u,b" + ",x" * 50_000, "u,", ",b"],
+        "till_lines": ["header", '"1/2/2020",7,,,,9' + ",x" * 50_000, "1/2/2020,7,,,,9", "2020-01-02,7,,,,9"],
+        "edge_lines": ["1 2", "01 2 x"],
+    }
+    paths = {feed: write_file(tmp_path / f"{feed}.txt", lines) for feed, lines in feeds.items()}
+    counts = [(3, 2, 2), (2, 1, 1), (3, 2, 3), (3, 1, 4), (2, 0, None)]
+    assert_same_rows(check_feeds(spark, paths).drop("file_name"), [(feed, *n) for feed, n in zip(feeds, counts)])
+
+
+def test_the_command_line_creates_and_then_refreshes_an_itemset_store(spark, tmp_path):
+    for name, customer in (("first", "1"), ("second", "2")):
+        upload = spark.createDataFrame([("1/1/20", customer, item) for item in ("a", name)], PURCHASE_SCHEMA)
+        upload.coalesce(1).write.parquet(str(tmp_path / name))
+        main(["refresh-itemsets", "2", str(tmp_path / name), str(tmp_path / "store")])
+    store = refreshing.ItemsetStore(spark, str(tmp_path / "store"), Support(2))
+    assert rows_of(store.itemsets.read()) == [(("a",), 1, 2)]
+
+
+def test_the_command_line_ingests_each_landed_file_once(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 2})
+    for review in REVIEWS[:2]:
+        write_file(tmp_path / "landing" / f"{review[0]}.json", review_lines([review]))
+        main(["ingest-reviews", str(tmp_path / "landing"), str(tmp_path / "store")])
+    table = ReviewIngest(spark, str(tmp_path / "store")).table
+    assert_same_rows(table.read().select("review_id", "user_id", "business_id", "stars", "review_date"), REVIEWS[:2])
+    assert rows_of(table.changes(1).select("review_id")) == [("r2",)]
