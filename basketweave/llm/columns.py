@@ -7,8 +7,6 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.plans.limits import BROADCAST_ROWS
-
 
 def unused_name(df: DataFrame) -> str:
     """A name for a working column that ``df`` does not have."""
@@ -27,16 +25,3 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 def document_key() -> Column:
     """A short key that is never null and is equal for rows of the same ``doc_id`` and ``text``."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
-def look_up(df: DataFrame, key: Column, table: DataFrame, max_rows: int) -> tuple[DataFrame, str]:
-    """Add the row of ``table`` whose unique ``key`` column matches, as a struct or null; also return its name.
-
-    ``max_rows`` bounds the table, counting each array element as a row. Within the broadcast limit,
-    ``df`` is not shuffled.
-    """
-    name = unused_name(df)
-    side = table.select(F.struct("*").alias(name))
-    if max_rows <= BROADCAST_ROWS.of(df):
-        side = F.broadcast(side)
-    return df.join(side, key == F.col(name)["key"], "left"), name

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.arrays import distinct, merge_intervals, owners, ranges, runs, stable_order
-from basketweave.llm.columns import document_key, look_up, unused_name, with_fields
+from basketweave.llm.columns import document_key, unused_name, with_fields
+from basketweave.llm.lookup import look_up
 from basketweave.llm.text import BLOCK_BYTES, INTERVALS, Texts, Words, by_blocks, interval_array, list_array
 from basketweave.plans.joins import union_all
 from basketweave.plans.limits import Limit
@@ -90,19 +91,19 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part).toArrow()
         return by_blocks(partial(_search_shard, _Items.of(rows, window)), schema, "text", block_bytes=shard_bytes)
 
-    found = unused_name(docs)
-    searched = docs.withColumn(found, matches(0))
     if n_parts == 1:
-        return searched, found
+        found = unused_name(docs)
+        return docs.withColumn(found, matches(0)), found
     further = union_all(
         checkpoint(docs.select(document_key().alias("key"), matches(part).alias("part")).where("size(part.hits) > 0"))
         for part in range(1, n_parts)
     )
     listed = further.groupBy("key").agg(F.collect_set("part").alias("parts"))
     n_elements = "sum(size(flatten(parts.hits)) + size(flatten(parts.item_ids)))"
-    joined, more = look_up(searched, document_key(), *checkpoint_measured(listed, n_elements))
+    joined, more = look_up(docs, document_key(), *checkpoint_measured(listed, n_elements))
+    found = unused_name(joined)
     parts = F.array_append(F.coalesce(F.col(more)["parts"], F.array()), F.col(found))
-    return joined.withColumn(found, _unite(parts)).drop(more), found
+    return joined.withColumn(found, matches(0)).withColumn(found, _unite(parts)).drop(more), found
 
 
 def _unite(parts: Column) -> Column:

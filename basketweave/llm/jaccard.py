@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.arrays import owners, ranges, repeats, runs, stable_order
-from basketweave.llm.columns import document_key, look_up
+from basketweave.llm.columns import document_key
+from basketweave.llm.lookup import look_up
 from basketweave.llm.signatures import PartEnum, Shingles
 from basketweave.llm.text import by_blocks
 from basketweave.operators.graphs.components import connected_components
@@ -67,7 +68,8 @@ class NearDuplicates:
             _cells(scheme.rare_signatures(docs, n_shingles), originals, n_rows), "max(n_blocks)"
         )
 
-        wanted, found = look_up(docs, F.col("doc_id"), members.selectExpr("doc_id AS key").distinct(), n_members)
+        candidates = members.selectExpr("struct(doc_id) AS key").distinct()
+        wanted, found = look_up(docs, F.struct("doc_id"), candidates, n_members)
         wanted = wanted.where(F.col(found).isNotNull()).selectExpr("CAST(doc_id AS BIGINT)", "text")
         texts, _ = checkpoint_fitted(wanted.distinct())
         links, n_links = checkpoint_fitted(_verify(scheme, texts, _first_tiles(members), 2 * n_members))

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.llm.columns import document_key, look_up
+from basketweave.llm.columns import document_key
+from basketweave.llm.lookup import look_up
 from basketweave.plans.joins import HotKeys, lookup_join
 from basketweave.plans.lineage import checkpoint_fitted, checkpoint_measured
 

@@ -14,7 +14,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.llm.columns import look_up, unused_name
+from basketweave.llm.columns import unused_name
+from basketweave.llm.lookup import look_up
 from basketweave.plans.joins import HotKeys, even, lookup_join, union_all
 from basketweave.plans.lineage import LoopState, checkpoint_fitted, fitted, stage
 from basketweave.plans.ordering import with_position, with_running_sums
@@ -73,7 +74,7 @@ def assign_shards(
     filled = _fill(placed.where("shard IS NULL").drop("shard"), loads, large=total / max(n_nodes, 1))
     slots = _number_slots(placed.where("shard IS NOT NULL").unionByName(filled), n_shards)
 
-    joined, found = look_up(docs, F.col(own)["key"], slots, n_nodes)
+    joined, found = look_up(docs, F.col(own)["key"], slots, n_nodes, one_to_one=True)
     return joined.withColumns({name: F.col(found)[name] for name in ("shard", "slot")}).drop(own, found)
 
 

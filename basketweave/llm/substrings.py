@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from basketweave.llm.arrays import merge_intervals, mix, owners, ranges, repeats, scale
 from basketweave.llm.buckets import Buckets, Records, concatenate, count_buckets
-from basketweave.llm.columns import look_up, with_fields
+from basketweave.llm.columns import with_fields
+from basketweave.llm.lookup import look_up
 from basketweave.llm.text import INTERVALS, Texts, Words, binary_array, by_blocks, interval_array, rolling_hashes
 from basketweave.plans.lineage import checkpoint_measured
 
@@ -37,11 +38,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError(f"window must be positive, not {window}")
-    listed = _repeated_windows(docs, window).groupBy(F.col("doc_id").alias("key"))
+    listed = _repeated_windows(docs, window).groupBy(F.struct("doc_id").alias("key"))
     stretches, n_stretches = checkpoint_measured(
         listed.agg(F.expr("sort_array(collect_list(struct(start, end))) AS stretches")), "sum(size(stretches))"
     )
-    marked, found = look_up(docs, F.col("doc_id"), stretches, n_stretches)
+    marked, found = look_up(docs, F.struct("doc_id"), stretches, n_stretches)
     cut = by_blocks(partial(_cut, window=window), CUT_SCHEMA, "text", F.col(found)["stretches"])
     return with_fields(marked, cut).drop(found)
 
