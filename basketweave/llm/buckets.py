@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.arrays import runs, stable_order
@@ -56,10 +56,11 @@ class Buckets:
         cls,
         docs: DataFrame,
         n_buckets: int,
-        emit: Callable[[pa.Array, np.ndarray], Records],
+        emit: Callable[..., Records],
         combine: Callable[[Records], Records],
+        further: Sequence[Column] = (),
     ) -> Buckets:
-        """The records that ``emit`` makes of each block of texts and their ascending, non-null ids.
+        """The records that ``emit`` makes of each block: texts, their ascending non-null ids, ``further`` numbers.
 
         ``combine`` thins out a hot key before every shuffle, so that no bucket grows with it.
         """
@@ -67,11 +68,12 @@ class Buckets:
 
         def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for texts, ids in blocks(batch.columns):
-                    yield from _pack(combine(emit(texts, ids.to_numpy())), stride).to_batches()
+                for texts, *numbers in blocks(batch.columns):
+                    records = emit(texts, *(column.to_numpy() for column in numbers))
+                    yield from _pack(combine(records), stride).to_batches()
 
         send_single_blocks(docs.sparkSession)
-        identified = docs.select("text", F.col("doc_id").cast("bigint")).where("doc_id IS NOT NULL")
+        identified = docs.select("text", F.col("doc_id").cast("bigint"), *further).where("doc_id IS NOT NULL")
         # Sorted, so that a retried task forms the same blocks and sends every record the same way.
         packed = identified.sortWithinPartitions("doc_id", "text").mapInArrow(portable(scatter), PACKED_SCHEMA)
         return cls(packed, n_buckets)._relay(combine, later)

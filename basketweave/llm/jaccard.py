@@ -21,6 +21,7 @@ from basketweave.llm.columns import document_key
 from basketweave.llm.lookup import look_up
 from basketweave.llm.signatures import PartEnum, Shingles
 from basketweave.llm.text import by_blocks
+from basketweave.llm.versions import Versions
 from basketweave.operators.graphs.components import connected_components
 from basketweave.plans.joins import HotKeys, even, lookup_join, with_group_totals
 from basketweave.plans.limits import Limit
@@ -50,8 +51,8 @@ class NearDuplicates:
         """Link documents whose sets of ``width``-word shingles have a similarity of ``threshold`` or more.
 
         Words are split at ASCII white space, with A to Z in lower case. A text of fewer words is one shingle.
-        One without words is linked with nothing, and so is a row without an id. A ``doc_id`` must stand for one
-        text; if it has several, they may be grouped together or miss a link. The threshold is taken as an
+        One without words is linked with nothing, and so is a row without an id. Different texts of one ``doc_id``
+        are separate documents, whose groups can therefore have the same name. The threshold is taken as an
         exact decimal of up to six places.
         """
         scheme = PartEnum(width, Fraction(f"{threshold:.6f}"))
@@ -59,19 +60,18 @@ class NearDuplicates:
             raise ValueError(f"width must be positive and threshold in (0, 1], not {width} and {threshold}")
         described = by_blocks(partial(_describe, scheme), "n_shingles bigint, digest array<bigint>", "text")
         measured = docs.select(document_key(), F.octet_length("text"), described).toDF("key", "n_bytes", "set")
-        rows, n_rows, n_shingles = checkpoint_fitted(
-            measured.selectExpr("CAST(key.doc_id AS BIGINT) AS doc_id", "key", "n_bytes", "set.*"), "sum(n_shingles)"
-        )
-        rows, _ = checkpoint_fitted(_with_originals(rows, n_rows))
+        rows, n_rows, n_shingles = checkpoint_fitted(measured.select("key", "n_bytes", "set.*"), "sum(n_shingles)")
+        versions = Versions.of(rows)
+        numbered = _under_text_ids(versions, docs.select("doc_id", "text"), document_key())
+        rows, _ = checkpoint_fitted(_with_originals(_under_text_ids(versions, rows, F.col("key")), n_rows))
         originals = rows.where("original = doc_id").select("doc_id", "n_bytes")
         members, n_members, most_blocks = checkpoint_fitted(
-            _cells(scheme.rare_signatures(docs, n_shingles), originals, n_rows), "max(n_blocks)"
+            _cells(scheme.rare_signatures(numbered, n_shingles), originals, n_rows), "max(n_blocks)"
         )
 
         candidates = members.selectExpr("struct(doc_id) AS key").distinct()
-        wanted, found = look_up(docs, F.struct("doc_id"), candidates, n_members)
-        wanted = wanted.where(F.col(found).isNotNull()).selectExpr("CAST(doc_id AS BIGINT)", "text")
-        texts, _ = checkpoint_fitted(wanted.distinct())
+        wanted, found = look_up(numbered, F.struct("doc_id"), candidates, n_members)
+        texts, _ = checkpoint_fitted(wanted.where(F.col(found).isNotNull()).drop(found).distinct())
         links, n_links = checkpoint_fitted(_verify(scheme, texts, _first_tiles(members), 2 * n_members))
         if most_blocks > 1:
             tiles = _remaining_tiles(members.where("n_blocks > 1"), connected_components(links, n_links), n_members)
@@ -81,16 +81,19 @@ class NearDuplicates:
         components = connected_components(links, n_links).selectExpr("id AS original", "component")
         hot = HotKeys(rows, ["original"], n_rows)
         labelled = lookup_join(rows, components, ["original"], "left", lookup_rows=2 * n_links, hot=hot)
-        return cls(docs, labelled.withColumn("component_id", F.coalesce("component", "original")), links.distinct())
+        named = labelled.withColumn("component_id", F.coalesce("component", "original"))
+        if versions.n_shared:
+            return cls(docs, *_under_given_ids(named, links))
+        return cls(docs, named.withColumn("is_first", F.expr("doc_id = component_id")), links.distinct())
 
     def groups(self) -> DataFrame:
         """``doc_id, n_shingles, component_id`` for every row; a group is named by its smallest id."""
-        return self.rows.select("doc_id", "n_shingles", "component_id")
+        return self.rows.selectExpr("CAST(key.doc_id AS BIGINT) AS doc_id", "n_shingles", "component_id")
 
     def deduplicated(self) -> DataFrame:
-        """One row of each group, that of smallest id, and all rows without an id."""
+        """One row of each group, that of smallest id and then of smallest text hash, and all rows without an id."""
         verdicts = self.rows.where("doc_id IS NOT NULL").groupBy("key").agg(
-            F.expr("any(doc_id = component_id) AS stays"), F.expr("count(*) AS n_rows")
+            F.expr("any(is_first) AS stays"), F.expr("count(*) AS n_rows")
         )
         exceptions, n_exceptions, n_repeated = checkpoint_fitted(
             verdicts.where("NOT stays OR n_rows > 1"), "sum(int(stays))"
@@ -98,7 +101,7 @@ class NearDuplicates:
         judged, found = look_up(self.docs, document_key(), exceptions, n_exceptions)
         kept = judged.where(F.col(found).isNull())
         if n_repeated:
-            kept = kept.union(judged.where(F.col(found)["stays"]).dropDuplicates(["doc_id"]))
+            kept = kept.union(judged.where(F.col(found)["stays"]).dropDuplicates([found]))
         return kept.drop(found)
 
 
@@ -109,6 +112,25 @@ def _describe(scheme: PartEnum, texts: pa.Array) -> dict:
     return {"n_shingles": shingles.sizes, "digest": pa.ListArray.from_arrays(offsets, halves)}
 
 
+def _under_text_ids(versions: Versions, df: DataFrame, key: Column) -> DataFrame:
+    """``df`` with a ``doc_id`` that stands for one text only."""
+    numbered, text_id = versions.with_text_ids(df, key)
+    return numbered.withColumn("doc_id", F.col(text_id)).drop(text_id)
+
+
+def _under_given_ids(rows: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with ``is_first`` and their group's smallest given id, and the links between given ids."""
+    rows, n_rows = checkpoint_fitted(rows)
+    firsts = rows.groupBy("component_id").agg(F.min("key").alias("first"))
+    led = lookup_join(rows, firsts, ["component_id"], "left", lookup_rows=n_rows)
+    renumbered = rows.where("doc_id != key.doc_id").selectExpr("doc_id", "key.doc_id AS given").distinct()
+    for end in ("src", "dst"):
+        links = lookup_join(links, renumbered.toDF(end, "given"), [end], "left", lookup_rows=n_rows)
+        links = links.withColumn(end, F.coalesce("given", end)).select("src", "dst", "similarity")
+    names = {"component_id": F.col("first.doc_id").cast("bigint"), "is_first": F.expr("key = first")}
+    return led.withColumns(names), links.distinct()
+
+
 def _with_originals(rows: DataFrame, n_rows: int) -> DataFrame:
     """Replace ``digest`` by ``original``, the smallest id that has the same non-empty set."""
     copied = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))

@@ -7,15 +7,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.arrays import merge_intervals, mix, owners, ranges, repeats, scale
 from basketweave.llm.buckets import Buckets, Records, concatenate, count_buckets
-from basketweave.llm.columns import with_fields
+from basketweave.llm.columns import document_key, with_fields
 from basketweave.llm.lookup import look_up
 from basketweave.llm.text import INTERVALS, Texts, Words, binary_array, by_blocks, interval_array, rolling_hashes
-from basketweave.plans.lineage import checkpoint_measured
+from basketweave.llm.versions import Versions
+from basketweave.plans.lineage import checkpoint_fitted, checkpoint_measured
 
 # Two arbitrary odd bases. One hash is compared and the other picks the bucket, so the bits that two
 # windows must share grow with the corpus, and about one window in 10^13 is matched falsely at any size.
@@ -32,65 +33,69 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     (before the cut), ``n_removed`` and ``removed``, the maximal intervals of removed words, counted
     from 0 with the end excluded. The rest of a text keeps its spacing, and a null text stays null.
 
-    Repeats within a document stay unless an earlier document has them. Rows of one ``doc_id`` are one
-    document: they take nothing from each other and get each other's cuts. A row without an id
-    neither loses nor causes anything.
+    Repeats within a document stay unless an earlier document has them. Rows of one ``doc_id`` take nothing
+    from each other, and each is judged by its own text. A row without an id neither loses nor causes anything.
     """
     if window < 1:
         raise ValueError(f"window must be positive, not {window}")
-    listed = _repeated_windows(docs, window).groupBy(F.struct("doc_id").alias("key"))
+    sized = docs.select(document_key().alias("key"), F.octet_length("text").alias("n_bytes"))
+    rows, _, n_bytes = checkpoint_fitted(sized, "sum(n_bytes)")
+    docs, text_id = Versions.of(rows).with_text_ids(docs, document_key())
+    listed = _repeated_windows(docs, F.col(text_id), n_bytes, window).groupBy(F.expr("struct(text_id AS doc_id) key"))
     stretches, n_stretches = checkpoint_measured(
         listed.agg(F.expr("sort_array(collect_list(struct(start, end))) AS stretches")), "sum(size(stretches))"
     )
-    marked, found = look_up(docs, F.struct("doc_id"), stretches, n_stretches)
+    marked, found = look_up(docs, F.struct(F.col(text_id).alias("doc_id")), stretches, n_stretches)
     cut = by_blocks(partial(_cut, window=window), CUT_SCHEMA, "text", F.col(found)["stretches"])
-    return with_fields(marked, cut).drop(found)
+    return with_fields(marked, cut).drop(found, text_id)
 
 
-def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, start, end``: stretches of words at each of which starts a window that an earlier document has.
+def _repeated_windows(docs: DataFrame, text_id: Column, n_bytes: int, window: int) -> DataFrame:
+    """``text_id, start, end``: stretches of words at each of which starts a window that an earlier document has.
 
-    The records are ``bucket, hash, doc_id, start, n_repeated``. An open window has ``n_repeated`` 0 and
-    goes to the bucket of its hash. A stretch of windows found repeated goes to that of its document.
+    The records are ``bucket, hash, doc_id, version, start, n_repeated``, where ``doc_id ^ version`` is the
+    text's id, so that nearly all versions are 0. An open window has ``n_repeated`` 0 and goes to the
+    bucket of its hash. A stretch of windows found repeated goes to that of its text.
     """
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = count_buckets(docs, n_bytes / USUAL_WORD_BYTES)
+    n_buckets, version = count_buckets(docs, n_bytes / USUAL_WORD_BYTES), text_id.bitwiseXOR(F.expr("bigint(doc_id)"))
     emit = partial(_open_windows, window=window, n_buckets=n_buckets)
-    by_hash = Buckets.of(docs, n_buckets, emit, lambda records: concatenate(*_settle(records, n_buckets)))
-    by_document = by_hash.regroup(lambda records: _settle(records, n_buckets)[1])
-    return by_document.reduce(_join_stretches, "doc_id bigint, start bigint, end bigint")
+    by_hash = Buckets.of(docs, n_buckets, emit, lambda records: concatenate(*_settle(records, n_buckets)), [version])
+    by_text = by_hash.regroup(lambda records: _settle(records, n_buckets)[1])
+    return by_text.reduce(_join_stretches, "text_id bigint, start bigint, end bigint")
 
 
-def _open_windows(texts: pa.Array, ids: np.ndarray, window: int, n_buckets: int) -> Records:
+def _open_windows(texts: pa.Array, ids: np.ndarray, versions: np.ndarray, window: int, n_buckets: int) -> Records:
     words = Texts.of(texts).words()
     hashes, (text, first) = words.hashes(), words.windows(window)
     bucket = scale(rolling_hashes(hashes, first, first + window, BUCKET_BASE), n_buckets)
-    match = rolling_hashes(hashes, first, first + window, MATCH_BASE)
-    return bucket, match.view(np.int64), ids[text], first - words.bounds[text], np.zeros(len(first), np.int64)
+    match = rolling_hashes(hashes, first, first + window, MATCH_BASE).view(np.int64)
+    return bucket, match, ids[text], versions[text], first - words.bounds[text], np.zeros(len(first), np.int64)
 
 
 def _settle(records: Records, n_buckets: int) -> tuple[Records, Records]:
-    """Split records into the earliest window of each hash, which stays open, and the repeated stretches.
+    """Split records into each hash's first window in every text of its smallest id, and the repeated stretches.
 
-    Further windows of the hash in that earliest document share its fate, which ``_cut`` restores.
+    The former stay open. Further windows of the hash in such a text share their fate, which ``_cut`` restores.
     """
-    bucket, match, doc_id, start, n_repeated = records
+    bucket, match, doc_id, version, start, n_repeated = records
     stays_open, is_repeated = n_repeated == 0, n_repeated > 0
-    places, counts = repeats((match + bucket).view(np.uint64)[stays_open], doc_id[stays_open], start[stays_open])
+    hashes = (match + bucket).view(np.uint64)
+    places, counts = repeats(*(column[stays_open] for column in (hashes, doc_id, version, start)))
     places = np.flatnonzero(stays_open)[places]
     earliest = np.repeat(places[np.cumsum(counts) - counts], counts)
-    stays_open[places] = places == earliest
     is_repeated[places] = doc_id[places] > doc_id[earliest]
+    opens_text = (places == earliest) | (version[places] != np.roll(version[places], 1))
+    stays_open[places] = opens_text & ~is_repeated[places]
 
-    first = start[is_repeated]
-    owner, first, end = merge_intervals(doc_id[is_repeated], first, first + np.maximum(n_repeated[is_repeated], 1))
-    repeated = scale(mix(owner), n_buckets), np.zeros_like(owner), owner, first, end - first
+    owner, first = doc_id[is_repeated] ^ version[is_repeated], start[is_repeated]
+    owner, first, end = merge_intervals(owner, first, first + np.maximum(n_repeated[is_repeated], 1))
+    repeated = scale(mix(owner), n_buckets), np.zeros_like(owner), owner, np.zeros_like(owner), first, end - first
     return [column[stays_open] for column in records], repeated
 
 
 def _join_stretches(records: Records) -> pa.Table:
-    _, _, doc_id, start, n_repeated = records
-    return pa.table(list(merge_intervals(doc_id, start, start + n_repeated)), ["doc_id", "start", "end"])
+    _, _, text_id, _, start, n_repeated = records
+    return pa.table(list(merge_intervals(text_id, start, start + n_repeated)), ["text_id", "start", "end"])
 
 
 def _cut(texts: pa.Array, stretches: pa.Array, window: int) -> dict:

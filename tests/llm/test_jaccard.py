@@ -21,6 +21,7 @@ from tests.llm.corpora import (
     split,
     with_clashing_columns,
 )
+from tests.support import assert_same_rows
 
 
 def shingle_set(text, width):
@@ -97,6 +98,20 @@ def test_groups_equal_brute_force(spark, configure, limits):
     assert sorted((row.doc_id for row in kept), key=str) == sorted({*group.values(), None}, key=str)
 
 
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_ROWS: 1}], ids=["broadcast", "sifted"])
+def test_different_texts_of_one_id_are_separate_documents(spark, configure, limits):
+    configure(limits)
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(prose(rng, n)) for n in (24, 34, 44, 54))
+    rows = [(1, a), (5, f"{a} x"), (5, b), (5, b), (5, c), (5, c), (8, f"{b} x"), (9, d), (9, f"{d} x"), (None, a)]
+    found = NearDuplicates.find(frame(spark, rows, "doc_id int, text string"))
+    groups = [1, 1, 5, 5, 5, 5, 5, 9, 9, None]
+    assert_same_rows(found.groups(), [(i, len(split(text)) - 4, group) for (i, text), group in zip(rows, groups)])
+    assert sorted(sorted(link[:2]) for link in found.links.collect()) == [[1, 5], [5, 8], [9, 9]]
+    kept = [(i, text.removesuffix(" x")) for i, text in found.deduplicated().collect()]
+    assert_same_rows(kept, [(1, a), (5, b), (5, c), (9, d), (None, a)])
+
+
 def test_an_empty_table_stays_empty(spark):
     found = NearDuplicates.find(frame(spark, []))
     assert found.groups().collect() == found.deduplicated().collect() == []

@@ -25,13 +25,16 @@ def windows(text):
     return [tuple(words[i : i + WINDOW]) for i in range(len(words) - WINDOW + 1)]
 
 
-@pytest.mark.parametrize("settings", [{}, {BUCKET_FAN_OUT: 3, BROADCAST_ROWS: 0}], ids=["direct", "hops"])
+@pytest.mark.parametrize(
+    "settings", [{}, {BROADCAST_ROWS: 40}, {BUCKET_FAN_OUT: 3, BROADCAST_ROWS: 0}], ids=["direct", "sifted", "hops"]
+)
 def test_removal_equals_brute_force(spark, configure, settings):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 20, **settings})
     rng = random.Random(1)
     texts = [" ".join(prose(rng, rng.randrange(40), 5)) for _ in range(150)] + ODD_TEXTS * 2 + ["a b c d e f"] * 70
     rows = list(zip(rng.sample(range(-(2**61), 2**61), len(texts)), texts))
     rows += [*rows[:3], (None, texts[0]), (None, "a b c d e f")]
+    rows += [(doc_id, f"new start {text}") for doc_id, text in rows[:60]]
     rng.shuffle(rows)
     earliest = {}
     for doc_id, text in sorted(row for row in rows if None not in row):
@@ -56,7 +59,8 @@ def test_the_rest_of_a_text_keeps_its_spacing(spark):
 
 
 def test_a_block_sends_a_hot_window_only_once():
-    still_open, repeated = _settle(_open_windows(pa.array(["spam " * 100] * 500), np.arange(500), WINDOW, 7), 7)
+    records = _open_windows(pa.array(["spam " * 100] * 500), np.arange(500), np.zeros(500, np.int64), WINDOW, 7)
+    still_open, repeated = _settle(records, 7)
     assert (len(still_open[0]), len(repeated[0])) == (1, 499)
 
 
