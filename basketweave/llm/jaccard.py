@@ -6,20 +6,20 @@ pairs: the holders of a signature are sent to a common cell, where a task measur
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.llm.arrays import owners, ranges, repeats, runs, stable_order
 from basketweave.llm.columns import document_key
+from basketweave.llm.comparison import Batches, all_links, count_links, spanning_links
 from basketweave.llm.lookup import look_up
-from basketweave.llm.signatures import PartEnum, Shingles
+from basketweave.llm.signatures import PartEnum
 from basketweave.llm.text import by_blocks
 from basketweave.llm.versions import Versions
 from basketweave.operators.graphs.components import connected_components
@@ -34,17 +34,43 @@ CELL_BYTES = Limit("similarityCellBytes", 2 << 20)
 # Added to the size of every text, which also bounds the number of texts in a block.
 TEXT_OVERHEAD = 500
 
+TILE_OF_BLOCKS = "xxhash64(cell, least(own, other), greatest(own, other))"
+LINK_SCHEMA = "src bigint, dst bigint, similarity double"
+
+
+@dataclass(frozen=True)
+class Candidates:
+    """The ``members`` of all cells, and their ``texts`` by ``doc_id``."""
+
+    scheme: PartEnum
+    members: DataFrame
+    texts: DataFrame
+
+    def compare(
+        self, step: Callable[[PartEnum, Batches], Batches], schema: str, tiles: DataFrame, n_places: int, *order: Column
+    ) -> DataFrame:
+        """Fill the at most ``n_places`` rows of ``tiles`` with their texts and apply ``step``, tile by tile."""
+        filled = lookup_join(self.texts, tiles, ["doc_id"], lookup_rows=n_places, hot=even(self.texts))
+        ordered = filled.repartition("tile").sortWithinPartitions("tile", *order, "doc_id")
+        return ordered.mapInArrow(portable(partial(step, self.scheme)), schema)
+
+    def span(self, tiles: DataFrame, n_places: int) -> tuple[DataFrame, int]:
+        """Links that span what is connected within each tile, and their number."""
+        return checkpoint_fitted(self.compare(spanning_links, LINK_SCHEMA, tiles, n_places, F.desc("is_settled")))
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
     """The groups of ``docs`` that chains of similar documents connect.
 
-    ``links`` has ``src, dst, similarity``: enough similar pairs of different sets to span every group.
+    The groups rest on a few links each, so a mass of near copies costs in proportion to its size. ``pairs``
+    and ``link_counts`` give the whole join, for which such a mass must be compared in full, in tiles.
     """
 
     docs: DataFrame
     rows: DataFrame
-    links: DataFrame
+    candidates: Candidates
+    spanning: DataFrame
 
     @classmethod
     def find(cls, docs: DataFrame, width: int = 5, threshold: float = 0.8) -> NearDuplicates:
@@ -69,13 +95,14 @@ class NearDuplicates:
             _cells(scheme.rare_signatures(numbered, n_shingles), originals, n_rows), "max(n_blocks)"
         )
 
-        candidates = members.selectExpr("struct(doc_id) AS key").distinct()
-        wanted, found = look_up(numbered, F.struct("doc_id"), candidates, n_members)
+        member_ids = members.selectExpr("struct(doc_id) AS key").distinct()
+        wanted, found = look_up(numbered, F.struct("doc_id"), member_ids, n_members)
         texts, _ = checkpoint_fitted(wanted.where(F.col(found).isNotNull()).drop(found).distinct())
-        links, n_links = checkpoint_fitted(_verify(scheme, texts, _first_tiles(members), 2 * n_members))
+        candidates = Candidates(scheme, members, texts)
+        links, n_links = candidates.span(_first_tiles(members), 2 * n_members)
         if most_blocks > 1:
             tiles = _remaining_tiles(members.where("n_blocks > 1"), connected_components(links, n_links), n_members)
-            more, n_more = checkpoint_fitted(_verify(scheme, texts, *checkpoint_fitted(tiles)))
+            more, n_more = candidates.span(*checkpoint_fitted(tiles))
             links, n_links = links.unionByName(more), n_links + n_more
 
         components = connected_components(links, n_links).selectExpr("id AS original", "component")
@@ -83,12 +110,37 @@ class NearDuplicates:
         labelled = lookup_join(rows, components, ["original"], "left", lookup_rows=2 * n_links, hot=hot)
         named = labelled.withColumn("component_id", F.coalesce("component", "original"))
         if versions.n_shared:
-            return cls(docs, *_under_given_ids(named, links))
-        return cls(docs, named.withColumn("is_first", F.expr("doc_id = component_id")), links.distinct())
+            return cls(docs, _named_by_given_ids(*checkpoint_fitted(named)), candidates, links)
+        return cls(docs, named.withColumn("is_first", F.expr("doc_id = component_id")), candidates, links)
+
+    @property
+    def links(self) -> DataFrame:
+        """``src, dst, similarity``: enough similar pairs of different sets to span every group."""
+        return self._with_given_ids(self.spanning, "src", "dst").distinct()
 
     def groups(self) -> DataFrame:
         """``doc_id, n_shingles, component_id`` for every row; a group is named by its smallest id."""
-        return self.rows.selectExpr("CAST(key.doc_id AS BIGINT) AS doc_id", "n_shingles", "component_id")
+        return self.rows.select(_given_id(), "n_shingles", "component_id")
+
+    def originals(self) -> DataFrame:
+        """``doc_id, original`` for every row: the document that stands for its set in ``pairs`` and ``links``."""
+        return self._with_given_ids(self.rows.select(_given_id(), "original"), "original")
+
+    def pairs(self) -> DataFrame:
+        """``src, dst, similarity``, once for every two ``originals`` that are similar."""
+        tiles = checkpoint_fitted(_all_tiles(self.candidates.members))
+        return self._with_given_ids(self.candidates.compare(all_links, LINK_SCHEMA, *tiles), "src", "dst")
+
+    def link_counts(self) -> DataFrame:
+        """As ``groups``, with ``n_links``: the number of other rows that are similar. No pair leaves its task."""
+        linkable = self.rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        sets, n_sets = checkpoint_fitted(linkable.groupBy("original").count().toDF("doc_id", "n_copies"))
+        tiles = _all_tiles(self.candidates.members)
+        weighed = checkpoint_fitted(lookup_join(tiles, sets, ["doc_id"], lookup_rows=n_sets, hot=even(tiles)))
+        similar = self.candidates.compare(count_links, "doc_id bigint, n_similar bigint", *weighed)
+        totals = similar.union(sets.selectExpr("doc_id", "n_copies - 1")).groupBy("doc_id").sum("n_similar")
+        counted = lookup_join(self.rows, totals.toDF("original", "n_links"), ["original"], "left", lookup_rows=n_sets)
+        return counted.select(_given_id(), "n_shingles", "component_id", F.expr("coalesce(n_links, 0) AS n_links"))
 
     def deduplicated(self) -> DataFrame:
         """One row of each group, that of smallest id and then of smallest text hash, and all rows without an id."""
@@ -104,6 +156,19 @@ class NearDuplicates:
             kept = kept.union(judged.where(F.col(found)["stays"]).dropDuplicates([found]))
         return kept.drop(found)
 
+    def _with_given_ids(self, df: DataFrame, *columns: str) -> DataFrame:
+        """``df`` with the ids of texts in these ``columns`` turned back into those of their documents."""
+        renumbered = self.rows.where("doc_id != key.doc_id").select(F.col("doc_id").alias("text_id"), _given_id())
+        given, n_given = checkpoint_fitted(renumbered.distinct())
+        for name in columns if n_given else ():
+            joined = lookup_join(df, given.toDF(name, "given"), [name], "left", lookup_rows=n_given)
+            df = joined.withColumn(name, F.coalesce("given", name)).select(*df.columns)
+        return df
+
+
+def _given_id() -> Column:
+    return F.col("key.doc_id").cast("bigint").alias("doc_id")
+
 
 def _describe(scheme: PartEnum, texts: pa.Array) -> dict:
     shingles = scheme.shingles(texts)
@@ -118,17 +183,11 @@ def _under_text_ids(versions: Versions, df: DataFrame, key: Column) -> DataFrame
     return numbered.withColumn("doc_id", F.col(text_id)).drop(text_id)
 
 
-def _under_given_ids(rows: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows with ``is_first`` and their group's smallest given id, and the links between given ids."""
-    rows, n_rows = checkpoint_fitted(rows)
+def _named_by_given_ids(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows with ``is_first``, and with their group's smallest given id as ``component_id``."""
     firsts = rows.groupBy("component_id").agg(F.min("key").alias("first"))
     led = lookup_join(rows, firsts, ["component_id"], "left", lookup_rows=n_rows)
-    renumbered = rows.where("doc_id != key.doc_id").selectExpr("doc_id", "key.doc_id AS given").distinct()
-    for end in ("src", "dst"):
-        links = lookup_join(links, renumbered.toDF(end, "given"), [end], "left", lookup_rows=n_rows)
-        links = links.withColumn(end, F.coalesce("given", end)).select("src", "dst", "similarity")
-    names = {"component_id": F.col("first.doc_id").cast("bigint"), "is_first": F.expr("key = first")}
-    return led.withColumns(names), links.distinct()
+    return led.withColumns({"component_id": F.col("first.doc_id").cast("bigint"), "is_first": F.expr("key = first")})
 
 
 def _with_originals(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -200,58 +259,11 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, n_members: int)
     return blocked.selectExpr("doc_id", "xxhash64(cell, least(own, other), greatest(own, other)) AS tile", "is_settled")
 
 
-def _verify(scheme: PartEnum, texts: DataFrame, tiles: DataFrame, max_places: int) -> DataFrame:
-    filled = lookup_join(texts, tiles, ["doc_id"], lookup_rows=max_places, hot=even(texts)).repartition("tile")
-    ordered = filled.sortWithinPartitions("tile", F.desc("is_settled"), "doc_id")
-    return ordered.mapInArrow(portable(partial(_verify_tiles, scheme)), "src bigint, dst bigint, similarity double")
-
-
-def _verify_tiles(scheme: PartEnum, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tile in _whole_tiles(batches):
-        ids = tile["doc_id"].to_numpy()
-        for text, others, similarity in _spanning_links(scheme.shingles(tile["text"]), scheme.threshold):
-            src, dst = np.minimum(ids[text], ids[others]), np.maximum(ids[text], ids[others])
-            yield pa.record_batch({"src": src, "dst": dst, "similarity": similarity})
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        for start, length in zip(*runs(batch["tile"].to_numpy())):
-            if held and held[0]["tile"][0] != batch["tile"][start]:
-                yield pa.concat_batches(held)
-                held = []
-            held.append(batch.slice(start, length))
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _spanning_links(shingles: Shingles, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Similar pairs that connect all that can be connected among these sets, as a set, its partners and similarities.
-
-    Sets are stored as marks of where they depart from the majority, which are few for near copies. A set
-    that is connected with the first need not be compared with the rest, since the rest is compared with it.
-    """
-    sizes, n = shingles.sizes, len(shingles.sizes)
-    places, n_holders = repeats(shingles.hashes)
-    holder, is_usual = shingles.text[places], 2 * n_holders > n
-    lacks = np.ones((is_usual.sum(), n), bool)
-    lacks[owners(n_holders[is_usual]), holder[np.repeat(is_usual, n_holders)]] = False
-    marked = np.append(holder[np.repeat(~is_usual, n_holders)], np.nonzero(lacks)[1])
-    n_marked = np.append(n_holders[~is_usual], n - n_holders[is_usual])
-    first_marked, n_lacking = np.cumsum(n_marked) - n_marked, lacks.sum(axis=0)
-    marks_of = np.split(owners(n_marked)[stable_order(marked)], np.cumsum(np.bincount(marked, minlength=n))[:-1])
-
-    group = np.arange(n)
-    for text, marks in enumerate(marks_of):
-        if text and group[text] == group[0]:
-            continue
-        alike = np.bincount(marked[ranges(first_marked[marks], n_marked[marks])], minlength=n)
-        common = len(lacks) - n_lacking[text] - n_lacking + alike
-        union = sizes[text] + sizes - common
-        is_similar = common * threshold.denominator >= union * threshold.numerator
-        partners = np.flatnonzero(is_similar & (group != group[text]))
-        if len(partners):
-            joined, first = np.unique(group[partners], return_index=True)
-            group[np.isin(group, joined)] = group[text]
-            yield text, partners[first], (common[partners] / union[partners])[first]
+def _all_tiles(members: DataFrame) -> DataFrame:
+    """``doc_id, tile, own, other, earlier_cells``: a tile for every two blocks of a cell, and for each block alone."""
+    earlier = "PARTITION BY doc_id ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    blocked = members.selectExpr(
+        "*", f"collect_list(cell) OVER ({earlier}) AS earlier_cells", "pmod(xxhash64(doc_id), n_blocks) AS own"
+    )
+    copied = blocked.withColumn("other", F.expr("explode(sequence(0L, n_blocks - 1))"))
+    return copied.selectExpr("doc_id", f"{TILE_OF_BLOCKS} AS tile", "own", "other", "earlier_cells")

@@ -68,6 +68,26 @@ def test_a_passage_that_all_texts_share_makes_no_candidates():
     )
 
 
+@pytest.mark.parametrize("limits", [{}, {CELL_BYTES: 8_000, BROADCAST_ROWS: 0}], ids=["small", "tiled"])
+def test_the_whole_join_has_every_link_once(spark, configure, limits):
+    configure(limits)
+    rng = random.Random(10)
+    chain = prose(rng, 200)
+    texts = families(rng, [50, 30, *[3] * 10]) + [" ".join(chain[i : i + 60]) for i in range(0, 140, 2)] + ODD_TEXTS * 2
+    given = dict(zip(rng.sample(range(10**6), len(texts)), texts))
+    sets = {doc_id: shingle_set(text, 3) for doc_id, text in given.items()}
+    original = {a: min(b for b in sets if b == a or sets[a] and sets[a] == sets[b]) for a in sets}
+    pairs = similar_pairs(sets, Fraction("0.8"))
+    between_sets = {tuple(sorted((original[a], original[b]))) for a, b in pairs if sets[a] != sets[b]}
+
+    found = NearDuplicates.find(frame(spark, [*given.items(), (None, texts[0])]), width=3, threshold=0.8)
+    assert found.candidates.members.groupBy("doc_id").count().where("count > 1").count() > 5
+    assert_same_rows(found.originals(), [*original.items(), (None, None)])
+    assert_same_rows(found.pairs(), [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in between_sets])
+    n_links = [(doc_id, sum(doc_id in pair for pair in pairs)) for doc_id in [*given, None]]
+    assert_same_rows(found.link_counts().select("doc_id", "n_links"), n_links)
+
+
 @pytest.mark.parametrize(
     "limits",
     [{}, {CELL_BYTES: 4_000, COMMON_HOLDERS: 4, BUCKET_FAN_OUT: 3, BROADCAST_ROWS: 0, PARTITION_ROWS: 50}],
@@ -115,3 +135,4 @@ def test_different_texts_of_one_id_are_separate_documents(spark, configure, limi
 def test_an_empty_table_stays_empty(spark):
     found = NearDuplicates.find(frame(spark, []))
     assert found.groups().collect() == found.deduplicated().collect() == []
+    assert found.pairs().collect() == found.link_counts().collect() == []
