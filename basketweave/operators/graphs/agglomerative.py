@@ -15,7 +15,7 @@ from basketweave.operators.graphs.components import connected_components
 from basketweave.operators.graphs.model import Graph, keeping
 from basketweave.operators.graphs.propagation import propagate_labels
 from basketweave.plans.joins import HotKeys, lookup_join, with_group_totals
-from basketweave.plans.lineage import checkpoint, checkpoint_measured, stage
+from basketweave.plans.lineage import LoopState, checkpoint, checkpoint_measured, stage
 
 VOLUME = "DECIMAL(18, 0)"
 
@@ -39,7 +39,8 @@ def maximize_modularity(graph: Graph, sweeps: int = 2, tolerance: float = 0.001)
 
 def _move_vertices(graph: Graph, partition: DataFrame, sweeps: int) -> DataFrame:
     """Move alternating halves of the vertices to their best community; neighbours moving together would swap."""
-    state = stage(partition.join(graph.degrees(), "id"))
+    moving = LoopState()
+    state = moving.stage(partition.join(graph.degrees(), "id"))
     for sweep in range(sweeps):
         volumes = state.groupBy("community").agg(F.expr(f"CAST(sum(degree) AS {VOLUME}) AS volume"))
         sent = graph.send(state.drop("degree")).where(f"id != neighbor AND pmod(hash(neighbor), 2) = {sweep % 2}")
@@ -55,7 +56,7 @@ def _move_vertices(graph: Graph, partition: DataFrame, sweeps: int) -> DataFrame
         options = lookup_join(options, homes, ["id"], lookup_rows=graph.max_vertices, hot=graph.hubs)
         gain = f"{2 * graph.n_links}BD * n_links - degree * (volume - IF(community = home, degree, 0))"
         choice = F.expr(f"min(struct(-({gain}), community != home, community)).community AS community")
-        state = stage(options.groupBy("id", "degree").agg(choice))
+        state = moving.stage(options.groupBy("id", "degree").agg(choice))
     return state.select("id", "community")
 
 
@@ -64,7 +65,8 @@ def _merge_communities(graph: Graph, partition: DataFrame, tolerance: float) ->
 
     Returns the partition and its modularity.
     """
-    links = stage(count_edges_between(graph, graph.links, partition).toDF("a", "b", "n_edges"))
+    merging = LoopState()
+    links = merging.stage(count_edges_between(graph, graph.links, partition).toDF("a", "b", "n_edges"))
     m, bound, all_moves = graph.n_links, graph.max_vertices, []
     while True:
         wishes, bound, total_gain, inner_ends, squares = checkpoint_measured(
@@ -77,7 +79,7 @@ def _merge_communities(graph: Graph, partition: DataFrame, tolerance: float) ->
         for end in "ab":
             links = _relabel(links, end, moves, bound)
         pairs = links.groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
-        links = stage(pairs.agg(F.expr("sum(n_edges) AS n_edges")))
+        links = merging.stage(pairs.agg(F.expr("sum(n_edges) AS n_edges")))
     modularity = (2 * m * inner_ends - int(squares)) / (4 * m * m) if m else None
     return _apply_moves(partition, all_moves), modularity
 
@@ -86,9 +88,9 @@ def _apply_moves(partition: DataFrame, all_moves: list[tuple[DataFrame, int]]) -
     """Chain the moves, smallest tables first, so that the vertices are joined only once."""
     if not all_moves:
         return partition
-    chained, bound = all_moves[-1]
+    (chained, bound), chaining = all_moves[-1], LoopState()
     for moves, bound in reversed(all_moves[:-1]):
-        chained = stage(_relabel(moves, "leader", chained, bound).unionByName(chained))
+        chained = chaining.stage(_relabel(moves, "leader", chained, bound).unionByName(chained))
     return checkpoint(_relabel(partition, "community", chained, bound))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.graphs.model import Graph
 from basketweave.plans.joins import lookup_join
-from basketweave.plans.lineage import stage
+from basketweave.plans.lineage import LoopState
 
 # 2^11 registers: about 1 KB per vertex and a standard error of 2.3%.
 REACH_SKETCH_BITS = 11
@@ -26,8 +26,9 @@ def estimate_reach(graph: Graph, max_hops: int = 3) -> DataFrame:
             f" hll_sketch_agg(xxhash64(neighbor), {REACH_SKETCH_BITS})) AS sketch"
         ),
     )
+    hops = LoopState()
     for _ in range(1, max_hops):
-        balls = stage(balls)
+        balls = hops.stage(balls)
         sent = lookup_join(graph.arcs, balls.drop("counts"), ["id"], hot=graph.hubs)
         merged = (
             balls.union(sent.selectExpr("neighbor", "NULL", "sketch"))
