@@ -65,15 +65,27 @@ class Baskets:
         self._hot_baskets = HotKeys(rows, ["basket"], max_rows)
 
     @classmethod
-    def of(cls, pairs: DataFrame, basket: str, item: str, scope: Column | None = None, more_than: int = 0) -> Baskets:
+    def of(
+        cls,
+        pairs: DataFrame,
+        basket: str,
+        item: str,
+        scope: Column | None = None,
+        more_than: int = 0,
+        *,
+        scope_of_key: Column | None = None,
+    ) -> Baskets:
         """Group ``pairs``, leaving out those with a null on either side.
 
         Only baskets of ``more_than`` pairs are kept, counted before repeats are removed. A
-        ``scope`` must never be null; wrap a nullable column in a struct.
+        ``scope`` must never be null; wrap a nullable column in a struct. One that follows from
+        the column ``basket`` alone can be given as ``scope_of_key``, and is not computed for repeats.
         """
         scope = F.lit(0) if scope is None else scope
         named = pairs.select(scope.alias("scope"), F.expr(f"`{basket}` AS basket"), F.expr(f"`{item}` AS item"))
         counted = named.where("basket IS NOT NULL AND item IS NOT NULL").groupBy("scope", "basket", "item").count()
+        if scope_of_key is not None:
+            counted = counted.withColumn("scope", scope_of_key)
         if not more_than:
             return cls(*checkpoint_counted(counted.drop("count")))
         every = cls(*checkpoint_counted(counted))

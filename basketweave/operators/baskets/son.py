@@ -48,7 +48,7 @@ class TwoPassSearch:
         """Deal the baskets of ``more_than`` pairs into ``n_chunks`` by the hash of their text key."""
         if not 0 < slack <= 1:
             raise ValueError(f"slack must be above 0 and at most 1, not {slack}")
-        baskets = Baskets.of(pairs, basket, item, string_bucket(basket, n_chunks), more_than)
+        baskets = Baskets.of(pairs, basket, item, more_than=more_than, scope_of_key=string_bucket("basket", n_chunks))
         min_support = baskets.threshold(support)
         return cls(baskets, min_support, math.ceil(Fraction(str(slack)) * min_support / n_chunks))
 
