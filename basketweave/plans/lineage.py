@@ -8,6 +8,7 @@ import posixpath
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 from typing import Any
 from urllib.parse import urlparse
 
@@ -54,9 +55,13 @@ def checkpoint_measured(df: DataFrame, *aggregates: str) -> tuple[Any, ...]:
 
     An aggregate over no rows is 0.
     """
+    return _measured(checkpoint, df, aggregates)
+
+
+def _measured(save: Callable[[DataFrame], DataFrame], df: DataFrame, aggregates: Sequence[str]) -> tuple[Any, ...]:
     observation = Observation()
     measures = [F.expr(f"{aggregate} AS m{i}") for i, aggregate in enumerate(aggregates)]
-    saved = checkpoint(df.observe(observation, *measures))
+    saved = save(df.observe(observation, *measures))
     measured = observation.get
     return (saved, *(measured[f"m{i}"] or 0 for i in range(len(aggregates))))
 
@@ -86,6 +91,11 @@ def stage(df: DataFrame) -> DataFrame:
     return _written(df, scratch_path(df.sparkSession, "stage"))
 
 
+def stage_measured(df: DataFrame, *aggregates: str) -> tuple[Any, ...]:
+    """Like ``checkpoint_measured``, with ``stage`` in place of the checkpoint."""
+    return _measured(stage, df, aggregates)
+
+
 class LoopState:
     """Stages the state of a loop round after round, deleting its own previous table each time."""
 
@@ -101,6 +111,10 @@ class LoopState:
             storage.delete(location, True)
         return staged
 
+    def stage_measured(self, df: DataFrame, *aggregates: str) -> tuple[Any, ...]:
+        """Stage ``df``; return it, followed by the SQL ``aggregates`` measured in the same pass."""
+        return _measured(self.stage, df, aggregates)
+
 
 def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)

@@ -12,14 +12,24 @@ from basketweave.plans.lineage import checkpoint_measured, fitted
 
 Order = Sequence[Column | str]
 
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit before the shuffle too, so a huge group costs ``k`` rows per task.
+    A huge group costs the task that ranks it ``k`` rows per partition. For a small ``k``, Spark itself
+    applies the limit before the shuffle. Otherwise the rows are first ranked within the partition that
+    they come from.
     """
-    numbered = df.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(f"`{rank}` <= {k:d}")
+
+    def first(rows: DataFrame, *within: str) -> DataFrame:
+        numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group, *within).orderBy(*order)))
+        return numbered.where(f"`{rank}` <= {k:d}")
+
+    if k > int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        df = first(df.withColumn("_origin", F.spark_partition_id()), "_origin").drop("_origin")
+    return first(df)
 
 
 def with_position(df: DataFrame, order: Order, name: str) -> DataFrame:
