@@ -22,9 +22,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def is_held_out() -> Column:
-    """Whether ``doc_id`` is in the fifth that no model learns from; a row without an id is not."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0, F.lit(False))
+def is_held_out(n_folds: int = N_FOLDS) -> Column:
+    """Whether ``doc_id`` is in the one of ``n_folds`` that a model does not learn from; a row without an id is not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == 0, F.lit(False))
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
