@@ -78,6 +78,24 @@ class Buckets:
         packed = identified.sortWithinPartitions("doc_id", "text").mapInArrow(portable(scatter), PACKED_SCHEMA)
         return cls(packed, n_buckets)._relay(combine, later)
 
+    @classmethod
+    def of_batches(
+        cls,
+        rows: DataFrame,
+        n_buckets: int,
+        emit: Callable[[pa.RecordBatch], Iterator[Records]],
+        combine: Callable[[Records], Records],
+    ) -> Buckets:
+        """The records that ``emit`` makes of each batch of stored ``rows``; ``combine`` thins them out between hops."""
+        stride, *later = _strides(rows, n_buckets)
+
+        def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for records in emit(batch):
+                    yield from _pack(records, stride).to_batches()
+
+        return cls(rows.mapInArrow(portable(scatter), PACKED_SCHEMA), n_buckets)._relay(combine, later)
+
     def regroup(self, step: Callable[[Records], Records]) -> Buckets:
         """The records that ``step`` makes of each bucket."""
         first, *later = _strides(self.packed, self.n_buckets)
