@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketweave.llm.alignment import Aligner, LinkCounts
+from basketweave.llm.collocations import Phrases
 from basketweave.llm.contamination import find_contamination
 from basketweave.llm.jaccard import NearDuplicates
+from basketweave.llm.likelihood import MarkovLanguageModel
 from basketweave.llm.personal_data import FORMATS, PersonalData
 from basketweave.llm.quality import QualityModel, with_statistics
 from basketweave.llm.recipe import N_SHARDS, fit_languages, is_held_out, plan_mix, read_corpus_table
@@ -104,3 +107,26 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes of each document, beside its source's size and target."""
     return plan_mix(read_corpus_table(spark, data_dir, "documents")).allotments().drop("source")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under word counts and under a hidden Markov model of nine tenths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), is_held_out(10)
+    model = MarkovLanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under the two default tokenizers align, and how usual its links are in the corpus."""
+    summaries = Aligner.load().summarize(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digested = summaries.withColumn("groups_sha256", F.expr("IF(n_groups > 0, sha2(groups, 256), '')"))
+    counted = LinkCounts.of(digested.drop("text", "groups")).annotated()
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations among the phrases of 2 to 5 words that occur at least 100 times."""
+    return Phrases.find(read_corpus_table(spark, data_dir, "documents"), min_count=100, max_words=5).strongest(2_000)

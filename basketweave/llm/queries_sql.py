@@ -87,3 +87,35 @@ WITH vectors AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), starts AS (
+    SELECT lang, unnest(list_transform(range(1, len(words) + 1), lambda i: words[i:i + 4])) AS ahead FROM pieces
+), frequent AS (
+    SELECT lang, ahead[:size] AS words, count(*) AS f
+    FROM starts JOIN range(1, 6) AS sizes(size) ON size <= len(ahead) GROUP BY ALL HAVING f >= 100
+), nested AS (
+    SELECT lang, words[low:high] AS words, max(f) AS longer
+    FROM frequent JOIN range(1, 6) AS lows(low) ON low <= len(words) JOIN range(1, 6) AS highs(high)
+        ON high BETWEEN low AND len(words) AND high - low + 1 < len(words)
+    GROUP BY ALL
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k
+    FROM frequent LEFT JOIN nested USING (lang, words) WHERE coalesce(longer, 0) < f
+), scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, head.f AS l, rest.f AS r, n,
+           CAST(1000 * CAST(a AS HUGEINT) * n // (CAST(head.f AS HUGEINT) * rest.f) AS BIGINT) AS score
+    FROM cuts JOIN (SELECT lang, count(*) AS n FROM starts GROUP BY lang) USING (lang)
+    JOIN frequent AS head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN frequent AS rest ON rest.lang = cuts.lang AND rest.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
