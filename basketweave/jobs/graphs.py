@@ -40,16 +40,16 @@ def find_label_communities(spark: SparkSession, edge_path: str, output_path: str
 def score_edges(spark: SparkSession, edge_path: str, output_path: str, strict: bool = False) -> DataFrame:
     """Write the edges of an integer edge list from the highest exact betweenness to the lowest."""
     graph = _read_graph(spark, edge_path, output_path, numeric_ids=True, strict=strict)
-    return _write_betweenness(Networks.of(graph), output_path)
+    return _write_betweenness(edge_betweenness(Networks.of(graph)), output_path)
 
 
 def find_divisive_communities(
     spark: SparkSession, edge_path: str, betweenness_path: str, community_path: str, strict: bool = False
 ) -> DataFrame:
     """Write an integer edge list's betweenness, and its Girvan-Newman communities of highest modularity."""
-    networks = Networks.of(_read_graph(spark, edge_path, community_path, numeric_ids=True, strict=strict))
-    _write_betweenness(networks, betweenness_path)
-    communities = number_communities(list_members(Division.of(networks).best_partition(), "modularity"))
+    division = Division.of(Networks.of(_read_graph(spark, edge_path, community_path, numeric_ids=True, strict=strict)))
+    _write_betweenness(division.betweenness(), betweenness_path)
+    communities = number_communities(list_members(division.best_partition(), "modularity"))
     write_lines(community_lines(communities, ","), f"{community_path}/communities")
     return communities
 
@@ -70,8 +70,8 @@ def divide_networks(
     divide_with_resume(graph, state_path, wave_edges).write.parquet(f"{output_path}/vertices", mode="overwrite")
 
 
-def _write_betweenness(networks: Networks, output_path: str) -> DataFrame:
-    ranked = rank_edges(edge_betweenness(networks))
+def _write_betweenness(scores: DataFrame, output_path: str) -> DataFrame:
+    ranked = rank_edges(scores)
     write_lines(betweenness_lines(ranked), f"{output_path}/betweenness")
     return ranked
 

@@ -12,11 +12,11 @@ from basketweave.operators.graphs.arrays import sweeps_from_marks
 from basketweave.operators.graphs.components import Networks
 from basketweave.operators.graphs.model import with_text_ids
 from basketweave.operators.graphs.paths import Search
-from basketweave.operators.graphs.roots import Roots, partial_sums
+from basketweave.operators.graphs.roots import Roots, partial_sums, sliced
 from basketweave.plans.joins import lookup_join
 from basketweave.plans.lineage import checkpoint_counted, checkpoint_measured
 from basketweave.plans.ordering import with_position
-from basketweave.plans.tasks import type_of
+from basketweave.plans.tasks import apply_per_task, type_of
 
 # The share of a network's estimates that may miss the tolerance, and the digits that estimates keep.
 LOOSE_SHARE = 0.005
@@ -51,6 +51,23 @@ def edge_betweenness(networks: Networks) -> DataFrame:
     return sums.groupBy("src", "dst").agg(F.expr("sum(credit) / 2 AS betweenness"))
 
 
+def scores_by_slice(networks: Networks) -> tuple[DataFrame, int]:
+    """``network, src, dst, score``: the parts that add up to each link's betweenness, and a bound on their number.
+
+    The networks must fit in a task.
+    """
+
+    def of_slice(block: pa.Table) -> pa.Table:
+        credit = np.zeros(len(block))
+        for sweep in sweeps_from_marks(block)[1]:
+            np.add.at(credit, *sweep.accumulate()[:2])
+        return pa.table({name: block[name] for name in ("network", "src", "dst")} | {"score": credit / 2})
+
+    (slices, n_tasks), id_type = sliced(networks, Roots()), type_of(networks.links, "src")
+    schema = f"network {id_type}, src {id_type}, dst {id_type}, score double"
+    return apply_per_task(slices, n_tasks, of_slice, schema), n_tasks
+
+
 def estimate_betweenness(networks: Networks, n_roots: int = 64, tolerance: float | None = 0.03) -> DataFrame:
     """``src, dst, betweenness`` estimated from about ``n_roots`` roots per network, the same in every run.
 

@@ -8,116 +8,167 @@ A piece whose top scores so far were b1 ... bt is cut only once the global maxim
 lowest of them, then to the lowest after that, and so on. Its turn is that list of suffix minima,
 negated so that ascending array order is the order of events. Cuts with equal turns happen together.
 
-A piece travels as all original edges between its vertices, each with ``is_alive``, the original
-degrees of its ends, and the turn in which the piece arose as its ``history``.
+The whole state of a division is one table with a row per link:
+
+- ``network, n_edges, src, dst, src_degree, dst_degree`` describe the uncut graph, and so does
+  ``betweenness``, which the first cut fills in.
+- ``piece, n_vertices, n_live`` describe the piece that holds both ends. Once a cut has parted the ends,
+  they are null, 0 and 0.
+- A link that ``is_alive`` no more has the ``turn`` of its cut, and perhaps that cut's effect. At least one
+  live link of every piece has the turn of the piece's latest cut.
+
+The driver sees five totals of that table per cut, however many pieces there are.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.functions.numbers import EXACT_INTEGER, SIGNIFICANT_DIGITS, TIE_NUDGE, significant
-from basketweave.operators.graphs.arrays import number_ends, smallest_connected, sweeps
-from basketweave.operators.graphs.betweenness import edge_betweenness
+from basketweave.functions.numbers import EXACT_INTEGER, significant
+from basketweave.operators.graphs.betweenness import edge_betweenness, scores_by_slice
 from basketweave.operators.graphs.components import Networks, connected_components
-from basketweave.operators.graphs.loosening import harmless_cuts
-from basketweave.operators.graphs.model import Graph, keeping
+from basketweave.operators.graphs.model import keeping
+from basketweave.operators.graphs.pieces import CUT_COLUMNS, cut_once, divide
 from basketweave.operators.graphs.roots import MAX_TASK_COST
-from basketweave.plans.joins import even, lookup_join, with_group_totals
+from basketweave.plans.joins import even, lookup_join, union_all, with_group_totals
 from basketweave.plans.limits import DIVISION_TASK_EDGES, TASK_EDGES
-from basketweave.plans.lineage import LoopState, scratch_path, stage
-from basketweave.plans.tasks import apply_per_task, task_count, type_of
+from basketweave.plans.lineage import LoopState, stage
+from basketweave.plans.tasks import portable, task_count
 
 # The turn that comes before all cuts.
 UNCUT = "CAST(array() AS array<double>)"
 
+EFFECTS = ("n_new", "n_parted", "square_drop")
+
 # Against one search from all its vertices, dividing a network takes about this much more time and memory.
 DIVISION_TIME, DIVISION_MEMORY = 10, 4
 
 # So many of the largest pieces per task are dealt out by size. The others are small enough for a hash to spread.
 DEALT_PER_TASK = 8
 
+# Gives the rows of some pieces after one cut of each, from their live links as networks and from all their rows.
+Cut = Callable[[Networks, DataFrame], DataFrame]
+
 
 def all_cuts(networks: Networks) -> DataFrame:
-    """A row per link: ``network, n_edges, src, dst`` and the ``turn`` in which it is cut.
+    """A row per link: ``network, n_edges, src, dst``, its uncut ``betweenness`` and the ``turn`` in which it is cut.
 
     One link of each cut also carries the cut's effect: the pieces added (``n_new``), the original
     edges whose ends were separated (``n_parted``), and the fall in the sum of the pieces' squared
     degree sums (``square_drop``).
 
-    Large networks get one distributed rescoring per cut, and are relabelled only when a cut splits
-    them, until their pieces are small. Small pieces are divided to the end inside tasks.
+    A piece passes through up to three plans as its live links dwindle. While they fit in no task, it
+    is scored and split by joins. Then several tasks share the scoring of each cut. Once it is small,
+    one task divides it to the end.
     """
-    limit = DIVISION_TASK_EDGES.of(networks.links)
-    whole = networks.links.selectExpr(
-        "network", "n_edges", "src", "dst", "network AS piece", "true AS is_alive", f"{UNCUT} AS history"
+    memory_limit = TASK_EDGES.of(networks.links)
+    limit = min(DIVISION_TASK_EDGES.of(networks.links), memory_limit)
+    uncut = networks.links.selectExpr(
+        "*",
+        "network AS piece",
+        "n_edges AS n_live",
+        "true AS is_alive",
+        "CAST(NULL AS DOUBLE) AS betweenness",
+        f"{UNCUT} AS turn",
+        "0L AS n_new",
+        "0L AS n_parted",
+        f"CAST(0 AS {EXACT_INTEGER}) AS square_drop",
     )
     # A task sees all edges of a whole network, so it can count the degrees itself.
-    small = whole.where(f"n_edges <= {limit}").selectExpr("*", "0L AS src_degree", "0L AS dst_degree")
+    small = uncut.where(f"n_live <= {limit}").selectExpr("*", "0L AS src_degree", "0L AS dst_degree")
     if networks.largest <= limit:
-        return _finish(networks, small)
-    early_cuts, split_off = _cut_down(networks.graph, whole.where(f"n_edges > {limit}"), limit)
-    return _finish(networks, small.unionByName(split_off)).unionByName(early_cuts)
-
-
-def _cut_down(graph: Graph, whole: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Cut all pieces of more than ``limit`` edges side by side; return the cuts and the small pieces left."""
-    spark = whole.sparkSession
-    cuts_path, small_path = scratch_path(spark, "cuts"), scratch_path(spark, "pieces")
-    large = stage(graph.with_ends(whole, graph.degrees()))
-    networks = Networks.of(graph, large.select("src", "dst"))
-    scoring, parting, labelling, sizing = (LoopState() for _ in range(4))
-    while networks.n_links:
-        if harmless := harmless_cuts(networks):
-            large, networks = _record_harmless(harmless, large, networks, cuts_path)
-        scores = edge_betweenness(networks).select("src", "dst", significant("betweenness").alias("score"))
-        scored = scoring.stage(large.join(scores, ["src", "dst"], "left"))
-        marked = with_group_totals(scored, "piece", "max(score) AS top", n_groups=networks.n_links).selectExpr(
-            "*", "score <=> top AS is_cut", "array_append(filter(history, earlier -> earlier >= -top), -top) AS turn"
-        )
-        parts = connected_components(keeping(marked, "is_alive AND NOT is_cut"))
-        after = labelling.stage(graph.with_ends(marked, parting.stage(parts)))
-        _effects(after).write.parquet(cuts_path, mode="append")
+        return _finish(networks, small, limit)
 
-        inner = after.where("src_component = dst_component").withColumns(
-            {"piece": F.col("src_component"), "is_alive": F.expr("is_alive AND NOT is_cut"), "history": F.col("turn")}
-        )
-        sized = sizing.stage(with_group_totals(inner, "piece", "count(*) AS n_inner", n_groups=networks.n_links))
-        sized.where(f"n_inner <= {limit}").select(*large.columns).write.parquet(small_path, mode="append")
-        large = sized.where(f"n_inner > {limit}").select(*large.columns)
-        networks = networks.with_links(
-            sized.where(f"n_inner > {limit} AND is_alive").selectExpr(
-                "piece AS network", "src_n_vertices AS n_vertices", "src_n_edges AS n_edges", "src", "dst"
-            )
-        )
-    return spark.read.parquet(cuts_path), spark.read.parquet(small_path)
+    rows = networks.graph.with_ends(uncut.where(f"n_live > {limit}"), networks.graph.degrees())
+    if networks.largest > memory_limit:
+        by_joins = partial(_cut_by_joins, scoring=LoopState(), parting=LoopState(), labelling=LoopState())
+        rows = _cut_down(networks, rows, memory_limit, by_joins)
+    rows = _cut_down(networks, rows, limit, _cut_in_slices)
+    late_cuts = _finish(networks, small.unionByName(rows.where("n_live > 0")), limit)
+    return late_cuts.unionByName(rows.where("NOT is_alive").select(*CUT_COLUMNS))
 
 
-def _record_harmless(cuts: list[tuple], large: DataFrame, pieces: Networks, path: str) -> tuple[DataFrame, Networks]:
-    """Append cuts without effect to the table at ``path``; return ``large`` and its live ``pieces`` after them."""
-    spark, id_type = large.sparkSession, type_of(large, "src")
-    edges = spark.createDataFrame([cut[1:] for cut in cuts], f"src {id_type}, dst {id_type}, since array<double>")
-    latest = spark.createDataFrame({cut[0]: cut[-1] for cut in cuts}.items(), f"piece {id_type}, since array<double>")
-    turn = "concat(filter(history, earlier -> earlier >= since[0]), since)"
+def _cut_down(networks: Networks, rows: DataFrame, limit: int, cut: Cut) -> DataFrame:
+    """All ``rows`` after the pieces of more than ``limit`` live links have been cut, side by side, to that size.
 
-    marked = lookup_join(large, edges, ["src", "dst"], "left", lookup_rows=len(cuts))
-    no_effect = ("0L AS n_new", "0L AS n_parted", f"CAST(0 AS {EXACT_INTEGER}) AS square_drop")
-    rows = marked.where("since IS NOT NULL").selectExpr(
-        "network", "n_edges", "src", "dst", f"{turn} AS turn", *no_effect
+    The other rows are carried along until they are the majority, and then set aside.
+    """
+    is_large, state, set_aside = f"(n_live > {limit})", LoopState(), []
+    while True:
+        rows, n_rows, n_large, n_links, search_cost, largest = state.stage_measured(
+            rows,
+            "count(*)",
+            f"sum(IF({is_large}, 1, 0))",
+            f"sum(IF({is_large} AND is_alive, 1, 0))",
+            f"sum(IF({is_large} AND is_alive AND n_live <= {TASK_EDGES.of(rows)}, n_vertices, 0D))",
+            "max(n_live)",
+        )
+        if not n_large:
+            return union_all([rows, *set_aside])
+        large, idle = rows.where(is_large), rows.where(f"NOT {is_large}")
+        links = large.where("is_alive").selectExpr("piece AS network", "n_vertices", "n_live AS n_edges", "src", "dst")
+        rows = cut(replace(networks, links=links, n_links=n_links, largest=largest, search_cost=search_cost), large)
+        if 2 * n_large < n_rows:
+            set_aside.append(stage(idle))
+        elif n_large < n_rows:
+            rows = rows.unionByName(idle)
+
+
+def _cut_in_slices(pieces: Networks, rows: DataFrame) -> DataFrame:
+    """Search from slices of each piece's vertices in several tasks, add up the scores, and cut it in one."""
+    link = ["piece", "src", "dst"]
+    shares, max_slices = scores_by_slice(pieces)
+    shares = shares.toDF(*link, "score")
+    if max_slices * pieces.largest > TASK_EDGES.of(rows):
+        # So many shares would hold up the task that cuts the piece, so they are summed all over the cluster first.
+        shares = shares.groupBy(*link).agg(F.expr("sum(score) AS score"))
+    state = rows.select(*link, F.struct(*(name for name in rows.columns if name not in link)).alias("state"))
+    n_tasks = task_count(rows, DIVISION_MEMORY * pieces.n_links / TASK_EDGES.of(rows))
+    scored = (
+        state.unionByName(shares, allowMissingColumns=True)
+        .repartition(n_tasks, "piece")
+        .groupBy(*link)
+        .agg(F.expr("any_value(state, true) AS state"), F.expr("sum(score) AS score"))
+        .select(*link, "state.*", "score")
+        .sortWithinPartitions("piece", F.desc("is_alive"), "src", "dst")
     )
-    rows.write.parquet(path, mode="append")
-
-    loosened = marked.withColumn("is_alive", F.expr("is_alive AND since IS NULL")).drop("since")
-    aged = lookup_join(loosened, latest, ["piece"], "left", lookup_rows=len(cuts))
-    links = lookup_join(pieces.links, edges, ["src", "dst"], "left_anti", lookup_rows=len(cuts))
-    return aged.withColumn("history", F.expr(f"coalesce({turn}, history)")).drop("since"), pieces.with_links(links)
+    return scored.mapInArrow(portable(cut_once), scored.drop("score").schema.toNullable())
+
+
+def _cut_by_joins(
+    pieces: Networks, rows: DataFrame, scoring: LoopState, parting: LoopState, labelling: LoopState
+) -> DataFrame:
+    """Score, cut and relabel pieces that no task can hold. The three states keep the tables in between."""
+    scores = edge_betweenness(pieces).withColumnRenamed("betweenness", "score")
+    scored = scoring.stage(rows.join(scores, ["src", "dst"], "left").withColumn("rounded", significant("score")))
+    totals = ("max(rounded) AS top", "max(IF(is_alive, turn, NULL)) AS history")
+    marked = with_group_totals(scored, "piece", *totals, n_groups=pieces.n_links // max(TASK_EDGES.of(rows), 1))
+    marked = marked.withColumn("is_cut", F.expr("rounded <=> top"))
+    parts = parting.stage(connected_components(keeping(marked.where("is_alive"), "NOT is_cut")))
+
+    # A part is named by its lowest vertex, which is the first end of one of its live links at least.
+    turn = "IF(is_cut OR src = src_component, array_append(filter(history, earlier -> earlier >= -top), -top), NULL)"
+    dated = pieces.graph.with_ends(marked, parts).withColumn("turn", F.expr(f"IF(is_alive, {turn}, turn)"))
+    after = labelling.stage(dated.drop("history"))
+    changes = {
+        "piece": "IF(src_component = dst_component, src_component, NULL)",
+        "n_vertices": "IF(src_component = dst_component, src_n_vertices, 0)",
+        "n_live": "IF(src_component = dst_component, src_n_edges, 0)",
+        "is_alive": "is_alive AND NOT is_cut",
+        "betweenness": "coalesce(betweenness, score)",
+        **{name: f"coalesce(effect.{name}, {name})" for name in EFFECTS},
+    }
+    changed = after.join(_effects(after), ["src", "dst"], "left")
+    return changed.withColumns({name: F.expr(value) for name, value in changes.items()}).select(*rows.columns)
 
 
 def _effects(after: DataFrame) -> DataFrame:
-    """The rows of ``Division.cuts`` for one cut of each piece, from its edges labelled with the new components."""
+    """``src, dst, effect`` of the link that carries each piece's cut, from its rows labelled with the new parts."""
     ends = after.selectExpr(
         "piece", "stack(2, src, src_component, src_degree, dst, dst_component, dst_degree) AS (id, part, degree)"
     )
@@ -129,87 +180,28 @@ def _effects(after: DataFrame) -> DataFrame:
         F.expr("min(IF(is_cut, struct(src, dst), NULL)) AS link"),
         F.expr("count_if(src_component != dst_component) AS n_parted"),
     )
-    effects = carriers.join(splits, "piece").select("link.*", "n_new", "n_parted", "square_drop")
-    cut = after.where("is_cut").select("network", "n_edges", "src", "dst", "turn")
-    return cut.join(effects, ["src", "dst"], "left").fillna(0, ["n_new", "n_parted", "square_drop"])
-
-
-def _finish(networks: Networks, pieces: DataFrame) -> DataFrame:
-    memory = DIVISION_MEMORY * networks.n_links / TASK_EDGES.of(pieces)
-    search_cost = min(networks.search_cost, networks.n_links * DIVISION_TASK_EDGES.of(pieces))
-    n_tasks = task_count(pieces, memory, DIVISION_TIME * search_cost / MAX_TASK_COST)
-    id_type = type_of(pieces, "src")
-    schema = (
-        f"network {id_type}, n_edges bigint, src {id_type}, dst {id_type}, "
-        "turn array<double>, n_new bigint, n_parted bigint, square_drop bigint"
-    )
-    cuts = apply_per_task(deal_pieces(pieces, n_tasks), n_tasks, _divide, schema)
-    return cuts.withColumn("square_drop", F.expr(f"CAST(square_drop AS {EXACT_INTEGER})"))
+    return carriers.join(splits, "piece").select("link.*", F.struct(*EFFECTS).alias("effect"))
 
 
-def deal_pieces(edges: DataFrame, n_tasks: int) -> DataFrame:
-    """Add the ``task`` of each edge's ``piece``.
+def _finish(networks: Networks, rows: DataFrame, limit: int) -> DataFrame:
+    """The cuts of the links that are still alive, in pieces of at most ``limit`` of them."""
+    memory = DIVISION_MEMORY * networks.n_links / TASK_EDGES.of(rows)
+    search_cost = networks.search_cost if networks.largest <= limit else networks.n_links * limit
+    n_tasks = task_count(rows, memory, DIVISION_TIME * search_cost / MAX_TASK_COST)
+    dealt = deal_pieces(rows, n_tasks, size="max(n_live)").drop("piece", "n_vertices", "n_live", *EFFECTS)
+    placed = dealt.repartitionById(n_tasks, "task").sortWithinPartitions(F.desc("is_alive"))
+    return placed.mapInArrow(portable(divide), rows.select(*CUT_COLUMNS).schema.toNullable())
+
+
+def deal_pieces(edges: DataFrame, n_tasks: int, size: str = "count(*)") -> DataFrame:
+    """Add the ``task`` of each edge's ``piece``, whose ``size`` is a SQL aggregate.
 
     Dividing a piece takes about the cube of its size, so two large ones in one task would decide the
     length of the job. The largest are therefore dealt out in order, back and forth over the tasks.
     """
     n_dealt = DEALT_PER_TASK * n_tasks
-    largest = edges.groupBy("piece").count().orderBy(F.desc("count"), "piece").limit(n_dealt)
-    seats = largest.selectExpr("piece", f"(row_number() OVER (ORDER BY count DESC, piece) - 1) % {2 * n_tasks} AS seat")
+    largest = edges.groupBy("piece").agg(F.expr(f"{size} AS size")).orderBy(F.desc("size"), "piece").limit(n_dealt)
+    seats = largest.selectExpr("piece", f"(row_number() OVER (ORDER BY size DESC, piece) - 1) % {2 * n_tasks} AS seat")
     seated = lookup_join(edges, seats, ["piece"], "left", lookup_rows=n_dealt, hot=even(edges))
     task = f"IF(seat IS NULL, pmod(hash(piece), {n_tasks}), least(seat, {2 * n_tasks - 1} - seat))"
     return seated.withColumn("task", F.expr(task)).drop("seat")
-
-
-def _divide(block: pa.Table) -> pa.Table:
-    """Cut all pieces of a block side by side until no edge is left."""
-    ids, src, dst = number_ends(block)
-    alive, turn = block["is_alive"].to_numpy().copy(), block["history"].to_pylist()
-    degree, effects = np.bincount(np.concatenate([src, dst])), np.zeros((3, len(block)), np.int64)
-    np.maximum.at(degree, src, block["src_degree"].to_numpy())
-    np.maximum.at(degree, dst, block["dst_degree"].to_numpy())
-
-    piece = smallest_connected(len(ids), src[alive], dst[alive])
-    history = dict(zip(piece[src].tolist(), turn))
-    while len(live := np.flatnonzero(alive)):
-        is_top, top = _top_edges(src[live], dst[live], piece)
-        cut = live[is_top]
-        pieces, first = np.unique(piece[src[cut]], return_index=True)
-        for p, lowest in zip(pieces.tolist(), (-top[pieces]).tolist()):
-            history[p] = [earlier for earlier in history[p] if earlier >= lowest] + [lowest]
-        for edge in cut.tolist():
-            turn[edge] = history[piece[src[edge]]]
-
-        alive[cut] = False
-        part = smallest_connected(len(ids), src[alive], dst[alive])
-        effects[:, cut[first]] = _split_effects(src, dst, degree, piece, part)[:, pieces]
-        history = {p: history[piece[p]] for p in np.unique(part[src[alive]]).tolist()}
-        piece = part
-    columns = {name: block[name] for name in ("network", "n_edges", "src", "dst")}
-    columns["turn"] = pa.array(turn, pa.list_(pa.float64()))
-    return pa.table(columns | dict(zip(("n_new", "n_parted", "square_drop"), effects)))
-
-
-def _top_edges(src: np.ndarray, dst: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which edges have their piece's highest betweenness, and that score per piece, rounded like ``significant``."""
-    score, top = np.zeros(len(src)), np.zeros(len(piece))
-    for sweep in sweeps(src, dst, piece, np.union1d(src, dst)):
-        edges, credits, _ = sweep.accumulate()
-        np.add.at(score, edges, credits)
-    score = score / 2 * TIE_NUDGE
-    scale = 10.0 ** (SIGNIFICANT_DIGITS - 1 - np.floor(np.log10(score)))
-    score = np.rint(score * scale) / scale
-    np.maximum.at(top, piece[src], score)
-    return score == top[piece[src]], top
-
-
-def _split_effects(
-    src: np.ndarray, dst: np.ndarray, degree: np.ndarray, piece: np.ndarray, part: np.ndarray
-) -> np.ndarray:
-    """``n_new``, ``n_parted`` and ``square_drop`` per piece, given each vertex's piece and its part of it."""
-    n, parts = len(piece), np.unique(part)
-    is_parted = (piece[src] == piece[dst]) & (part[src] != part[dst])
-    square_drop, part_squares = (np.bincount(label, degree, n).astype(np.int64) ** 2 for label in (piece, part))
-    np.subtract.at(square_drop, piece[parts], part_squares[parts])
-    n_new = np.bincount(piece[parts], minlength=n) - 1
-    return np.stack([n_new, np.bincount(piece[src[is_parted]], minlength=n), square_drop])

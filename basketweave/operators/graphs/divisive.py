@@ -51,6 +51,10 @@ class Division:
         cuts, uncut_squares = checkpoint_measured(all_cuts(networks), f"sum(CAST(4 * n_edges AS {EXACT_INTEGER}))")
         return cls(networks, cuts, int(uncut_squares))
 
+    def betweenness(self) -> DataFrame:
+        """``src, dst, betweenness`` in the uncut graph, as computed for each network's first cut."""
+        return self.cuts.select("src", "dst", "betweenness")
+
     def curve(self) -> DataFrame:
         """``n_communities, n_edges, modularity, is_best`` of each partition of the global run that has edges."""
         states = self._states()

@@ -73,8 +73,8 @@ def partial_sums(
 ) -> DataFrame:
     """The rows that ``of_slice`` gives for blocks of links with marked roots, and ``of_batch`` for searches."""
     limit = TASK_EDGES.of(networks.links)
-    slices, n_tasks = _slices(networks, roots, limit)
-    sums = apply_per_task(slices, n_tasks, of_slice, schema)
+    slices, n_tasks = sliced(networks, roots)
+    sums = apply_per_task(slices.drop("network"), n_tasks, of_slice, schema)
     if networks.largest <= limit:
         return sums
 
@@ -88,8 +88,9 @@ def partial_sums(
     return sums.unionByName(sums.sparkSession.read.schema(schema).parquet(spool))
 
 
-def _slices(networks: Networks, roots: Roots, limit: int) -> tuple[DataFrame, int]:
+def sliced(networks: Networks, roots: Roots) -> tuple[DataFrame, int]:
     """A copy of each small network per slice of its roots, no two of them in one ``task``, and the number of tasks."""
+    limit = TASK_EDGES.of(networks.links)
     links = networks.links.where(f"n_edges <= {limit}")
     total_cost = min(networks.search_cost, networks.n_links * min(roots.after, limit))
     slice_cost = max(MIN_TASK_COST, min(MAX_TASK_COST, total_cost / (SLICES_PER_CORE * task_count(links))))
@@ -101,6 +102,7 @@ def _slices(networks: Networks, roots: Roots, limit: int) -> tuple[DataFrame, in
     marked = counted.selectExpr("*", "explode(sequence(0L, n_slices - 1)) AS slice").selectExpr(
         f"CAST(pmod(hash(network) + slice, {n_tasks}) AS INT) AS task",
         f"IF(n_edges > {limit * SHARED_BLOCK_SHARE}, xxhash64(network), 0) AS block",
+        "network",
         "src",
         "dst",
         *(f"{roots.include(end)} AND {_lot(end)} % n_slices = slice AS {end}_is_root" for end in ("src", "dst")),

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib import import_module
+from itertools import groupby, pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -37,6 +40,21 @@ def apply_per_task(df: DataFrame, n_tasks: int, step: Callable[[pa.Table], pa.Ta
     return df.repartitionById(n_tasks, "task").groupBy(*groups).applyInArrow(portable(step), schema)
 
 
+def runs_of(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """The runs of rows with equal non-null ``keys`` in a sorted partition: each one's values, and its rows in batches.
+
+    A run is not held in memory, so it must be read before the next.
+    """
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = (np.flatnonzero(pc.not_equal(batch[key][1:], batch[key][:-1])) + 1 for key in keys)
+            for start, end in pairwise(np.unique(np.concatenate([[0, len(batch)], *changes]))):
+                yield batch.slice(start, end - start)
+
+    return groupby(parts(), lambda part: tuple(part[key][0].as_py() for key in keys))
+
+
 def type_of(df: DataFrame, column: str) -> str:
     """The SQL type of a column, for output schemas that follow the input's id type."""
     return df.schema[column].dataType.simpleString()

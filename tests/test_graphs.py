@@ -1,10 +1,12 @@
+import math
 import random
 from fractions import Fraction
-from itertools import pairwise
+from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 
-from basketweave.operators.graphs import betweenness, loosening
+from basketweave.operators.graphs import betweenness, cutting, pieces
 from basketweave.operators.graphs.agglomerative import maximize_modularity
 from basketweave.operators.graphs.bridges import find_bridges
 from basketweave.operators.graphs.communities import score_communities
@@ -165,23 +167,67 @@ def test_merging_repairs_what_label_propagation_leaves_apart(spark):
     assert groups_of(partition) == [[1, 2, 3], [4, 5, 6, 7], [8, 9], [20]]
 
 
-def test_a_cut_that_splits_nothing_costs_three_jobs(spark):
-    generator = random.Random(4)
-    pairs = [(a, b) for a in range(14) for b in range(a) if generator.random() < 0.6]
+def dense_networks(count, n_vertices):
+    draw = random.Random(4).random
+    pairs = [(a, b) for a in range(n_vertices) for b in range(a)]
+    return [(100 * n + a, 100 * n + b) for n in range(count) for a, b in pairs if draw() < 0.6]
+
+
+@pytest.fixture
+def shared_cuts(monkeypatch):
+    """The live links of the large pieces in each cut whose scoring is shared between tasks."""
+    seen, cut = [], cutting._cut_in_slices
+    monkeypatch.setattr(cutting, "_cut_in_slices", lambda large, rows: seen.append(large.n_links) or cut(large, rows))
+    return seen
+
+
+def test_many_large_pieces_are_cut_in_three_jobs_without_a_row_on_the_driver(spark, configure, monkeypatch, shared_cuts):
+    configure({DIVISION_TASK_EDGES: 17})
+    monkeypatch.setattr("basketweave.operators.graphs.roots.MIN_TASK_COST", 1)
+    monkeypatch.setattr("basketweave.operators.graphs.roots.SLICES_PER_CORE", 100)
+    pairs = dense_networks(150, 9)
     networks, context = Networks.of(as_graph(spark, pairs)), spark.sparkContext
-    context.setJobGroup("harmless cuts", "")
-    cuts = loosening.harmless_cuts(networks)
+    context.setJobGroup("shared cuts", "")
+    with monkeypatch.context() as patch:
+        for action in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(networks.links), action, None)
+        division = Division.of(networks)
     context.setLocalProperty("spark.jobGroup.id", None)
 
-    left, n_rounds = {(b, a) for a, b in pairs}, 0
-    while True:
-        scores = brute.betweenness(brute.neighbors_of(left))
-        after = {edge for edge in left if scores[edge] < max(scores.values()) - 1e-9}
-        if list(map(len, brute.components(brute.neighbors_of(after)))) != [14]:
-            break
-        left, n_rounds = after, n_rounds + 1
-    assert n_rounds > 2 and {cut[1:3] for cut in cuts} == {(b, a) for a, b in pairs} - left
-    assert len(context.statusTracker().getJobIdsForGroup("harmless cuts")) <= 3 * (n_rounds + 3)
+    assert shared_cuts[0] > 100 * 17 and len(shared_cuts) > 5
+    n_set_aside = math.log2(shared_cuts[0] / shared_cuts[-1])
+    assert len(context.statusTracker().getJobIdsForGroup("shared cuts")) <= 3 * (len(shared_cuts) + 3) + n_set_aside
+    assert_same_rows(division.curve(), curve_of(pairs))
+    assert_same_rows(division.betweenness(), [(*e, s) for e, s in brute.betweenness(brute.neighbors_of(pairs)).items()])
+
+
+def test_a_piece_goes_to_a_task_once_its_live_links_fit(spark, configure, shared_cuts):
+    """The first cuts of a dense network split nothing, so all its original links still lie within the piece."""
+    pairs = dense_networks(1, 14)
+    configure({DIVISION_TASK_EDGES: len(pairs) - 2})
+    assert_same_rows(Division.of(Networks.of(as_graph(spark, pairs))).curve(), curve_of(pairs))
+    assert shared_cuts == [len(pairs), len(pairs) - 1]
+
+
+def test_a_network_with_text_ids_passes_through_all_three_plans(spark, configure, shared_cuts):
+    configure({TASK_EDGES: 8, DIVISION_TASK_EDGES: 3})
+    pairs = [*combinations("abc", 2), *pairwise("defgd"), ("a", "d"), ("b", "d"), ("x", "y")]
+    division = Division.of(Networks.of(Graph.of(spark.createDataFrame(pairs, "src string, dst string").coalesce(1))))
+    assert shared_cuts and max(shared_cuts) <= 8
+    assert_same_rows(division.curve(), curve_of(pairs))
+    assert_same_rows(division.betweenness(), [(*e, s) for e, s in brute.betweenness(brute.neighbors_of(pairs)).items()])
+
+
+def test_a_task_counts_dead_links_batch_by_batch_and_huge_degrees_exactly():
+    def batch(is_alive, *pairs):
+        shared = {"network": 1, "n_edges": 6, "betweenness": 1.0, "turn": [-9.0], "is_alive": is_alive}
+        rows = [{"src": a, "dst": b, "src_degree": a << 40, "dst_degree": b << 40} | shared for a, b in pairs]
+        return pa.RecordBatch.from_pylist(rows)
+
+    batches = [batch(True, (1, 2), (2, 3)), batch(True, (3, 4)), batch(False, (1, 3)), batch(False, (1, 4), (2, 4))]
+    cuts = pa.Table.from_batches(pieces.divide(iter(batches)))
+    assert cuts["n_parted"].to_pylist() == [1, 4, 1]
+    assert cuts["square_drop"].to_pylist() == [2 * a * b << 80 for a, b in ((1, 2), (3, 7), (3, 4))]
 
 
 def test_large_pieces_of_equal_hash_get_different_tasks(spark):
