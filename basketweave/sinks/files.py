@@ -21,6 +21,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    storage, location = locate(spark, folder)
+    return storage.getContentSummary(location).getLength()
+
+
 def write_small_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a file that holds a few bytes of text. It is an error if it exists."""
     storage, location = locate(spark, path)

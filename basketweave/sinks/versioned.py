@@ -14,30 +14,37 @@ from pyspark.sql.types import StructType
 
 from basketweave.plans.joins import lookup_join
 from basketweave.plans.lineage import checkpoint, checkpoint_measured
-from basketweave.sinks.files import list_names, read_small_file, write_small_file
+from basketweave.sinks.files import folder_bytes, list_names, read_small_file, write_small_file
 
 FULL, UPSERT, APPEND = "full", "upsert", "append"
-FOLDER_NAME = re.compile("[0-9]{12}-[a-z]+-[0-9a-f]{32}")
+FOLDER_NAME = re.compile("[0-9]{12}-[a-z]+-[0-9a-f]{32}(-[0-9]{12})?")
+
+# A folder is merged with those after it only if it is at most this many times their size.
+MERGE_RATIO = 2
 
 
 class Commit(NamedTuple):
+    """A folder that stands for the versions from ``since`` to its own."""
+
     version: int
     kind: str
     folder: str
+    since: int
 
     @classmethod
     def of(cls, folder: str) -> Commit:
-        version, kind, _ = folder.split("-")
-        return cls(int(version), kind, folder)
+        version, kind, _, *since = folder.split("-")
+        return cls(int(version), kind, folder, -1 if kind == FULL else int(since[0] if since else version))
 
 
 class VersionedTable:
     """Numbered folders of Parquet files, each visible only once its marker is in ``_commits``.
 
-    An update writes just its own rows, and reading takes each key's newest row. Every
-    ``compact_every`` updates are folded into one full folder. Writing a version that is already
-    committed has no effect, so a streaming batch may be replayed under its batch id. Nothing is
-    ever deleted; ``obsolete_paths`` lists what a retention job may remove. One writer at a time.
+    An update writes just its own rows, and reading takes each key's newest row. When a reader would
+    need more than ``compact_every`` folders, the latest ones of similar size are merged, so a row is
+    rewritten only a logarithmic number of times. Writing a version that is already committed has no
+    effect, so a streaming batch may be replayed under its batch id. Nothing is ever deleted;
+    ``obsolete_paths`` lists what a retention job may remove. One writer at a time.
 
     ``partition`` is a SQL expression of key columns with a limited number of integer values. Each value
     gets a subfolder, and a look-up reads only those of the keys that it asks for.
@@ -87,6 +94,9 @@ class VersionedTable:
         commits = self._live_commits(as_of)
         if not commits:
             raise FileNotFoundError(f"no committed version in {self.path}")
+        return self._newest_rows(commits, only)
+
+    def _newest_rows(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
         has_rivals = any(commit.kind == UPSERT for commit in commits[1:])
         parts = None
         if only is not None:
@@ -107,7 +117,7 @@ class VersionedTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were upserted or appended as ``version``."""
-        return self._scan([commit for commit in self._commits() if commit.version == version and commit.kind != FULL])
+        return self._scan([commit for commit in self._commits() if commit.version == commit.since == version])
 
     def obsolete_paths(self) -> list[str]:
         """The markers, then the folders, that neither the newest version nor the one before needs."""
@@ -130,10 +140,21 @@ class VersionedTable:
             return
         self._commit(rows, kind, version)
         if kind != FULL and len(live) >= self.compact_every:
-            self._commit(self.read(), FULL, version)
+            self._compact()
 
-    def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
-        folder = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+    def _compact(self) -> None:
+        live = self._live_commits()
+        sizes = [folder_bytes(self.spark, f"{self.path}/{commit.folder}") for commit in live]
+        for first, commit in enumerate(live[:-1]):
+            if sizes[first] <= MERGE_RATIO * sum(sizes[first + 1 :]):
+                rows, version = self._newest_rows(live[first:]), live[-1].version
+                if not first:
+                    return self._commit(rows, FULL, version)
+                kind = UPSERT if any(later.kind == UPSERT for later in live[first:]) else APPEND
+                return self._commit(rows, kind, version, f"-{commit.since:012d}")
+
+    def _commit(self, rows: DataFrame, kind: str, version: int, suffix: str = "") -> None:
+        folder = f"{version:012d}-{kind}-{uuid.uuid4().hex}{suffix}"
         if self.partition:
             divided = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
             divided.write.parquet(f"{self.path}/{folder}", partitionBy="part")
@@ -145,12 +166,14 @@ class VersionedTable:
 
     def _commits(self) -> list[Commit]:
         commits = map(Commit.of, filter(FOLDER_NAME.fullmatch, list_names(self.spark, f"{self.path}/_commits")))
-        return sorted(commits, key=lambda commit: (commit.version, commit.kind == FULL))
+        return sorted(commits, key=lambda commit: (commit.version, -commit.since))
 
     def _live_commits(self, as_of: int | None = None) -> list[Commit]:
-        commits = [commit for commit in self._commits() if as_of is None or commit.version <= as_of]
-        last_full = max((i for i, commit in enumerate(commits) if commit.kind == FULL), default=0)
-        return commits[last_full:]
+        live = []
+        for commit in self._commits():
+            if as_of is None or commit.version <= as_of:
+                live = [*(earlier for earlier in live if earlier.version < commit.since), commit]
+        return live
 
     def _scan(self, commits: Sequence[Commit], parts: Collection[str] | None = None) -> DataFrame:
         folders = [f"{self.path}/{commit.folder}" for commit in commits]

@@ -83,3 +83,15 @@ def test_a_look_up_reads_only_its_partitions_and_appends_are_compacted(spark, tm
     found = table().read(only=spark.range(5, 6))
     assert [name.split("/")[-2] for name in found.inputFiles()] == ["part=1"]
     assert found.collect() == [(5,)] and table().read().count() == 12 and table().changes(2).count() == 4
+
+
+def test_small_updates_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], compact_every=3)
+    table.replace(spark.range(0, 20_000, 1, 1).selectExpr("id", "xxhash64(id) AS value"))
+    for value in range(1, 6):
+        table.upsert(spark.range(value - 1, value + 1, 1, 1).selectExpr("id", f"{value}L AS value"))
+    assert len(list(tmp_path.glob("*-full-*"))) == 1 and len(table.read().inputFiles()) == 2
+    assert_same_rows(table.read().where("id <= 5"), [(0, 1), (1, 2), (2, 3), (3, 4), (4, 5), (5, 5)])
+    assert_same_rows(table.read(as_of=2).where("id <= 2"), [(0, 1), (1, 2), (2, 2)])
+    assert_same_rows(table.changes(5), [(4, 5), (5, 5)])
+    assert table.read().count() == 20_000
