@@ -11,14 +11,15 @@ from basketweave.functions.dates import year_of
 from basketweave.operators.baskets.cleaning import check_purchases
 from basketweave.operators.graphs.model import orient, vertices_of
 from basketweave.plans.joins import union_all
-from basketweave.sinks.quarantine import accept, screen
+from basketweave.sinks.quarantine import accept, require, screen
+from basketweave.sinks.reports import write_table
 from basketweave.sources.feeds import parse_businesses, parse_reviews, parse_tills, parse_visits
 from basketweave.sources.formats import parse_edges
 from basketweave.sources.lines import Parser, read_feed, without_headers
 
 # For each feed: how its lines are checked, and how many header lines each file has.
 FEED_CHECKS: dict[str, tuple[Parser, int]] = {
-    "review_lines": (lambda lines: parse_reviews(lines, "review_id"), 0),
+    "review_lines": (lambda lines: require(parse_reviews(lines, "stars"), "stars"), 0),
     "business_lines": (lambda lines: parse_businesses(lines, "business_id"), 0),
     "visit_lines": (parse_visits, 1),
     "till_lines": (lambda lines: check_purchases(parse_tills(lines)), 1),
@@ -26,24 +27,19 @@ FEED_CHECKS: dict[str, tuple[Parser, int]] = {
 }
 
 
-def _write_table(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def load_reviews(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> DataFrame:
     """Load review JSON lines into a typed table with each review's year; return every line's fate."""
     columns = ("review_id", "user_id", "business_id", "stars", "review_date")
     parsed = read_feed(spark, input_path, lambda lines: parse_reviews(lines, *columns))
     rows = screen(parsed.withColumn("review_year", year_of("review_date")), f"{output_path}/quarantine", strict)
-    _write_table(rows.where("is_valid").drop("is_valid"), f"{output_path}/reviews")
+    write_table(rows.where("is_valid").drop("is_valid"), f"{output_path}/reviews")
     return rows
 
 
 def load_tills(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> DataFrame:
     """Load till CSV into a table of date, customer and product text; return every data line's fate."""
     rows = screen(without_headers(read_feed(spark, input_path, parse_tills)), f"{output_path}/quarantine", strict)
-    _write_table(rows.where("is_valid").drop("is_valid"), f"{output_path}/purchases")
+    write_table(rows.where("is_valid").drop("is_valid"), f"{output_path}/purchases")
     return rows
 
 
@@ -51,14 +47,14 @@ def load_visits(spark: SparkSession, input_path: str, output_path: str, strict:
     """Load a user-business CSV into a table of distinct pairs, with the lines that gave each."""
     pairs = accept(without_headers(read_feed(spark, input_path, parse_visits)), f"{output_path}/quarantine", strict)
     counted = pairs.groupBy("user_id", "business_id").agg(F.expr("count(*) AS n_lines"))
-    return _write_table(counted, f"{output_path}/pairs")
+    return write_table(counted, f"{output_path}/pairs")
 
 
 def load_edges(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> DataFrame:
     """Load an integer edge list into a table of undirected edges and one of vertices; return the edges."""
     pairs = accept(read_feed(spark, input_path, parse_edges), f"{output_path}/quarantine", strict)
-    edges = _write_table(orient(pairs).groupBy("src", "dst").agg(F.expr("count(*) AS n_lines")), f"{output_path}/edges")
-    _write_table(vertices_of(edges), f"{output_path}/vertices")
+    edges = write_table(orient(pairs).groupBy("src", "dst").agg(F.expr("count(*) AS n_lines")), f"{output_path}/edges")
+    write_table(vertices_of(edges), f"{output_path}/vertices")
     return edges
 
 

@@ -85,7 +85,7 @@ LOAD_EDGE_LIST = f"""
 INPUT_QUALITY_REPORT = f"""
     SELECT feed, file_name, count(is_valid) AS n_lines, count(*) FILTER (NOT is_valid) AS n_bad,
            min(line_no) FILTER (NOT is_valid) AS first_bad_line
-    FROM (SELECT 'review_lines' AS feed, file_name, line_no, is_valid FROM {_json_objects("review_lines")}
+    FROM (SELECT 'review_lines' AS feed, file_name, line_no, stars IS NOT NULL AS is_valid FROM {REVIEW_FEED}
           UNION ALL SELECT 'business_lines', file_name, line_no, is_valid FROM {_json_objects("business_lines")}
           UNION ALL SELECT 'edge_lines', file_name, line_no, is_valid FROM {EDGE_FEED}
           UNION ALL SELECT 'visit_lines', file_name, line_no, is_valid FROM {VISIT_FEED}

@@ -17,6 +17,12 @@ from basketweave.sinks.files import write_small_file
 ITEMSET_SECTIONS = ("Candidates:", "Frequent Itemsets:")
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a Parquet table in place of an earlier one, and return that table."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a DataFrame of one text column, in its row order."""
     lines.write.mode("overwrite").text(path)

@@ -370,3 +370,10 @@ def test_the_command_line_ingests_each_landed_file_once(spark, tmp_path, configu
     table = ReviewIngest(spark, str(tmp_path / "store")).table
     assert_same_rows(table.read().select("review_id", "user_id", "business_id", "stars", "review_date"), REVIEWS[:2])
     assert rows_of(table.changes(1).select("review_id")) == [("r2",)]
+
+
+def test_a_review_line_needs_stars_that_are_a_number(spark, tmp_path):
+    good = ['{"stars": 4}', '{"stars": 0.5e1, "review_id": null}']
+    bad = ['{"review_id": "r"}', '{"stars": null}', '{"stars": "4"}', '{"stars": true}', '{"reply": {"stars": 4}}']
+    report = check_feeds(spark, {"review_lines": write_file(tmp_path / "reviews.json", [*good, *bad])})
+    assert rows_of(report.select("n_lines", "n_bad", "first_bad_line")) == [(7, 5, 3)]
