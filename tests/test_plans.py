@@ -8,7 +8,7 @@ import pytest
 from basketweave.plans.joins import HotKeys, lookup_join, tiled_join
 from basketweave.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS
 from basketweave.plans.lineage import CHECKPOINT_SETTING, LoopState, checkpoint_measured, scratch_path, shared_folder
-from basketweave.plans.ordering import with_position, with_running_sums
+from basketweave.plans.ordering import top_per_group, with_position, with_running_sums
 from basketweave.queries import loading, reviews
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -116,3 +116,11 @@ def test_a_loop_deletes_only_its_superseded_state(spark):
     files = [Path(urlparse(name).path) for name in first.inputFiles()]
     assert_same_rows(state.stage(first.selectExpr("id + 1 AS id")), [(1,), (2,), (3,)])
     assert files and not any(file.exists() for file in files)
+
+
+def test_a_large_top_k_is_limited_before_a_group_meets_in_one_task(spark):
+    rows = spark.range(0, 60_000, 1, 4).selectExpr("id % 2 AS lang", "-id AS x")
+    top = top_per_group(rows, ["lang"], ["x"], 5_000, "r")
+    by_group, _, before = physical_plan(top).partition("Exchange hashpartitioning(lang")
+    assert "Window" in by_group and before.index("<= 5000") < before.index("Exchange hashpartitioning(lang")
+    assert sorted(rows_of(top)) == [(g, -59_998 - g + 2 * i, i + 1) for g in (0, 1) for i in range(5_000)]
