@@ -26,6 +26,12 @@ def is_till_date(date: Column | str) -> Column:
     return F.regexp_like(date, F.lit(r"^[0-9]+/[0-9]+/[0-9]+\z"))
 
 
+def till_day(date: Column | str) -> Column:
+    """The text as a date, if it is a real day written ``M/d/yyyy``, with or without padding; else null."""
+    shape = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
+    return F.regexp_replace(F.regexp_substr(date, F.lit(shape)), shape, "$3-$1-$2").try_cast("date")
+
+
 def shorten_date(date: Column | str) -> Column:
     """``11/1/2000`` becomes ``11/1/00``; month and day keep their padding."""
     return F.regexp_replace(date, r"/[0-9]+([0-9]{2})\z", "/$1")

@@ -1,17 +1,20 @@
-"""Frequent-itemset reports on CSV files."""
+"""Frequent-itemset reports on CSV files, and sequences and rule backtests on stored purchases."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketweave.operators.baskets.cleaning import check_purchases, normalize
-from basketweave.operators.baskets.model import Support
+from basketweave.operators.baskets.backtesting import backtest
+from basketweave.operators.baskets.cleaning import check_purchases, clean_purchases, dated_purchases, normalize
+from basketweave.operators.baskets.model import Baskets, Support
+from basketweave.operators.baskets.sequences import frequent_sequences
 from basketweave.operators.baskets.son import TwoPassSearch
 from basketweave.plans.lineage import checkpoint
 from basketweave.sinks.quarantine import accept
-from basketweave.sinks.reports import write_csv, write_itemset_report
+from basketweave.sinks.reports import write_csv, write_itemset_report, write_table
 from basketweave.sources.feeds import parse_tills, parse_visits
 from basketweave.sources.lines import read_feed, without_headers
+from basketweave.sources.tables import read_as
 
 # The basket and the item column of a pair file in each case.
 CASES = {1: ("user_id", "business_id"), 2: ("business_id", "user_id")}
@@ -37,13 +40,35 @@ def mine_tills(
     spark: SparkSession, more_than: int, support: Support | int, input_path: str, output_path: str, strict: bool = False
 ) -> DataFrame:
     """Write the cleaned pairs of till CSV, and the product sets of customer-day baskets above a number of lines."""
-    checked = without_headers(read_feed(spark, input_path, lambda lines: check_purchases(parse_tills(lines))))
-    pairs = accept(normalize(checked).drop("txn_date", "customer_id"), f"{output_path}/quarantine", strict)
+    pairs = _read_till_pairs(spark, input_path, output_path, strict)
     _write_pairs(pairs, output_path)
     search = TwoPassSearch.of(pairs, "basket_id", "product_id", support, TILL_CHUNKS, more_than=more_than)
     return _report(search, output_path)
 
 
+def mine_sequences(spark: SparkSession, support: Support | int, purchase_path: str, output_path: str) -> DataFrame:
+    """Write the lists of two or more product sets that enough customers bought in that order, on different days."""
+    purchases = dated_purchases(read_as(spark, purchase_path, "purchases"))
+    patterns = frequent_sequences(purchases, "customer_id", "day", "product_id", support)
+    return write_table(patterns.where("n_steps > 1"), f"{output_path}/sequences")
+
+
+def backtest_rules(
+    spark: SparkSession,
+    support: Support | int,
+    min_confidence: float,
+    purchase_path: str,
+    till_path: str,
+    output_path: str,
+    strict: bool = False,
+) -> DataFrame:
+    """Write the basket rules of stored purchases, each with its support and confidence in later till CSV."""
+    later = _read_till_pairs(spark, till_path, output_path, strict)
+    earlier = clean_purchases(read_as(spark, purchase_path, "purchases"))
+    periods = (Baskets.of(pairs, "basket_id", "product_id") for pairs in (earlier, later))
+    return write_table(backtest(*periods, support, min_confidence), f"{output_path}/rules")
+
+
 def export_pairs(purchases: DataFrame, output_path: str) -> DataFrame:
     """Write stored purchases as the pair CSV that ``mine_visits`` reads, and the ``rejected`` rows as Parquet."""
     checked = check_purchases(purchases)
@@ -53,6 +78,11 @@ def export_pairs(purchases: DataFrame, output_path: str) -> DataFrame:
     return pairs
 
 
+def _read_till_pairs(spark: SparkSession, till_path: str, output_path: str, strict: bool) -> DataFrame:
+    checked = without_headers(read_feed(spark, till_path, lambda lines: check_purchases(parse_tills(lines))))
+    return accept(normalize(checked).drop("txn_date", "customer_id"), f"{output_path}/quarantine", strict)
+
+
 def _write_pairs(pairs: DataFrame, output_path: str) -> None:
     write_csv(pairs.select("basket_id", "product_id").toDF(*PAIR_HEADER), f"{output_path}/pairs")
 

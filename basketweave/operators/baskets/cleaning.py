@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.functions.dates import is_till_date, shorten_date
+from basketweave.functions.dates import is_till_date, shorten_date, till_day
 from basketweave.functions.text import strip_leading_zeros, strip_quotes
 
 # Gives the stored baskets of one day one partition, of at most 1,024.
@@ -30,3 +30,10 @@ def normalize(valid: DataFrame) -> DataFrame:
 def clean_purchases(purchases: DataFrame) -> DataFrame:
     """The valid rows, normalized."""
     return normalize(check_purchases(purchases).where("is_valid"))
+
+
+def dated_purchases(purchases: DataFrame) -> DataFrame:
+    """``customer_id, day, product_id`` of the valid rows whose date is a real day, for work that needs their order."""
+    customer, product = (strip_leading_zeros(strip_quotes(name)).alias(name) for name in ("customer_id", "product_id"))
+    day = till_day(strip_quotes("txn_date")).alias("day")
+    return check_purchases(purchases).where("is_valid").select(customer, day, product).where("day IS NOT NULL")

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions.dates import sales_month
-from basketweave.jobs.baskets import CASES, TILL_CHUNKS, VISIT_CHUNKS, mine_tills, mine_visits
+from basketweave.jobs.baskets import (
+    CASES,
+    TILL_CHUNKS,
+    VISIT_CHUNKS,
+    backtest_rules,
+    mine_sequences,
+    mine_tills,
+    mine_visits,
+)
 from basketweave.jobs.refreshing import ItemsetStore
 from basketweave.operators.baskets import containment, exploring, lattice, mining, recommending, segments
 from basketweave.operators.baskets.model import Baskets, Support, basket_lists, size_percentiles
@@ -19,6 +27,7 @@ from basketweave.sources.tables import read_table, table_path
 PURCHASE_SUPPORT = Support(count=5, share=0.005)
 SEGMENT_SUPPORT = Support(count=5, share=0.01)
 CHUNKED_SUPPORT = Support(count=25, share=0.01)
+SEQUENCE_SUPPORT = Support(count=5, share=0.05)
 VISIT_SUPPORT = 15
 LIKED_SUPPORT, LIKED_STARS = 8, 4
 MORE_ROWS_THAN = 5
@@ -153,6 +162,17 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return lattice.association_rules(frequent, baskets.n_baskets, MIN_CONFIDENCE)
 
 
+def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules of the stored purchases, recounted in the later till files, and whether each still holds."""
+    purchases, tills = (table_path(data_dir, name) for name in ("purchases", "till_lines"))
+    return backtest_rules(spark, PURCHASE_SUPPORT, MIN_CONFIDENCE, purchases, tills, scratch_path(spark, "backtest"))
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What at least one customer in twenty buys first and comes back for: lists of product sets, of any length."""
+    return mine_sequences(spark, SEQUENCE_SUPPORT, table_path(data_dir, "purchases"), scratch_path(spark, "sequences"))
+
+
 def closed_maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed frequent product sets, with the maximal ones flagged."""
     return lattice.closed_itemsets(frequent_itemsets(spark, data_dir))

@@ -143,6 +143,17 @@ ASSOCIATION_RULES = f"""
     FROM rules r JOIN found a ON a.itemset = r.antecedent JOIN found c ON c.itemset = [r.consequent]
     WHERE 2 * r.support >= a.support"""
 
+RULE_BACKTEST = f"""
+    WITH rules AS MATERIALIZED (SELECT * EXCLUDE (lift) FROM ({ASSOCIATION_RULES})),
+    later AS MATERIALIZED (
+        SELECT items, count(*) OVER () AS n FROM ({_lists(CLEAN_TILL_ROWS, "basket_id", "product_id")}))
+    SELECT antecedent, consequent, support, confidence,
+           count(*) FILTER (list_contains(items, consequent)) AS later_support,
+           later_support / nullif(count(items), 0) AS later_confidence,
+           later_support >= max({HALF_PERCENT}) AND 2 * later_support >= count(items) AS holds
+    FROM rules LEFT JOIN later ON list_has_all(items, antecedent)
+    GROUP BY antecedent, consequent, support, confidence"""
+
 CLOSED_MAXIMAL_ITEMSETS = f"""
     {MINED_PURCHASES}
     SELECT a.itemset, a.size, a.support, count(b.size) = 0 AS is_maximal
