@@ -6,7 +6,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from basketweave.jobs import baskets, graphs, loading, merging, refreshing, reviews
+from basketweave.jobs import baskets, graphs, loading, merging, refreshing, reviews, social
 from basketweave.operators.baskets.model import Support
 from basketweave.queries.catalog import Query, all_queries, run_query
 from basketweave.session import build_session
@@ -19,11 +19,19 @@ JOBS = (
     reviews.rank_city_stars,
     baskets.mine_visits,
     baskets.mine_tills,
+    baskets.mine_sequences,
+    baskets.backtest_rules,
     graphs.find_label_communities,
     graphs.score_edges,
     graphs.find_divisive_communities,
     graphs.label_vertices,
     graphs.divide_networks,
+    social.trace_communities,
+    social.compare_with_clubs,
+    social.find_overlapping_communities,
+    social.introduce_members,
+    social.measure_cohesion,
+    social.rank_members,
     loading.load_reviews,
     loading.load_visits,
     loading.load_tills,
@@ -49,7 +57,7 @@ def query(name: str) -> Query:
     return queries[name]
 
 
-ARGUMENT_TYPES = {"str": str, "int": int, "Support | int": support, "Query": query}
+ARGUMENT_TYPES = {"str": str, "int": int, "float": float, "Support | int": support, "Query": query}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -44,8 +44,11 @@ TASK_EDGES = Limit("taskEdges", 5_000_000)
 # A network of at most this many edges has its bridges found inside a task.
 BRIDGE_TASK_EDGES = Limit("bridgeTaskEdges", 100_000)
 
-# A network of at most this many edges is divided to the end inside a task.
+# A piece of a network is divided to the end inside a task once it has at most this many uncut edges.
 DIVISION_TASK_EDGES = Limit("divisionTaskEdges", 10_000)
 
+# The neighbours of a vertex with more than this many are not paired up with each other.
+HUB_DEGREE = Limit("hubDegree", 500)
+
 # A measured table of narrow rows is read in partitions of at least this many, about a megabyte.
 PARTITION_ROWS = Limit("partitionRows", 25_000)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketweave.jobs import social
 from basketweave.jobs.graphs import label_with_resume
 from basketweave.operators.baskets.affinity import affinity_pairs
 from basketweave.operators.baskets.model import Baskets
@@ -22,7 +23,7 @@ from basketweave.operators.graphs.thinning import split_largest_component
 from basketweave.plans.lineage import checkpoint, scratch_path
 from basketweave.queries.baskets import PURCHASE_SUPPORT
 from basketweave.queries.inputs import purchase_baskets, visit_pairs
-from basketweave.sources.tables import read_table
+from basketweave.sources.tables import read_table, table_path
 
 MIN_SHARED_REVIEWS = 7
 MIN_SHARED_VISITS = 4
@@ -45,6 +46,11 @@ def _by_member(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("id", "member_id")
 
 
+def _job_paths(spark: SparkSession, data_dir: str, *further_tables: str) -> list[str]:
+    """The paths of the friendships and of further tables, and a new one for a job's output."""
+    return [*(table_path(data_dir, name) for name in ("friendships", *further_tables)), scratch_path(spark, "social")]
+
+
 def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's distinct friends and their number."""
     return _by_member(_friends(spark, data_dir).adjacency())
@@ -142,6 +148,36 @@ def infer_member_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.where(f"NOT {HAS_KNOWN_CLUB}").select("member_id").join(inferred, "member_id", "left")
 
 
+def community_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The communities of the graph at each year's end, each traced back to the one that it came from."""
+    return social.trace_communities(spark, *_job_paths(spark, data_dir, "unfriendings"))
+
+
+def community_club_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each community's most common declared club, and how well the communities recover the clubs overall."""
+    return social.compare_with_clubs(spark, *_job_paths(spark, data_dir, "members"))
+
+
+def overlapping_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of every chain of friendship triangles, and in how many such communities each member is."""
+    return social.find_overlapping_communities(spark, *_job_paths(spark, data_dir))
+
+
+def suggest_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every member, the ten strangers with most mutual friends at present."""
+    return social.introduce_members(spark, *_job_paths(spark, data_dir, "unfriendings"))
+
+
+def member_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's triangles, clustering coefficient and core number, which tell close-knit cores from the fringe."""
+    return social.measure_cohesion(spark, *_job_paths(spark, data_dir))
+
+
+def member_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's influence by PageRank."""
+    return social.rank_members(spark, *_job_paths(spark, data_dir))
+
+
 def co_reviewer_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of users who reviewed at least seven of the same businesses."""
     reviewed = Baskets.of(read_table(spark, data_dir, "reviews"), "user_id", "business_id")

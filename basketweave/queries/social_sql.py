@@ -55,3 +55,21 @@ CO_VISITOR_COMMUNITIES = f"""
     {with_labels(f"(SELECT src AS a, dst AS b FROM ({_sharing(VISITS, 4)}))")}
     SELECT id AS user_id, degree, community, count(*) OVER (PARTITION BY community) AS community_size
     FROM labels5 JOIN (SELECT src AS id, count(*) AS degree FROM arcs GROUP BY ALL) USING (id)"""
+
+LINK_EVENTS = """(
+    SELECT least(member_id, friend_id) AS a, greatest(member_id, friend_id) AS b, moment, is_link
+    FROM (SELECT member_id, friend_id, linked_at AS moment, true AS is_link FROM friendships
+          UNION ALL SELECT member_id, friend_id, ended_at, false FROM unfriendings)
+    WHERE member_id <> friend_id AND moment IS NOT NULL)"""
+
+SUGGEST_FRIENDS = f"""
+    WITH pairs AS (
+        SELECT a, b, first(is_link ORDER BY moment DESC, is_link) AS is_active FROM {LINK_EVENTS} GROUP BY ALL),
+    friends AS {arcs_of("(FROM pairs WHERE is_active)")},
+    mutual AS (
+        SELECT x.dst AS src, y.dst AS dst, count(*) AS n_mutual
+        FROM friends x JOIN friends y ON x.src = y.src AND x.dst <> y.dst GROUP BY ALL)
+    SELECT src AS member_id,
+           row_number() OVER (PARTITION BY src ORDER BY n_mutual DESC, dst)::INTEGER AS suggestion_rank,
+           dst AS suggested_id, n_mutual
+    FROM mutual ANTI JOIN {arcs_of("pairs")} USING (src, dst) QUALIFY suggestion_rank <= 10"""

@@ -141,11 +141,15 @@ def most_common(values: Iterable) -> object:
     return min(Counter(values).items(), key=lambda pair: (-pair[1], pair[0]), default=(None,))[0]
 
 
-def propagate(graph: Neighbors, rounds: int = 5) -> list[set]:
+def labels_of(graph: Neighbors, rounds: int = 5) -> dict:
     labels = {vertex: vertex for vertex in graph}
     for _ in range(rounds):
         labels = {v: most_common(labels[other] for other in graph[v] or [v]) for v in graph}
-    return list(grouped((label, vertex) for vertex, label in labels.items()).values())
+    return labels
+
+
+def propagate(graph: Neighbors, rounds: int = 5) -> list[set]:
+    return list(grouped((label, vertex) for vertex, label in labels_of(graph, rounds).items()).values())
 
 
 def bridges(graph: Neighbors) -> list[tuple]:
