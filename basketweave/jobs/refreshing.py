@@ -78,21 +78,13 @@ class ItemsetStore:
     def load(self, purchases: DataFrame) -> None:
         """Start from ``purchases`` and from any baskets that are stored already."""
         self.rows.append_new(self._as_rows(purchases))
-        baskets = self._baskets()
-        frequent = checkpoint(frequent_itemsets(baskets, self.support).select("itemset", "support"))
-        border = _counted(baskets, checkpoint(_complete_candidates(frequent).join(frequent, "itemset", "left_anti")))
-        counts = union_all([_smallest_sets(baskets, "1L"), frequent.where("size(itemset) > 1"), border])
-        self._save(checkpoint(counts), baskets.threshold(self.support))
+        self._mine()
 
     def refresh(self, purchases: DataFrame) -> DataFrame:
         """Merge further purchases; return ``itemset, old_support, new_support, outcome`` (kept, gained or lost)."""
         self.rows.append_new(self._as_rows(purchases))
-        stored, touched = self.counts.read(), self._touched(self.counts.version)
-        gains = _smallest_sets(touched, "scope").union(_gains(touched, stored.where("size(itemset) > 1")))
-        counts, n_before, n_after = checkpoint_measured(
-            _summed(stored.selectExpr("*", "support AS old").union(gains.selectExpr("*", "0L"))),
-            *(f"max(IF(size(itemset) = 0, {support}, 0))" for support in ("old", "support")),
-        )
+        touched = self._touched(self.counts.version)
+        counts, n_before, n_after = self._recount(touched)
         old_threshold, threshold = self.support.among(n_before), self.support.among(n_after)
         counts = self._follow_promotions(counts, touched, threshold)
         self._save(counts.where("is_needed").select("itemset", "support"), threshold)
@@ -103,6 +95,22 @@ class ItemsetStore:
             f"IF(old < {old_threshold}, 'gained', IF(support < {threshold}, 'lost', 'kept')) AS outcome",
         )
 
+    def _mine(self) -> None:
+        baskets = self._baskets()
+        frequent = checkpoint(frequent_itemsets(baskets, self.support).select("itemset", "support"))
+        border = _counted(baskets, checkpoint(_complete_candidates(frequent).join(frequent, "itemset", "left_anti")))
+        counts = union_all([_smallest_sets(baskets, "1L"), frequent.where("size(itemset) > 1"), border])
+        self._save(checkpoint(counts), baskets.threshold(self.support))
+
+    def _recount(self, touched: Baskets) -> tuple[DataFrame, int, int]:
+        """The stored sets and all single items with their ``old`` and present ``support``; the baskets then and now."""
+        stored = self.counts.read()
+        gains = _smallest_sets(touched, "scope").union(_gains(touched, stored.where("size(itemset) > 1")))
+        return checkpoint_measured(
+            _summed(stored.selectExpr("*", "support AS old").union(gains.selectExpr("*", "0L"))),
+            *(f"max(IF(size(itemset) = 0, {support}, 0))" for support in ("old", "support")),
+        )
+
     def _follow_promotions(self, counts: DataFrame, touched: Baskets, threshold: int) -> DataFrame:
         """Extend ``counts`` until they cover the new border; a set beyond it is marked as not ``is_needed``."""
         history = None
@@ -127,8 +135,8 @@ class ItemsetStore:
         return clean_purchases(purchases).selectExpr("basket_id AS basket", "product_id AS item")
 
     def _baskets(self) -> Baskets:
-        rows = self.rows.read()
-        return Baskets(rows.selectExpr("0 AS scope", "*"), rows.count())
+        """All baskets. They are read many times over, so they are first gathered from the store's many files."""
+        return Baskets(*checkpoint_counted(self.rows.read().selectExpr("0 AS scope", "*")))
 
     def _touched(self, since: int) -> Baskets:
         """The baskets that got rows after a version: in scope -1 as they were, and in scope 1 as they are."""
@@ -138,6 +146,40 @@ class ItemsetStore:
         return Baskets(*checkpoint_counted(both))
 
 
+class ItemsetWatch(ItemsetStore):
+    """An ``ItemsetStore`` for many small uploads, nearly each of which would promote some set at the very threshold.
+
+    It mines at only ``slack`` times the ``wanted`` share of the baskets, and afterwards just keeps those sets and
+    their border counted. Every other set has a subset in the border. So the history is not read again
+    until a border set has climbed all the way to the wanted threshold.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, wanted: Support, slack: float):
+        if not 0 < slack <= 1:
+            raise ValueError(f"slack must be above 0 and at most 1, not {slack}")
+        super().__init__(spark, path, Support(wanted.count, round(wanted.share * slack, 12)))
+        self.wanted = wanted
+
+    def absorb(self, purchases: DataFrame, version: int) -> DataFrame:
+        """Merge the upload of this number, unless it is stored; return the wanted ``itemset, size, support``."""
+        self.rows.append_new(self._as_rows(purchases), version)
+        if self.counts.version < 0:
+            self._mine()
+        elif self.counts.version < version:
+            counts, _, n_baskets = self._recount(self._touched(self.counts.version))
+            mined = self.itemsets.read(self.counts.version)
+            if self._wanted(counts, n_baskets).join(mined, "itemset", "left_anti").isEmpty():
+                self.counts.replace(counts.drop("old"), version)
+            else:
+                self._mine()
+        counts = self.counts.read()
+        return self._wanted(counts, counts.selectExpr("coalesce(max(support), 0)").first()[0])
+
+    def _wanted(self, counts: DataFrame, n_baskets: int) -> DataFrame:
+        frequent = at_least(counts, self.wanted.among(n_baskets))
+        return frequent.selectExpr("itemset", "size(itemset) AS size", "support").where("size > 0")
+
+
 def refresh_itemsets(spark: SparkSession, support: Support | int, purchase_path: str, store_path: str) -> None:
     """Add a Parquet table of purchases to a store of baskets and frequent product sets, creating it if need be."""
     store = ItemsetStore(spark, store_path, support if isinstance(support, Support) else Support(support))

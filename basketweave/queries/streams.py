@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketweave.plans.lineage import scratch_path
 from basketweave.queries.baskets import MORE_ROWS_THAN, PURCHASE_SUPPORT
 from basketweave.sources.tables import read_table
-from basketweave.streaming.baskets import FrequentPairs, TillBaskets
+from basketweave.streaming.baskets import FrequentItemsets, FrequentPairs, TillBaskets
 from basketweave.streaming.graphs import FriendDegrees, GrowingComponents, link_events
 from basketweave.streaming.job import replay
 from basketweave.streaming.reviews import CityStars, MonthlyReviews, ReviewIngest, ReviewSummary
@@ -52,6 +52,12 @@ def stream_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(_arrivals(spark, data_dir, "purchases"))
 
 
+def stream_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product sets of any size in at least 0.5% of the baskets."""
+    job = FrequentItemsets(spark, scratch_path(spark, "itemsets"), PURCHASE_SUPPORT)
+    return job.catch_up(_arrivals(spark, data_dir, "purchases"))
+
+
 def stream_friend_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's active and ended friendships."""
     events = link_events(_arrivals(spark, data_dir, "friendships"), _arrivals(spark, data_dir, "unfriendings"))

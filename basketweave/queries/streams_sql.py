@@ -1,6 +1,6 @@
 """DuckDB SQL for the final results of ``streams``."""
 
-from basketweave.queries.baskets_sql import FILTER_BASKET_SIZE, MINED_PURCHASES
+from basketweave.queries.baskets_sql import FILTER_BASKET_SIZE, FREQUENT_ITEMSETS, MINED_PURCHASES
 from basketweave.queries.loading_sql import RECENCY, REVIEW_FEED
 from basketweave.queries.reviews_sql import AVG_BY_GROUP, summary_of
 
@@ -32,6 +32,8 @@ STREAM_TILL_BASKETS = FILTER_BASKET_SIZE
 STREAM_FREQUENT_PAIRS = f"""
     {MINED_PURCHASES} SELECT itemset[1] AS product_a, itemset[2] AS product_b, support FROM found WHERE size = 2"""
 
+STREAM_ITEMSETS = FREQUENT_ITEMSETS
+
 STREAM_FRIEND_DEGREES = f"""
     SELECT member_id, count(*) FILTER (is_active) AS degree, count(*) FILTER (NOT is_active) AS n_ended
     FROM (SELECT unnest([a, b]) AS member_id, ended_at IS NULL OR linked_at > ended_at AS is_active

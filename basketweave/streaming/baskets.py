@@ -1,10 +1,11 @@
-"""Baskets and frequent pairs kept current, although a basket's rows may come in different batches."""
+"""Baskets, frequent pairs and frequent sets kept current, although a basket's rows may come in different batches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketweave.jobs.refreshing import ItemsetWatch
 from basketweave.operators.baskets.cleaning import BASKET_DAY, check_purchases, clean_purchases
 from basketweave.operators.baskets.model import Support, basket_lists
 from basketweave.plans.joins import lookup_join
@@ -36,10 +37,12 @@ class TillBaskets(StreamJob):
 class FrequentPairs(StreamJob):
     """From purchase rows: the frequent product pairs with their exact supports.
 
-    Pairs are counted only among the products that are frequent at present, of which there are at
-    most the mean basket size divided by the threshold's share, however long the stream runs. A
-    batch adds the pairs that involve one of its new rows, and reads only the days of its baskets. Only
-    when a product becomes frequent is the history read, since its stored rows then count as new too.
+    Pairs are counted only among the *tracked* products, which have at least half the threshold. There are
+    at most twice the mean basket size divided by the threshold's share of them, however long the stream
+    runs. A batch adds the pairs that involve one of its new rows, and reads only the days of its baskets.
+
+    The history is read when a product that is not tracked becomes frequent. All that have half the
+    threshold are then taken in, so the next such product must first gain the other half.
     """
 
     keys = ("product_a", "product_b")
@@ -57,37 +60,40 @@ class FrequentPairs(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.rows.append_new(batch, batch_id)
         new_rows = self.rows.changes(batch_id)
-        counts = new_rows.selectExpr("item", "1L AS support", "false AS is_frequent")
+        counts = new_rows.selectExpr("item", "1L AS support", "false AS is_tracked")
         if batch_id:
             counts = counts.union(self.items.read(batch_id - 1))
-        items, n_baskets, n_rows = checkpoint_measured(
-            counts.groupBy("item").agg(F.expr("sum(support) AS support"), F.expr("any(is_frequent) AS was_frequent")),
+        items, n_baskets, n_rows, best_untracked = checkpoint_measured(
+            counts.groupBy("item").agg(F.expr("sum(support) AS support"), F.expr("any(is_tracked) AS was_tracked")),
             "max(IF(item = '', support, 0))",
             "sum(support)",
+            "max(IF(item = '' OR was_tracked, 0, support))",
         )
         threshold = self.support.among(n_baskets)
-        items = items.selectExpr("*", f"item != '' AND support >= {threshold} AS is_frequent")
-        self.items.replace(items.drop("was_frequent"), batch_id)
+        widens = best_untracked >= threshold
+        is_tracked = f"item != '' AND 2 * support >= {threshold} AND (was_tracked OR {widens})"
+        items = items.selectExpr("*", f"{is_tracked} AS is_tracked")
+        self.items.replace(items.drop("was_tracked"), batch_id)
 
-        frequent, max_frequent = items.where("is_frequent").select("item", "was_frequent"), n_rows // threshold
+        tracked, max_tracked = items.where("is_tracked").select("item", "was_tracked"), 2 * n_rows // threshold
         rows = new_rows.selectExpr("*", "true AS is_new")
         if batch_id:
-            touched = new_rows.select("basket") if frequent.where("NOT was_frequent").isEmpty() else None
+            touched = None if widens else new_rows.select("basket")
             rows = rows.union(self.rows.read(batch_id - 1, only=touched).selectExpr("*", "false"))
-        pairs = self._added_pairs(rows, frequent, max_frequent)
+        pairs = self._added_pairs(rows, tracked, max_tracked)
         if batch_id:
             standing = self.table.read(batch_id - 1).drop("is_frequent")
             for key in self.keys:
-                still = frequent.where("was_frequent").selectExpr(f"item AS {key}")
-                standing = lookup_join(standing, still, [key], "left_semi", lookup_rows=max_frequent)
+                still = tracked.where("was_tracked").selectExpr(f"item AS {key}")
+                standing = lookup_join(standing, still, [key], "left_semi", lookup_rows=max_tracked)
             pairs = pairs.unionByName(standing)
         counted = pairs.groupBy(*self.keys).agg(F.expr("sum(support) AS support"))
         self.table.replace(counted.selectExpr("*", f"support >= {threshold} AS is_frequent"), batch_id)
 
     @staticmethod
-    def _added_pairs(rows: DataFrame, frequent: DataFrame, max_frequent: int) -> DataFrame:
-        rows = lookup_join(rows, frequent, ["item"], lookup_rows=max_frequent).selectExpr(
-            "basket", "item", "is_new OR NOT was_frequent AS is_new"
+    def _added_pairs(rows: DataFrame, tracked: DataFrame, max_tracked: int) -> DataFrame:
+        rows = lookup_join(rows, tracked, ["item"], lookup_rows=max_tracked).selectExpr(
+            "basket", "item", "is_new OR NOT was_tracked AS is_new"
         )
         touched = rows.join(rows.where("is_new").select("basket").distinct(), "basket", "left_semi")
         lists = touched.groupBy("basket").agg(
@@ -100,3 +106,24 @@ class FrequentPairs(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read().where("is_frequent").drop("is_frequent")
+
+
+class FrequentItemsets(StreamJob):
+    """From purchase rows: the frequent product sets of any size, with their exact supports, after every batch.
+
+    A batch recounts the baskets that it touches. ``ItemsetWatch`` says when the history is read, and how
+    ``slack`` makes that rare. The rows, the counts and the result are committed in turn under the batch id,
+    so a job that stops between them does only what is left when Spark replays the batch.
+    """
+
+    keys = ("itemset",)
+
+    def __init__(self, spark: SparkSession, path: str, support: Support, slack: float = 0.8):
+        super().__init__(spark, path)
+        self.store = ItemsetWatch(spark, path, support, slack)
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        return stream.select("txn_date", "customer_id", "product_id")
+
+    def commit(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.replace(self.store.absorb(batch, batch_id), batch_id)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.graphs.components import connected_components
 from basketweave.operators.graphs.model import Graph, orient
-from basketweave.plans.joins import HotKeys, lookup_join
-from basketweave.plans.lineage import checkpoint
+from basketweave.plans.joins import HotKeys, lookup_join, union_all
+from basketweave.plans.lineage import LoopState, checkpoint, checkpoint_counted, checkpoint_measured
 from basketweave.sinks.versioned import VersionedTable
 from basketweave.sources.formats import parse_edges
 from basketweave.streaming.job import StreamJob
+from basketweave.streaming.state import KeyedState
 
-ID_BUCKETS = 32
+TOTALS = ("component", "n_vertices", "n_links")
 
 
 def link_events(friendships: DataFrame, unfriendings: DataFrame) -> DataFrame:
@@ -51,47 +52,83 @@ class FriendDegrees(StreamJob):
 class GrowingComponents(StreamJob):
     """From edge-list lines: the connected components, with their numbers of vertices and links.
 
-    A vertex is stored once, with the ``label`` of the component that it first joined; the much smaller
-    ``table`` maps each label to its present ``component``. A batch's new edges are read as links between
-    components. Only that small graph is solved, and only the buckets of its own ids are read. A component
-    that keeps its name has one row rewritten, however many labels it has absorbed.
+    ``vertices`` holds every vertex once, with the ``label`` of the component that it first joined. ``table``
+    gives each label the ``parent`` that absorbed it; a label that is its own parent has its component's name
+    and totals. The larger component always absorbs the smaller, so a chain of parents is at most
+    logarithmic, and a merge rewrites one row per component however many vertices it has.
+
+    A batch reads no stored table but the changes of the batch before. The edges seen so far and the
+    chains of parents are in Spark's state store, and only the small graph of the new edges between
+    components is solved.
     """
 
     keys = ("label",)
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.edges = VersionedTable(spark, f"{path}/edges", ["src", "dst"], partition=f"pmod(hash(src), {ID_BUCKETS})")
-        self.vertices = VersionedTable(spark, f"{path}/vertices", ["id"], partition=f"pmod(hash(id), {ID_BUCKETS})")
+        self.vertices = VersionedTable(spark, f"{path}/vertices", ["id"])
+        self.forest = KeyedState(f"{path}/forest", "label")
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return orient(parse_edges(stream).where("is_valid"))
+        return orient(parse_edges(stream).where("is_valid")).dropDuplicates()
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.edges.append_new(batch, batch_id)
-        added = Graph.of(self.edges.changes(batch_id))
-        ends = added.arcs.groupBy("id").agg(F.expr("count_if(id < neighbor) AS n_links"))
-        if batch_id:
-            stored, known = self.table.read(batch_id - 1), self.vertices.read(batch_id - 1, only=ends.select("id"))
-            hot = HotKeys(known, ["label"], added.max_vertices)
-            ends = ends.join(lookup_join(known, stored.select("label", "component"), ["label"], hot=hot), "id", "left")
-        else:
-            ends = ends.withColumn("component", F.lit(None))
-        touched = checkpoint(
-            ends.selectExpr("id", "coalesce(component, id) AS component", "component IS NULL AS is_new", "n_links")
+        added = Graph.of(batch)
+        if self.table.version >= batch_id:
+            return
+        ends = self._with_roots(added.arcs.groupBy("id").agg(F.expr("count_if(id < neighbor) AS n_added")), batch_id)
+        roots, n_roots = checkpoint_counted(
+            ends.groupBy("label").agg(
+                F.expr("every(parent IS NULL) AS is_new"),
+                F.expr("coalesce(max(component), label) AS component"),
+                F.expr("coalesce(max(n_vertices), 1) AS n_vertices"),
+                F.expr("coalesce(max(n_links), 0) + sum(n_added) AS n_links"),
+            )
+        )
+        joins = added.with_ends(added.edges, ends.select("id", "label")).select("src_label", "dst_label")
+        unions = connected_components(joins.toDF("src", "dst"), added.n_edges)
+        parts = checkpoint(roots.join(unions.selectExpr("id AS label", "component AS whole"), "label"))
+        wholes = parts.groupBy("whole").agg(
+            F.expr("min(struct(is_new, -n_vertices, label)).label AS parent"),
+            F.expr("min(component) AS component"),
+            F.expr("sum(n_vertices) AS n_vertices"),
+            F.expr("sum(n_links) AS n_links"),
         )
-        joins = added.with_ends(added.edges, touched).selectExpr("src_component AS src", "dst_component AS dst")
-        names = checkpoint(connected_components(joins).selectExpr("id AS component", "component AS merged"))
-
-        placed = lookup_join(touched, names, ["component"], lookup_rows=added.max_vertices)
-        self.vertices.append(placed.where("is_new").selectExpr("id", "merged AS label"), batch_id)
-        rows = placed.selectExpr("merged AS label", "merged", "CAST(is_new AS BIGINT) AS n_vertices", "n_links")
-        if batch_id:
-            reached = lookup_join(stored, names, ["component"], lookup_rows=added.max_vertices)
-            rows = rows.unionByName(reached.where("component != merged OR label = merged").drop("component"))
-        labels = rows.groupBy("label", F.expr("merged AS component"))
-        super().commit(labels.agg(F.expr("sum(n_vertices) AS n_vertices"), F.expr("sum(n_links) AS n_links")), batch_id)
+        merged = lookup_join(parts.select("whole", "label", "is_new"), wholes, ["whole"], lookup_rows=n_roots)
+        self.vertices.append(merged.where("is_new").selectExpr("label AS id", "parent AS label"), batch_id)
+        totals = (f"IF(label = parent, {name}, NULL) AS {name}" for name in TOTALS)
+        super().commit(merged.where("NOT is_new OR label = parent").selectExpr("label", "parent", *totals), batch_id)
+
+    def close(self) -> None:
+        self.forest.close()
 
     def result(self) -> DataFrame:
-        components = self.table.read().groupBy("component")
-        return components.agg(F.expr("sum(n_vertices) AS n_vertices"), F.expr("sum(n_links) AS n_edges"))
+        return self.table.read().where("label = parent").select(*TOTALS).withColumnRenamed("n_links", "n_edges")
+
+    def memberships(self) -> DataFrame:
+        """``id, component`` of every vertex. Each join halves the chains of parents, until none is left."""
+        version, state, n_moved = self.table.version, LoopState(), 1
+        labels = self.table.read(version).select("label", "parent", "component")
+        while n_moved:
+            above = labels.toDF("parent", "grandparent", "component")
+            followed = lookup_join(labels.drop("component"), above, ["parent"])
+            followed, n_moved = state.stage_measured(followed, "sum(IF(parent = grandparent, 0, 1))")
+            labels = followed.selectExpr("label", "grandparent AS parent", "component")
+        return lookup_join(self.vertices.read(version), labels, ["label"]).select("id", "component")
+
+    def _with_roots(self, ends: DataFrame, batch_id: int) -> DataFrame:
+        """Give each ``id`` the row of the label at the top of its chain; a new vertex is a label without a parent."""
+        climbing = ends.withColumn("label", F.col("id"))
+        if not batch_id:
+            return checkpoint(climbing.withColumns(dict.fromkeys(("parent", *TOTALS), F.lit(None).cast("bigint"))))
+        joined = self.vertices.changes(batch_id - 1).where("id != label").toDF("label", "parent")
+        self.forest.put(self.table.changes(batch_id - 1).unionByName(joined, allowMissingColumns=True), batch_id - 1)
+
+        (climbing, n_climbing), arrived = checkpoint_counted(climbing), []
+        while n_climbing or not arrived:
+            rows, hot = self.forest.get(climbing), HotKeys(climbing, ["label"], n_climbing)
+            step = lookup_join(climbing, rows, ["label"], "left", lookup_rows=n_climbing, hot=hot)
+            step, n_climbing = checkpoint_measured(step, "sum(IF(parent != label, 1, 0))")
+            arrived.append(step.where("parent IS NULL OR parent = label"))
+            climbing = step.where("parent != label").selectExpr(*ends.columns, "parent AS label")
+        return union_all(arrived)

@@ -58,6 +58,9 @@ class StreamJob(ABC):
             for name, writer in writers.items()
         ]
 
+    def close(self) -> None:
+        """Release what the job keeps running between batches, once its queries have stopped."""
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the ``result``."""
         queries = self.start(stream, availableNow=True)
@@ -67,6 +70,7 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+            self.close()
         return self.result()
 
 

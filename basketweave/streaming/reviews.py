@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.functions.dates import day_of
+from basketweave.functions.dates import day_of, year_of
 from basketweave.functions.numbers import finite
 from basketweave.operators.reviews.cities import listed_totals, listings
-from basketweave.operators.reviews.counts import REPORT_YEAR, summarize, summary_counts
+from basketweave.operators.reviews.counts import REPORT_YEAR, TOP, ranked_list
 from basketweave.operators.reviews.versions import newest_reviews
 from basketweave.plans.lineage import checkpoint
+from basketweave.plans.ordering import top_per_group
 from basketweave.sinks.quarantine import bad_lines, require
 from basketweave.sinks.versioned import VersionedTable
 from basketweave.sources.feeds import parse_reviews
@@ -40,7 +41,10 @@ def ingest_reviews(spark: SparkSession, landing_path: str, store_path: str) -> N
 
 
 class ReviewSummary(StreamJob):
-    """From review rows, redelivered ones ignored: the counts per user and business, and their ``summary``."""
+    """From review rows, redelivered ones ignored: the counts per user and business, and their ``summary``.
+
+    Counts only rise, so each summary follows from the one before and from the counts that the batch changed.
+    """
 
     keys = ("key_type", "id")
 
@@ -51,11 +55,35 @@ class ReviewSummary(StreamJob):
 
     def updates(self, stream: DataFrame) -> DataFrame:
         reviews = stream.select("review_id", "user_id", "business_id", "review_date")
-        return summary_counts(reviews.dropDuplicates(["review_id"]), self.year)
+        keyed = reviews.dropDuplicates(["review_id"]).select(
+            F.expr("stack(3, 'user', user_id, 'business', business_id, 'all', NULL) AS (key_type, id)"),
+            year_of("review_date").alias("review_year"),
+            F.current_timestamp().alias("batch_time"),
+        )
+        return keyed.groupBy(*self.keys).agg(
+            F.expr("count(*) AS n_review"),
+            F.expr(f"count_if(review_year = {self.year:d}) AS n_review_{self.year:d}"),
+            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+        )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         super().commit(batch, batch_id)
-        self.summary.replace(summarize(checkpoint(self.table.read(batch_id))), batch_id)
+        rows = self.table.changes(batch_id).selectExpr("*", "0L AS n_user", "0L AS n_business")
+        contenders = rows.where("id IS NOT NULL").select(*self.keys, "n_review")
+        measures = [F.expr(f"coalesce(max({name}), 0) AS {name}") for name in ("n_review", f"n_review_{self.year:d}")]
+        if batch_id:
+            rows = rows.unionByName(before := self.summary.read(batch_id - 1), allowMissingColumns=True)
+        for kind in ("user", "business"):
+            if batch_id:
+                contenders = contenders.union(before.selectExpr(f"'{kind}'", f"inline(top{TOP}_{kind})"))
+            n_added = f"count(id) FILTER (WHERE key_type = '{kind}' AND is_new)"
+            measures += [
+                F.expr(f"coalesce(max(n_{kind}), 0) + {n_added} AS n_{kind}"),
+                ranked_list("id", "n_review", f"key_type = '{kind}' AND place IS NOT NULL").alias(f"top{TOP}_{kind}"),
+            ]
+        latest = contenders.groupBy(*self.keys).agg(F.expr("max(n_review) AS n_review"))
+        leaders = top_per_group(latest, ["key_type"], [F.desc("n_review"), "id"], TOP, "place")
+        self.summary.replace(rows.unionByName(leaders, allowMissingColumns=True).agg(*measures), batch_id)
 
     def result(self) -> DataFrame:
         return self.summary.read()

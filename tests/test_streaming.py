@@ -1,6 +1,7 @@
 """Each streaming job is stopped right after it commits a batch, so that Spark replays that batch on restart."""
 
 import json
+import random
 from datetime import datetime
 from functools import partial
 
@@ -8,16 +9,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from basketweave.operators.baskets.model import Support
+from basketweave.sinks.versioned import VersionedTable
 from basketweave.sources.lines import stream_lines
-from basketweave.streaming.baskets import FrequentPairs, TillBaskets
+from basketweave.streaming.baskets import FrequentItemsets, FrequentPairs, TillBaskets
 from basketweave.streaming.graphs import FriendDegrees, GrowingComponents
 from basketweave.streaming.job import replay
 from basketweave.streaming.reviews import CityStars, MonthlyReviews, ReviewIngest, ReviewSummary
+from tests import brute_force as brute
 from tests.support import assert_same_rows, rows_of, write_file
 
 REVIEW_SCHEMA = (
     "review_id string, user_id string, business_id string, stars double, review_date string, received_at timestamp_ntz"
 )
+PURCHASE_SCHEMA = "txn_date string, customer_id string, product_id string"
 TIMELY = ("r1", "u1", "b1", 5.0, "2018-03-01 00:00:00", datetime(2018, 3, 8, 23, 59))
 LATE = ("r2", "u2", "b1", 2.0, "2018-03-01", datetime(2018, 3, 9))
 UNDATED = ("r3", "u1", "b2", None, None, datetime(2019, 1, 1))
@@ -124,6 +128,7 @@ def test_a_component_that_keeps_its_name_has_one_row_rewritten(spark, tmp_path):
     job = GrowingComponents(spark, str(tmp_path))
     for batch_id, edges in enumerate([[(1, 2), (3, 4), (5, 6)], [(2, 3), (4, 5)], [(6, 7)]]):
         job.commit(spark.createDataFrame(edges, "src bigint, dst bigint").coalesce(1), batch_id)
+    job.close()
     assert rows_of(job.table.changes(2).select("label")) == [(1,)]
     assert rows_of(job.result()) == [(1, 7, 6)]
 
@@ -142,3 +147,91 @@ def test_a_replay_has_several_batches_and_no_idle_state_partitions(spark, tmp_pa
     assert_same_rows(months, [("b1", "2018-03", 1, 1, 5.0)])
     assert job.table.version == 2
     assert len(list(tmp_path.glob("progress/table/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture
+def scans(monkeypatch):
+    """Every scan of a stored table that is planned from now on."""
+    planned, scan = [], VersionedTable._scan
+    monkeypatch.setattr(VersionedTable, "_scan", lambda *given: planned.append(scan(*given)) or planned[-1])
+    return planned
+
+
+def purchases(spark, baskets, day="1/1/20"):
+    rows = [(day, str(customer), item) for customer, items in baskets.items() for item in items]
+    return spark.createDataFrame(rows, PURCHASE_SCHEMA).coalesce(1)
+
+
+def test_components_and_memberships_after_merges_of_merges(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 2})
+    ids = random.Random(1).sample(range(1_000), 32)
+    batches = [[(ids[i], ids[i + gap]) for i in range(gap - 1, 32, 2 * gap)] for gap in (1, 2, 4)]
+    batches += [[], [(ids[0], -5), (-5, ids[31]), (-7, -7)]]
+    job = GrowingComponents(spark, str(tmp_path))
+    for batch_id, edges in enumerate(batches):
+        job.commit(spark.createDataFrame(edges, "src bigint, dst bigint").coalesce(1), batch_id)
+    job.close()
+    components = brute.components(brute.neighbors_of(edge for edges in batches for edge in edges))
+    assert_same_rows(job.result(), [(min(c), len(c), len(c) - 1) for c in components])
+    assert_same_rows(job.memberships(), [(vertex, min(c)) for c in components for vertex in c])
+
+
+def test_a_batch_of_edges_reads_no_more_after_a_tenfold_history(spark, tmp_path, configure, scans):
+    configure({"spark.sql.shuffle.partitions": 2})
+
+    def rows_read(n_earlier):
+        job = GrowingComponents(spark, str(tmp_path / str(n_earlier)))
+        for batch_id, (n_edges, first) in enumerate([(n_earlier, 0), (1_000, 1), (1_000, 2)]):
+            scans.clear()
+            seen = {progress.batchId for progress in job.forest.query.recentProgress} if job.forest.query else ()
+            edges = spark.range(first, 4 * n_edges, 4, 1).selectExpr("id AS src", "id + 1 AS dst")
+            job.commit(edges, batch_id)
+        asked = sum(step.numInputRows for step in job.forest.query.recentProgress if step.batchId not in seen)
+        job.close()
+        return asked + sum(scan.count() for scan in scans)
+
+    assert rows_read(50_000) == rows_read(5_000) < 10_000
+
+
+def test_a_summary_batch_reads_only_what_it_changed(spark, tmp_path, configure, scans):
+    configure({"spark.sql.shuffle.partitions": 2})
+    earlier = [(f"r{n}", f"u{n % 300:03}", None, None, "2018", None) for n in range(305)]
+    later = [(f"s{n}", user, "b", None, None, None) for n, user in enumerate(["u299", "u299", "u002", "new", None])]
+    for reviews in (earlier, earlier[:1], later):
+        scans.clear()
+        spark.createDataFrame(reviews, REVIEW_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in"), mode="append")
+        stream = spark.readStream.schema(REVIEW_SCHEMA).parquet(str(tmp_path / "in"))
+        summary = ReviewSummary(spark, str(tmp_path / "job")).catch_up(stream)
+    top = [("u002", 3), ("u299", 3), ("u000", 2), ("u001", 2), ("u003", 2), ("u004", 2)]
+    top += [("new", 1), ("u005", 1), ("u006", 1), ("u007", 1)]
+    assert_same_rows(summary, [(310, 305, 301, top, 1, [("b", 5)])])
+    assert sum(scan.count() for scan in scans) < 10
+
+
+def test_a_product_at_the_threshold_does_not_have_the_history_read_again(spark, tmp_path, monkeypatch):
+    job, wholly = FrequentPairs(spark, str(tmp_path), Support(share=0.5)), []
+    read = job.rows.read
+    monkeypatch.setattr(job.rows, "read", lambda at=None, only=None: wholly.append(only is None) or read(at, only))
+    for batch_id, baskets in enumerate([{1: "ab", 2: "a"}, {3: "a"}, {4: "ab"}]):
+        job.commit(job.updates(purchases(spark, baskets)), batch_id)
+        assert rows_of(job.result()) == [[("a", "b", 1)], [], [("a", "b", 2)]][batch_id]
+    assert wholly and not any(wholly)
+
+
+def test_itemsets_are_right_after_every_batch_and_every_stop(spark, tmp_path, monkeypatch):
+    """The second batch lifts watched sets only. The third completes ``cd`` in old baskets, which no one has counted."""
+    batches = [{1: "abc", 2: "abc", 3: "ab", 4: "c", 5: "c", 6: "e"}, {3: "cc", 1: "a"}]
+    batches += [{4: "d", 5: "d", 3: "d", 7: "cd"}]
+    job, mined, rows = FrequentItemsets(spark, str(tmp_path), Support(share=0.5), slack=0.6), [], []
+    mine = job.store._mine
+    monkeypatch.setattr(job.store, "_mine", lambda: mined.append(job.store.rows.version) or mine())
+    for batch_id, (baskets, failing) in enumerate(zip(batches, (job.table, job.store.counts, job.store.counts))):
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(failing, "replace", None)
+            job.commit(purchases(spark, baskets), batch_id)
+        job.commit(purchases(spark, baskets), batch_id)
+
+        rows += [(customer, item) for customer, items in baskets.items() for item in items]
+        held = brute.grouped(rows).values()
+        assert_same_rows(job.result(), [(s, len(s), n) for s, n in brute.itemsets(held, len(held) / 2).items()])
+    assert set(mined) == {0, 2}
