@@ -1,8 +1,9 @@
 """Find personal data by validated formats, and learn from their contexts to find identifiers of other forms.
 
-Validated matches are seeds. The words around any identifier-like string form patterns, which gives a
-graph of patterns and instances. A pattern earns confidence from the share of its instances known to be
-of one kind, and lends it to the others, which can in turn vouch for further patterns.
+Validated matches and keys of known shapes are seeds. The words around any identifier-like string form
+patterns, which gives a graph of patterns and instances. A pattern earns confidence from the share of its
+instances known to be of one kind. It then vouches for those others that could be of that kind, and they
+in turn for further patterns.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from basketweave.llm.columns import document_key
 from basketweave.llm.lookup import look_up
 from basketweave.plans.joins import HotKeys, lookup_join
-from basketweave.plans.lineage import checkpoint_fitted, checkpoint_measured
+from basketweave.plans.lineage import LoopState, checkpoint_fitted, checkpoint_measured
 
 # The base formats. Look-behinds and possessive repeats keep the search linear without changing a match.
 FORMATS = {
@@ -28,11 +29,12 @@ FORMATS = {
 CARD_DIGITS, PHONE_DIGITS = (12, 19), (9, 15)
 
 # Anything that could be an identifier: letters and digits, joined by punctuation or by a space between digits.
+# A match takes in the punctuation before it, so that each run of these characters is tried only once.
+JOINERS = "._@+/-"
 CANDIDATE = (
-    r"(?<![\p{L}0-9])(?=[\p{L}._+/-]{0,64}+[0-9@])"
-    r"[\p{L}0-9]++(?:(?:[._@+/-]++|(?<=[0-9]) (?=[0-9]))[\p{L}0-9]++)*+"
+    rf"(?<![\p{{L}}0-9{JOINERS}])[{JOINERS}]*+(?=[\p{{L}}._+/-]*+[0-9@])"
+    rf"[\p{{L}}0-9]++(?:(?:[{JOINERS}]++|(?<=[0-9]) (?=[0-9]))[\p{{L}}0-9]++)*+"
 )
-MIN_CANDIDATE_LENGTH = 6
 
 # Every format and every candidate holds one of these characters.
 TELLTALE = "[0-9@]"
@@ -40,14 +42,22 @@ TELLTALE = "[0-9@]"
 # A candidate of a card's or an address's form has failed that format's check, and counts against its patterns.
 NEAR_MISS = r"^(?:[0-9](?:[ -]?[0-9]){11,18}|[0-9]++(?:\.[0-9]++){3})$"
 
-# Further seeds: long hexadecimal keys, and access tokens with well-known prefixes.
-SEED_SHAPES = {"key": r"[0-9a-f]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}"}
+# Further seeds, wherever no letter or digit adjoins them: long hexadecimal keys, and tokens with well-known prefixes.
+SEED_SHAPES = {"key": r"(?=[a-f]*+[0-9])[0-9a-f]{32,}+|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}"}
+
+# What a value must look like for a pattern to make it one of a kind. These are far looser than the formats.
+OUTLINES = {
+    "email": r"@",
+    "ip": r"^[0-9]{1,3}(?:[._-][0-9]{1,3}){3}(?![0-9])",
+    "card": r"^[0-9xX](?:[ ./-]?[0-9xX]){11,18}$",
+    "phone": r"^(?![0-9]{4}(?:[./-][0-9]{2}){2}$|(?:[0-9]{1,2}[./-]){2}[0-9]{4}$)[0-9]{2}(?:[ ./-]?[0-9A-Z]){5,13}$",
+    "key": r"^(?=\P{L}*+\p{L})\S{16,}$",
+}
 
-CONTEXT_CHARACTERS = 60
 SLOT = "{}"
 
-# Exact arithmetic, so that the order of a sum cannot move a pattern across the threshold.
-CONFIDENCE = "decimal(7, 6)"
+# Up to two words from the start of a text, with whatever comes before each.
+TWO_WORDS = r"^(?:\P{L}*+\p{L}++){0,2}"
 
 
 @dataclass(frozen=True)
@@ -64,37 +74,39 @@ class PersonalData:
         docs: DataFrame,
         seed_shapes: Mapping[str, str] = SEED_SHAPES,
         *,
+        outlines: Mapping[str, str] = OUTLINES,
+        min_length: int = 6,
         min_confidence: float = 0.7,
         min_support: int = 3,
-        max_rounds: int = 5,
     ) -> PersonalData:
         """Search every whole ``text``.
 
         Base spans are the leftmost non-overlapping matches of each of ``FORMATS`` that pass its check:
-        address parts up to 255, 12 to 19 card digits with a Luhn sum, 9 to 15 phone digits. Candidates
-        outside them are seeds if they match one of ``seed_shapes``, which maps kinds to expressions.
-
-        A pattern is trusted once ``min_support`` different known values of a kind stand in it and make up
-        ``min_confidence`` of its values; copies of a text therefore add nothing. Each of at most
-        ``max_rounds`` reaches one pattern further from the seeds. Tied kinds resolve to the last by name.
+        address parts up to 255, 12 to 19 card digits with a Luhn sum, 9 to 15 phone digits. They and the
+        matches of ``seed_shapes``, which maps further kinds to expressions, are the seeds. Outside them, any
+        identifier of ``min_length`` characters with a digit or an ``@`` is a candidate.
+
+        A pattern is trusted once ``min_support`` different known values of a kind stand in it, and their
+        share of its values is above ``min_confidence`` by a standard error; copies of a text therefore add
+        nothing. Its candidates become known if they match that kind's entry in ``outlines``, or if it has
+        none. This goes on until no value is added. Tied kinds resolve to the last by name.
         """
-        mentions, n_mentions = checkpoint_fitted(_mentions(docs, seed_shapes))
+        mentions, n_mentions = checkpoint_fitted(_mentions(docs, seed_shapes, outlines, min_length))
         edges, n_edges = checkpoint_fitted(
-            mentions.select(F.explode("patterns").alias("pattern"), "value", "seed_kind", "is_open").distinct()
+            mentions.selectExpr("explode(patterns) AS pattern", "value", "seed_kind", "is_open", "ruled_out").distinct()
         )
         hot = {key: HotKeys(edges, [key], n_edges) for key in ("pattern", "value")}
-        learned = docs.sparkSession.sql(f"SELECT '' AS value, '' AS kind, 0::{CONFIDENCE} AS confidence LIMIT 0")
-        patterns, n_learned, mass = learned.withColumnRenamed("value", "pattern"), 0, 0
-        for _ in range(max_rounds):
+        learned, n_learned, state = edges.selectExpr("value", "0D AS confidence", "'' AS kind").limit(0), 0, LoopState()
+        while True:
             judged = lookup_join(edges, learned, ["value"], "left", lookup_rows=n_learned, hot=hot["value"])
             patterns, n_patterns = checkpoint_fitted(_trusted_patterns(judged, min_confidence, min_support))
-            vouched = lookup_join(
-                edges.where("is_open"), patterns, ["pattern"], lookup_rows=n_patterns, hot=hot["pattern"]
-            )
-            best = vouched.groupBy("value").agg(F.expr("max(struct(confidence, kind)) AS best"))
-            mass_before = mass
-            learned, n_learned, mass = checkpoint_fitted(best.select("value", "best.*"), "sum(confidence)")
-            if mass == mass_before:
+            unknown = judged.where("is_open AND kind IS NULL").drop("confidence", "kind")
+            vouched = lookup_join(unknown, patterns, ["pattern"], lookup_rows=n_patterns, hot=hot["pattern"])
+            fitting = vouched.where("NOT array_contains(ruled_out, kind)").groupBy("value")
+            added = fitting.agg(F.expr("max(struct(confidence, kind)) AS best")).select("value", "best.*")
+            n_before = n_learned
+            learned, n_learned = state.stage_measured(learned.unionByName(added), "count(*)")
+            if n_learned == n_before:
                 break
 
         hot_values = HotKeys(mentions, ["value"], n_mentions)
@@ -105,7 +117,7 @@ class PersonalData:
             "end",
             "coalesce(seed_kind, kind) AS kind",
             "CASE WHEN is_base THEN 'base' WHEN is_open THEN 'context' ELSE 'shape' END AS origin",
-            "IF(is_open, CAST(confidence AS DOUBLE), 1D) AS confidence",
+            "IF(is_open, confidence, 1D) AS confidence",
         )
         return cls(docs, spans, patterns)
 
@@ -113,106 +125,117 @@ class PersonalData:
         """The documents with ``spans``: an array of ``start, end, kind, origin, confidence``, empty if there is none.
 
         Places count code points from 0, the end excluded. Spans are ordered by start, then by kind as in
-        ``FORMATS``; those of different base kinds may overlap. ``origin`` is base, shape or context.
+        ``FORMATS``; seeds of different kinds may overlap. ``origin`` is base, shape or context.
+        """
+        return self._with_spans(self.spans)
+
+    def redacted(self) -> DataFrame:
+        """As ``annotated``, with each span of ``text`` replaced by ``[kind]``; overlapping spans become one mark.
+
+        A null text stays null. The work is linear in a text's length, however many spans it has.
         """
-        span = F.struct("start", "end", "kind", "origin", "confidence").alias("span")
-        ordered = F.struct("start", F.array_position(F.lit(list(FORMATS)), F.col("kind")), span)
-        listed = self.spans.groupBy("key").agg(F.sort_array(F.collect_list(ordered))["span"].alias("spans"))
+        earlier = Window.partitionBy("key").orderBy(*_span_order()).rowsBetween(Window.unboundedPreceding, -1)
+        annotated = self._with_spans(self.spans.withColumn("reach", F.coalesce(F.max("end").over(earlier), F.lit(0))))
+        gap = "array_join(slice(characters, span.reach + 1, span.start - span.reach), '')"
+        marks = f"transform(spans, span -> IF(span.start < span.reach, '', concat({gap}, '[', span.kind, ']')))"
+        head = f"transform(array(split(text, '')), characters -> array_join({marks}, ''))[0]"
+        masked = F.expr(f"IF(size(spans) = 0, text, concat({head}, substr(text, array_max(spans.end) + 1)))")
+        return annotated.withColumns({"text": masked, "spans": F.transform("spans", lambda s: s.dropFields("reach"))})
+
+    def _with_spans(self, spans: DataFrame) -> DataFrame:
+        ordered = F.struct(*_span_order(), F.struct(*spans.drop("key").columns).alias("span"))
+        listed = spans.groupBy("key").agg(F.sort_array(F.collect_list(ordered))["span"].alias("spans"))
         joined, found = look_up(self.docs, document_key(), *checkpoint_measured(listed, "sum(size(spans))"))
         return joined.withColumn("spans", F.coalesce(F.col(found)["spans"], F.array())).drop(found)
 
-    def redacted(self) -> DataFrame:
-        """As ``annotated``, with each span of ``text`` replaced by ``[kind]``; overlapping spans become one mark."""
-        step = """(done, span) -> named_struct(
-            'text', IF(span.start < done.end, done.text,
-                       concat(done.text, substr(text, done.end + 1, span.start - done.end), '[', span.kind, ']')),
-            'end', greatest(done.end, span.end))"""
-        rest = "done -> concat(done.text, substr(text, done.end + 1))"
-        masked = f"aggregate(spans, named_struct('text', '', 'end', 0), {step}, {rest})"
-        return self.annotated().withColumn("text", F.expr(masked))
+
+def _span_order() -> list[Column | str]:
+    return ["start", F.array_position(F.lit(list(FORMATS)), F.col("kind")), "kind"]
 
 
 def _trusted_patterns(edges: DataFrame, min_confidence: float, min_support: int) -> DataFrame:
-    """A pattern's confidence is that of its instances of the leading kind, summed, over its instances plus one."""
-    votes = edges.groupBy("pattern", F.expr("IF(is_open, kind, seed_kind) AS vote")).agg(
-        F.expr("count(*) AS n"), F.expr("sum(IF(is_open, confidence, 1)) AS weight")
-    )
+    """A pattern's confidence is the lower end of Wilson's interval, at one standard error, for its leading kind."""
+    votes = edges.groupBy("pattern", F.expr("IF(is_open, kind, seed_kind) AS vote")).agg(F.expr("count(*) AS k"))
     tallied = votes.groupBy("pattern").agg(
-        F.expr("max(struct(weight, vote, n)) FILTER (WHERE vote IS NOT NULL) AS best"), F.expr("sum(n) AS n_instances")
-    )
-    scored = tallied.where(F.col("best.n") >= min_support).selectExpr(
-        "pattern", "best.vote AS kind", f"CAST(best.weight / (n_instances + 1) AS {CONFIDENCE}) AS confidence"
+        F.expr("max(struct(k, vote)) FILTER (WHERE vote IS NOT NULL) AS best"), F.expr("sum(k) AS n")
     )
+    lower_bound = "(best.k + 0.5D - sqrt(best.k * (1 - best.k / n) + 0.25D)) / (n + 1) AS confidence"
+    scored = tallied.where(F.col("best.k") >= min_support).selectExpr("pattern", "best.vote AS kind", lower_bound)
     return scored.where(F.col("confidence") >= min_confidence)
 
 
-def _mentions(docs: DataFrame, seed_shapes: Mapping[str, str]) -> DataFrame:
-    """Base spans and the candidates outside them, with a digest as ``value``. An open one may yet be learned."""
+def _mentions(docs: DataFrame, shapes: Mapping[str, str], outlines: Mapping[str, str], min_length: int) -> DataFrame:
+    """Seeds and the candidates outside them, with a digest as ``value``. An open one may yet be learned."""
     kind, value = F.col("kind"), F.col("value")
-    valid = _matches(docs).where(_passes_check(kind, value)).withColumn("is_base", kind.isNotNull())
+    valid = _matches(docs, shapes).where(_passes_check(kind, value, min_length))
     earlier = Window.partitionBy("key").orderBy("start")
     later = Window.partitionBy("key").orderBy(F.desc("start"))
-    overlaps = (F.max(F.expr("IF(is_base, end, NULL)")).over(earlier) > F.col("start")) | (
-        F.min(F.expr("IF(is_base, start, NULL)")).over(later) < F.col("end")
+    overlaps = (F.max(F.expr("IF(kind IS NULL, NULL, end)")).over(earlier) > F.col("start")) | (
+        F.min(F.expr("IF(kind IS NULL, NULL, start)")).over(later) < F.col("end")
     )
-    apart = valid.withColumn("overlaps", overlaps).where("is_base OR overlaps IS NOT TRUE")
-    seed_kind = F.coalesce(kind, *(F.when(value.rlike(f"^(?:{shape})$"), name) for name, shape in seed_shapes.items()))
+    apart = valid.withColumn("overlaps", overlaps).where("kind IS NOT NULL OR overlaps IS NOT TRUE")
+    unlike = F.array(*(F.when(~value.rlike(outline), name) for name, outline in outlines.items()))
     return apart.select(
         "key",
         "start",
         "end",
-        "is_base",
-        seed_kind.alias("seed_kind"),
-        (seed_kind.isNull() & ~value.rlike(NEAR_MISS)).alias("is_open"),
+        kind.isin(*FORMATS).alias("is_base"),
+        kind.alias("seed_kind"),
+        (kind.isNull() & ~value.rlike(NEAR_MISS)).alias("is_open"),
+        F.array_compact(unlike.cast("array<string>")).alias("ruled_out"),
         _patterns(F.col("before"), F.col("after")).alias("patterns"),
         F.unhex(F.md5(value)).alias("value"),
     )
 
 
-def _matches(docs: DataFrame) -> DataFrame:
-    """``key, kind, value, start, end, before, after`` for each match of a format or, with a null kind, a candidate.
+def _matches(docs: DataFrame, shapes: Mapping[str, str]) -> DataFrame:
+    """``key, kind, value, start, end, before, after`` for each possible seed or, with a null kind, candidate.
 
     SQL does not tell where a match is, but splitting at the matches gives the gaps between them, and
     places are running sums of both.
     """
+    delimited = {kind: f"(?<![A-Za-z0-9])(?:{shape})(?![A-Za-z0-9])" for kind, shape in shapes.items()}
     searches = [
         F.struct(
             F.lit(kind).cast("string").alias("kind"),
             F.regexp_extract_all("text", F.lit(expression), 0).alias("found"),
             F.split("text", expression).alias("gaps"),
         )
-        for kind, expression in {**FORMATS, None: CANDIDATE}.items()
+        for kind, expression in {**delimited, **FORMATS, None: CANDIDATE}.items()
     ]
-    searched = docs.where(F.col("text").rlike(TELLTALE)).select(
-        document_key().alias("key"), F.inline(F.array(*searches))
-    )
-    matches = searched.selectExpr(
-        "key",
-        "kind",
-        f"""inline(transform(found, (value, i) -> named_struct(
-            'number', i,
-            'value', value,
-            'advance', length(gaps[i]) + length(value),
-            'before', right(gaps[i], {CONTEXT_CHARACTERS}),
-            'after', left(gaps[i + 1], {CONTEXT_CHARACTERS}))))""",
-    )
+    promising = docs.where(F.col("text").rlike("|".join([TELLTALE, *delimited.values()])))
+    searched = promising.select(document_key().alias("key"), F.inline(F.array(*searches)))
+
+    def described(match: Column, i: Column) -> Column:
+        gap, next_gap = F.col("gaps")[i], F.col("gaps")[i + 1]
+        value = F.when(F.col("kind").isNull(), F.ltrim(match, F.lit(JOINERS))).otherwise(match)
+        backwards = F.reverse(F.concat(gap, F.left(match, F.length(match) - F.length(value))))
+        return F.struct(
+            i.alias("number"),
+            value.alias("value"),
+            (F.length(gap) + F.length(match)).alias("advance"),
+            F.reverse(F.regexp_extract(backwards, TWO_WORDS, 0)).alias("before"),
+            F.regexp_extract(next_gap, TWO_WORDS, 0).alias("after"),
+        )
+
+    matches = searched.select("key", "kind", F.inline(F.transform("found", described)))
     end = F.sum("advance").over(Window.partitionBy("key", "kind").orderBy("number")).cast("int")
     placed = matches.distinct().repartition("key").withColumn("end", end)
     return placed.withColumn("start", F.col("end") - F.length("value"))
 
 
-def _passes_check(kind: Column, value: Column) -> Column:
+def _passes_check(kind: Column, value: Column, min_length: int) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     from_right = F.split(F.reverse(digits), "").cast("array<int>")
     terms = F.transform(from_right, lambda digit, i: F.when(i % 2 == 1, doubled[digit]).otherwise(digit))
     has_luhn_sum = F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
     return (
-        F.when(kind == "email", True)
+        F.when(kind.isNull(), (F.length(value) >= min_length) & value.rlike(TELLTALE))
         .when(kind == "ip", F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255))
         .when(kind == "card", F.when(F.length(digits).between(*CARD_DIGITS), has_luhn_sum))
         .when(kind == "phone", F.length(digits).between(*PHONE_DIGITS))
-        .otherwise((F.length(value) >= MIN_CANDIDATE_LENGTH) & value.rlike(TELLTALE))
+        .otherwise(True)
     )
 
 
@@ -221,7 +244,7 @@ def _patterns(before: Column, after: Column) -> Column:
     before, after = (F.regexp_replace(F.lower(side), r"[\s0-9]+", " ") for side in (before, after))
 
     def words_before(n: int) -> Column:
-        return F.regexp_substr(before, F.lit(rf"(?:\p{{L}}++\P{{L}}*+){{{n}}}$"))
+        return F.regexp_substr(before, F.lit(rf"(?<!\p{{L}})(?:\p{{L}}++\P{{L}}*+){{{n}}}$"))
 
     def words_after(n: int) -> Column:
         return F.regexp_substr(after, F.lit(rf"^(?:\P{{L}}*+\p{{L}}++){{{n}}}"))

@@ -1,10 +1,12 @@
 """All addresses, numbers and keys here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
-from basketweave.llm.personal_data import PersonalData
+from basketweave.llm.personal_data import OUTLINES, PersonalData
 from basketweave.llm.queries import personal_data_spans
 from basketweave.llm.recipe import read_corpus_table
 from basketweave.plans.limits import BROADCAST_ROWS
@@ -62,7 +64,7 @@ def test_base_spans_equal_plain_regular_expressions(spark):
     texts += ["1 " * 20_000, "a@b" + ".c" * 20_000, "9.9.9.9 " * 3_000]
     rows = [*enumerate(texts), (0, texts[0]), (1, texts[2]), (None, "a@b.c"), (None, "so a@b.c")]
     docs = with_clashing_columns(frame(spark, rows)).selectExpr("*", "'old' AS spans")
-    found = PersonalData.find(docs, max_rounds=1).annotated().collect()
+    found = PersonalData.find(docs).annotated().collect()
     assert len(found) == len(rows)
     assert_clashing_columns_survive(found)
     for row in found:
@@ -95,6 +97,52 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers(spark, configure):
     assert trust["us on {}"] > trust["hotline: {}"] and "order {}" not in trust
 
 
+def test_keys_are_found_wherever_they_stand_and_dates_are_left_alone(spark):
+    hexadecimal, many = "0f" * 16, "9.9.9.9 é😀 " * 20_000
+    expected = {
+        f"{'abcdef' * 20}1": "[key]",
+        f"id AKIA{'Q' * 16}.": "id [key].",
+        f"key_{hexadecimal}": "key_[key]",
+        f"https://example.org/v2/{hexadecimal}": "https://example.org/v2/[key]",
+        f"write to{' ' * 500}user@localhost{' ' * 500}today": f"write to{' ' * 500}[email]{' ' * 500}today",
+        many: many.replace("9.9.9.9", "[ip]"),
+        **{f"write to user{i}@example.org today": "write to [email] today" for i in range(10)},
+        **{text: text for text in ("we moved to 2024-05-03 instead", "we moved to v1.12.4 instead")},
+        **{text: text for text in ("a" * 99, "", None)},
+    }
+    rows = PersonalData.find(frame(spark, enumerate(expected))).redacted().select("doc_id", "text").collect()
+    assert dict(rows) == dict(enumerate(expected.values()))
+
+
+def test_the_bootstrap_runs_to_the_same_end_as_a_plain_one(spark):
+    """Each cue is vouched for by the numbers that the cues before it brought in, so the last takes seven steps."""
+    rng = random.Random(5)
+    numbers = [*(f"+1 202 555 01{i}" for i in range(10, 18)), *(f"555-01{i}" for i in range(10, 17))]
+    edges = {(cue, number) for step, cue in enumerate("abcdefg") for number in numbers[step : step + 9]}
+    others = [*numbers, *(f"u{i}@example.org" for i in range(9)), *(f"v1.{i}.40" for i in range(9))]
+    edges |= {(rng.choice("wxyz"), rng.choice(others)) for _ in range(40)}
+    kinds = {value: base_spans(value)[0][0] for _, value in edges if base_spans(value)}
+    while True:
+        offers = defaultdict(list)
+        for cue in {cue for cue, _ in edges}:
+            values = [value for own, value in edges if own == cue]
+            votes, n = Counter(kinds[value] for value in values if value in kinds), len(values)
+            k, kind = max(((k, kind) for kind, k in votes.items()), default=(0, None))
+            confidence = (k + 0.5 - math.sqrt(k * (n - k) / n + 0.25)) / (n + 1)
+            for value in values if k >= 3 and confidence >= 0.7 else ():
+                if value not in kinds and re.search(OUTLINES[kind], value):
+                    offers[value].append((confidence, kind))
+        if not offers:
+            break
+        kinds |= {value: max(made)[1] for value, made in offers.items()}
+
+    rows = PersonalData.find(frame(spark, enumerate(map(": ".join, edges)))).annotated().collect()
+    assert kinds[numbers[-1]] == "phone"
+    assert {(row.text, *span[:3]) for row in rows for span in row.spans} == {
+        (f"{cue}: {value}", 3, 3 + len(value), kinds[value]) for cue, value in edges if value in kinds
+    }
+
+
 def test_an_empty_table_stays_empty(spark):
     assert PersonalData.find(frame(spark, [])).redacted().collect() == []
 
