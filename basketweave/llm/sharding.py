@@ -1,15 +1,18 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
 Linked documents start in random shards and move, round by round, to the shard that holds most of their
-neighbours, as far as its quota allows (Ugander and Backstrom, 2013). Unlinked documents cut nothing
-wherever they lie, so they are placed last and level the shards. The driver sees totals per shard only.
+neighbours, as far as its quota allows (Ugander and Backstrom, 2013). From then on a group that fits in a
+shard is one unit: it is gathered where most of it went, and if that shard is overfull it moves whole.
+Unlinked documents cut nothing wherever they lie, so they are placed last and level the shards. The
+driver sees a few numbers per shard only.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +43,19 @@ def assign_shards(
     *,
     size: Column | None = None,
     group: Column | None = None,
-    max_rounds: int = 10,
+    min_gain: float = 0.0,
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's place from 0 in a pseudo-random order of its shard.
 
     Rows of equal non-null ``group`` are linked, by default those of equal text. So are the documents that
     ``links`` pairs as ``src, dst``, by ``doc_id``; null, unknown and repeated links are ignored.
 
+    Rows move for as long as each round lowers the number of cut links, by more than the share ``min_gain``.
+
     Each shard's total ``size``, by default ``text_size``, is within about one row of the mean. Balance
-    comes first: a group larger than a shard is split. A null size counts as 1. Every row gets a slot of its
-    own, also if it is repeated or has no id, and the result does not depend on the order of the rows.
+    comes first: a group larger than a shard is split, and so is one for which no shard has room left,
+    which happens to fewer groups than there are shards. A null size counts as 1. Every row gets a slot of
+    its own, also if it is repeated or has no id, and the result does not depend on the order of the rows.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, not {n_shards}")
@@ -66,13 +72,13 @@ def assign_shards(
     nodes = fitted(with_position(fitted(rows, n_nodes), ["group", "doc_id", "size", "key"], "node"), n_nodes)
 
     capacity = total / n_shards
-    linked, n_linked = _propagate(nodes, n_nodes, links, n_shards, capacity, max_rounds)
-    settled, loads = _evict_overflow(linked, n_shards, capacity)
-    placed = lookup_join(
-        nodes.drop("group", "doc_id"), settled, ["node"], "left", lookup_rows=n_linked, hot=even(nodes)
-    )
-    filled = _fill(placed.where("shard IS NULL").drop("shard"), loads, large=total / max(n_nodes, 1))
-    slots = _number_slots(placed.where("shard IS NOT NULL").unionByName(filled), n_shards)
+    nodes = _with_hubs(nodes, n_nodes, capacity)
+    linked, n_linked = _propagate(nodes, n_nodes, links, n_shards, capacity, min_gain)
+    seats = _seat_units(linked, n_shards, capacity)
+    placed = lookup_join(nodes.drop("hub", "doc_id"), seats, ["unit"], "left", lookup_rows=n_linked)
+    seated, free = placed.where("shard IS NOT NULL"), placed.where("shard IS NULL").drop("shard")
+    filled = _fill(free, _totals(seated, F.col("size"), n_shards), large=total / max(n_nodes, 1))
+    slots = _number_slots(seated.unionByName(filled), n_shards)
 
     joined, found = look_up(docs, F.col(own)["key"], slots, n_nodes, one_to_one=True)
     return joined.withColumns({name: F.col(found)[name] for name in ("shard", "slot")}).drop(own, found)
@@ -87,14 +93,19 @@ def _totals(rows: DataFrame, value: Column, n_shards: int) -> list[int]:
     return [totals.get(shard, 0) for shard in range(n_shards)]
 
 
+def _with_hubs(nodes: DataFrame, n_nodes: int, capacity: float) -> DataFrame:
+    """Replace ``group`` by ``hub``, its first node, and ``unit``: that node if it fits in a shard, else the own."""
+    groups = nodes.where("group IS NOT NULL").groupBy("group")
+    sized = groups.agg(F.min("node").alias("hub"), F.sum("size").alias("bulk"), F.count("*").alias("n"))
+    hubs, n_hubs = checkpoint_fitted(sized.where("n > 1").drop("n"))
+    members = lookup_join(nodes, hubs, ["group"], "left", lookup_rows=n_hubs, hot=HotKeys(nodes, ["group"], n_nodes))
+    united = members.withColumn("unit", F.expr(f"IF(bulk <= {capacity}D, hub, node)"))
+    return checkpoint_fitted(united.drop("group", "bulk"))[0]
+
+
 def _arcs(nodes: DataFrame, n_nodes: int, links: DataFrame | None) -> DataFrame:
-    """``node, neighbour`` in both directions. A group is a star around its first row, never all its pairs."""
-    groups = nodes.where("group IS NOT NULL").groupBy("group").agg(
-        F.min("node").alias("neighbour"), F.count("*").alias("n")
-    )
-    hubs, n_hubs = checkpoint_fitted(groups.where("n > 1").drop("n"))
-    members = lookup_join(nodes, hubs, ["group"], lookup_rows=n_hubs, hot=HotKeys(nodes, ["group"], n_nodes))
-    edges = members.select("node", "neighbour")
+    """``node, neighbour`` in both directions. A group is a star around its hub, never all its pairs."""
+    edges = nodes.selectExpr("node", "hub AS neighbour")
     if links is not None:
         first_rows, links = nodes.groupBy("doc_id").agg(F.min("node")), links.select("src", "dst").distinct()
         for end, name in (("src", "a"), ("dst", "b")):
@@ -105,20 +116,23 @@ def _arcs(nodes: DataFrame, n_nodes: int, links: DataFrame | None) -> DataFrame:
 
 
 def _propagate(
-    nodes: DataFrame, n_nodes: int, links: DataFrame | None, n_shards: int, capacity: float, max_rounds: int
+    nodes: DataFrame, n_nodes: int, links: DataFrame | None, n_shards: int, capacity: float, min_gain: float
 ) -> tuple[DataFrame, int]:
-    """``node, size, shard, n_near`` (neighbours in its shard) of the linked nodes, and a bound on their number."""
+    """``node, unit, size, shard, n_near`` (neighbours in its shard) of the linked nodes, and their number."""
     arcs, n_arcs = checkpoint_fitted(_arcs(nodes, n_nodes, links))
     hot, n_linked = HotKeys(arcs, ["neighbour"], n_arcs), min(n_nodes, n_arcs)
     degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"))
     scattered = lookup_join(nodes, degrees, ["node"], lookup_rows=n_linked, hot=even(nodes)).selectExpr(
-        "node", "size", "degree", f"CAST(pmod(xxhash64(node), {n_shards:d}) AS INT) AS shard", "0L AS n_near"
+        "node", "unit", "size", "degree", f"INT(pmod(xxhash64(node), {n_shards:d})) AS shard", "0L AS n_near"
     )
     state, n_linked = checkpoint_fitted(scattered)
-    crowded, rounds = set(), LoopState()
-    for number in range(max_rounds if n_arcs else 0):
-        ranked = state.withColumn("rank", _rank(number, crowded))
-        wishes = fitted(rounds.stage(_wishes(ranked, arcs, hot, n_linked)), n_linked)
+    crowded, rounds, n_cut = set(), LoopState(), math.inf
+    for number in count() if n_arcs else ():
+        ranked, cut_before = state.withColumn("rank", _rank(number, crowded)), n_cut
+        wishes, n_cut = rounds.stage_measured(_wishes(ranked, arcs, hot, n_linked), "sum(degree - n_near)")
+        wishes = fitted(wishes, n_linked)
+        if not 0 < n_cut < cut_before * (1 - min_gain):
+            return wishes, n_linked
         loads, demand, awaited = [0] * n_shards, {}, set()
         for shard, target, waits, size in wishes.groupBy("shard", "target", "waits").sum("size").collect():
             loads[shard] += size
@@ -154,7 +168,7 @@ def _wishes(state: DataFrame, arcs: DataFrame, hot: HotKeys, n_linked: int) -> D
     seen = lookup_join(arcs, ends, ["neighbour"], lookup_rows=n_linked, hot=hot)
     tally = seen.groupBy("node", "target").agg(F.count("*").alias("n"), F.max("leader").alias("leader"))
     options = lookup_join(tally, state.drop("n_near"), ["node"], lookup_rows=n_linked, hot=even(tally))
-    chosen = options.groupBy("node", "size", "degree", "shard", "rank").agg(
+    chosen = options.groupBy("node", "unit", "size", "degree", "shard", "rank").agg(
         F.expr("sum(IF(target = shard, n, 0)) AS n_near"), F.expr("max(struct(n, leader, target)) AS best")
     )
     wish = {
@@ -204,26 +218,61 @@ def _move(
             lined_up.withColumn("moves", F.col("end") <= _per_shard(limits, "target")).drop("end")
         )
     return decided.selectExpr(
-        "node", "size", "degree", "IF(moves, target, shard) AS shard", "n_near + IF(moves, gain, 0) AS n_near"
+        "node", "unit", "size", "degree", "IF(moves, target, shard) AS shard", "n_near + IF(moves, gain, 0) AS n_near"
     )
 
 
-def _evict_overflow(linked: DataFrame, n_shards: int, capacity: float) -> tuple[DataFrame, list[int]]:
-    """``node, shard`` without the least attached nodes of overfull shards, and the loads that remain."""
-    loads = _totals(linked, F.col("size"), n_shards)
-    if max(loads) > capacity:
-        limits = [before + capacity for before in accumulate(loads, initial=0)]
-        lined_up = with_running_sums(linked, ["shard", F.desc("n_near"), "node"], {"end": "size"})
-        linked, _ = checkpoint_fitted(lined_up.where(F.expr("end - size / 2") <= _per_shard(limits, "shard")))
-        loads = _totals(linked, F.col("size"), n_shards)
-    return linked.select("node", "shard"), loads
+def _seat_units(linked: DataFrame, n_shards: int, capacity: float) -> DataFrame:
+    """``unit, shard`` of the linked units that have a place; an overfull shard gives up its least attached ones."""
+    parts = linked.groupBy("unit", "shard").agg(
+        F.expr("sum(size) AS size"), F.expr("sum(n_near) AS near"), F.expr("count(*) AS n")
+    )
+    units, _ = checkpoint_fitted(
+        parts.groupBy("unit").agg(
+            F.expr("max(struct(size, shard)).shard AS shard"),
+            F.expr("sum(size) AS size"),
+            F.expr("sum(n) AS n_rows"),
+            F.expr("sum(near) - 2 * (sum(n) - 1) AS n_outer_links"),
+        )
+    )
+    loads = _totals(units, F.col("size"), n_shards)
+    if max(loads) <= capacity:
+        return units.select("unit", "shard")
+    limits = [before + capacity for before in accumulate(loads, initial=0)]
+    lined_up = with_running_sums(units, ["shard", F.desc("n_outer_links"), F.desc("size"), "unit"], {"end": "size"})
+    stays = F.expr("end - size / n_rows / 2") <= _per_shard(limits, "shard")
+    judged, _ = checkpoint_fitted(lined_up.withColumn("stays", stays))
+    rooms = [max(capacity - load, 0.0) for load in _totals(judged.where("stays"), F.col("size"), n_shards)]
+    moved = _pack_whole(judged.where("NOT stays AND n_rows > 1").select("unit", "size"), rooms)
+    return judged.where("stays").select("unit", "shard").union(moved)
+
+
+def _pack_whole(units: DataFrame, rooms: Sequence[float]) -> DataFrame:
+    """``unit, shard`` for units laid end to end over the ``rooms``.
+
+    At most one unit lies across the end of each room. Those go, largest first, where most room is left,
+    or get no shard if that is too little.
+    """
+    walls = F.lit(list(accumulate(rooms)))
+    first = F.size(F.filter(walls, lambda wall: wall <= F.expr("end - size")))
+    last = F.size(F.filter(walls, lambda wall: wall < F.col("end")))
+    lined_up = with_running_sums(units, [F.desc("size"), "unit"], {"end": "size"})
+    laid, _ = checkpoint_fitted(lined_up.withColumn("shard", F.when((first == last) & (last < len(rooms)), last)))
+    left = [room - load for room, load in zip(rooms, _totals(laid, F.col("size"), len(rooms)))]
+    seats = []
+    for unit, size in laid.where("shard IS NULL").orderBy("end").select("unit", "size").take(len(rooms)):
+        if size <= max(left):
+            seats += [unit, left.index(max(left))]
+            left[seats[-1]] -= size
+    seat = F.try_element_at(F.create_map(*map(F.lit, seats)).cast("map<bigint, int>"), F.col("unit"))
+    return laid.select("unit", F.coalesce("shard", seat).alias("shard"))
 
 
 def _fill(free: DataFrame, loads: Sequence[int], large: float) -> DataFrame:
     """Give each row a ``shard`` so that the loads end level. Small rows go last, to even out the ``large``."""
     is_small = F.col("size") <= large
     lined_up, _, *volumes = checkpoint_fitted(
-        with_running_sums(free, [is_small, F.xxhash64("node"), "node"], {"end": "size"}),
+        with_running_sums(free, [is_small, F.xxhash64("unit"), "node"], {"end": "size"}),
         *(f"sum(IF(size {comparison} {large}D, size, 0))" for comparison in (">", "<=")),
     )
     parts, poured = [], 0

@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations, product
 
 from basketweave.llm.queries import balanced_shards
 from basketweave.llm.recipe import read_corpus_table
@@ -50,11 +51,34 @@ def test_a_hot_group_fills_a_shard_and_leaves_small_groups_whole(spark, configur
     assert all(len(held) == 1 for held in shards.values())
 
 
+def test_no_group_that_fits_is_split(spark):
+    texts = [f"group {i % 40:04}" for i in range(1_600)] + [f"alone {i:04}" for i in range(1_600)]
+    rows = assign_shards(frame(spark, enumerate(texts))).collect()
+    assert_level_and_gapless(rows, 16)
+    assert all(len(shards) == 1 for shards in shards_by_text(rows).values())
+
+
+def test_without_unlinked_rows_fewer_groups_are_split_than_there_are_shards(spark):
+    rows = assign_shards(frame(spark, [(i, f"pair {i // 2:04}") for i in range(3_000)])).collect()
+    assert_level_and_gapless(rows, 16)
+    assert sum(len(shards) > 1 for shards in shards_by_text(rows).values()) < 16
+
+
+def test_a_small_graph_is_cut_as_well_as_by_trying_every_partition(spark):
+    pairs = [*combinations(range(0, 12, 2), 2), *combinations(range(1, 12, 2), 2), (0, 1), (4, 7)]
+    docs = frame(spark, [(i, f"{i:02}") for i in range(16)])
+    links = frame(spark, pairs, "src bigint, dst bigint")
+    shard = dict(assign_shards(docs, 2, links).select("doc_id", "shard").collect())
+    balanced = (sides for sides in product((0, 1), repeat=16) if sum(sides) == 8)
+    assert sum(shard.values()) == 8
+    assert sum(shard[a] != shard[b] for a, b in pairs) == min(sum(s[a] != s[b] for a, b in pairs) for s in balanced)
+
+
 def test_links_within_communities_are_mostly_kept(spark):
     rng = random.Random(6)
     pairs = [(a, b) for a in range(400) for b in range(a // 10 * 10, a) if rng.random() < 0.7]
     links = frame(spark, [*pairs, pairs[0], (1, None), (2, 9_999), (3, 3)], "src bigint, dst bigint")
-    rows = assign_shards(frame(spark, [(i, f"{i:03}") for i in range(400)]), 4, links, max_rounds=4).collect()
+    rows = assign_shards(frame(spark, [(i, f"{i:03}") for i in range(400)]), 4, links, min_gain=0.2).collect()
     assert_level_and_gapless(rows, 4)
     shard = {row.doc_id: row.shard for row in rows}
     assert sum(shard[a] != shard[b] for a, b in pairs) < 0.2 * len(pairs)
