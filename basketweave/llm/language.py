@@ -10,6 +10,7 @@ import base64
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.llm.arrays import run_sums
-from basketweave.llm.columns import with_fields
+from basketweave.llm.columns import unused_name, with_fields
 from basketweave.llm.lattice import LATTICE_BYTES, Lattice, PieceMatcher, WordMemo, tokenizer_file
 from basketweave.llm.text import Texts, Words, blocks, by_blocks
 from basketweave.plans.lineage import checkpoint_fitted
@@ -27,7 +27,9 @@ from basketweave.plans.tasks import portable
 
 UNDETERMINED = "und"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-MAX_LANGUAGES = 500
+
+# The forward algorithm carries this many languages through a lattice at once.
+LANGUAGES_AT_ONCE = 16
 
 # The share of each language's probability that is spread evenly over all pieces, seen or not.
 SMOOTHING = 0.01
@@ -41,11 +43,11 @@ def read_byte_pieces(path: str | None = None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row for each of ``pieces`` and a column for each of ``languages``."""
+    """For each of ``languages``, ``uses`` has the numbers of the ``pieces`` that it uses and their shares."""
 
     languages: Sequence[str]
     pieces: Sequence[bytes]
-    log_probabilities: np.ndarray
+    uses: Sequence[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def fit(
@@ -62,17 +64,23 @@ class LanguageModel:
         counted = sample.mapInArrow(portable(_count_words), "language int, word binary, n bigint")
         words, _ = checkpoint_fitted(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))
 
-        model = cls(languages, pieces, np.full((len(pieces), len(languages)), -np.log(len(pieces))))
+        model = cls(languages, pieces, [])
         for _ in range(n_rounds if languages else 0):
             used = words.mapInArrow(portable(model._expected_uses), "piece bigint, language int, uses double")
-            piece, language, uses = used.groupBy("piece", "language").sum("uses").toArrow().columns
-            counts = np.zeros_like(model.log_probabilities)
+            summed = used.groupBy("language", "piece").sum("uses").toArrow()
+            language, piece, uses = (column.to_numpy() for column in summed.columns)
+            of_languages = np.split(np.lexsort([piece, language]), np.cumsum(np.bincount(language))[:-1])
             # Rounded, so that the order in which Spark adds them up does not show in the model.
-            counts[piece.to_numpy(), language.to_numpy()] = uses.to_numpy().round(4)
-            smoothed = (1 - SMOOTHING) * counts / counts.sum(axis=0) + SMOOTHING / len(pieces)
-            model = cls(languages, pieces, np.log(smoothed))
+            counts = uses.round(4)
+            kept = (rows[counts[rows] > 0] for rows in of_languages)
+            model = cls(languages, pieces, [(piece[at].astype(np.int32), counts[at] / counts[at].sum()) for at in kept])
         return model
 
+    @property
+    def log_probabilities(self) -> np.ndarray:
+        """A row for each piece and a column for each language."""
+        return self._table(range(len(self.languages)))
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the likeliest language of the whole ``text``, and its posterior probability ``score``.
 
@@ -84,9 +92,29 @@ class LanguageModel:
         return with_fields(docs, self._prediction())
 
     def keep_recognised(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The rows of ``docs`` that are in a learned language with at least this score."""
-        prediction = self._prediction()
-        return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+        """The rows of ``docs`` that are in a learned language with at least this score; it fills a null ``lang``.
+
+        A model of no language would drop every text, so that is an error unless none has a letter.
+        """
+        if not self.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+            raise ValueError("no language was learned: some documents with letters need a lang")
+        name = unused_name(docs)
+        # As a generator's output the prediction is computed once, although both the filter and the result use it.
+        predicted, found = docs.withColumn(name, F.explode_outer(F.array(self._prediction()))), F.col(name)
+        kept = predicted.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+        if "lang" in docs.columns:
+            kept = kept.withColumn("lang", F.coalesce("lang", found["lang_pred"]))
+        return kept.drop(name)
+
+    def _table(self, languages: Sequence[int]) -> np.ndarray:
+        """The pieces' log-probabilities in the languages of these numbers; equal in one that has no ``uses``."""
+        table = np.full((len(self.pieces), len(languages)), 1 / len(self.pieces))
+        for column, language in zip(table.T, languages):
+            if language < len(self.uses):
+                piece, share = self.uses[language]
+                column *= SMOOTHING
+                column[piece] += (1 - SMOOTHING) * share
+        return np.log(table)
 
     def _prediction(self) -> Column:
         memo = WordMemo(partial(self._score_words, PieceMatcher(self.pieces)))
@@ -96,7 +124,7 @@ class LanguageModel:
 
     def _predict_block(self, memo: WordMemo, texts: pa.Array) -> dict:
         words = _words(texts)
-        totals = np.column_stack([run_sums(column, words.bounds) for column in memo.columns(words.strings())])
+        totals = memo.sums(words.strings(), words.bounds)
         is_decided = (totals[:, -1] < 0) & bool(self.languages)
         best = np.where(is_decided, totals[:, : max(len(self.languages), 1)].argmax(axis=1), len(self.languages))
         posterior = np.exp(totals[np.arange(len(best)), best] - np.logaddexp.reduce(totals, axis=1))
@@ -104,26 +132,27 @@ class LanguageModel:
 
     def _score_words(self, matcher: PieceMatcher, words: pa.Array) -> np.ndarray:
         """Each word's log-probability in every language and then in the uniform model; 0 if it has no letter."""
-        lattice, has_letter = _lattice(matcher, words)
-        uniform = np.full((len(self.pieces), 1), -np.log(len(self.pieces)))
-        return _forward(lattice, np.hstack([self.log_probabilities, uniform]))[lattice.last_nodes] * has_letter[:, None]
+        lattice, firsts, has_letter = _lattice(matcher, words)
+        groups = batched(range(len(self.languages) + 1), LANGUAGES_AT_ONCE)
+        stretches = (_forward(lattice, self._table(languages))[lattice.last_nodes] for languages in groups)
+        return np.hstack([np.add.reduceat(scores, firsts[:-1]) for scores in stretches]) * has_letter[:, None]
 
     def _expected_uses(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How often each language is expected to use each piece, over all segmentations of these counted words."""
-        matcher, uses = PieceMatcher(self.pieces), np.zeros_like(self.log_probabilities)
+        matcher = PieceMatcher(self.pieces)
         for language, batch in _by_language(batches):
-            log_probability = self.log_probabilities[:, language]
+            log_probability, uses = self._table([language])[:, 0], np.zeros(len(self.pieces))
             for words, counts in blocks([batch["word"], batch["n"]], LATTICE_BYTES):
-                lattice, has_letter = _lattice(matcher, words)
+                lattice, firsts, has_letter = _lattice(matcher, words)
                 reach = _forward(lattice, log_probability)
                 passing = np.zeros_like(reach)
-                passing[lattice.last_nodes] = counts.to_numpy() * has_letter
+                passing[lattice.last_nodes] = np.repeat(counts.to_numpy() * has_letter, np.diff(firsts))
                 for start, end, piece, _ in lattice.steps(backwards=True):
                     flow = passing[end] * np.exp(reach[start] + log_probability[piece] - reach[end])
                     passing[start] += flow
-                    np.add.at(uses[:, language], piece, flow)
-        piece, language = np.nonzero(uses)
-        yield pa.record_batch({"piece": piece, "language": language.astype(np.int32), "uses": uses[piece, language]})
+                    np.add.at(uses, piece, flow)
+            used = np.flatnonzero(uses)
+            yield pa.record_batch({"piece": used, "language": np.full(len(used), language, "i4"), "uses": uses[used]})
 
 
 def _forward(lattice: Lattice, log_probabilities: np.ndarray) -> np.ndarray:
@@ -139,11 +168,11 @@ def _words(texts: pa.Array) -> Words:
     return lower.words(lower.between("a", "z") | (lower.data >= 0x80))
 
 
-def _lattice(matcher: PieceMatcher, words: pa.Array) -> tuple[Lattice, np.ndarray]:
-    """The lattice of the words in lower case, each after a space as in running text, and which have a letter."""
+def _lattice(matcher: PieceMatcher, words: pa.Array) -> tuple[Lattice, np.ndarray, np.ndarray]:
+    """The words ``in_stretches``, in lower case and each after a space as in running text, and which have a letter."""
     lower = pc.utf8_lower(words.cast(pa.string()))
     has_letter = pc.match_substring_regex(lower, r"\pL").to_numpy(zero_copy_only=False)
-    return matcher.lattice(pc.binary_join_element_wise("", lower, " ")), has_letter
+    return *matcher.lattice(pc.binary_join_element_wise("", lower, " ")).in_stretches(), has_letter
 
 
 def _sample(docs: DataFrame, max_documents: int) -> tuple[list[str], DataFrame]:
@@ -151,9 +180,7 @@ def _sample(docs: DataFrame, max_documents: int) -> tuple[list[str], DataFrame]:
     labelled = docs.select("lang", F.make_valid_utf8("text").alias("text"), F.xxhash64("text").alias("draw"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = top_per_group(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], max_documents, "place")
-    last_draws = sorted(drawn.groupBy("lang").max("draw").take(MAX_LANGUAGES + 1))
-    if len(last_draws) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    last_draws = sorted(drawn.groupBy("lang").max("draw").collect())
     languages = [name for name, _ in last_draws]
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
     last_draw = F.get(F.lit([draw for _, draw in last_draws]).cast("array<bigint>"), number)

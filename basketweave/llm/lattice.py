@@ -21,8 +21,11 @@ TOKENIZER_VARIABLE = "TOKENIZER_DIR"
 # A lattice has about three edges per byte, so it is built for this many bytes of words at a time.
 LATTICE_BYTES = 1 << 17
 
-# A task forgets the words that it has solved once they take this many bytes.
-MEMO_BYTES = 8 << 20
+# A task forgets the words that it has solved once they take this many bytes, or their results this many.
+MEMO_BYTES, RESULT_BYTES = 8 << 20, 32 << 20
+
+# A longer word is worth cutting into stretches that can be solved side by side.
+LONG_WORD_BYTES = 64
 
 NOT_A_BYTE = 256
 
@@ -55,6 +58,22 @@ class Lattice(NamedTuple):
     def last_nodes(self) -> np.ndarray:
         return self.words.bounds[1:] - 1
 
+    def in_stretches(self) -> tuple[Lattice, np.ndarray]:
+        """This lattice with its long words cut at every node that no edge spans, and each word's first stretch.
+
+        All segmentations pass such a node, so a word's result follows from those of its stretches.
+        """
+        (data, bounds), lengths = self.words, np.diff(self.words.bounds)
+        if lengths.max(initial=0) <= LONG_WORD_BYTES:
+            return self, np.arange(len(bounds))
+        opened, closed = (np.bincount(nodes, minlength=len(data)) for nodes in (self.start + 1, self.end))
+        is_cut = (np.cumsum(opened - closed) == 0) & np.repeat(lengths > LONG_WORD_BYTES, lengths)
+        is_cut[bounds[:-1]] = is_cut[self.last_nodes] = False
+        cuts, moved = np.flatnonzero(is_cut), np.cumsum(np.append(is_cut, False) + 1) - 1
+        stretches = Texts(np.insert(data, cuts, ord("\n")), moved[np.union1d(bounds, cuts)])
+        cut = Lattice(stretches, moved[self.start], moved[self.end] - is_cut[self.end], self.piece)
+        return cut, np.searchsorted(stretches.bounds, moved[bounds])
+
     def steps(self, backwards: bool = False) -> Iterator[Step]:
         """The edges in an order in which all those into a node come before any out of it, or after."""
         depth = self.end - np.repeat(self.words.bounds[:-1], np.diff(self.words.bounds))[self.end]
@@ -100,15 +119,33 @@ class WordMemo:
 
     solve: Callable[[pa.Array], np.ndarray]
     known: pa.Array = field(default_factory=lambda: pa.array([], pa.large_binary()))
-    rows: list[np.ndarray] = field(default_factory=list)
 
-    def columns(self, words: pa.Array) -> Iterator[np.ndarray]:
+    @cached_property
+    def _rows(self) -> np.ndarray:
+        none = self.solve(self.known[:0])
+        return np.empty((max(2, RESULT_BYTES // (none.shape[1] * none.itemsize)), none.shape[1]), none.dtype)
+
+    def columns(self, words: pa.Array) -> np.ndarray:
         """Each column of the rows of ``words``."""
-        if self.known.nbytes > MEMO_BYTES:
-            self.known, self.rows = self.known[:0], []
-        n_known = len(self.known)
-        coded = pa.concat_arrays([self.known, words]).dictionary_encode()
-        self.known = coded.dictionary
-        self.rows += [self.solve(*block) for block in blocks([self.known[n_known:]], LATTICE_BYTES)]
-        codes = coded.indices.to_numpy()[n_known:]
-        return (column[codes] for column in np.concatenate(self.rows or [self.solve(words)]).T)
+        return np.concatenate([self._rows[:0], *(rows for _, rows in self._chunks(words))]).T
+
+    def sums(self, words: pa.Array, bounds: np.ndarray) -> np.ndarray:
+        """The sums of the rows of ``words`` between consecutive ``bounds``, without ever holding all those rows."""
+        sums = np.zeros((len(bounds) - 1, self._rows.shape[1]), self._rows.dtype)
+        for start, rows in self._chunks(words):
+            within = np.clip(bounds - start, 0, len(rows))
+            filled = np.flatnonzero(np.diff(within))
+            sums[filled] += np.add.reduceat(rows, within[filled])
+        return sums
+
+    def _chunks(self, words: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        for start in range(0, len(words), step := len(self._rows) // 2):
+            some = words.slice(start, step)
+            n_solved, coded = len(self.known), pa.concat_arrays([self.known, some]).dictionary_encode()
+            if len(coded.dictionary) > len(self._rows) or self.known.nbytes > MEMO_BYTES:
+                n_solved, coded = 0, some.dictionary_encode()
+            self.known = coded.dictionary
+            for (block,) in blocks([self.known[n_solved:]], LATTICE_BYTES):
+                self._rows[n_solved : n_solved + len(block)] = self.solve(block)
+                n_solved += len(block)
+            yield start, self._rows.take(coded.indices.to_numpy()[-len(some) :], axis=0)

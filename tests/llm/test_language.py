@@ -1,14 +1,20 @@
 import math
+import random
+import tracemalloc
 from collections import Counter
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from basketweave.llm import lattice
 from basketweave.llm.language import SMOOTHING, LanguageModel, _sample
 from basketweave.llm.queries import document_languages
 from basketweave.llm.recipe import is_held_out, read_corpus_table
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, frame, with_clashing_columns
+from tests.support import physical_plan
 
 SCHEMA = "text string, lang string"
 PIECES = [b"ab", b"ba", b" a", b"aba", b"bb", "é".encode()]
@@ -83,6 +89,43 @@ def test_a_model_of_no_language_answers_undetermined(spark):
     ]
 
 
+def test_an_unlabelled_corpus_is_refused_and_a_missing_label_filled(spark, model):
+    docs = frame(spark, [("aba", None), ("aba", "given"), ("12", None)], SCHEMA)
+    assert [row.lang for row in model.keep_recognised(docs).collect()] == ["x", "given"]
+    assert physical_plan(model.keep_recognised(docs)).count("ArrowEvalPython") == 1
+    untrained = LanguageModel([], model.pieces, [])
+    assert untrained.keep_recognised(docs.where("text = '12'")).collect() == []
+    with pytest.raises(ValueError, match="no language was learned"):
+        untrained.keep_recognised(docs)
+
+
+def test_hundreds_of_languages_fit_and_a_tie_goes_to_the_first(spark):
+    words = ["".join(letters) for letters in product("abcdefgh", repeat=3)]
+    docs = frame(spark, [*((f"{word} " * 5, word) for word in words), ("aaa " * 5, "twin")], SCHEMA)
+    rows = LanguageModel.fit(docs, [f" {word}".encode() for word in words], n_rounds=1).predict(docs).collect()
+    assert [row.lang_pred for row in rows] == [*words, "aaa"]
+
+
+def test_the_memo_keeps_its_size_with_wide_rows(monkeypatch):
+    monkeypatch.setattr(lattice, "RESULT_BYTES", 1 << 20)
+    memo = lattice.WordMemo(lambda words: np.tile(np.array(words.to_pylist(), float)[:, None], 200))
+    words = pa.array([str(n % 30_000) for n in range(40_000)], pa.large_binary())
+    tracemalloc.start()
+    sums = memo.sums(words, np.array([0, 0, 30_000, 40_000]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sums[:, -1].tolist() == [0, sum(range(30_000)), sum(range(10_000))] and peak < 4 << 20
+
+
+def test_a_long_unspaced_word_is_solved_in_few_steps_with_the_same_score(model, monkeypatch):
+    words = pa.array(["ab", "".join(random.Random(1).choices("ab漢é", k=3_000)), "ba"], pa.large_binary())
+    matcher = lattice.PieceMatcher(model.pieces)
+    assert len(list(matcher.lattice(words).in_stretches()[0].steps())) < 30
+    in_stretches = model._score_words(matcher, words)
+    monkeypatch.setattr(lattice, "LONG_WORD_BYTES", 10**6)
+    assert in_stretches == pytest.approx(model._score_words(matcher, words), rel=1e-12)
+
+
 def test_the_training_sample_is_bounded_per_language(spark):
     rows = [(f"text {i}", "many") for i in range(50)] + [("copy", "few")] * 50
     languages, sample = _sample(frame(spark, rows, SCHEMA), 10)
