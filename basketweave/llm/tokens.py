@@ -53,7 +53,7 @@ class UnigramTokenizer:
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         ids = [i for i in range(len(model)) if not any(is_special(i) for is_special in special)]
         scores = np.array([model.get_score(i) for i in ids])
-        if np.array_equal(scores, scores.round()):
+        if not _is_unigram(model):
             weights = 1 / np.arange(1, len(ids) + 1)
             scores = np.log(weights / weights.sum())
         has_bytes = any(map(model.is_byte, range(len(model))))
@@ -119,3 +119,11 @@ class UnigramTokenizer:
         places = np.searchsorted(lattice.end, end, side="right")
         added = (before[end], end, len(self.pieces))
         return Lattice(words, *(np.insert(column, places, new) for column, new in zip(lattice[1:], added)))
+
+
+def _is_unigram(model: sentencepiece.SentencePieceProcessor) -> bool:
+    """Only a unigram model can rank alternative segmentations; the library refuses that for every other type."""
+    try:
+        return bool(model.nbest_encode("a", nbest_size=2))
+    except RuntimeError:
+        return False

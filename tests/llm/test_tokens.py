@@ -66,3 +66,9 @@ def test_no_rows_or_only_empty_ones(spark):
     tokenizer = UnigramTokenizer([b"a"], [-1.0])
     assert counts(spark, tokenizer, []) == []
     assert counts(spark, tokenizer, [None, ""]) == [0, 0]
+
+
+def test_the_type_of_a_file_decides_about_its_scores_even_if_they_are_whole(tmp_path):
+    (tmp_path / "whole.model").write_bytes(unigram_model_file([b"a", b"b", b"ab"], [-1, -2, -7]))
+    assert list(UnigramTokenizer.load(str(tmp_path / "whole.model")).scores) == [-1, -2, -7]
+    assert np.exp(UnigramTokenizer.load().scores).sum() == pytest.approx(1)
