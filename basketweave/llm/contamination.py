@@ -165,7 +165,7 @@ def _search_shard(items: _Items, texts: pa.Array) -> dict:
 
     # At each length the different matching ranges are disjoint, so those over a suffix number its matched words.
     opened, occurring = np.zeros(len(order) + 1, np.int64), [np.empty((4, 0), np.int64)]
-    for length, (suffix, low, high) in enumerate(_narrow(shard, order, items.words), 1):
+    for length, (suffix, low, high) in enumerate(_narrow(shard, order, items.words, items.window.max(initial=0)), 1):
         opened[low] += 1
         opened[high] -= 1
         is_window = items.window[suffix] == length
@@ -212,8 +212,12 @@ def _suffix_array(shard: np.ndarray) -> np.ndarray:
     return order
 
 
-def _narrow(shard: np.ndarray, order: np.ndarray, test: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For 1, 2, 3... words: the suffixes of ``test`` that match so far, each with its range of ``order``."""
+def _narrow(shard: np.ndarray, order: np.ndarray, test: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For 1, 2, 3... words: the suffixes of ``test`` that match so far, each with its range of ``order``.
+
+    Past ``window`` words only the longest matches matter. A suffix is dropped there if all its occurrences
+    continue those of the suffix before it, so a long verbatim item is followed once, not from every word.
+    """
 
     def bisect(low: np.ndarray, high: np.ndarray, word: np.ndarray) -> np.ndarray:
         low, high, unsettled = low.copy(), high.copy(), np.flatnonzero(low < high)
@@ -229,5 +233,9 @@ def _narrow(shard: np.ndarray, order: np.ndarray, test: np.ndarray) -> Iterator[
     while len(matching := np.flatnonzero((low < high) & (test[suffix + depth] != STOP))):
         suffix, low, high, depth = suffix[matching], low[matching], high[matching], depth + 1
         yield suffix, low, high
+        n_occurrences = high - low
         low = bisect(low, high, test[suffix + depth])
         high = bisect(low, high, test[suffix + depth] + 1)
+        if depth == window:
+            inner = np.flatnonzero((np.diff(suffix) == 1) & ((high - low)[:-1] == n_occurrences[1:])) + 1
+            high[inner] = low[inner]

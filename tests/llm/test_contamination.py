@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketweave.llm.contamination import BENCHMARK_BYTES, _suffix_array, drop_contaminated, find_contamination
+from basketweave.llm.contamination import BENCHMARK_BYTES, _narrow, _suffix_array, drop_contaminated, find_contamination
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
@@ -77,3 +77,10 @@ def test_the_share_is_inclusive_and_the_corpus_is_not_shuffled(spark):
 def test_empty_tables(spark):
     assert drop_contaminated(frame(spark, [(1, "a b")]), frame(spark, [], ITEMS)).collect() == [(1, "a b")]
     assert find_contamination(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).collect() == []
+
+
+def test_a_long_verbatim_item_is_followed_once():
+    item = np.append(np.arange(1, 3_001), 0)
+    shard = np.concatenate([item, item[1_000:], item])
+    steps = [len(suffixes) for suffixes, _, _ in _narrow(shard, _suffix_array(shard), item, 13)]
+    assert len(steps) == 3_000 and max(steps[13:]) == 2
