@@ -2,6 +2,9 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. Run them all with
 ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT``, which writes one folder of Parquet files per shard.
+
+Every stage reads whole texts of any length, maps an empty table to an empty one, and passes further
+columns through whatever they are called.
 """
 
 from __future__ import annotations
@@ -15,32 +18,50 @@ from basketweave.llm.contamination import drop_contaminated
 from basketweave.llm.jaccard import NearDuplicates
 from basketweave.llm.recipe import N_SHARDS, fit_languages, plan_mix, read_corpus_table
 from basketweave.llm.sharding import assign_shards
-from basketweave.plans.lineage import stage
+from basketweave.plans.lineage import LoopState
 from basketweave.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that are probably in none of the data folder's labelled languages."""
+    """Drop texts that are probably in none of the data folder's labelled languages, and fill in a null ``lang``.
+
+    Null, empty and letterless texts go. Repeated rows share their fate, and a tie between languages goes
+    to the first by name. If there are letters but no labels to learn from, this raises an error.
+    """
     return fit_languages(read_corpus_table(spark, sf_dir, "documents")).keep_recognised(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that a similarity of 0.8 between 5-word shingle sets connects."""
+    """Keep the first document of each group that a similarity of 0.8 between 5-word shingle sets connects.
+
+    The first is that of lowest id, and of repeated rows one stays. Texts without words and rows without
+    an id are linked with nothing.
+    """
     return NearDuplicates.find(docs, width=5, threshold=0.8).deduplicated()
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more lies in 13-word windows of the folder's benchmark."""
+    """Drop documents of which a twentieth or more lies in 13-word windows of the folder's benchmark.
+
+    Each row is judged by its text alone, so repeated rows share their fate. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop, repeat and, once per source, shorten documents so that each source has exactly its target of words."""
+    """Drop, repeat and, once per source, shorten documents so that each source has exactly its target of words.
+
+    ``n_chars`` is computed anew for every row. A null source is a source of its own, a repeated row counts
+    each time, and texts without words go. Documents are drawn in the order of a hash, so reruns agree.
+    """
     return plan_mix(docs).documents().withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``: 16 shards of nearly equal bytes, each in a pseudo-random order."""
+    """Add ``shard`` and ``slot``, in place of any such columns: 16 shuffled shards of nearly equal bytes.
+
+    Equal texts share a shard where they fit. Every row gets a slot, also a repeated one or a null text.
+    """
     return assign_shards(docs, N_SHARDS)
 
 
@@ -54,10 +75,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The folder's documents after all stages, each of which is written to shared storage and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """The folder's documents after all stages. Each stage's table on shared storage replaces that of the one before."""
+    docs, tables = read_corpus_table(spark, sf_dir, "documents"), LoopState()
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        docs = tables.stage(apply(spark, docs, sf_dir))
     return docs
 
 

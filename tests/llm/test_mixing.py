@@ -6,7 +6,7 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
-from basketweave.llm.mixing import Mix
+from basketweave.llm.mixing import Mix, _draw
 from basketweave.llm.queries import source_mix
 from basketweave.llm.recipe import plan_mix, read_corpus_table
 from basketweave.plans.limits import BROADCAST_ROWS, PARTITION_ROWS
@@ -83,3 +83,18 @@ def test_a_budget_that_cannot_be_met_stops_at_the_epoch_limit(spark):
 def test_an_empty_table_stays_empty(spark):
     mix = plan_mix(frame(spark, [], SCHEMA))
     assert mix.allotments().collect() == mix.documents().collect() == []
+
+
+def test_the_words_taken_equal_a_sequential_cut_of_each_source(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(prose(rng, rng.randrange(30))), rng.choice(["a", "a", "b", "c", None])) for i in range(200)]
+    docs = frame(spark, rows, "doc_id bigint, text string, source string")
+    allotted = plan_mix(docs).allotments().join(docs.select("doc_id", _draw(0).alias("draw")), "doc_id").collect()
+    taken = Counter()
+    for source, target in {(row.source, row.target) for row in allotted}:
+        left = int(target + 0.5)
+        for row in cycle(sorted((row for row in allotted if row.source == source), key=lambda row: row.draw)):
+            taken[row.doc_id] += min(row.size, left)
+            if (left := left - row.size) <= 0:
+                break
+    assert {row.doc_id: row.taken for row in allotted} == {doc_id: taken[doc_id] for doc_id, _, _ in rows}

@@ -1,9 +1,11 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
-from basketweave.plans.lineage import stage
+from basketweave.plans.lineage import LoopState
 from tests.llm.corpora import assert_clashing_columns_survive, frame, split, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -25,21 +27,31 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, mon
     planted = [
         (100, None),
         (101, "12 34 !!"),
+        (106, ""),
         (102, "Это совсем другой язык"),
         (103, clean[0][1]),
         (104, clean[2][1].upper() + " thou"),
         (105, f"{written('north', 100)} {item}"),
     ]
-    rows = [*clean, clean[1], (None, written("north", 50), None, "a", 0), *((*row, None, "a", 0) for row in planted)]
-    docs = with_clashing_columns(frame(spark, rows, SCHEMA))
+    rows = [*clean, clean[1], (None, written("north", 20_000), None, "a", 0)]
+    rows += [(*row, None, "a", 0) for row in planted]
+    docs = with_clashing_columns(frame(spark, rows, SCHEMA)).selectExpr("*", "'old' AS shard")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
 
-    outputs = []
-    monkeypatch.setattr(corpus_pipeline, "stage", lambda df: outputs.append(stage(df)) or outputs[-1])
-    assert corpus_pipeline.run(spark, str(tmp_path)).columns == [*docs.columns, "shard", "slot"]
-    assert all(output.dtypes == docs.dtypes for output in outputs[:-1])
-    known, unique, uncontaminated, mixed, sharded = (output.collect() for output in outputs)
+    outputs, stage = [], LoopState.stage
+
+    def stage_and_keep(state, df):
+        staged = stage(state, df)
+        if "n_chars" in df.columns:
+            outputs.append((staged.dtypes, staged.collect(), Path(urlparse(staged.inputFiles()[0]).path)))
+        return staged
+
+    monkeypatch.setattr(LoopState, "stage", stage_and_keep)
+    assert corpus_pipeline.run(spark, str(tmp_path)).columns == [*docs.columns, "slot"]
+    types, (known, unique, uncontaminated, mixed, sharded), files = zip(*outputs)
+    assert all(dtypes == docs.dtypes for dtypes in types[:-1])
+    assert [file.exists() for file in files] == [False, False, False, False, True]
 
     kept = {*range(len(clean)), None}
     assert {row.doc_id for row in known} == kept | {103, 104, 105}
@@ -50,3 +62,10 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, mon
     assert sorted(row.text for row in sharded) == sorted(row.text for row in mixed)
     assert len({(row.shard, row.slot) for row in sharded}) == len(sharded)
     assert_clashing_columns_survive(sharded)
+
+
+def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
+    frame(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    sharded = corpus_pipeline.run(spark, str(tmp_path))
+    assert sharded.columns[-2:] == ["shard", "slot"] and sharded.isEmpty()
