@@ -141,7 +141,7 @@ class LinkCounts:
         return self.counts.where("is_best").select("a_id", "b_id", "n_documents")
 
     def annotated(self) -> DataFrame:
-        """The documents with ``n_best``, their links of best pairs, and ``count_sum``, the counts of all their links."""
+        """The documents with ``n_best``, their links of best pairs, and ``count_sum``, their links' summed counts."""
         key = self.documents.columns[-1]
         links = self.documents.select(F.col(key).alias("key"), "pair_links", F.posexplode("pairs").alias("at", "pair"))
         sums = (
@@ -243,7 +243,8 @@ class WordAligner:
 
         (a, b), is_closing = path.links(), path.moves == BOTH_END
         word = owners(pc.list_value_length(a_ids).to_numpy())[a]
-        groups = pc.binary_join_element_wise(_listed(path.a_ids, a[is_closing]), _listed(path.b_ids, b[is_closing]), "|")
+        sides = _listed(path.a_ids, a[is_closing]), _listed(path.b_ids, b[is_closing])
+        groups = pc.binary_join_element_wise(*sides, "|")
         return pa.record_batch(
             {
                 "word": words,

@@ -92,9 +92,9 @@ class Phrases:
         pointers = records.reduce(partial(_frequent_pointers, min_count=min_count), POINTER_SCHEMA)
 
         n_tasks = task_count(stored, n_words / TASK_WORDS)
-        sides = (side.repartition(n_tasks, "block").groupBy("block") for side in (stored, pointers))
+        sources, requests = (side.repartition(n_tasks, "block").groupBy("block") for side in (stored, pointers))
         spell = portable(lambda sides: _spell_out(*sides, max_words))
-        spelled = next(sides).cogroup(next(sides)).applyInArrow(lambda block, found: spell((block, found)), PHRASE_SCHEMA)
+        spelled = sources.cogroup(requests).applyInArrow(lambda block, found: spell((block, found)), PHRASE_SCHEMA)
         counted = spelled.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
         return cls(*stage_measured(counted, "count(*)"), stored.groupBy("lang").agg(F.sum("n_words").alias("n")))
 
@@ -109,16 +109,14 @@ class Phrases:
         phrases = self.frequent.selectExpr("lang", "phrase", "n AS a", "size(split(phrase, ' ')) AS n_words")
         # Counts only fall as a phrase grows, so the phrases of one more word decide.
         shorter = "explode(array(substring_index(phrase, ' ', n_words - 1), substring_index(phrase, ' ', 1 - n_words)))"
-        nests = phrases.where("n_words > 2").selectExpr("lang", f"{shorter} AS phrase", "a").groupBy("lang", "phrase")
-        candidates = phrases.where("n_words > 1").join(nests.agg(F.max("a").alias("nested")), ["lang", "phrase"], "left")
+        within = phrases.where("n_words > 2").selectExpr("lang", f"{shorter} AS phrase", "a")
+        nests = within.groupBy("lang", "phrase").agg(F.max("a").alias("nested"))
+        candidates = phrases.where("n_words > 1").join(nests, ["lang", "phrase"], "left")
         free = candidates.where(f"nested IS NULL OR 100 * nested < {nested_percent:d} * a")
 
+        halves = "array(substring_index(phrase, ' ', k), substring_index(phrase, ' ', k - n_words))"
         parts = free.selectExpr("*", "explode(sequence(1, n_words - 1)) AS k").selectExpr(
-            "lang",
-            "phrase",
-            "a",
-            "k",
-            "posexplode(array(substring_index(phrase, ' ', k), substring_index(phrase, ' ', k - n_words))) AS (side, part)",
+            "lang", "phrase", "a", "k", f"posexplode({halves}) AS (side, part)"
         )
         on = ["lang", "part"]
         counted = lookup_join(parts, self.frequent.toDF(*on, "f"), on, hot=self._hot_parts(on))
@@ -247,4 +245,5 @@ def _spell_out(block: pa.Table, found: pa.Table, max_words: int) -> pa.Table:
     bounds = np.append(0, np.cumsum(n_further + 1)).astype(np.int32)
     listed = pa.ListArray.from_arrays(bounds, words.strings().take(ranges(start, n_further + 1)).cast(pa.binary()))
     phrases = pc.binary_join(listed, b" ").view(pa.string())
-    return pa.table({"lang": pa.repeat(block["lang"][0], len(phrases)), "phrase": phrases, "n": counts.astype(np.int64)})
+    langs = pa.repeat(block["lang"][0], len(phrases))
+    return pa.table({"lang": langs, "phrase": phrases, "n": counts.astype(np.int64)})

@@ -49,8 +49,8 @@ def aligned(text):
     """``a_ids, b_ids, groups, links`` from whole texts, by noting which two tokens hold each byte."""
     a, b = libraries()
     a_ids, b_ids = a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text or "")
-    pieces = [b.id_to_piece(i) for i in b_ids]
-    b_bytes = [bytes([int(p[1:-1], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(b_ids, pieces)]
+    pieces = [b.id_to_piece(i).replace("▁", " ") for i in b_ids]
+    b_bytes = [bytes([int(piece[1:-1], 16)]) if b.is_byte(i) else piece.encode() for i, piece in zip(b_ids, pieces)]
     if not text or b"".join(b_bytes) != f" {text}".encode():
         return (), (), (), ()
     lengths = [len(a.id_to_token(i)) for i in a_ids], list(map(len, b_bytes))
@@ -137,7 +137,8 @@ def test_an_empty_table_has_no_links(spark):
 
 
 def test_the_query_digests_the_groups(spark, corpus_dir, tmp_path):
-    rows = [*spark.read.parquet(f"{corpus_dir}/documents.parquet").select("doc_id", "text").collect(), (-1, None), (-2, "▁")]
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    rows = [*docs.select("doc_id", "text").collect(), (-1, None), (-2, "▁")]
     frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     expected = [(*row, groups and hashlib.sha256(groups.encode()).hexdigest()) for *row, groups in counted(rows)[0]]
     assert_same_rows(queries.token_alignments(spark, str(tmp_path)), expected)

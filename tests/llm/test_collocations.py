@@ -17,7 +17,8 @@ SCHEMA = "lang string, text string"
 
 def corpus():
     rng = random.Random(1)
-    parts = ["a", "B", "c", "é", "É", "new york", "New\tYork  city", "ad hoc", "to be or not to be", ".", ",", "?\n", "x:y"]
+    parts = ["a", "B", "c", "é", "É", "new york", "New\tYork  city", "ad hoc", "to be or not to be"]
+    parts += [".", ",", "?\n", "x:y"]
     texts = [" ".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(150)]
     return [(rng.choice(["en", "en", "fr", "und", None, ""]), text) for text in [*texts, *texts[:20], *ODD_TEXTS]]
 

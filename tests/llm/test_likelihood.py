@@ -14,7 +14,14 @@ from basketweave.llm.markov import Chain, Timeline
 from basketweave.llm.recipe import read_corpus_table
 from basketweave.llm.vocabulary import N_ENDINGS, Tokens
 from basketweave.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS
-from tests.llm.corpora import ODD_TEXTS, ascii_lower, assert_clashing_columns_survive, frame, split, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    ascii_lower,
+    assert_clashing_columns_survive,
+    frame,
+    split,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows
 
 
@@ -25,7 +32,8 @@ def tokens_of(text):
 def base_of(text, counts):
     total = counts.total() + 0.1 * (len(counts) + 1)
     tokens = tokens_of(text)
-    return len(tokens), sum(t in counts for t in tokens), math.fsum(math.log10((counts[t] + 0.1) / total) for t in tokens)
+    score = math.fsum(math.log10((counts[token] + 0.1) / total) for token in tokens)
+    return len(tokens), sum(token in counts for token in tokens), score
 
 
 def ending_of(word):
@@ -87,7 +95,9 @@ def test_the_recursions_equal_sums_over_all_paths():
         assert counted == pytest.approx(wanted, rel=1e-5)
 
 
-@pytest.mark.parametrize("limits", [{}, {COMMON_WORDS: 12, BROADCAST_ROWS: 0, HOT_KEY_ROWS: 500}], ids=["sent", "joined"])
+@pytest.mark.parametrize(
+    "limits", [{}, {COMMON_WORDS: 12, BROADCAST_ROWS: 0, HOT_KEY_ROWS: 500}], ids=["sent", "joined"]
+)
 def test_scores_equal_a_plain_forward_pass_on_odd_rows(spark, configure, limits):
     configure(limits)
     training = [*sentences(random.Random(2), 40), *ODD_TEXTS[:-1], "again", "one"]
@@ -114,7 +124,8 @@ def test_training_learns_word_order_whatever_the_partitions(spark):
     assert MarkovLanguageModel.fit(docs.repartition(5), 6, 2).progress == pytest.approx(model.progress[:2], rel=1e-6)
 
     text = " ".join(sentences(rng, 1))
-    fluent, scrambled = model.score(frame(spark, enumerate([text, " ".join(sorted(text.split()))]))).sort("doc_id").collect()
+    pair = frame(spark, enumerate([text, " ".join(sorted(text.split()))]))
+    fluent, scrambled = model.score(pair).sort("doc_id").collect()
     assert fluent.base_score == pytest.approx(scrambled.base_score)
     assert fluent.score > fluent.base_score > scrambled.score
     assert fluent.perplexity == pytest.approx(10 ** (-fluent.score / fluent.n_tokens))
