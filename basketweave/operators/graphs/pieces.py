@@ -131,7 +131,7 @@ class Pieces:
             turn[live[first]] = self.history[piece]
         new, exact = np.flatnonzero(self.born), np.int64 if self.degree.sum() < 1 << 31 else object
         square_drop = np.zeros(len(turn), exact)
-        np.add.at(square_drop, self.carrier[new], self.volume[new].astype(exact) * self.counterweight[new].astype(exact))
+        np.add.at(square_drop, self.carrier[new], self.volume[new].astype(exact) * self.counterweight[new])
         return {
             "is_alive": self.alive,
             "betweenness": pc.coalesce(self.links["betweenness"], pa.array(self.first_scores)),

@@ -181,7 +181,7 @@ def shared_cuts(monkeypatch):
     return seen
 
 
-def test_many_large_pieces_are_cut_in_three_jobs_without_a_row_on_the_driver(spark, configure, monkeypatch, shared_cuts):
+def test_many_large_pieces_are_cut_in_three_jobs_and_nothing_is_collected(spark, configure, monkeypatch, shared_cuts):
     configure({DIVISION_TASK_EDGES: 17})
     monkeypatch.setattr("basketweave.operators.graphs.roots.MIN_TASK_COST", 1)
     monkeypatch.setattr("basketweave.operators.graphs.roots.SLICES_PER_CORE", 100)
