@@ -30,7 +30,7 @@ from basketweave.llm.text import Texts, Words, blocks, rolling_hashes, send_sing
 from basketweave.plans.joins import HotKeys, lookup_join
 from basketweave.plans.lineage import stage_measured
 from basketweave.plans.ordering import top_per_group
-from basketweave.plans.tasks import portable, task_count
+from basketweave.plans.tasks import portable, runs_of
 
 UNDETERMINED = "und"
 
@@ -49,8 +49,8 @@ SETTLED = -1
 # A block ends at the first break after this much text, and about so many n-grams are packed for the shuffle at once.
 BLOCK_BYTES, PACKED_NGRAMS = 2 << 20, 1_000_000
 
-# A task spells out the phrases of blocks with about this many words in all.
-TASK_WORDS = 8_000_000
+# A task sums the phrases that it has spelled out whenever they take this many bytes.
+TALLY_BYTES = 32 << 20
 
 BLOCK_SCHEMA = "lang string, n_words bigint, n_ngrams bigint, text binary"
 POINTER_SCHEMA = "block bigint, pointers array<int>, counts array<int>"
@@ -78,9 +78,7 @@ class Phrases:
         send_single_blocks(docs.sparkSession)
         texts = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)))
         cut = texts.mapInArrow(portable(partial(_cut_blocks, max_words=max_words)), BLOCK_SCHEMA)
-        stored, n_words, n_ngrams = stage_measured(
-            cut.withColumn("block", F.monotonically_increasing_id()), "sum(n_words)", "sum(n_ngrams)"
-        )
+        stored, n_ngrams = stage_measured(cut.withColumn("block", F.monotonically_increasing_id()), "sum(n_ngrams)")
 
         n_buckets = count_buckets(stored, n_ngrams)
         records = Buckets.of_batches(
@@ -91,10 +89,9 @@ class Phrases:
         )
         pointers = records.reduce(partial(_frequent_pointers, min_count=min_count), POINTER_SCHEMA)
 
-        n_tasks = task_count(stored, n_words / TASK_WORDS)
-        sources, requests = (side.repartition(n_tasks, "block").groupBy("block") for side in (stored, pointers))
-        spell = portable(lambda sides: _spell_out(*sides, max_words))
-        spelled = sources.cogroup(requests).applyInArrow(lambda block, found: spell((block, found)), PHRASE_SCHEMA)
+        requests = stored.select("block", "lang", "text").unionByName(pointers, allowMissingColumns=True)
+        by_block = requests.repartition("block").sortWithinPartitions("block")
+        spelled = by_block.mapInArrow(portable(partial(_tally_phrases, max_words=max_words)), PHRASE_SCHEMA)
         counted = spelled.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
         return cls(*stage_measured(counted, "count(*)"), stored.groupBy("lang").agg(F.sum("n_words").alias("n")))
 
@@ -238,12 +235,31 @@ def _frequent_pointers(records: Records, min_count: int) -> pa.Table:
     return pa.table({"block": block[kept[firsts]], "pointers": pointers, "counts": counts})
 
 
-def _spell_out(block: pa.Table, found: pa.Table, max_words: int) -> pa.Table:
-    words, _ = _words(_unpacked(block["text"][0]))
-    pointers, counts = (pc.list_flatten(found[name]).to_numpy() for name in ("pointers", "counts"))
+def _tally_phrases(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordBatch]:
+    """The summed counts of the phrases of a task's blocks. A tally that stays half full is handed on early."""
+
+    def summed(parts: list[pa.Table]) -> pa.Table:
+        tally = pa.concat_tables(parts).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return tally.rename_columns({"n_sum": "n"})
+
+    held = []
+    for _, rows in runs_of(batches, "block"):
+        held.append(_spell_out(pa.Table.from_batches(rows), max_words))
+        if sum(part.nbytes for part in held) > TALLY_BYTES:
+            held = [summed(held)]
+            if 2 * held[0].nbytes > TALLY_BYTES:
+                yield from held.pop().to_batches()
+    if held:
+        yield from summed(held).to_batches()
+
+
+def _spell_out(rows: pa.Table, max_words: int) -> pa.Table:
+    """``lang, phrase, n`` from the row that has a block's text and those that have its pointers."""
+    (lang,), (text,) = rows["lang"].drop_null(), rows["text"].drop_null()
+    words, _ = _words(_unpacked(text))
+    pointers, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("pointers", "counts"))
     start, n_further = np.divmod(pointers, max_words)
     bounds = np.append(0, np.cumsum(n_further + 1)).astype(np.int32)
     listed = pa.ListArray.from_arrays(bounds, words.strings().take(ranges(start, n_further + 1)).cast(pa.binary()))
     phrases = pc.binary_join(listed, b" ").view(pa.string())
-    langs = pa.repeat(block["lang"][0], len(phrases))
-    return pa.table({"lang": langs, "phrase": phrases, "n": counts.astype(np.int64)})
+    return pa.table({"lang": pa.repeat(lang, len(phrases)), "phrase": phrases, "n": counts.astype(np.int64)})

@@ -63,6 +63,7 @@ def test_collocations_equal_brute_force_on_odd_rows(spark, configure):
 def test_counts_stay_exact_across_small_blocks(spark, configure, monkeypatch, collide):
     """With the base 1, all orders of the same words share a fingerprint."""
     monkeypatch.setattr(collocations, "BLOCK_BYTES", 700)
+    monkeypatch.setattr(collocations, "TALLY_BYTES", 50_000)
     if collide:
         monkeypatch.setattr(collocations, "BASE", 1)
         monkeypatch.setattr(collocations, "KEY_BITS", 3)
