@@ -27,9 +27,9 @@ from basketweave.functions.numbers import EXACT_INTEGER
 from basketweave.llm.arrays import distinct, mix, ranges, runs, scale, stable_order
 from basketweave.llm.buckets import Buckets, Records, concatenate, count_buckets
 from basketweave.llm.text import Texts, Words, blocks, rolling_hashes, send_single_blocks
-from basketweave.plans.joins import HotKeys, lookup_join
+from basketweave.plans.joins import HotKeys, lookup_join, with_group_totals
 from basketweave.plans.lineage import stage_measured
-from basketweave.plans.ordering import top_per_group
+from basketweave.plans.ordering import with_position
 from basketweave.plans.tasks import portable, runs_of
 
 UNDETERMINED = "und"
@@ -128,9 +128,11 @@ class Phrases:
 
     def strongest(self, k: int, nested_percent: int = 100) -> DataFrame:
         """Each language's first ``k`` collocations with their ``rank``: by score, then count, then phrase in bytes."""
-        collocations = self.collocations(nested_percent)
-        ranked = top_per_group(collocations, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], k, "rank")
-        return ranked.select("lang", F.col("rank").cast("bigint"), *collocations.columns[1:])
+        collocations, n_rows = stage_measured(self.collocations(nested_percent), "count(*)")
+        lined_up = with_position(collocations, ["lang", F.desc("score"), F.desc("a"), "phrase"], "position")
+        placed = with_group_totals(lined_up, "lang", "min(position) AS first", n_groups=n_rows)
+        ranked = placed.selectExpr("lang", "position - first + 1 AS rank", *collocations.columns[1:])
+        return ranked.where(F.col("rank") <= k)
 
     def _hot_parts(self, on: list[str]) -> HotKeys:
         """The single words that begin or end too many phrases; no longer part can be more common than they are."""
