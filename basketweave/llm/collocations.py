@@ -30,7 +30,7 @@ from basketweave.llm.text import Texts, Words, blocks, rolling_hashes, send_sing
 from basketweave.plans.joins import HotKeys, lookup_join, with_group_totals
 from basketweave.plans.lineage import stage_measured
 from basketweave.plans.ordering import with_position
-from basketweave.plans.tasks import portable, runs_of
+from basketweave.plans.tasks import portable, runs_of, task_count
 
 UNDETERMINED = "und"
 
@@ -49,8 +49,9 @@ SETTLED = -1
 # A block ends at the first break after this much text, and about so many n-grams are packed for the shuffle at once.
 BLOCK_BYTES, PACKED_NGRAMS = 2 << 20, 1_000_000
 
-# A task sums the phrases that it has spelled out whenever they take this many bytes.
-TALLY_BYTES = 32 << 20
+# Every task that spells out phrases reports the common ones anew, so each takes blocks of this many words, about
+# 128 MB of shuffle. It sums its phrases whenever they take this many bytes.
+TASK_WORDS, TALLY_BYTES = 32_000_000, 32 << 20
 
 BLOCK_SCHEMA = "lang string, n_words bigint, n_ngrams bigint, text binary"
 POINTER_SCHEMA = "block bigint, pointers array<int>, counts array<int>"
@@ -78,7 +79,9 @@ class Phrases:
         send_single_blocks(docs.sparkSession)
         texts = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)))
         cut = texts.mapInArrow(portable(partial(_cut_blocks, max_words=max_words)), BLOCK_SCHEMA)
-        stored, n_ngrams = stage_measured(cut.withColumn("block", F.monotonically_increasing_id()), "sum(n_ngrams)")
+        stored, n_words, n_ngrams = stage_measured(
+            cut.withColumn("block", F.monotonically_increasing_id()), "sum(n_words)", "sum(n_ngrams)"
+        )
 
         n_buckets = count_buckets(stored, n_ngrams)
         records = Buckets.of_batches(
@@ -90,7 +93,7 @@ class Phrases:
         pointers = records.reduce(partial(_frequent_pointers, min_count=min_count), POINTER_SCHEMA)
 
         requests = stored.select("block", "lang", "text").unionByName(pointers, allowMissingColumns=True)
-        by_block = requests.repartition("block").sortWithinPartitions("block")
+        by_block = requests.repartition(task_count(stored, n_words / TASK_WORDS), "block").sortWithinPartitions("block")
         spelled = by_block.mapInArrow(portable(partial(_tally_phrases, max_words=max_words)), PHRASE_SCHEMA)
         counted = spelled.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
         return cls(*stage_measured(counted, "count(*)"), stored.groupBy("lang").agg(F.sum("n_words").alias("n")))
