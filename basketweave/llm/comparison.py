@@ -13,6 +13,9 @@ from basketweave.llm.signatures import PartEnum
 
 Batches = Iterator[pa.RecordBatch]
 
+# The Jaccard distances from a pivot, 0 to 1, are cut into this many rings of equal width.
+N_RINGS = 1_000
+
 
 class Overlaps:
     """The shingle sets of ``texts``, as marks of where they depart from the majority, which are few for near copies."""
@@ -32,12 +35,18 @@ class Overlaps:
         by_text = owners(self._n_marked)[stable_order(self._marked)]
         self._marks_of = np.split(by_text, np.cumsum(np.bincount(self._marked, minlength=n))[:-1])
 
-    def similar_to(self, text: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The texts flagged in ``among`` that reach the threshold with this one, and their similarities."""
+    def with_each(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of this text's intersection and union with every text, itself included."""
         marks = self._marks_of[text]
         alike = self._marked[ranges(self._first_marked[marks], self._n_marked[marks])]
-        common = self._n_usual - self._n_lacking[text] - self._n_lacking + np.bincount(alike, minlength=len(among))
-        union = self._sizes[text] + self._sizes - common
+        n_alike = np.bincount(alike, minlength=len(self._sizes))
+        common = self._n_usual - self._n_lacking[text] - self._n_lacking + n_alike
+        common[text] = self._sizes[text]
+        return common, self._sizes[text] + self._sizes - common
+
+    def similar_to(self, text: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The texts flagged in ``among`` that reach the threshold with this one, and their similarities."""
+        common, union = self.with_each(text)
         partners = np.flatnonzero(among & (common * self._threshold.denominator >= union * self._threshold.numerator))
         return partners, common[partners] / union[partners]
 
@@ -45,10 +54,11 @@ class Overlaps:
 def spanning_links(scheme: PartEnum, batches: Batches) -> Batches:
     """``src, dst, similarity``: similar pairs that connect all that can be connected within each tile.
 
-    A set that is connected with the first need not be compared with the rest, since the rest is compared with it.
+    Texts of one ``component`` are connected already. A set that is connected with the first need not be
+    compared with the rest, since the rest is compared with it.
     """
     for tile in _whole_tiles(batches):
-        ids, overlaps, group = tile["doc_id"].to_numpy(), Overlaps(scheme, tile["text"]), np.arange(len(tile))
+        ids, overlaps, group = tile["doc_id"].to_numpy(), Overlaps(scheme, tile["text"]), np.array(tile["component"])
         for text in range(len(tile)):
             if text and group[text] == group[0]:
                 continue
@@ -59,6 +69,14 @@ def spanning_links(scheme: PartEnum, batches: Batches) -> Batches:
                 yield _links(ids[text], ids[partners[first]], similarity[first])
 
 
+def pivot_rings(scheme: PartEnum, batches: Batches) -> Batches:
+    """``cell, doc_id, weight, component, ring`` of the rows that are a tile's own; its first text is the pivot."""
+    for tile in _whole_tiles(batches):
+        common, union = Overlaps(scheme, tile["text"]).with_each(0)
+        members = tile.select(["cell", "doc_id", "weight", "component"])
+        yield members.append_column("ring", pa.array(N_RINGS * (union - common) // union)).filter(tile["is_own"])
+
+
 def all_links(scheme: PartEnum, batches: Batches) -> Batches:
     """``src, dst, similarity`` of all similar pairs that each tile answers for."""
     for tile in _whole_tiles(batches):

@@ -6,6 +6,7 @@ pairs: the holders of a signature are sent to a common cell, where a task measur
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.columns import document_key
-from basketweave.llm.comparison import Batches, all_links, count_links, spanning_links
+from basketweave.llm.comparison import N_RINGS, Batches, all_links, count_links, pivot_rings, spanning_links
 from basketweave.llm.lookup import look_up
 from basketweave.llm.signatures import PartEnum
 from basketweave.llm.text import by_blocks
@@ -25,7 +26,7 @@ from basketweave.llm.versions import Versions
 from basketweave.operators.graphs.components import connected_components
 from basketweave.plans.joins import HotKeys, even, lookup_join, with_group_totals
 from basketweave.plans.limits import Limit
-from basketweave.plans.lineage import checkpoint_fitted
+from basketweave.plans.lineage import checkpoint_fitted, checkpoint_measured
 from basketweave.plans.tasks import portable
 
 # A cell with more text than this is split into blocks of about this size; a task holds two at a time.
@@ -34,8 +35,12 @@ CELL_BYTES = Limit("similarityCellBytes", 2 << 20)
 # Added to the size of every text, which also bounds the number of texts in a block.
 TEXT_OVERHEAD = 500
 
+# A task copies about this many blocks' worth of the candidates' texts to their tiles.
+BLOCKS_PER_PARTITION = 4
+
 TILE_OF_BLOCKS = "xxhash64(cell, least(own, other), greatest(own, other))"
 LINK_SCHEMA = "src bigint, dst bigint, similarity double"
+RING_SCHEMA = "cell bigint, doc_id bigint, weight bigint, component bigint, ring bigint"
 
 
 @dataclass(frozen=True)
@@ -56,7 +61,28 @@ class Candidates:
 
     def span(self, tiles: DataFrame, n_places: int) -> tuple[DataFrame, int]:
         """Links that span what is connected within each tile, and their number."""
-        return checkpoint_fitted(self.compare(spanning_links, LINK_SCHEMA, tiles, n_places, F.desc("is_settled")))
+        masses_first = F.desc("is_mass"), F.col("component")
+        return checkpoint_fitted(self.compare(spanning_links, LINK_SCHEMA, tiles, n_places, *masses_first))
+
+    def contested(self, components: DataFrame, n_members: int) -> tuple[DataFrame, int]:
+        """The members of large cells that may still link two of the ``components``, and their number.
+
+        The Jaccard distance is a metric, so two similar sets are about equally far from any third. Every member
+        is measured against one pivot of its cell, and is ruled out if no other component has a ring that close.
+        """
+        tiles, n_places = checkpoint_fitted(_pivot_tiles(self.members.where("n_blocks > 1"), components, n_members))
+        if not n_places:
+            return tiles, 0
+        ringed, n_ringed = checkpoint_fitted(
+            self.compare(pivot_rings, RING_SCHEMA, tiles, n_places, F.desc("is_pivot"))
+        )
+        reach = math.ceil(N_RINGS * (1 - self.scheme.threshold))
+        around = f"OVER (PARTITION BY cell ORDER BY ring RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
+        rings = ringed.groupBy("cell", "ring").agg(F.expr("min(component) AS low"), F.expr("max(component) AS high"))
+        shared = rings.selectExpr("cell", "ring", f"min(low) {around} < max(high) {around} AS is_shared")
+        return checkpoint_fitted(
+            lookup_join(ringed, shared.where("is_shared"), ["cell", "ring"], "left_semi", lookup_rows=n_ringed)
+        )
 
 
 @dataclass(frozen=True)
@@ -97,17 +123,17 @@ class NearDuplicates:
 
         member_ids = members.selectExpr("struct(doc_id) AS key").distinct()
         wanted, found = look_up(numbered, F.struct("doc_id"), member_ids, n_members)
-        texts, _ = checkpoint_fitted(wanted.where(F.col(found).isNotNull()).drop(found).distinct())
-        candidates = Candidates(scheme, members, texts)
+        candidates = Candidates(scheme, members, _stored_texts(wanted.where(F.col(found).isNotNull()).drop(found)))
         links, n_links = candidates.span(_first_tiles(members), 2 * n_members)
-        if most_blocks > 1:
-            tiles = _remaining_tiles(members.where("n_blocks > 1"), connected_components(links, n_links), n_members)
-            more, n_more = candidates.span(*checkpoint_fitted(tiles))
+        components = connected_components(links, n_links)
+        contested, n_contested = candidates.contested(components, n_members) if most_blocks > 1 else (None, 0)
+        if n_contested:
+            more, n_more = candidates.span(*checkpoint_fitted(_remaining_tiles(contested, n_contested)))
             links, n_links = links.unionByName(more), n_links + n_more
+            components = connected_components(links, n_links) if n_more else components
 
-        components = connected_components(links, n_links).selectExpr("id AS original", "component")
-        hot = HotKeys(rows, ["original"], n_rows)
-        labelled = lookup_join(rows, components, ["original"], "left", lookup_rows=2 * n_links, hot=hot)
+        labels, hot = components.selectExpr("id AS original", "component"), HotKeys(rows, ["original"], n_rows)
+        labelled = lookup_join(rows, labels, ["original"], "left", lookup_rows=2 * n_links, hot=hot)
         named = labelled.withColumn("component_id", F.coalesce("component", "original"))
         if versions.n_shared:
             return cls(docs, _named_by_given_ids(*checkpoint_fitted(named)), candidates, links)
@@ -226,37 +252,62 @@ def _cells(signatures: DataFrame, originals: DataFrame, n_rows: int) -> DataFram
     return with_group_totals(members, "cell", n_blocks, "count(*) AS n", n_groups=n_near).where("n > 1").drop("n")
 
 
+def _stored_texts(texts: DataFrame) -> DataFrame:
+    """The distinct rows, checkpointed, in no more partitions than the bytes of their texts are worth."""
+    saved, n_bytes = checkpoint_measured(texts.distinct(), f"sum(octet_length(text) + {TEXT_OVERHEAD}L)")
+    return saved.coalesce(max(1, math.ceil(n_bytes / (BLOCKS_PER_PARTITION * CELL_BYTES.of(texts)))))
+
+
 def _first_tiles(members: DataFrame) -> DataFrame:
-    """``doc_id, tile, is_settled``: a small cell is one tile.
+    """``doc_id, tile, component, is_mass``: a small cell is one tile, and every text is a component of its own.
 
     A large cell is split into blocks twice over, at random. That costs no more than two copies, and the
     overlapping blocks connect a mass of near copies.
     """
     splits = members.withColumn("split", F.expr("explode(IF(n_blocks > 1, array(0, 1), array(0)))"))
     tile = "xxhash64(cell, split, pmod(xxhash64(cell, split, doc_id), n_blocks))"
-    return splits.selectExpr("doc_id", f"{tile} AS tile", "false AS is_settled")
+    return splits.selectExpr("doc_id", f"{tile} AS tile", "doc_id AS component", "false AS is_mass")
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, n_members: int) -> DataFrame:
-    """Tiles in which every two members of a large cell meet, unless both are settled in its main group already."""
+def _pivot_tiles(members: DataFrame, components: DataFrame, n_members: int) -> DataFrame:
+    """The blocks of every cell that has several components, each with one text of the heaviest as its pivot."""
     labels = components.selectExpr("id AS doc_id", "component")
     joined = lookup_join(members, labels, ["doc_id"], "left", lookup_rows=n_members, hot=even(members))
-    labelled, _ = checkpoint_fitted(joined.withColumn("component", F.coalesce("component", "doc_id")))
-    groups = labelled.groupBy("cell", "component").agg(F.sum("weight").alias("weight"))
+    labelled, n_labelled = checkpoint_fitted(joined.withColumn("component", F.coalesce("component", "doc_id")))
+    groups = labelled.groupBy("cell", "component").agg(F.expr("sum(weight) AS weight"), F.expr("min(doc_id) AS first"))
+    cells = groups.groupBy("cell").agg(F.expr("max(struct(weight, first)).first AS pivot_id"), F.count("*").alias("n"))
+    divided = lookup_join(labelled, cells.where("n > 1"), ["cell"], lookup_rows=n_labelled)
+    blocked = divided.selectExpr("*", "doc_id = pivot_id AS is_pivot", "pmod(xxhash64(doc_id), n_blocks) AS own")
+    copied = blocked.withColumn("block", F.expr("explode(IF(is_pivot, sequence(0L, n_blocks - 1), array(own)))"))
+    return copied.selectExpr(
+        "cell", "doc_id", "weight", "component", "xxhash64(cell, block) AS tile", "is_pivot", "block = own AS is_own"
+    )
+
+
+def _remaining_tiles(members: DataFrame, n_members: int) -> DataFrame:
+    """Tiles in which every two members of a cell meet if their components differ. None holds just one component.
+
+    A mass, which is a component of more than a block, has blocks of its own that never meet each other.
+    The other components of a cell are pooled.
+    """
     limit = CELL_BYTES.of(members)
-    cells = groups.groupBy("cell").agg(
-        F.expr("max(struct(weight, component)).component AS main"),
-        F.expr(f"ceil(max(weight) / {limit}) AS n_settled"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {limit}) AS n_open"),
+    grouped = members.withColumn("part", F.struct("cell", "component"))
+    weighed = with_group_totals(grouped, "part", f"sum(weight) > {limit} AS is_mass", n_groups=n_members)
+    pooled, part = weighed.withColumn("mass", F.expr("IF(is_mass, component, 0L)")), ["cell", "is_mass", "mass"]
+    sizes = pooled.groupBy(*part).agg(F.expr(f"least(count(*), ceil(sum(weight) / {limit})) AS n_own"))
+    numbered = sizes.selectExpr(
+        "*",
+        "sum(n_own) OVER (PARTITION BY cell ORDER BY is_mass, mass) - n_own AS first",
+        "sum(n_own) OVER (PARTITION BY cell) AS n_blocks",
     )
-    blocked = lookup_join(labelled, cells.where("n_open > 0"), ["cell"], lookup_rows=n_members).selectExpr(
-        "cell",
-        "doc_id",
-        "component = main AS is_settled",
-        "IF(component = main, n_open + pmod(xxhash64(doc_id), n_settled), pmod(xxhash64(doc_id), n_open)) AS own",
-        "explode(sequence(0L, n_open - 1 + IF(component = main, 0, n_settled))) AS other",
+    blocked = lookup_join(pooled, numbered, part, lookup_rows=n_members).selectExpr(
+        "*", "first + pmod(xxhash64(doc_id), n_own) AS own", "IF(is_mass, n_own, least(n_blocks - 1, 1)) AS n_skipped"
     )
-    return blocked.selectExpr("doc_id", "xxhash64(cell, least(own, other), greatest(own, other)) AS tile", "is_settled")
+    copied = blocked.withColumn("nth", F.expr("explode(sequence(0L, n_blocks - n_skipped - 1))"))
+    paired = copied.withColumn("other", F.expr("IF(nth < IF(is_mass, first, own), nth, nth + n_skipped)"))
+    tiles = paired.selectExpr("doc_id", f"{TILE_OF_BLOCKS} AS tile", "component", "is_mass")
+    is_mixed = F.expr("min(component) OVER (PARTITION BY tile) < max(component) OVER (PARTITION BY tile)")
+    return tiles.withColumn("is_mixed", is_mixed).where("is_mixed").drop("is_mixed")
 
 
 def _all_tiles(members: DataFrame) -> DataFrame:

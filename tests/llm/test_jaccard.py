@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from basketweave.llm.buckets import BUCKET_FAN_OUT, concatenate
-from basketweave.llm.jaccard import CELL_BYTES, NearDuplicates
+from basketweave.llm.jaccard import CELL_BYTES, Candidates, NearDuplicates
 from basketweave.llm.signatures import COMMON_HOLDERS, PartEnum, _count, _divert_common
 from basketweave.plans.limits import BROADCAST_ROWS, PARTITION_ROWS
 from tests.llm.corpora import (
@@ -35,6 +35,14 @@ def similar_pairs(sets, threshold):
     ]
 
 
+def groups_of(sets, threshold):
+    group = {doc_id: doc_id for doc_id in sets}
+    for a, b in similar_pairs(sets, threshold):
+        if (low := min(group[a], group[b])) != (high := max(group[a], group[b])):
+            group = {doc_id: low if label == high else label for doc_id, label in group.items()}
+    return group
+
+
 def families(rng, sizes):
     """Texts in families of a few edits apart, so that many pairs lie close to any threshold."""
     originals = [prose(rng, rng.choice([3, 8, 20, 45, 70, 130])) for _ in sizes]
@@ -101,10 +109,7 @@ def test_groups_equal_brute_force(spark, configure, limits):
     texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "a b c d e f", "A b c d e f g", "a b c d e"]
     given = dict(zip(rng.sample(range(-(10**15), 10**15), len(texts)), texts))
     sets = {doc_id: shingle_set(text, 3) for doc_id, text in given.items()}
-    group = {doc_id: doc_id for doc_id in given}
-    for a, b in similar_pairs(sets, Fraction("0.8")):
-        if (low := min(group[a], group[b])) != (high := max(group[a], group[b])):
-            group = {doc_id: low if label == high else label for doc_id, label in group.items()}
+    group = groups_of(sets, Fraction("0.8"))
 
     first = min(given)
     docs = with_clashing_columns(frame(spark, [*given.items(), (first, given[first]), (None, "one")]))
@@ -118,6 +123,54 @@ def test_groups_equal_brute_force(spark, configure, limits):
     assert sorted((row.doc_id for row in kept), key=str) == sorted({*group.values(), None}, key=str)
 
 
+@pytest.fixture
+def compared_tiles(monkeypatch):
+    """For each pass of comparisons, the components in each of its tiles."""
+    passes, span = [], Candidates.span
+
+    def recording(self, tiles, n_places):
+        passes.append(defaultdict(list))
+        for row in tiles.collect():
+            passes[-1][row.tile].append(row.component)
+        return span(self, tiles, n_places)
+
+    monkeypatch.setattr(Candidates, "span", recording)
+    return passes
+
+
+def find_in_one_cell(spark, monkeypatch, texts):
+    """Group texts that all share a signature, which is the worst case, and hold the groups against brute force."""
+    one_signature = ["doc_id", "0L AS signature", "true AS is_common"]
+    monkeypatch.setattr(PartEnum, "rare_signatures", lambda _, docs, __: docs.selectExpr(*one_signature))
+    found = NearDuplicates.find(frame(spark, enumerate(texts)), width=1, threshold=0.8)
+    group = groups_of({i: shingle_set(text, 1) for i, text in enumerate(texts)}, Fraction("0.8"))
+    assert_same_rows(found.groups().select("doc_id", "component_id"), group.items())
+    return found, len(set(group.values()))
+
+
+def test_masses_that_lie_apart_are_not_compared_with_each_other(spark, configure, monkeypatch, compared_tiles):
+    configure({CELL_BYTES: 20_000, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    rng = random.Random(11)
+    chain = prose(rng, 200)
+    texts = [" ".join(chain[i : i + 100] + prose(rng, 1)) for i in (0, 20, 50) for _ in range(100)]
+    found, n_groups = find_in_one_cell(spark, monkeypatch, texts)
+    assert n_groups == 3 and sum(len(tile) for tiles in compared_tiles for tile in tiles.values()) == 2 * len(texts)
+    assert found.candidates.texts.rdd.getNumPartitions() > 1
+
+
+def test_a_single_link_at_the_threshold_joins_two_masses(spark, configure, monkeypatch, compared_tiles):
+    configure({CELL_BYTES: 10_000})
+    rng = random.Random(12)
+    chain = prose(rng, 200)
+    # Only the first two texts link their masses, by exactly 80 of 100 words. The third mass just misses the second.
+    texts = [" ".join(chain[:90]), " ".join(chain[10:100])]
+    texts += [" ".join(chain[i : i + 90] + prose(rng, 1)) for i in (0, 0, 10, 21) for _ in range(50)]
+    texts += [" ".join(chain[:78] + prose(rng, 12)) for _ in range(20)]
+    assert find_in_one_cell(spark, monkeypatch, texts)[1] == 22
+    _, later = compared_tiles
+    assert all(len(set(tile)) > 1 for tile in later.values()) and any({0, 1} <= set(tile) for tile in later.values())
+
+
 @pytest.mark.parametrize("limits", [{}, {BROADCAST_ROWS: 1}], ids=["broadcast", "sifted"])
 def test_different_texts_of_one_id_are_separate_documents(spark, configure, limits):
     configure(limits)
