@@ -24,6 +24,8 @@ JOBS = (
     graphs.find_label_communities,
     graphs.score_edges,
     graphs.find_divisive_communities,
+    graphs.build_hierarchy,
+    graphs.cut_hierarchy,
     graphs.label_vertices,
     graphs.divide_networks,
     social.trace_communities,

@@ -10,13 +10,14 @@ from basketweave.operators.graphs.betweenness import edge_betweenness, rank_edge
 from basketweave.operators.graphs.communities import list_members, number_communities, with_community_size
 from basketweave.operators.graphs.components import Networks
 from basketweave.operators.graphs.divisive import Division
+from basketweave.operators.graphs.hierarchy import Hierarchy
 from basketweave.operators.graphs.model import Graph, vertices_of
 from basketweave.operators.graphs.propagation import ROUNDS, adopt_labels, first_votes, propagate_labels
 from basketweave.plans.joins import lookup_join
 from basketweave.plans.limits import DIVISION_TASK_EDGES
 from basketweave.plans.tasks import task_count
 from basketweave.sinks.quarantine import accept
-from basketweave.sinks.reports import betweenness_lines, community_lines, write_lines
+from basketweave.sinks.reports import betweenness_lines, community_lines, write_lines, write_table
 from basketweave.sinks.versioned import VersionedTable
 from basketweave.sources.formats import parse_edges
 from basketweave.sources.lines import read_feed
@@ -54,6 +55,31 @@ def find_divisive_communities(
     return communities
 
 
+def build_hierarchy(spark: SparkSession, edge_path: str, output_path: str, strict: bool = False) -> Hierarchy:
+    """Write an integer edge list's Girvan-Newman dendrogram; a rerun divides only the networks that have changed."""
+    networks = Networks.of(_read_graph(spark, edge_path, output_path, numeric_ids=True, strict=strict))
+    saved = VersionedTable(spark, f"{output_path}/cuts")
+    division = Division.of(networks, earlier=saved.read() if saved.version >= 0 else None)
+    saved.replace(division.cuts)
+    return Hierarchy.of(division).write(output_path)
+
+
+def cut_hierarchy(
+    spark: SparkSession, hierarchy_path: str, output_path: str, n_communities: int = 0, max_size: int = 0
+) -> DataFrame:
+    """Write every vertex's community in a stored dendrogram: by their number, their size or else modularity."""
+    if n_communities and max_size:
+        raise ValueError("choose either n_communities or max_size")
+    hierarchy = Hierarchy.read(spark, hierarchy_path)
+    if max_size:
+        partition = hierarchy.partition_within(max_size)
+    elif n_communities:
+        partition = hierarchy.partition_into(n_communities)
+    else:
+        partition = hierarchy.best_partition()
+    return write_table(partition, f"{output_path}/vertices")
+
+
 def label_vertices(
     spark: SparkSession, edge_path: str, state_path: str, output_path: str, strict: bool = False
 ) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,9 +13,12 @@ from basketweave.operators.graphs.betweenness import edge_betweenness, mark_high
 from basketweave.operators.graphs.components import Networks, connected_components
 from basketweave.operators.graphs.cutting import UNCUT, all_cuts
 from basketweave.operators.graphs.model import keeping
-from basketweave.plans.joins import lookup_join
-from basketweave.plans.lineage import checkpoint_counted, checkpoint_measured
-from basketweave.plans.ordering import with_running_sums
+from basketweave.plans.joins import lookup_join, with_group_totals
+from basketweave.plans.lineage import checkpoint_counted, checkpoint_measured, stage
+from basketweave.plans.ordering import with_position, with_running_sums
+
+# A turn may be as long as a piece has cuts, so joins use this key of fixed size.
+TURN_KEY = "unhex(sha2(CAST(turn AS STRING), 256))"
 
 
 def cut_highest(networks: Networks) -> DataFrame:
@@ -32,6 +36,15 @@ def cut_highest(networks: Networks) -> DataFrame:
     )
 
 
+def _cuts_reusing(networks: Networks, earlier: DataFrame) -> DataFrame:
+    """A network is unchanged if it had as many links before, and every present one was among them."""
+    link = ["network", "n_edges", "src", "dst"]
+    matched = stage(earlier.join(networks.links, link, "left_semi"))
+    counted = with_group_totals(matched, "network", "count(*) AS n_matched", n_groups=networks.n_links)
+    kept = counted.where("n_matched = n_edges").drop("n_matched")
+    return all_cuts(networks.with_links(networks.links.join(kept, link, "left_anti"))).unionByName(kept)
+
+
 @dataclass(frozen=True)
 class Division:
     """The ``cuts`` of some networks, as ``all_cuts`` describes them, and the sum of their squared degree sums.
@@ -46,20 +59,37 @@ class Division:
     uncut_squares: int
 
     @classmethod
-    def of(cls, networks: Networks) -> Division:
-        """Divide all networks to the end."""
-        cuts, uncut_squares = checkpoint_measured(all_cuts(networks), f"sum(CAST(4 * n_edges AS {EXACT_INTEGER}))")
+    def of(cls, networks: Networks, earlier: DataFrame | None = None) -> Division:
+        """Divide all networks to the end.
+
+        ``earlier`` may hold the ``cuts`` of another graph, such as yesterday's. A network's cuts depend on
+        its own links only, so one whose links are exactly the same takes them over and is not searched.
+        """
+        cuts = all_cuts(networks) if earlier is None else _cuts_reusing(networks, earlier)
+        cuts, uncut_squares = checkpoint_measured(cuts, f"sum(CAST(4 * n_edges AS {EXACT_INTEGER}))")
         return cls(networks, cuts, int(uncut_squares))
 
+    @property
+    def numbered_cuts(self) -> DataFrame:
+        """The ``cuts`` with their ``step``: the place of their turn in the global run, from 1."""
+        return self._with_step(self.cuts)
+
+    def cut_order(self) -> DataFrame:
+        """``src, dst, step`` of every link, with its betweenness in the uncut graph and at the moment of its cut."""
+        scores = "betweenness AS first_betweenness", "-element_at(turn, -1) AS last_betweenness"
+        return self.numbered_cuts.selectExpr("src", "dst", "step", *scores)
+
     def betweenness(self) -> DataFrame:
         """``src, dst, betweenness`` in the uncut graph, as computed for each network's first cut."""
         return self.cuts.select("src", "dst", "betweenness")
 
     def curve(self) -> DataFrame:
         """``n_communities, n_edges, modularity, is_best`` of each partition of the global run that has edges."""
-        states = self._states()
-        is_best = F.col("turn") == states.selectExpr("min(struct(-score, turn)).turn").scalar()
-        return self._counted(states).select("n_communities", "n_edges", "modularity", is_best.alias("is_best"))
+        return self._points().drop("turn")
+
+    def levels(self) -> DataFrame:
+        """The ``curve``, with the ``step`` after which each partition arises; 0 for the uncut graph."""
+        return self._with_step(self._points()).select("step", "n_communities", "n_edges", "modularity", "is_best")
 
     def best_partition(self) -> DataFrame:
         """``id, community, community_size, modularity`` at the earliest best point of the curve.
@@ -100,6 +130,20 @@ class Division:
         scored = lookup_join(placed, best, ["network"], lookup_rows=n_networks)
         return scored.select("id", "network", "community", "modularity")
 
+    @cached_property
+    def _steps(self) -> tuple[DataFrame, int]:
+        numbered = with_position(self.cuts.select("turn").distinct(), ["turn"], "step")
+        return checkpoint_counted(numbered.selectExpr(f"{TURN_KEY} AS turn_key", "step"))
+
+    def _with_step(self, rows: DataFrame) -> DataFrame:
+        (steps, n_steps), keyed = self._steps, rows.withColumn("turn_key", F.expr(TURN_KEY))
+        return lookup_join(keyed, steps, ["turn_key"], "left", lookup_rows=n_steps).fillna({"step": 0}).drop("turn_key")
+
+    def _points(self) -> DataFrame:
+        states = self._states()
+        is_best = F.col("turn") == states.selectExpr("min(struct(-score, turn)).turn").scalar()
+        return self._counted(states).select("turn", "n_communities", "n_edges", "modularity", is_best.alias("is_best"))
+
     def _partition(self, state: Row | None) -> DataFrame:
         turn, modularity = (state.turn, state.modularity) if state else ([], None)
         is_later = f"turn > CAST(array({', '.join(f'{score!r}D' for score in turn)}) AS array<double>)"

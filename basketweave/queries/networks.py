@@ -17,6 +17,7 @@ from basketweave.sources.formats import parse_edges
 from basketweave.sources.tables import read_table, table_path
 
 WANTED_COMMUNITY_SIZE = 8
+LARGEST_COMMUNITY_SIZE = 12
 
 
 def _pairs(spark: SparkSession, data_dir: str, numeric_ids: bool = True) -> DataFrame:
@@ -148,6 +149,23 @@ def girvan_newman_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return Division.of(_networks(spark, data_dir)).curve()
 
 
+def girvan_newman_cut_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The step of the divisive run that cuts each edge, and its betweenness at the start and at that step."""
+    return Division.of(_networks(spark, data_dir)).cut_order()
+
+
+def girvan_newman_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every community of the whole divisive run, with the one that it split from and the step that did it."""
+    return jobs.build_hierarchy(spark, table_path(data_dir, "edge_lines"), scratch_path(spark, "hierarchy")).tree
+
+
+def girvan_newman_bounded_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex's largest divisive community of at most twelve members, read off the stored dendrogram."""
+    folder = scratch_path(spark, "hierarchy")
+    jobs.build_hierarchy(spark, table_path(data_dir, "edge_lines"), folder)
+    return jobs.cut_hierarchy(spark, folder, folder, max_size=LARGEST_COMMUNITY_SIZE)
+
+
 def girvan_newman_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's community when each network is divided on its own."""
     graph = Graph.of(_pairs(spark, data_dir))
