@@ -7,7 +7,7 @@ one bucket into a single row of compressed columns, and Spark shuffles and group
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +25,16 @@ from basketweave.plans.tasks import apply_per_task, portable, task_count
 BUCKET_RECORDS = Limit("bucketRecords", 1_200_000)
 
 # With more buckets than this, records travel in several hops, so that the packed rows stay long.
-BUCKET_FAN_OUT = Limit("bucketFanOut", 8_192)
+BUCKET_FAN_OUT = Limit("bucketFanOut", 32_768)
+
+# A task takes ``BUCKETS_PER_TASK`` buckets, one after another, or as many more as keep the tasks to this number.
+BUCKET_TASKS = Limit("bucketTasks", 100_000)
 
 BUCKETS_PER_TASK = 4
+
+# Each packed row has a fixed cost, so blocks wait until rows average this many records, or fill this many buckets.
+ROW_RECORDS, HELD_BUCKETS = 512, 4
+
 PACKED_SCHEMA = "block bigint, n_records bigint, columns array<binary>"
 
 # Columns of 64-bit integers. The first names each record's bucket.
@@ -64,19 +71,15 @@ class Buckets:
 
         ``combine`` thins out a hot key before every shuffle, so that no bucket grows with it.
         """
-        stride, *later = _strides(docs, n_buckets)
 
-        def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for texts, *numbers in blocks(batch.columns):
-                    records = emit(texts, *(column.to_numpy() for column in numbers))
-                    yield from _pack(combine(records), stride).to_batches()
+        def by_block(batch: pa.RecordBatch) -> Iterator[Records]:
+            for texts, *numbers in blocks(batch.columns):
+                yield combine(emit(texts, *(column.to_numpy() for column in numbers)))
 
         send_single_blocks(docs.sparkSession)
         identified = docs.select("text", F.col("doc_id").cast("bigint"), *further).where("doc_id IS NOT NULL")
         # Sorted, so that a retried task forms the same blocks and sends every record the same way.
-        packed = identified.sortWithinPartitions("doc_id", "text").mapInArrow(portable(scatter), PACKED_SCHEMA)
-        return cls(packed, n_buckets)._relay(combine, later)
+        return cls.of_batches(identified.sortWithinPartitions("doc_id", "text"), n_buckets, by_block, combine)
 
     @classmethod
     def of_batches(
@@ -87,23 +90,23 @@ class Buckets:
         combine: Callable[[Records], Records],
     ) -> Buckets:
         """The records that ``emit`` makes of each batch of stored ``rows``; ``combine`` thins them out between hops."""
-        stride, *later = _strides(rows, n_buckets)
+        stride, *later = _strides(n_buckets, BUCKET_FAN_OUT.of(rows))
+        n_held = min(ROW_RECORDS * math.ceil(n_buckets / stride), HELD_BUCKETS * BUCKET_RECORDS.of(rows))
 
         def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for records in emit(batch):
-                    yield from _pack(records, stride).to_batches()
+            for records in _gathered((part for batch in batches for part in emit(batch)), n_held):
+                yield from _pack(records, stride).to_batches()
 
         return cls(rows.mapInArrow(portable(scatter), PACKED_SCHEMA), n_buckets)._relay(combine, later)
 
     def regroup(self, step: Callable[[Records], Records]) -> Buckets:
-        """The records that ``step`` makes of each bucket."""
-        first, *later = _strides(self.packed, self.n_buckets)
+        """The records that ``step`` makes of each bucket. They are packed a bucket at a time, so they fan out less."""
+        first, *later = _strides(self.n_buckets, BUCKET_FAN_OUT.of(self.packed) // HELD_BUCKETS)
         return self._relay(step, [first])._relay(lambda records: records, later)
 
     def reduce(self, step: Callable[[Records], pa.Table], schema: str) -> DataFrame:
         """The rows that ``step`` makes of each bucket."""
-        n_tasks = task_count(self.packed, self.n_buckets / BUCKETS_PER_TASK)
+        n_tasks = task_count(self.packed, min(self.n_buckets / BUCKETS_PER_TASK, BUCKET_TASKS.of(self.packed)))
         placed = self.packed.withColumn("task", (F.col("block") % n_tasks).cast("int"))
         return apply_per_task(placed, n_tasks, lambda rows: step(_unpack(rows)), schema)
 
@@ -114,19 +117,38 @@ class Buckets:
         return Buckets(packed, self.n_buckets)._relay(step, strides[1:])
 
 
-def _strides(df: DataFrame, n_buckets: int) -> list[int]:
-    """For each hop, how many neighbouring buckets still travel together."""
-    fan_out = BUCKET_FAN_OUT.of(df)
-    return [fan_out**hop for hop in reversed(range(max(1, math.ceil(math.log(n_buckets, fan_out)))))]
+def _strides(n_buckets: int, fan_out: int) -> list[int]:
+    """For each hop, how many neighbouring buckets still travel together. All hops fan out about equally."""
+    n_hops = max(1, math.ceil(math.log(n_buckets, max(fan_out, 2))))
+    return [math.ceil(n_buckets ** (1 / n_hops)) ** hop for hop in reversed(range(n_hops))]
+
+
+def _gathered(parts: Iterable[Records], n_records: int) -> Iterator[Records]:
+    """Consecutive parts in narrow columns, joined until they have ``n_records``."""
+    held, n_held = [], 0
+    for part in parts:
+        held.append(list(map(_narrowed, part)))
+        n_held += len(part[0])
+        if n_held >= n_records:
+            joined, held, n_held = concatenate(*held), [], 0
+            yield joined
+    if n_held:
+        yield concatenate(*held)
+
+
+def _narrowed(column: np.ndarray) -> np.ndarray:
+    """The same bits in the smallest unsigned type that holds them."""
+    unsigned = column.view(f"<u{column.itemsize}")
+    return unsigned.astype(np.min_scalar_type(unsigned.max(initial=0)), copy=False)
 
 
 def _pack(records: Records, stride: int) -> pa.Table:
     """One row for every ``stride`` buckets, addressed to one of them that does not depend on the records' order."""
-    order = stable_order(records[0] // stride)
-    bucket = records[0][order]
+    order = stable_order(records[0] // np.int64(stride))
+    bucket = records[0][order].astype(np.int64)
     starts, lengths = runs(bucket // stride)
     compress = zstandard.ZstdCompressor(level=1).compress
-    planes = [_byte_planes(column.view(np.uint64)[order], starts) for column in records]
+    planes = [_byte_planes(_narrowed(column)[order], starts) for column in records]
     columns = [[compress(plane[:, a : a + n].tobytes()) for plane in planes] for a, n in zip(starts, lengths)]
     return pa.table(
         {
@@ -142,7 +164,7 @@ def _byte_planes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     changes = values ^ np.roll(values, 1)
     changes[starts] = values[starts]
     width = math.ceil(int(changes.max(initial=1)).bit_length() / 8)
-    return np.ascontiguousarray(changes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return np.ascontiguousarray(changes.view(np.uint8).reshape(-1, changes.itemsize)[:, :width].T)
 
 
 def _unpack(rows: pa.Table) -> Records:

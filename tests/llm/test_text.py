@@ -1,10 +1,12 @@
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketweave.llm.arrays import merge_intervals, repeats
-from basketweave.llm.buckets import _pack, _unpack
+from basketweave.llm.buckets import _gathered, _pack, _strides, _unpack
 from basketweave.llm.text import Texts, blocks, rolling_hashes
 from tests.llm.corpora import ascii_lower, intervals, split
 
@@ -64,3 +66,23 @@ def test_packed_records_come_back_whole(rows, stride):
     assert sorted(zip(*_unpack(packed))) == sorted(rows)
     for i, address in enumerate(packed["block"].to_pylist()):
         assert set(_unpack(packed.slice(i, 1))[0] // stride) == {address // stride}
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(st.integers(0, 300), st.integers(-(2**63), 2**63 - 1)))), st.integers(1, 12))
+def test_gathered_blocks_of_different_widths_come_back_whole(parts, n_records):
+    gathered = list(_gathered((list(np.array(part, np.int64).reshape(-1, 2).T.copy()) for part in parts), n_records))
+    assert all(n_records <= len(records[0]) < n_records + max(map(len, parts)) for records in gathered[:-1])
+    unpacked = [row for records in gathered for row in zip(*_unpack(_pack(records, 1_000)))]
+    assert unpacked == [row for part in parts for row in part]
+
+
+@given(st.integers(1, 10**9), st.integers(2, 40_000))
+def test_hops_nest_and_keep_their_fan_out(n_buckets, fan_out):
+    strides = _strides(n_buckets, fan_out)
+    assert strides[-1] == 1 and all(wide % narrow == 0 for wide, narrow in pairwise(strides))
+    assert all(wide / narrow <= fan_out + 1 for wide, narrow in pairwise([n_buckets, *strides]))
+
+
+def test_two_hops_share_the_fan_out_evenly():
+    assert _strides(40_000, 32_768) == [200, 1]
