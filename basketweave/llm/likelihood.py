@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.llm.arrays import run_sums
@@ -42,6 +42,7 @@ SYMBOL = np.dtype("<u2")
 BLOCK_CELLS, TASK_SYMBOLS = 8_000_000, 20_000_000
 
 SCORED_SCHEMA = "n_tokens bigint, n_known bigint, base_score double, score double, rare_words array<binary>"
+STATE_SCHEMA = "state int, initial double, transition array<double>, emission array<double>, progress array<double>"
 
 
 class Lexicon(NamedTuple):
@@ -109,6 +110,23 @@ class MarkovLanguageModel:
             progress.append(counts.log_likelihood.item() / math.log(10) / vocabulary.n_tokens)
         return cls(vocabulary, lexicon, chain, tuple(progress))
 
+    def write(self, path: str) -> None:
+        """Store the model in a new folder: every word's count in ``counts``, and a row per state in ``states``."""
+        counts, (initial, transition, emission) = self.vocabulary.counts, self.chain
+        of_states = zip(initial.tolist(), transition.tolist(), emission.T.tolist())
+        states = [(state, *values, list(self.progress)) for state, values in enumerate(of_states)]
+        counts.write.parquet(f"{path}/counts")
+        counts.sparkSession.createDataFrame(states, STATE_SCHEMA).coalesce(1).write.parquet(f"{path}/states")
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> MarkovLanguageModel:
+        """The model that ``write`` stored. It gives every text the same scores, so later crawls can be compared."""
+        rows = spark.read.schema(STATE_SCHEMA).parquet(f"{path}/states").collect()
+        _, initial, transition, emission, progress = zip(*sorted(rows))
+        chain = Chain(np.array(initial), np.array(transition), np.column_stack(emission))
+        vocabulary = Vocabulary.of_counts(spark.read.parquet(f"{path}/counts"))
+        return cls(vocabulary, Lexicon.of(vocabulary, len(chain.emission) - N_ENDINGS), chain, tuple(progress[0]))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row, with ``n_tokens, n_known, base_score, score, perplexity`` in place of its ``text``.
 

@@ -66,6 +66,11 @@ class Vocabulary:
         send_single_blocks(docs.sparkSession)
         counted = docs.select("text").mapInArrow(portable(_count_blocks), "word binary, ending bigint, n bigint")
         counts = stage(counted.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n")))
+        return cls.of_counts(counts)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame) -> Vocabulary:
+        """The vocabulary whose ``counts`` are already stored."""
         totals = np.zeros((2, N_ENDINGS), np.int64)
         for ending, *of_ending in counts.groupBy("ending").agg(F.count("*"), F.sum("n")).collect():
             totals[:, ending] = of_ending

@@ -154,3 +154,14 @@ def test_the_query_counts_exactly_and_beats_the_counts_on_held_out_documents(spa
     )
     gains = [(row.score - row.base_score, row.n_tokens) for row in rows if row.held_out]
     assert sum(gain for gain, _ in gains) > 0.1 * sum(n_tokens for _, n_tokens in gains)
+
+
+@pytest.mark.parametrize("texts", [["a b a c", "b a d e f", "x y x", None], []], ids=["trained", "untrained"])
+def test_a_stored_model_scores_as_before(spark, configure, tmp_path, texts):
+    model = MarkovLanguageModel.fit(frame(spark, list(enumerate(texts))), n_states=3, n_passes=2, n_symbols=3)
+    model.write(str(tmp_path / "model"))
+    configure({COMMON_WORDS: 4})
+    restored = MarkovLanguageModel.read(spark, str(tmp_path / "model"))
+    docs = frame(spark, [(1, "a f unseen b"), (2, None), (3, "x y")])
+    assert restored.progress == model.progress
+    assert_same_rows(restored.score(docs), model.score(docs).collect())
