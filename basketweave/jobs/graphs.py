@@ -59,7 +59,8 @@ def build_hierarchy(spark: SparkSession, edge_path: str, output_path: str, stric
     """Write an integer edge list's Girvan-Newman dendrogram; a rerun divides only the networks that have changed."""
     networks = Networks.of(_read_graph(spark, edge_path, output_path, numeric_ids=True, strict=strict))
     saved = VersionedTable(spark, f"{output_path}/cuts")
-    division = Division.of(networks, earlier=saved.read() if saved.version >= 0 else None)
+    earlier = saved.read() if saved.version >= 0 else None
+    division = Division.of(networks, earlier, state_path=f"{output_path}/progress")
     saved.replace(division.cuts)
     return Hierarchy.of(division).write(output_path)
 
@@ -125,7 +126,8 @@ def divide_with_resume(graph: Graph, state_path: str, edges_per_wave: int | None
 
     Networks are taken in waves of about ``edges_per_wave``, by default a few minutes' work, and
     each finished wave is committed to a table. Networks too large for a task come last, so that
-    they hold up no others. A restarted run divides only the networks that the table lacks.
+    they hold up no others. A restarted run divides only the networks that the table lacks, and takes
+    up the large ones at their last saved cut.
     """
     finished, networks = _progress(graph, state_path, "communities"), Networks.of(graph)
     if finished.version >= 0:
@@ -141,7 +143,7 @@ def divide_with_resume(graph: Graph, state_path: str, edges_per_wave: int | None
         waves.append(f"n_edges > {limit}")
     for wave in waves:
         chosen = networks if len(waves) == 1 else networks.with_links(networks.links.where(wave))
-        rows = Division.of(chosen).best_per_network()
+        rows = Division.of(chosen, state_path=state_path).best_per_network()
         if finished.version < 0:
             rows = rows.union(networks.components.where("n_edges = 0").selectExpr("id", "id", "id", "NULL"))
         finished.append(rows)

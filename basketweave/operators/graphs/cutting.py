@@ -22,6 +22,7 @@ The driver sees five totals of that table per cut, however many pieces there are
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
@@ -36,9 +37,10 @@ from basketweave.operators.graphs.model import keeping
 from basketweave.operators.graphs.pieces import CUT_COLUMNS, cut_once, divide
 from basketweave.operators.graphs.roots import MAX_TASK_COST
 from basketweave.plans.joins import even, lookup_join, union_all, with_group_totals
-from basketweave.plans.limits import DIVISION_TASK_EDGES, TASK_EDGES
+from basketweave.plans.limits import DIVISION_SAVE_SECONDS, DIVISION_TASK_EDGES, TASK_EDGES
 from basketweave.plans.lineage import LoopState, stage
 from basketweave.plans.tasks import portable, task_count
+from basketweave.sinks.versioned import VersionedTable
 
 # The turn that comes before all cuts.
 UNCUT = "CAST(array() AS array<double>)"
@@ -55,7 +57,7 @@ DEALT_PER_TASK = 8
 Cut = Callable[[Networks, DataFrame], DataFrame]
 
 
-def all_cuts(networks: Networks) -> DataFrame:
+def all_cuts(networks: Networks, state_path: str | None = None) -> DataFrame:
     """A row per link: ``network, n_edges, src, dst``, its uncut ``betweenness`` and the ``turn`` in which it is cut.
 
     One link of each cut also carries the cut's effect: the pieces added (``n_new``), the original
@@ -65,6 +67,9 @@ def all_cuts(networks: Networks) -> DataFrame:
     A piece passes through up to three plans as its live links dwindle. While they fit in no task, it
     is scored and split by joins. Then several tasks share the scoring of each cut. Once it is small,
     one task divides it to the end.
+
+    The first two plans take Spark jobs for every cut, and may run for hours. With a ``state_path``, their
+    table is committed there from time to time, and a later run on the same large networks goes on from it.
     """
     memory_limit = TASK_EDGES.of(networks.links)
     limit = min(DIVISION_TASK_EDGES.of(networks.links), memory_limit)
@@ -84,21 +89,30 @@ def all_cuts(networks: Networks) -> DataFrame:
     if networks.largest <= limit:
         return _finish(networks, small, limit)
 
-    rows = networks.graph.with_ends(uncut.where(f"n_live > {limit}"), networks.graph.degrees())
+    large = uncut.where(f"n_live > {limit}")
+    saved = _progress(large, state_path) if state_path else None
+    rows = saved.read() if saved and saved.version >= 0 else networks.graph.with_ends(large, networks.graph.degrees())
     if networks.largest > memory_limit:
         by_joins = partial(_cut_by_joins, scoring=LoopState(), parting=LoopState(), labelling=LoopState())
-        rows = _cut_down(networks, rows, memory_limit, by_joins)
-    rows = _cut_down(networks, rows, limit, _cut_in_slices)
+        rows = _cut_down(networks, rows, memory_limit, by_joins, saved)
+    rows = _cut_down(networks, rows, limit, _cut_in_slices, saved)
     late_cuts = _finish(networks, small.unionByName(rows.where("n_live > 0")), limit)
     return late_cuts.unionByName(rows.where("NOT is_alive").select(*CUT_COLUMNS))
 
 
-def _cut_down(networks: Networks, rows: DataFrame, limit: int, cut: Cut) -> DataFrame:
+def _progress(links: DataFrame, state_path: str) -> VersionedTable:
+    """The saved state of dividing exactly these ``links``. Any other set of links starts afresh."""
+    n_links, fingerprint = links.selectExpr("count(*)", "bit_xor(xxhash64(src, dst))").first()
+    return VersionedTable(links.sparkSession, f"{state_path}/pieces-{n_links}-{fingerprint % 2**64:016x}")
+
+
+def _cut_down(networks: Networks, rows: DataFrame, limit: int, cut: Cut, saved: VersionedTable | None) -> DataFrame:
     """All ``rows`` after the pieces of more than ``limit`` live links have been cut, side by side, to that size.
 
     The other rows are carried along until they are the majority, and then set aside.
     """
     is_large, state, set_aside = f"(n_live > {limit})", LoopState(), []
+    saved_at = time.monotonic()
     while True:
         rows, n_rows, n_large, n_links, search_cost, largest = state.stage_measured(
             rows,
@@ -108,6 +122,9 @@ def _cut_down(networks: Networks, rows: DataFrame, limit: int, cut: Cut) -> Data
             f"sum(IF({is_large} AND is_alive AND n_live <= {TASK_EDGES.of(rows)}, n_vertices, 0D))",
             "max(n_live)",
         )
+        if saved and time.monotonic() - saved_at >= DIVISION_SAVE_SECONDS.of(rows):
+            saved.replace(union_all([rows, *set_aside]))
+            saved_at = time.monotonic()
         if not n_large:
             return union_all([rows, *set_aside])
         large, idle = rows.where(is_large), rows.where(f"NOT {is_large}")

@@ -36,13 +36,13 @@ def cut_highest(networks: Networks) -> DataFrame:
     )
 
 
-def _cuts_reusing(networks: Networks, earlier: DataFrame) -> DataFrame:
+def _cuts_reusing(networks: Networks, earlier: DataFrame, state_path: str | None) -> DataFrame:
     """A network is unchanged if it had as many links before, and every present one was among them."""
     link = ["network", "n_edges", "src", "dst"]
     matched = stage(earlier.join(networks.links, link, "left_semi"))
     counted = with_group_totals(matched, "network", "count(*) AS n_matched", n_groups=networks.n_links)
     kept = counted.where("n_matched = n_edges").drop("n_matched")
-    return all_cuts(networks.with_links(networks.links.join(kept, link, "left_anti"))).unionByName(kept)
+    return all_cuts(networks.with_links(networks.links.join(kept, link, "left_anti")), state_path).unionByName(kept)
 
 
 @dataclass(frozen=True)
@@ -59,13 +59,14 @@ class Division:
     uncut_squares: int
 
     @classmethod
-    def of(cls, networks: Networks, earlier: DataFrame | None = None) -> Division:
+    def of(cls, networks: Networks, earlier: DataFrame | None = None, state_path: str | None = None) -> Division:
         """Divide all networks to the end.
 
         ``earlier`` may hold the ``cuts`` of another graph, such as yesterday's. A network's cuts depend on
         its own links only, so one whose links are exactly the same takes them over and is not searched.
+        With a ``state_path``, a run that was stopped in the middle of a large network goes on from there.
         """
-        cuts = all_cuts(networks) if earlier is None else _cuts_reusing(networks, earlier)
+        cuts = all_cuts(networks, state_path) if earlier is None else _cuts_reusing(networks, earlier, state_path)
         cuts, uncut_squares = checkpoint_measured(cuts, f"sum(CAST(4 * n_edges AS {EXACT_INTEGER}))")
         return cls(networks, cuts, int(uncut_squares))
 

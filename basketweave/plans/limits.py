@@ -47,6 +47,9 @@ BRIDGE_TASK_EDGES = Limit("bridgeTaskEdges", 100_000)
 # A piece of a network is divided to the end inside a task once it has at most this many uncut edges.
 DIVISION_TASK_EDGES = Limit("divisionTaskEdges", 10_000)
 
+# A division with a state folder saves its large pieces whenever it has cut them for this long.
+DIVISION_SAVE_SECONDS = Limit("divisionSaveSeconds", 600)
+
 # The neighbours of a vertex with more than this many are not paired up with each other.
 HUB_DEGREE = Limit("hubDegree", 500)
 

@@ -2,17 +2,18 @@ from itertools import combinations, count, pairwise
 
 import pytest
 
+from basketweave.cli import main
 from basketweave.jobs.graphs import build_hierarchy, cut_hierarchy
-from basketweave.operators.graphs import divisive
+from basketweave.operators.graphs import cutting, divisive
 from basketweave.operators.graphs.components import Networks
 from basketweave.operators.graphs.divisive import Division
 from basketweave.operators.graphs.hierarchy import Hierarchy, _merges
 from basketweave.operators.graphs.model import Graph
-from basketweave.plans.limits import TASK_EDGES
+from basketweave.plans.limits import DIVISION_SAVE_SECONDS, DIVISION_TASK_EDGES, TASK_EDGES
 from basketweave.queries import networks
 from tests import brute_force as brute
 from tests.support import assert_same_rows, rows_of, write_file
-from tests.test_graphs import BRIDGE, MIXED, SALTED, as_graph, curve_of, small_networks
+from tests.test_graphs import BRIDGE, MIXED, SALTED, as_graph, curve_of, dense_networks, small_networks
 
 
 def plain_run(pairs):
@@ -95,9 +96,9 @@ def test_a_rerun_divides_only_the_networks_that_changed(spark, tmp_path, monkeyp
 
     searched, all_cuts = [], divisive.all_cuts
 
-    def watched(chosen):
+    def watched(chosen, state_path):
         searched.extend(rows_of(chosen.links.select("src", "dst")))
-        return all_cuts(chosen)
+        return all_cuts(chosen, state_path)
 
     monkeypatch.setattr(divisive, "all_cuts", watched)
     hierarchy = build_hierarchy(spark, edge_file(tmp_path / "tuesday.txt", same + changed), folder)
@@ -106,6 +107,35 @@ def test_a_rerun_divides_only_the_networks_that_changed(spark, tmp_path, monkeyp
     assert_same_rows(hierarchy.levels.drop("step"), curve_of(same + changed))
 
 
+def test_a_stopped_division_goes_on_from_its_last_saved_cut(spark, configure, tmp_path, monkeypatch):
+    """The star falls apart in the first cut and is set aside before the stop; the dense network takes longer."""
+    dense = dense_networks(1, 9)
+    pairs = [*dense, *((200, leaf) for leaf in range(201, 260)), (300, 301)]
+    configure({DIVISION_TASK_EDGES: len(dense) - 4, DIVISION_SAVE_SECONDS: 0})
+    whole, live_links, cut = Networks.of(as_graph(spark, pairs)), [], cutting._cut_in_slices
+
+    def stopping_once(large, rows):
+        live_links.append(large.n_links)
+        if len(live_links) == 3:
+            raise InterruptedError
+        return cut(large, rows)
+
+    monkeypatch.setattr(cutting, "_cut_in_slices", stopping_once)
+    with pytest.raises(InterruptedError):
+        Division.of(whole, state_path=str(tmp_path))
+    division = Division.of(whole, state_path=str(tmp_path))
+    assert live_links[1] > live_links[2] == live_links[3]
+    assert_same_rows(division.cut_order(), plain_run(pairs)[0])
+    assert_same_rows(division.curve(), curve_of(pairs))
+    assert cutting._progress(whole.links.where("src < 100"), str(tmp_path)).version == -1
+
+
+def test_the_command_line_builds_a_hierarchy_and_cuts_it(spark, tmp_path):
+    main(["build-hierarchy", edge_file(tmp_path / "edges.txt", BRIDGE), str(tmp_path / "hierarchy")])
+    main(["cut-hierarchy", str(tmp_path / "hierarchy"), str(tmp_path / "out"), "--n-communities", "2"])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "vertices")), labelled([{1, 2, 3}, {4, 5, 6, 7}]))
+
+
 def test_an_unchanged_graph_keeps_all_its_cuts(spark):
     whole = Networks.of(as_graph(spark, MIXED))
     assert_same_rows(Division.of(whole, earlier=Division.of(whole).cuts).curve(), curve_of(MIXED))
