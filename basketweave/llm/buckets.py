@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +95,7 @@ class Buckets:
         n_held = min(ROW_RECORDS * math.ceil(n_buckets / stride), HELD_BUCKETS * BUCKET_RECORDS.of(rows))
 
         def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for records in _gathered((part for batch in batches for part in emit(batch)), n_held):
+            for records in _gathered(chain.from_iterable(map(emit, batches)), n_held):
                 yield from _pack(records, stride).to_batches()
 
         return cls(rows.mapInArrow(portable(scatter), PACKED_SCHEMA), n_buckets)._relay(combine, later)
@@ -126,8 +127,9 @@ def _strides(n_buckets: int, fan_out: int) -> list[int]:
 def _gathered(parts: Iterable[Records], n_records: int) -> Iterator[Records]:
     """Consecutive parts in narrow columns, joined until they have ``n_records``."""
     held, n_held = [], 0
-    for part in parts:
-        held.append(list(map(_narrowed, part)))
+    # Narrowed before it gets a name here, so that no wide part stays in memory while the next is made.
+    for part in map(lambda wide: list(map(_narrowed, wide)), parts):
+        held.append(part)
         n_held += len(part[0])
         if n_held >= n_records:
             joined, held, n_held = concatenate(*held), [], 0
