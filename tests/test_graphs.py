@@ -8,6 +8,7 @@ import pytest
 
 from basketweave.operators.graphs import betweenness, cutting, pieces
 from basketweave.operators.graphs.agglomerative import maximize_modularity
+from basketweave.operators.graphs.arrays import number_ends
 from basketweave.operators.graphs.bridges import find_bridges
 from basketweave.operators.graphs.communities import score_communities
 from basketweave.operators.graphs.components import Networks, connected_components
@@ -55,6 +56,18 @@ def test_components_of_long_chains_and_hubs_across_many_blocks(spark, configure)
     assert_same_rows(found, [(vertex, *total) for component, total in totals.items() for vertex in component])
 
 
+def test_components_are_merged_in_blocks_far_smaller_than_a_task(spark, configure, monkeypatch):
+    def number_few_ends(block):
+        if len(block) > 110:
+            raise MemoryError(f"{len(block)} edges are held at once")
+        return number_ends(block)
+
+    configure({TASK_EDGES: 2000, "spark.sql.execution.arrow.maxRecordsPerBatch": 10})
+    monkeypatch.setattr("basketweave.operators.graphs.components.number_ends", number_few_ends)
+    found = connected_components(as_edges(spark, [*pairwise(range(1000)), *((-1, -leaf) for leaf in range(2, 501))]))
+    assert_same_rows(found, [(v, -500, 500, 499) if v < 0 else (v, 0, 1000, 999) for v in range(-500, 1000)])
+
+
 def test_betweenness_matches_its_definition(spark):
     pairs = small_networks(60)
     exact = brute.betweenness_by_definition(brute.neighbors_of(pairs))
